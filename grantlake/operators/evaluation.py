@@ -1,0 +1,28 @@
+"""How well scores separate two labels."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from grantlake.operators.ordering import OrderedGroups
+
+
+def roc_auc(scored: DataFrame, group: str) -> DataFrame:
+    """Give ``n_positive``, ``n_negative`` and the exact ``auc`` per group of rows with ``score`` and ``label``.
+
+    The AUC is the chance that a row of label 1 outscores one of label 0, a tie counting half. It is null
+    unless both labels occur. Rows with a null label do not count.
+    """
+    by_score = OrderedGroups([group], ["score"])
+    counts = scored.groupBy(group, F.expr("IF(label IS NULL, 0D, score) AS score")).agg(
+        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
+    )
+    wins = "sum(positives * (negatives_so_far - negatives / 2))"
+    return (
+        by_score.running_total(by_score.slice(counts), "negatives_so_far", "negatives")
+        .groupBy(group)
+        .agg(
+            F.expr("sum(positives) AS n_positive"),
+            F.expr("sum(negatives) AS n_negative"),
+            F.expr(f"try_divide({wins}, double(sum(positives)) * sum(negatives)) AS auc"),
+        )
+    )

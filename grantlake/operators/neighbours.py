@@ -1,0 +1,84 @@
+"""Nearest neighbours by cosine among many vectors.
+
+K-means divides the space into cells, and a vector is compared with the members of its nearest cells only.
+Within those the search is exact: a large cell is cut into blocks rather than thinned.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from grantlake.operators.ranking import top_per_group
+from grantlake.storage.scratch import materialize
+
+# Bounds the matrix of cell centres, which travels with every task.
+_MAX_CELLS = 4096
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _with_cells(items: DataFrame, n_cells: int, n_probes: int, seed: int) -> DataFrame:
+    """Add ``cells``: the numbers of the nearest cells, the item's own first."""
+    if n_cells <= n_probes:
+        return items.selectExpr("*", "array(0) AS cells")
+    model = KMeans(featuresCol="vector", k=n_cells, maxIter=10, seed=seed, distanceMeasure="cosine").fit(items)
+    centres = np.array(model.clusterCenters(), dtype=np.float32)
+
+    @F.arrow_udf("array<int>")
+    def nearest_cells(vectors: pa.Array) -> pa.Array:
+        ranked = np.argsort(-(_matrix(vectors) @ centres.T), axis=1)
+        return pa.array(ranked[:, :n_probes].tolist(), pa.list_(pa.int32()))
+
+    return materialize(items.withColumn("cells", nearest_cells("vector")))
+
+
+def _best_in_block(task: pa.Table, k: int) -> pa.Table:
+    """Give each query its ``k`` most similar members of one block, ties going to the least id."""
+    queries, members = task.filter(pc.field("is_query")), task.filter(~pc.field("is_query")).sort_by("id")
+    similarity = np.zeros((queries.num_rows, members.num_rows))
+    if similarity.size:
+        left, right = (_matrix(side["vector"].combine_chunks()).astype(float) for side in (queries, members))
+        similarity = np.round(left @ right.T, 6)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
+    asking = np.repeat(np.arange(queries.num_rows), best.shape[1])
+    return pa.table(
+        {
+            "id": queries["id"].take(asking),
+            "neighbour": members["id"].take(best.ravel()),
+            "similarity": similarity[asking, best.ravel()],
+        }
+    )
+
+
+def nearest_neighbours(
+    items: DataFrame, k: int, block_size: int = 2000, n_probes: int = 8, seed: int = 0
+) -> DataFrame:
+    """Give ``id``, ``neighbour``, ``similarity`` and ``rank`` for items of a string ``id`` and a unit ``vector``."""
+    items = materialize(items)
+    n_cells = min(_MAX_CELLS, math.ceil(items.count() / block_size))
+    visits = _with_cells(items, n_cells, n_probes, seed).selectExpr("id", "vector", "posexplode(cells) AS (probe, cell)")
+    cuts = visits.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(probe = 0) / {block_size:d}) AS n_blocks"),
+        F.expr(f"ceil(count(1) / {block_size:d}) AS n_shifts"),
+    )
+    visits = visits.join(F.broadcast(cuts.where("n_blocks > 0")), "cell")
+    queries = visits.selectExpr(
+        "*", "explode(sequence(0, n_blocks - 1)) AS block", "pmod(hash(id), n_shifts) AS shift", "true AS is_query"
+    )
+    members = visits.where("probe = 0").selectExpr(
+        "*", "pmod(hash(id), n_blocks) AS block", "explode(sequence(0, n_shifts - 1)) AS shift", "false AS is_query"
+    )
+    # One more than asked for, because an item finds itself.
+    found = (
+        queries.unionByName(members)
+        .groupBy("cell", "block", "shift")
+        .applyInArrow(lambda task: _best_in_block(task, k + 1), "id string, neighbour string, similarity double")
+    )
+    return top_per_group(found.where("id <> neighbour"), ["id"], [F.desc("similarity"), "neighbour"], k)

@@ -1,0 +1,78 @@
+"""Running totals and neighbouring rows within groups of any size.
+
+A window function gives a whole group to one task. Here the ordered rows are first cut into slices of
+similar size, whatever their groups. Windows then run per slice, and a small table carries over what a slice
+must know about the others: only its first and last group can reach beyond it, so that table has at most two
+rows per slice and is safe to broadcast.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from grantlake.storage.scratch import materialize
+
+SLICE = "slice_no"
+
+
+class OrderedGroups:
+    """Groups with non-null keys whose rows ``order_by`` puts into a total, ascending order.
+
+    Each method adds one column. On rows that :meth:`slice` has not cut, it is a plain window function.
+    """
+
+    def __init__(self, group_by: list[str], order_by: list[str]) -> None:
+        self._group_by = group_by
+        self._order_by = order_by
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Cut the rows into consecutive slices, and store them so that every later step sees the same cut."""
+        ranges = rows.repartitionByRange(*self._group_by, *self._order_by)
+        return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+
+    def running_total(self, rows: DataFrame, name: str, amount: str) -> DataFrame:
+        """Add the sum of the expression ``amount`` over the group's rows up to and including this one."""
+        local = f"sum({amount}) OVER ({self._rows_in_order(rows)} ROWS UNBOUNDED PRECEDING)"
+        earlier = f"sum(part) OVER ({self._slices_in_order()} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        return self._add(rows, name, local, f"sum({amount})", earlier, f"{local} + coalesce(carried, 0)")
+
+    def group_size(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of rows in the group."""
+        everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        local = f"count(1) OVER ({self._rows_in_order(rows)} {everything})"
+        elsewhere = f"nullif(sum(part) OVER ({self._slices_in_order()} {everything}) - part, 0)"
+        return self._add(rows, name, local, "count(1)", elsewhere, f"{local} + coalesce(carried, 0)")
+
+    def previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the non-null expression ``value`` of the group's previous row; null in its first row."""
+        return self._neighbour(rows, name, value, "lag", "max_by")
+
+    def following(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the non-null expression ``value`` of the group's next row; null in its last row."""
+        return self._neighbour(rows, name, value, "lead", "min_by")
+
+    def _neighbour(self, rows: DataFrame, name: str, value: str, shift: str, edge: str) -> DataFrame:
+        local = f"{shift}({value}) OVER ({self._rows_in_order(rows)})"
+        at_edge = f"{edge}({value}, struct({', '.join(self._order_by)}))"
+        next_door = f"{shift}(part) OVER ({self._slices_in_order()})"
+        return self._add(rows, name, local, at_edge, next_door, f"coalesce({local}, carried)")
+
+    def _add(self, rows: DataFrame, name: str, local: str, part: str, carried: str, result: str) -> DataFrame:
+        """Sum each slice of a group up as ``part``, turn the other slices' parts into ``carried``, combine."""
+        if SLICE not in rows.columns:
+            return rows.selectExpr("*", f"{local} AS {name}")
+        keys = [SLICE, *self._group_by]
+        carry = (
+            rows.groupBy(*keys)
+            .agg(F.expr(f"{part} AS part"))
+            .selectExpr(*keys, f"{carried} AS carried")
+            .where("carried IS NOT NULL")
+        )
+        return rows.join(F.broadcast(carry), keys, "left").selectExpr(*rows.columns, f"{result} AS {name}")
+
+    def _rows_in_order(self, rows: DataFrame) -> str:
+        keys = [SLICE, *self._group_by] if SLICE in rows.columns else self._group_by
+        return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(self._order_by)}"
+
+    def _slices_in_order(self) -> str:
+        partition = f"PARTITION BY {', '.join(self._group_by)} " if self._group_by else ""
+        return f"{partition}ORDER BY {SLICE}"

@@ -1,0 +1,48 @@
+"""Spreading rows over tasks, and keeping crowded keys from undoing that."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MIN_BUCKETS = 256
+_CROWDED_FACTOR = 3
+_MIN_CROWDED_ROWS = 100
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give a small table scan a partition for every core. A scan that has enough is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def find_crowded(rows: DataFrame, key: str) -> Column | None:
+    """Return a condition that holds for all rows of keys too large for one task; None without such keys.
+
+    One pass over the key column counts rows per hash bucket, about one bucket per shuffle partition. The
+    condition names whole buckets, so it also holds for a few small keys, and never for only part of a key.
+    """
+    n_buckets = max(_MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bucket = f"pmod(xxhash64({key}), {n_buckets})"
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    limit = max(_MIN_CROWDED_ROWS, _CROWDED_FACTOR * sum(sizes.values()) / n_buckets)
+    crowded = [str(number) for number, size in sizes.items() if size > limit]
+    return F.expr(f"{bucket} IN ({', '.join(crowded)})") if crowded else None
+
+
+def per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``compute``, whose groupings all include ``key``, with a single shuffle where that is safe.
+
+    Ordinary keys are brought together once, before ``compute`` multiplies their rows. Crowded keys stay
+    spread, and each grouping shuffles them by its full key after a partial aggregation.
+    """
+    crowded = find_crowded(rows, key)
+    if crowded is None:
+        return compute(rows.repartition(key))
+    return compute(rows.where(~crowded).repartition(key)).unionByName(compute(rows.where(crowded)))
+
+
+def few_values(rows: DataFrame, column: str, at_most: int) -> list | None:
+    """Return the column's distinct values, or None if there are more than ``at_most``."""
+    values = [row[0] for row in rows.select(column).distinct().orderBy(column).limit(at_most + 1).collect()]
+    return values if len(values) <= at_most else None

@@ -1,0 +1,19 @@
+"""The best rows of each group."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_per_group(rows: DataFrame, group_by: list[str], order_by: list[Column | str], k: int) -> DataFrame:
+    """Keep the first ``k`` rows of each group and number them from 1 as ``rank``.
+
+    Spark applies a rank limit of up to 1,000 before the shuffle as well, so however large a group is, each
+    input partition sends at most ``k`` of its rows.
+    """
+    window = Window.partitionBy(*group_by).orderBy(*order_by)
+    return rows.withColumn("rank", F.row_number().over(window)).where(f"rank <= {k:d}")
+
+
+def best_per_group(rows: DataFrame, group_by: list[str], order_by: list[Column | str]) -> DataFrame:
+    """Keep the first row of each group."""
+    return top_per_group(rows, group_by, order_by, 1).drop("rank")

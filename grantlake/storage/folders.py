@@ -1,0 +1,100 @@
+"""Folder operations on any file system that the Spark session can reach."""
+
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from grantlake.errors import LakeError
+
+
+class Folder:
+    """A folder, existing or not, addressed by path or URI."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def _hadoop(self):
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+    def exists(self) -> bool:
+        """Tell whether the folder is there."""
+        file_system, location = self._hadoop()
+        return file_system.exists(location)
+
+    def create(self) -> None:
+        """Make the folder and its parents, if they are missing."""
+        file_system, location = self._hadoop()
+        file_system.mkdirs(location)
+
+    def names(self) -> list[str]:
+        """List the folder's entries; a missing folder has none."""
+        file_system, location = self._hadoop()
+        if not file_system.exists(location):
+            return []
+        return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to ``target``, which must not exist yet."""
+        file_system, location = self._hadoop()
+        _, destination = target._hadoop()
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(location, destination):
+            raise LakeError(f"cannot move {self.path} to {target.path}; is another job writing there?")
+
+
+class WorkFolder(Folder):
+    """A folder under a new, random name. Nobody else has used it, so it is the only kind we remove."""
+
+    def __init__(self, parent: Folder, purpose: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        """Remove the folder with everything that this run has put into it."""
+        file_system, location = self._hadoop()
+        file_system.delete(location, True)
+
+
+class VersionedFolder:
+    """Content that is replaced as a whole: subfolders ``v1``, ``v2``, ..., of which the highest counts.
+
+    A version appears by one rename, after it has been written in full. Readers therefore see the old content
+    or the new, never a mixture, and a stopped writer loses nothing. Earlier versions stay where they are.
+    """
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name[1:]) for name in self.folder.names() if re.fullmatch("v[0-9]+", name))
+
+    def number(self) -> int:
+        """Return the number of the current version, 0 before the first."""
+        return max(self._numbers(), default=0)
+
+    def current(self) -> Folder | None:
+        """Return the folder of the current version, if there is one."""
+        number = self.number()
+        return self.folder / f"v{number}" if number else None
+
+    def superseded(self) -> list[Folder]:
+        """List the earlier versions, which a retention policy may remove once nobody reads them."""
+        return [self.folder / f"v{number}" for number in self._numbers()[:-1]]
+
+    def adopt(self, written: Folder) -> Folder:
+        """Make a finished folder the current version."""
+        version = self.folder / f"v{self.number() + 1}"
+        written.move_to(version)
+        return version
+
+    def publish(self, write: Callable[[str], None]) -> Folder:
+        """Let ``write`` fill a new path, then make that the current version."""
+        draft = WorkFolder(self.folder, "draft")
+        write(draft.path)
+        return self.adopt(draft)

@@ -1,0 +1,52 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from grantlake.errors import LakeError
+from grantlake.storage.folders import Folder, WorkFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_run_folders: dict[tuple[str, str], WorkFolder] = {}
+
+
+def _shared_location(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    location = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if location:
+        return location
+    if not context.master.startswith("local"):
+        raise LakeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="grantlake-"))
+    return context.getCheckpointDir()
+
+
+def _run_folder(spark: SparkSession) -> WorkFolder:
+    location = _shared_location(spark)
+    run = (spark.sparkContext.applicationId, location)
+    return _run_folders.setdefault(run, WorkFolder(Folder(spark, location), "grantlake"))
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
+    """Return a new folder in shared storage, which lasts until it is discarded or scratch is released."""
+    return WorkFolder(_run_folder(spark), purpose)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders of this run. Call it once all results have been consumed."""
+    _run_folder(spark).discard()
+
+
+def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, below ``within`` if given, and return a scan of it.
+
+    Besides cutting the lineage, this gives Spark the true size of the rows. A join with them is broadcast
+    only if that size is under the session's threshold; otherwise it is a plain shuffle join, the kind whose
+    skewed partitions adaptive execution can split.
+    """
+    spark = rows.sparkSession
+    folder = WorkFolder(within or _run_folder(spark), "rows")
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
