@@ -25,6 +25,7 @@ def build_lake(
     location: str,
     stop_words: DataFrame,
     build_id: str = "initial",
+    glob: str | None = None,
     label: FileLabel | None = None,
 ) -> DataFrame:
     """Build bronze, silver and gold at ``location`` from the archives in ``landing``; return the index.
@@ -34,7 +35,7 @@ def build_lake(
     """
     lake = Lake(spark, location)
     layers = {
-        tables.BRONZE: lambda: bronze.draft_load(lake, read_files(spark, landing, label=label)).replace(),
+        tables.BRONZE: lambda: bronze.draft_load(lake, read_files(spark, landing, glob, label=label)).replace(),
         tables.SILVER: lambda: silver.qualify(lake),
         tables.GOLD: lambda: _build_gold(lake, stop_words),
     }
