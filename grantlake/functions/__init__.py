@@ -1 +1 @@
-"""Column expressions. Each function takes column names and returns a Spark column."""
+"""Column expressions. Like Spark's own functions, each takes columns or their names and returns a column."""

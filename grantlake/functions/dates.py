@@ -4,19 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def compact_date(text: str) -> Column:
+def compact_date(text: Column | str) -> Column:
     """The date of exactly eight ASCII digits yyyyMMdd that name a real day, else null."""
-    return F.expr(rf"""
-        CASE WHEN {text} RLIKE r'\A(?!0000)[0-9]{{8}}\z' THEN
-            try_cast(concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2)) AS date)
-        END""")
+    digits = F.regexp_extract(text, r"\A(?!0000)[0-9]{8}\z", 0)
+    # Unlike parsing by a pattern, the cast does not depend on the session's time parser policy.
+    return F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
 
 
-def compact_month(text: str) -> Column:
+def compact_month(text: Column | str) -> Column:
     """The first day of the month written as exactly six ASCII digits yyyyMM, else null."""
-    return compact_date(f"concat({text}, '01')")
+    return compact_date(F.concat(text, F.lit("01")))
 
 
-def iso_week(date: str) -> Column:
+def iso_week(date: Column | str) -> Column:
     """The ISO week-year and week of a date, written yyyyww."""
-    return F.expr(f"format_string('%04d%02d', extract(YEAROFWEEK FROM {date}), weekofyear({date}))")
+    return F.format_string("%04d%02d", F.extract(F.lit("YEAROFWEEK"), date), F.weekofyear(date))

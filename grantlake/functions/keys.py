@@ -1,17 +1,22 @@
-"""Compact stand-ins for values that only need to be compared."""
+"""Stand-ins for values that only need to be compared or ordered."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def digest(*columns: str) -> Column:
+def digest(*columns: Column | str) -> Column:
     """A SHA-256 digest of the columns together, so that long texts need not be shuffled or kept in state.
 
     Nulls are equal to each other and differ from every value.
     """
-    return F.expr(f"unhex(sha2(to_json(struct({', '.join(columns)})), 256))")
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
-def exact_ratio(numerator: str, denominator: str) -> Column:
+def exact_ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient that orders and ties like the true fraction, for counts below a million million."""
-    return F.expr(f"CAST({numerator} AS decimal(37, 25)) / CAST({denominator} AS decimal(12, 0))")
+    return numerator.cast("decimal(37, 25)") / denominator.cast("decimal(12, 0)")
+
+
+def best_first(score: str) -> Column:
+    """Order by a score to nine decimals, so that the order in which floats were added cannot break a tie."""
+    return F.rint(F.col(score) * 1e9).desc()

@@ -9,47 +9,50 @@ ARCHIVE_SUFFIX = ".tgz"
 _DELIVERY = r"_([0-9]{6})_([a-z]+)_([0-9]{1,18})_([0-9]{1,18})[.]tgz\z"
 
 
-def is_archive(name: str) -> Column:
+def _matched(text: Column | str, pattern: str, group: int) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
+def is_archive(name: Column | str) -> Column:
     """Whether a name or path has the archive suffix."""
-    return F.expr(f"endswith({name}, '{ARCHIVE_SUFFIX}')")
+    return F.endswith(name, F.lit(ARCHIVE_SUFFIX))
 
 
-def plain_path(path: str) -> Column:
+def plain_path(path: Column | str) -> Column:
     """The path without its leading URI scheme."""
-    return F.expr(f"regexp_replace({path}, '^[a-z]+:', '')")
+    return F.regexp_replace(path, "^[a-z]+:", "")
 
 
-def local_path(path: str) -> Column:
+def local_path(path: Column | str) -> Column:
     """The path under which machines see a ``dbfs:`` location mounted. Bronze records archives by it."""
-    return F.expr(f"regexp_replace({path}, '^dbfs:', '/dbfs')")
+    return F.regexp_replace(path, "^dbfs:", "/dbfs")
 
 
-def base_name(path: str) -> Column:
+def base_name(path: Column | str) -> Column:
     """The last piece of a path."""
     return F.substring_index(path, "/", -1)
 
 
-def delivery_week(path: str) -> Column:
+def delivery_week(path: Column | str) -> Column:
     """The first run of exactly six digits between two underscores; null without one."""
-    return F.expr(f"nullif(regexp_extract({path}, '_([0-9]{{6}})_', 1), '')")
+    return _matched(path, "_([0-9]{6})_", 1)
 
 
-def delivery_facts(path: str) -> dict[str, Column]:
+def delivery_facts(path: Column | str) -> dict[str, Column]:
     """Week, kind and record range from an archive's name, by column name; all null for other names."""
-    week, kind, first, last = (f"nullif(regexp_extract({path}, r'{_DELIVERY}', {n}), '')" for n in range(1, 5))
     return {
-        "delivery_week": F.expr(week),
-        "delivery_kind": F.expr(kind),
-        "first_record": F.expr(f"bigint({first})"),
-        "last_record": F.expr(f"bigint({last})"),
+        "delivery_week": _matched(path, _DELIVERY, 1),
+        "delivery_kind": _matched(path, _DELIVERY, 2),
+        "first_record": _matched(path, _DELIVERY, 3).cast("bigint"),
+        "last_record": _matched(path, _DELIVERY, 4).cast("bigint"),
     }
 
 
-def listed_file(line: str) -> Column:
+def listed_file(line: Column | str) -> Column:
     """The file that a list line ``<folder>/<file>`` names: its second piece, untrimmed; null without one."""
-    return F.expr(f"get(split({line}, '/', 3), 1)")
+    return F.get(F.split(line, "/", 3), 1)
 
 
-def region(filename: str) -> Column:
+def region(filename: Column | str) -> Column:
     """The patent office's region code, with which a document's file name begins."""
-    return F.expr(f"substr({filename}, 1, 2)")
+    return F.substring(filename, 1, 2)

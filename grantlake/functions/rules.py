@@ -10,37 +10,42 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.dates import compact_date
 
-#: The tests for a language code, from the strictest to the loosest.
-LANGUAGE_TESTS = ("equals", "endswith", "contains")
+#: The tests for a language code by name, from the strictest to the loosest.
+LANGUAGE_TESTS = {"equals": F.equal_null, "endswith": F.endswith, "contains": F.contains}
 
-_HAS_ENGLISH_ABSTRACT = "(array_contains(abstract_langs, 'en') IS TRUE)"
-_SEEMS_TO_HAVE_ENGLISH_TITLE = "exists(titles, t -> contains(t.lang, 'en'))"
-_MARKER = f"IF({_SEEMS_TO_HAVE_ENGLISH_TITLE}, get(titles, 1).lang, get(titles, 0).text)"
+
+def _holds(condition: Column) -> Column:
+    return F.coalesce(condition, F.lit(False))
 
 
 def is_error_row() -> Column:
     """Whether a bronze row is the placeholder that stands for a damaged archive."""
-    return F.expr("filename = 'Error' AND xml_value <=> ''")
+    return (F.col("filename") == "Error") & F.col("xml_value").eqNullSafe("")
 
 
 def has_english_abstract() -> Column:
     """Whether some abstract has exactly the language ``en``; never null."""
-    return F.expr(_HAS_ENGLISH_ABSTRACT)
+    return _holds(F.array_contains("abstract_langs", "en"))
+
 
+def has_title_in(language: str) -> Column:
+    """Whether some title has exactly this language; never null."""
+    return _holds(F.array_contains("titles.lang", language))
 
-def english_title() -> Column:
-    """The text of the first title with exactly the language ``en``."""
-    return F.expr("get(filter(titles, t -> t.lang = 'en'), 0).text")
+
+def title_in(language: Column | str) -> Column:
+    """The text of the first title with exactly this language, given as a code or as a column of codes."""
+    return F.get(F.filter("titles", lambda title: title["lang"] == language), 0)["text"]
 
 
 def is_qualified() -> Column:
     """Whether the document has an English abstract and an English title; never null."""
-    return F.expr(f"{_HAS_ENGLISH_ABSTRACT} AND array_contains(titles.lang, 'en') IS TRUE")
+    return has_english_abstract() & has_title_in("en")
 
 
 def is_data_quality() -> Column:
     """Whether the document has an English abstract and a French title; never null."""
-    return F.expr(f"{_HAS_ENGLISH_ABSTRACT} AND array_contains(titles.lang, 'fr') IS TRUE")
+    return has_english_abstract() & has_title_in("fr")
 
 
 def publication_year() -> Column:
@@ -48,14 +53,19 @@ def publication_year() -> Column:
     return F.year(compact_date("grant_date"))
 
 
+def _by_position(field_of_second_title: str) -> Column:
+    seems_english = F.exists("titles", lambda title: title["lang"].contains("en"))
+    return F.when(seems_english, F.get("titles", 1)[field_of_second_title]).otherwise(F.get("titles", 0)["text"])
+
+
 def positional_title() -> Column:
     """The second title's text if any title's language contains ``en``, else the first title's."""
-    return F.expr(f"get(titles, IF({_SEEMS_TO_HAVE_ENGLISH_TITLE}, 1, 0)).text")
+    return _by_position("text")
 
 
 def positional_marker() -> Column:
     """The second title's language if any title's language contains ``en``, else the first title's text."""
-    return F.expr(_MARKER)
+    return _by_position("lang")
 
 
 def is_positionally_qualified() -> Column:
@@ -63,11 +73,14 @@ def is_positionally_qualified() -> Column:
 
     The marker can be a title's text, so a lone German title such as "Verfahren" passes.
     """
-    return F.expr(f"{_HAS_ENGLISH_ABSTRACT} AND contains({_MARKER}, 'en') IS TRUE")
+    return has_english_abstract() & _holds(positional_marker().contains("en"))
 
 
-def language_match(code: str, language: str) -> Column:
+def language_match(code: Column | str, language: str) -> Column:
     """The strictest of ``LANGUAGE_TESTS`` by which ``code`` matches ``language``; null if none does."""
-    wanted = F.lit(language)
-    passes = (F.equal_null(code, wanted), F.endswith(code, wanted), F.contains(code, wanted))
-    return F.coalesce(*(F.when(passed, test) for passed, test in zip(passes, LANGUAGE_TESTS)))
+    return F.coalesce(*(F.when(passes(code, F.lit(language)), name) for name, passes in LANGUAGE_TESTS.items()))
+
+
+def means_english(code: Column) -> Column:
+    """Whether a part of the code is ``en`` or ``eng`` in any case, as in ``EN``, ``en-GB`` or ``mt-en``."""
+    return code.rlike(r"(?i)(\A|[-_])eng?([-_]|\z)")

@@ -6,24 +6,22 @@ from pyspark.sql import functions as F
 #: The language code for an abstract that names none.
 UNDETERMINED = "und"
 
-_WORD = r"[\p{L}\p{N}]+"
+#: A word is a maximal run of Unicode letters or numbers.
+WORD_PATTERN = r"[\p{L}\p{N}]++"
 
 
-def words(text: str) -> Column:
-    """The maximal runs of Unicode letters or numbers in the lower-cased text, in order."""
-    return F.expr(f"regexp_extract_all(lower({text}), r'{_WORD}', 0)")
+def words(text: Column | str) -> Column:
+    """The words of the lower-cased text, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
 
 
-def _english_paragraphs(abstracts: str) -> str:
-    return f"array_compact(flatten(filter({abstracts}, a -> a._lang = 'en' AND a.p IS NOT NULL).p))"
-
-
-def english_paragraphs(abstracts: str = "abstract") -> Column:
+def english_paragraphs(abstracts: Column | str = "abstract") -> Column:
     """The non-null paragraphs of all abstracts in language ``en``, in order; empty, never null."""
-    return F.expr(f"coalesce({_english_paragraphs(abstracts)}, array())")
+    english = F.filter(abstracts, lambda abstract: (abstract["_lang"] == "en") & abstract["p"].isNotNull())
+    return F.coalesce(F.array_compact(F.flatten(english["p"])), F.array())
 
 
-def english_abstract(abstracts: str = "abstract") -> Column:
+def english_abstract(abstracts: Column | str = "abstract") -> Column:
     """The English paragraphs joined by one space; null if there are none."""
-    paragraphs = _english_paragraphs(abstracts)
-    return F.expr(f"CASE WHEN size({paragraphs}) > 0 THEN array_join({paragraphs}, ' ') END")
+    paragraphs = english_paragraphs(abstracts)
+    return F.when(F.size(paragraphs) > 0, F.array_join(paragraphs, " "))

@@ -78,11 +78,12 @@ def _root(xml: bytes | None) -> Element | None:
     return builder.close()
 
 
-def parse_xml(xml: str, field: Field) -> Column:
+def parse_xml(xml: Column | str, field: Field) -> Column:
     """Read ``field`` from the root of each string; null unless the whole string is well-formed XML.
 
     External entities are never fetched, and names count as written, without namespace processing.
     """
+    text = F.col(xml) if isinstance(xml, str) else xml
     read, arrow_type = field.read, to_arrow_type(field.data_type)
 
     @F.arrow_udf(field.data_type)
@@ -91,7 +92,7 @@ def parse_xml(xml: str, field: Field) -> Column:
         return pa.array([None if root is None else read(root) for root in roots], arrow_type)
 
     # The result is deterministic; the mark keeps Spark from copying the parse into every filter above it.
-    return read_xml.asNondeterministic()(F.expr(f"CAST({xml} AS binary)"))
+    return read_xml.asNondeterministic()(text.cast("binary"))
 
 
 def iter_elements(stream: BinaryIO, name: str, encoding: str | None = None) -> Iterator[Element]:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from grantlake.functions import rules
 from grantlake.functions.paths import local_path
 from grantlake.operators.documents import RULE_FIELDS, parse_documents
+from grantlake.operators.partitioning import even_out
+from grantlake.operators.profiling import file_number
 from grantlake.operators.ranking import best_per_group
 from grantlake.sources.archives import unpack
 from grantlake.storage.lake import Draft, Lake
@@ -18,9 +20,8 @@ _COMPACTED_SCHEMA = f"{RAW_DATA.schema}, n_copies bigint"
 
 
 def _draft_members(lake: Lake, members: DataFrame) -> Draft:
-    target = f"IF(error IS NULL, '{RAW_DATA.name}', '{UNPACK_QUARANTINE.name}') AS target_table"
-    rows = members.selectExpr("file_path", "filename", "xml_value", "error", target)
-    return lake.draft_split([RAW_DATA, UNPACK_QUARANTINE], rows)
+    rows = members.select("file_path", "filename", "xml_value", "error")
+    return lake.draft_split(rows, {RAW_DATA: F.isnull("error"), UNPACK_QUARANTINE: F.isnotnull("error")})
 
 
 def draft_load(lake: Lake, archives: DataFrame, n_files: int | None = None) -> Draft:
@@ -29,8 +30,7 @@ def draft_load(lake: Lake, archives: DataFrame, n_files: int | None = None) -> D
     One task unpacks a whole archive, so the members are dealt out anew: evenly over ``n_files`` files or,
     without that number, into files of the session's advisory partition size.
     """
-    members = unpack(archives)
-    return _draft_members(lake, members.repartition(n_files) if n_files else members.hint("rebalance"))
+    return _draft_members(lake, even_out(unpack(archives), n_files))
 
 
 def ingest(lake: Lake, archives: DataFrame, n_files: int | None = 10, load_id: str | None = None) -> None:
@@ -41,8 +41,8 @@ def ingest(lake: Lake, archives: DataFrame, n_files: int | None = 10, load_id: s
     draft_load(lake, archives, n_files).append(load_id)
 
 
-def ingest_missing(lake: Lake, archives: DataFrame) -> DataFrame:
-    """Append only what bronze and its quarantine lack, and return the rows added to bronze.
+def ingest_missing(lake: Lake, archives: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Append only what bronze and its quarantine lack, and return the rows of this load in bronze.
 
     Members are known by archive and name, so this completes a load wherever it stopped, even one that
     another program wrote. Of the members that share a name in an archive, the last counts, as in ``tar``.
@@ -51,43 +51,40 @@ def ingest_missing(lake: Lake, archives: DataFrame) -> DataFrame:
     members = unpack(archives).selectExpr("*", "coalesce(error, '') AS problem")
     loaded = lake.read(RAW_DATA).selectExpr("file_path", "filename", "'' AS problem")
     quarantined = lake.read(UNPACK_QUARANTINE).selectExpr("file_path", "filename", "error AS problem")
-    known = loaded.unionByName(quarantined).distinct()
-    missing = best_per_group(members, key, [F.desc("position")]).join(known, key, "left_anti")
-    draft = _draft_members(lake, missing)
-    draft.append()
+    at_hand = archives.select(local_path("path").alias("file_path"))
+    known = loaded.unionByName(quarantined).join(at_hand, "file_path", "left_semi").distinct()
+    draft = _draft_members(lake, best_per_group(members, key, [F.desc("position")]).join(known, key, "left_anti"))
+    draft.append(load_id)
     return draft.read(RAW_DATA)
 
 
-def load_report(archives: DataFrame, before: DataFrame, added: DataFrame, after: DataFrame) -> DataFrame:
-    """Count each archive's bronze rows before a load, those that it added, and those after it."""
-    rows = archives.withColumn("file_path", local_path("path")).selectExpr("file_path", "'listed' AS stage")
-    stages = {"before": before, "added": added, "after": after}
-    for stage, table in stages.items():
-        rows = rows.unionByName(table.selectExpr("file_path", f"'{stage}' AS stage"))
-    counts = (F.expr(f"count_if(stage = '{stage}') AS n_{stage}") for stage in ("listed", *stages))
-    return rows.groupBy("file_path").agg(*counts).where("n_listed > 0").drop("n_listed")
-
-
 def _same_rows(original: DataFrame, compacted: DataFrame) -> bool:
     """Compare row count and a sum of row hashes, each compacted row standing for its copies. No shuffle."""
-    row_hash = "CAST(xxhash64(file_path, filename, xml_value, xml_value IS NULL) AS decimal(19, 0)) AS row_hash"
-    signed = original.selectExpr(row_hash, "-1L AS n_copies").unionByName(compacted.selectExpr(row_hash, "n_copies"))
-    return not any(signed.selectExpr("sum(n_copies)", "sum(n_copies * row_hash)").first())
+    row_hash = F.xxhash64(*original.columns, F.isnull("xml_value")).cast("decimal(19, 0)")
+    signed = original.withColumn("n_copies", F.lit(-1)).unionByName(compacted)
+    return not any(signed.agg(F.sum("n_copies"), F.sum(F.col("n_copies") * row_hash)).first())
 
 
-def compact(lake: Lake, n_files: int = 10) -> DataFrame:
-    """Rewrite bronze as ``n_files`` even files with one copy of each distinct row.
+def compact(lake: Lake, n_files: int | None = 10) -> DataFrame:
+    """Rewrite bronze as ``n_files`` even files, or ones of the advisory size, with one copy of each row.
 
     The new files replace the table only after a check that they stand for all of its rows. Returns the rows
     as read back, with the ``n_copies`` that each had and the ``file_no`` that holds it.
     """
     original = lake.read(RAW_DATA)
-    distinct = original.groupBy(*original.columns).agg(F.expr("count(1) AS n_copies"))
-    draft = lake.draft(RAW_DATA, distinct.repartition(n_files))
+    distinct = original.groupBy(*original.columns).agg(F.count("*").alias("n_copies"))
+    draft = lake.draft(RAW_DATA, even_out(distinct, n_files))
     draft.require(_same_rows(original, draft.read(RAW_DATA, _COMPACTED_SCHEMA)), "compaction changed the rows")
     draft.replace()
-    file_no = "int(regexp_extract(_metadata.file_name, '^part-([0-9]+)', 1)) AS file_no"
-    return draft.read(RAW_DATA, _COMPACTED_SCHEMA).selectExpr("*", file_no)
+    return draft.read(RAW_DATA, _COMPACTED_SCHEMA).withColumn("file_no", file_number())
+
+
+def rebalance(lake: Lake, n_files: int | None = None) -> None:
+    """Rewrite bronze with all its rows as even files, so that no archive holds up the jobs that parse it."""
+    original = lake.read(RAW_DATA)
+    draft = lake.draft(RAW_DATA, even_out(original, n_files))
+    draft.require_row_count(original.count())
+    draft.replace()
 
 
 def probe_archives(archives: DataFrame) -> DataFrame:
@@ -95,16 +92,16 @@ def probe_archives(archives: DataFrame) -> DataFrame:
 
     The unpacked and the parsed members stay available to every session's SQL as global temporary views.
     """
-    members = unpack(archives).where("error IS NULL").drop("error", "position").hint("rebalance")
+    members = even_out(unpack(archives).where("error IS NULL").drop("error", "position"))
     members.createOrReplaceGlobalTempView(UNPACKED_VIEW)
     parsed = parse_documents(members, *RULE_FIELDS).withColumn("is_data_quality", rules.is_data_quality())
     parsed.createOrReplaceGlobalTempView(PROBED_VIEW)
-    return parsed.selectExpr(
+    return parsed.select(
         "file_path",
         "filename",
         "is_well_formed",
-        "coalesce(array_size(titles), 0) AS n_titles",
-        "coalesce(array_size(abstract_langs), 0) AS n_abstracts",
+        F.zeroifnull(F.array_size("titles")).alias("n_titles"),
+        F.zeroifnull(F.array_size("abstract_langs")).alias("n_abstracts"),
         "grant_date",
         "is_data_quality",
     )

@@ -1,14 +1,32 @@
 """The whole way from a landing folder to the search index, layer by layer."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.errors import AuditError
 from grantlake.jobs import bronze, gold, silver
+from grantlake.operators.partitioning import spread
 from grantlake.sinks.search_index import read_published
 from grantlake.sources.binary_files import FileLabel, read_files
 from grantlake.storage import tables
 from grantlake.storage.lake import Lake
 
+logger = logging.getLogger(__name__)
+
+
+def _run_layers(lake: Lake, run: str, layers: dict[str, Callable[[], object]]) -> None:
+    """Write the layers in order and mark each as finished, skipping those that this run has marked before."""
+    lake.create_databases(*layers)
+    for layer, write in layers.items():
+        finished = lake.progress(run) / layer
+        if finished.exists():
+            logger.info("%s: %s is finished already", run, layer)
+            continue
+        write()
+        finished.create()
+
 
 def _build_gold(lake: Lake, stop_words: DataFrame) -> None:
     index = gold.index_within(lake)
@@ -30,8 +48,8 @@ def build_lake(
 ) -> DataFrame:
     """Build bronze, silver and gold at ``location`` from the archives in ``landing``; return the index.
 
-    Each layer replaces its tables and is then marked as finished. Calling again with the same ``build_id``
-    continues after the last finished layer; a new one builds everything afresh.
+    Each layer replaces its tables. Calling again with the same ``build_id`` continues after the last finished
+    layer; a new one builds everything afresh.
     """
     lake = Lake(spark, location)
     layers = {
@@ -39,10 +57,22 @@ def build_lake(
         tables.SILVER: lambda: silver.qualify(lake),
         tables.GOLD: lambda: _build_gold(lake, stop_words),
     }
-    lake.create_databases(*layers)
-    for layer, build in layers.items():
-        finished = lake.progress(f"build-{build_id}") / layer
-        if not finished.exists():
-            build()
-            finished.create()
+    _run_layers(lake, f"build-{build_id}", layers)
     return read_published(spark, gold.index_within(lake))
+
+
+def update_lake(lake: Lake, archives: DataFrame, stop_words: DataFrame, update_id: str) -> DataFrame:
+    """Take a delivery into a lake that has been built, and return the index.
+
+    Only the members that bronze lacks are loaded, parsed and merged into silver; gold is then written anew.
+    Calling again with the same ``update_id``, such as the delivery week, continues after the last finished
+    layer.
+    """
+    run = f"update-{update_id}"
+    layers = {
+        tables.BRONZE: lambda: bronze.ingest_missing(lake, archives, load_id=run),
+        tables.SILVER: lambda: silver.merge(lake, spread(lake.read_load(tables.RAW_DATA, run))),
+        tables.GOLD: lambda: _build_gold(lake, stop_words),
+    }
+    _run_layers(lake, run, layers)
+    return read_published(lake.spark, gold.index_within(lake))

@@ -2,17 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from grantlake.operators import corpus, search, sketches, themes, versions, words
+from grantlake.operators import clusters, corpus, search, sketches, versions, words
 from grantlake.operators.partitioning import spread
 from grantlake.sinks import search_index
 from grantlake.sinks.search_index import ChangeFeed, SearchIndex
 from grantlake.storage import tables
 from grantlake.storage.lake import Lake
 from grantlake.storage.scratch import materialize
-
-
-def _qualified(lake: Lake) -> DataFrame:
-    return spread(lake.read(tables.QUALIFIED_DATA))
+from grantlake.storage.tables import QUALIFIED_DATA
 
 
 def index_within(lake: Lake) -> SearchIndex:
@@ -22,37 +19,39 @@ def index_within(lake: Lake) -> SearchIndex:
 
 def publish_search_index(lake: Lake, index: SearchIndex) -> None:
     """Overwrite the index with abstract, title and publication year of every qualified row."""
-    search_index.publish(search.search_documents(_qualified(lake)), index)
+    search_index.publish(search.search_documents(lake.read(QUALIFIED_DATA)), index)
 
 
 def sync_search_index(lake: Lake, delivered: DataFrame, index: SearchIndex) -> DataFrame:
     """Write the bulk actions that delivered bronze rows call for, and return them as read back.
 
-    The index is taken to hold the qualified table, so run this before merging the same rows into it.
+    The index is taken to hold the qualified table, with filenames as ids, so run this before merging the same
+    rows into that table.
     """
     feed = ChangeFeed(lake.spark, index, "sync")
     batch_no = feed.next_batch_no()
-    feed.write(versions.index_actions(_qualified(lake), delivered), batch_no)
+    feed.write(versions.index_actions(lake.read(QUALIFIED_DATA), delivered), batch_no)
     return feed.read(batch_no)
 
 
 def count_words(lake: Lake, stop_words: DataFrame) -> None:
     """Overwrite the counts of the abstracts' words per language."""
-    lake.replace(tables.WORD_FREQUENCY, words.count_words(words.paragraphs(_qualified(lake)), stop_words))
+    texts = words.paragraphs(spread(lake.read(QUALIFIED_DATA)))
+    lake.replace(tables.WORD_FREQUENCY, words.count_words(texts, stop_words))
 
 
 def build_inverted_index(lake: Lake, stop_words: DataFrame) -> None:
     """Overwrite the table that lists the documents of each English word."""
-    lake.replace(tables.INVERTED_INDEX, search.inverted_index(_qualified(lake), stop_words))
+    lake.replace(tables.INVERTED_INDEX, search.inverted_index(lake.read(QUALIFIED_DATA), stop_words))
 
 
 def sketch_vocabulary(lake: Lake) -> None:
     """Overwrite the vocabulary sketches, from which any range of years can be answered without the texts."""
-    lake.replace(tables.VOCABULARY_SKETCHES, sketches.vocabulary_sketches(_qualified(lake)))
+    lake.replace(tables.VOCABULARY_SKETCHES, sketches.vocabulary_sketches(spread(lake.read(QUALIFIED_DATA))))
 
 
 def cluster_documents(lake: Lake, stop_words: DataFrame, k: int = 12) -> None:
     """Overwrite the documents' technology clusters, and each cluster's size and leading words."""
-    terms = materialize(corpus.term_frequencies(_qualified(lake), stop_words))
-    lake.replace(tables.DOCUMENT_CLUSTERS, themes.assign_clusters(terms, k))
-    lake.replace(tables.CLUSTER_SUMMARIES, themes.summarise_clusters(lake.read(tables.DOCUMENT_CLUSTERS), terms))
+    terms = materialize(corpus.term_frequencies(lake.read(QUALIFIED_DATA), stop_words))
+    lake.replace(tables.DOCUMENT_CLUSTERS, clusters.assign_clusters(terms, k))
+    lake.replace(tables.CLUSTER_SUMMARIES, clusters.summarise_clusters(lake.read(tables.DOCUMENT_CLUSTERS), terms))

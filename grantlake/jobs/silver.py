@@ -1,12 +1,12 @@
 """From bronze XML to the silver tables. Every job can be rerun: it replaces what it wrote before."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantlake.operators import bibliography, layout, quality, versions
-from grantlake.operators.documents import RULE_FIELDS, parse_documents, with_language_rules
+from grantlake.operators import bibliography, layout, nested, quality, versions
+from grantlake.operators.documents import RULE_FIELDS, parse_documents, with_language_rules, with_positional_rules
+from grantlake.operators.frames import union_all
 from grantlake.operators.partitioning import spread
 from grantlake.storage import tables
 from grantlake.storage.lake import Lake
@@ -24,23 +24,24 @@ BIBLIOGRAPHY_TABLES = {
 }
 
 
+def _bronze(lake: Lake) -> DataFrame:
+    return spread(lake.read(tables.RAW_DATA))
+
+
 def screen(lake: Lake) -> None:
     """Split bronze into readable patent documents and rejected rows, checking that none goes missing."""
     bronze = lake.read(tables.RAW_DATA)
-    accepted, rejected = tables.ACCEPTED_XML, tables.REJECTED_XML
-    rows = quality.with_rejection_reason(spread(bronze)).selectExpr(
-        "*", f"IF(reason IS NULL, '{accepted.name}', '{rejected.name}') AS target_table"
-    )
-    draft = lake.draft_split([accepted, rejected], rows)
+    routes = {tables.ACCEPTED_XML: F.isnull("reason"), tables.REJECTED_XML: F.isnotnull("reason")}
+    draft = lake.draft_split(quality.with_rejection_reason(spread(bronze)), routes)
     draft.require_row_count(bronze.count())
     draft.replace()
 
 
 def curate(lake: Lake) -> None:
     """Write every bronze row with its nested titles and abstracts and the verdict of the positional rules."""
-    parsed = parse_documents(spread(lake.read(tables.RAW_DATA)), *RULE_FIELDS, "abstract")
+    parsed = parse_documents(_bronze(lake), *RULE_FIELDS, "abstract")
     parsed.createOrReplaceGlobalTempView(PARSED_VIEW)
-    curated = quality.with_positional_rules(parsed).select(
+    curated = with_positional_rules(parsed).select(
         "file_path", "filename", "title", "is_title_en", "grant_date", "is_qualified", "titles", "abstract"
     )
     lake.replace(tables.CURATED_DATA, curated)
@@ -49,17 +50,20 @@ def curate(lake: Lake) -> None:
 def qualify(lake: Lake) -> None:
     """Sort bronze into qualified, unqualified and quarantined rows, checking that they add up to it."""
     bronze = lake.read(tables.RAW_DATA)
-    qualified, unqualified, quarantine = tables.QUALIFIED_DATA, tables.UNQUALIFIED_DATA, tables.PARSE_QUARANTINE
-    rows = with_language_rules(parse_documents(spread(bronze), *RULE_FIELDS, "abstract")).selectExpr(
-        "filename",
-        "file_path",
-        *(f"IF(is_qualified, {name}, NULL) AS {name}" for name in ("title", "abstract", "publication_year")),
-        "IF(is_well_formed, NULL, xml_value) AS xml_value",
-        f"""CASE WHEN is_qualified THEN '{qualified.name}'
-                 WHEN is_well_formed THEN '{unqualified.name}'
-                 ELSE '{quarantine.name}' END AS target_table""",
+    is_qualified, is_well_formed = F.col("is_qualified"), F.col("is_well_formed")
+    # The three tables are written together, so each row keeps only the values that its own table shows.
+    shown = {name: F.when(is_qualified, F.col(name)) for name in ("title", "abstract", "publication_year")}
+    rows = (
+        with_language_rules(parse_documents(spread(bronze), *RULE_FIELDS, "abstract"))
+        .withColumns({**shown, "xml_value": F.when(~is_well_formed, F.col("xml_value"))})
+        .drop(*RULE_FIELDS)
     )
-    draft = lake.draft_split([qualified, unqualified, quarantine], rows)
+    routes = {
+        tables.QUALIFIED_DATA: is_qualified,
+        tables.UNQUALIFIED_DATA: is_well_formed,
+        tables.PARSE_QUARANTINE: ~is_well_formed,
+    }
+    draft = lake.draft_split(rows, routes)
     draft.require_row_count(bronze.count())
     draft.replace()
 
@@ -75,39 +79,34 @@ def merge(lake: Lake, delivered: DataFrame) -> None:
 
 def record_history(lake: Lake) -> None:
     """Write the history of every document's English title, abstract and grant date."""
-    lake.replace(tables.DOCUMENT_HISTORY, versions.version_history(spread(lake.read(tables.RAW_DATA))))
+    lake.replace(tables.DOCUMENT_HISTORY, versions.version_history(_bronze(lake)))
 
 
 def split_bibliography(lake: Lake) -> None:
-    """Write the four ``BIBLIOGRAPHY_TABLES`` from one parse of bronze."""
-    items = bibliography.bibliography_items(spread(lake.read(tables.RAW_DATA)))
-    choices = " ".join(f"WHEN '{kind}' THEN '{table.name}'" for kind, table in BIBLIOGRAPHY_TABLES.items())
-    rows = items.selectExpr("* EXCEPT (item_type)", f"CASE item_type {choices} END AS target_table")
-    lake.draft_split(list(BIBLIOGRAPHY_TABLES.values()), rows).replace()
+    """Write the tables of classes, applicants, citations and priorities from one parse of bronze."""
+    routes = {table: F.col("item_type") == item_type for item_type, table in BIBLIOGRAPHY_TABLES.items()}
+    lake.draft_split(bibliography.bibliography_items(_bronze(lake)), routes).replace()
 
 
 def read_bibliography(lake: Lake) -> DataFrame:
     """Read the four ``BIBLIOGRAPHY_TABLES`` as one, with each row's ``item_type``."""
-    parts = [
-        lake.read(table).selectExpr("filename", f"'{kind}' AS item_type", "* EXCEPT (filename)")
-        for kind, table in BIBLIOGRAPHY_TABLES.items()
-    ]
-    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+    parts = (lake.read(table).withColumn("item_type", F.lit(kind)) for kind, table in BIBLIOGRAPHY_TABLES.items())
+    return union_all(parts).select("filename", "item_type", "position", "item_value", "category")
 
 
 def save_schema(lake: Lake) -> None:
-    """Infer the layout of all bronze documents and store it for :func:`load_schema`."""
-    lake.replace(tables.XML_LAYOUT, layout.infer_layout(spread(lake.read(tables.RAW_DATA))))
+    """Infer the layout of all bronze documents and store it for later runs."""
+    lake.replace(tables.XML_LAYOUT, layout.infer_layout(_bronze(lake)))
 
 
 def load_schema(lake: Lake) -> StructType:
     """Return the schema that an earlier :func:`save_schema` inferred."""
-    return layout.layout_schema(lake.read(tables.XML_LAYOUT))
+    return nested.layout_schema(lake.read(tables.XML_LAYOUT))
 
 
 def parse_under_saved_schema(lake: Lake) -> Table:
     """Write bronze as fully nested rows, and return the table, whose columns follow the saved schema."""
-    nested = layout.parse_nested(spread(lake.read(tables.RAW_DATA)), load_schema(lake))
-    table = Table(tables.SILVER, "nested_documents", nested.schema.toDDL())
-    lake.replace(table, nested)
+    documents = nested.parse_nested(_bronze(lake), load_schema(lake))
+    table = Table(tables.SILVER, "nested_documents", documents.schema.toDDL())
+    lake.replace(table, documents)
     return table

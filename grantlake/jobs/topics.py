@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from grantlake.operators import topic_lists, topic_scores
 from grantlake.operators.evaluation import roc_auc
-from grantlake.operators.partitioning import spread
 from grantlake.storage import tables
 from grantlake.storage.lake import Lake
 
@@ -19,7 +18,7 @@ def profile_lists(lake: Lake, lines: DataFrame) -> None:
 
 def classify_documents(lake: Lake, lines: DataFrame, stop_words: DataFrame) -> None:
     """Store every document's score for each topic that has both lists, and each topic's AUC on test documents."""
-    qualified = spread(lake.read(tables.QUALIFIED_DATA))
+    qualified = lake.read(tables.QUALIFIED_DATA)
     lake.replace(tables.TOPIC_SCORES, topic_scores.classify(qualified, lines, stop_words))
     tested = lake.read(tables.TOPIC_SCORES).selectExpr("topic", "score", "IF(is_test, label, NULL) AS label")
     lake.replace(tables.TOPIC_AUC, roc_auc(tested, "topic"))
@@ -27,7 +26,7 @@ def classify_documents(lake: Lake, lines: DataFrame, stop_words: DataFrame) -> N
 
 def suggest_additions(lake: Lake, lines: DataFrame, stop_words: DataFrame) -> None:
     """Store every document's closeness to each positive list, and the AUC of held-out against unlisted ones."""
-    qualified = spread(lake.read(tables.QUALIFIED_DATA))
+    qualified = lake.read(tables.QUALIFIED_DATA)
     lake.replace(tables.LIST_CLOSENESS, topic_scores.rank_by_closeness(qualified, lines, stop_words))
     tested = lake.read(tables.LIST_CLOSENESS).selectExpr(
         "list_name", "score", "CASE role WHEN 'held_out' THEN 1 WHEN 'unlisted' THEN 0 END AS label"

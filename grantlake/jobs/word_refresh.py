@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.rules import is_qualified
 from grantlake.functions.text import english_abstract
-from grantlake.operators.documents import newest_versions, well_formed_documents
+from grantlake.operators.current import superseding_versions
+from grantlake.operators.documents import well_formed_documents
+from grantlake.operators.partitioning import spread
 from grantlake.operators.words import drop_english_stop_words, explode_words
 from grantlake.storage.keyed import KeyedTable
 from grantlake.storage.lake import Lake
-from grantlake.storage.scratch import materialize, scratch_folder
+from grantlake.storage.scratch import materialize, scratch_space
 from grantlake.storage.tables import COUNTED_ABSTRACTS, ENGLISH_WORD_COUNTS, RAW_DATA
 
-_VERSION = ("filename", "file_path", "text")
-
 
 def _with_counted_text(bronze: DataFrame) -> DataFrame:
     documents = well_formed_documents(bronze, "titles", "abstract_langs", "abstract")
@@ -26,25 +26,18 @@ def _with_counted_text(bronze: DataFrame) -> DataFrame:
 
 
 def _record_changes(lake: Lake, ledger: KeyedTable, load: DataFrame, step: int) -> None:
-    work = scratch_folder(lake.spark, "word-refresh")
-    arrived = materialize(_with_counted_text(load).select(*_VERSION), work)
-    counted = materialize(ledger.read(only=arrived).select(*_VERSION), work)
-    newest = newest_versions(arrived.unionByName(counted), lake.read(RAW_DATA), _with_counted_text, work)
-    changes = (
-        newest.join(counted.toDF("filename", "replaced_path", "replaced_text"), "filename", "left")
-        .where("NOT (file_path <=> replaced_path AND text <=> replaced_text)")
-        .drop("replaced_path")
-    )
-    ledger.upsert(changes, step)
-    work.discard()
+    with scratch_space(lake.spark, "word-refresh") as work:
+        arrived = materialize(_with_counted_text(load).select("filename", "file_path", "text"), work)
+        counted = ledger.read(only=arrived).select(*arrived.columns)
+        changes = superseding_versions(arrived, counted, lake.read(RAW_DATA), _with_counted_text, work)
+        ledger.upsert(changes.selectExpr(*arrived.columns, "replaced.text AS replaced_text"), step)
 
 
 def _add_difference(lake: Lake, changes: DataFrame, stop_words: DataFrame) -> None:
-    texts = changes.where("text IS DISTINCT FROM replaced_text").selectExpr(
-        "stack(2, text, 1L, replaced_text, -1L) AS (text, n)"
-    )
+    reworded = spread(changes).where("text IS DISTINCT FROM replaced_text")
+    texts = reworded.selectExpr("stack(2, text, 1L, replaced_text, -1L) AS (text, n)")
     difference = drop_english_stop_words(explode_words(texts), stop_words)
-    counts = lake.read(ENGLISH_WORD_COUNTS).unionByName(difference).groupBy("word").agg(F.expr("sum(n) AS n"))
+    counts = lake.read(ENGLISH_WORD_COUNTS).unionByName(difference).groupBy("word").agg(F.sum("n").alias("n"))
     lake.replace(ENGLISH_WORD_COUNTS, counts.where("n <> 0"))
 
 

@@ -1,28 +1,47 @@
 """Classes, applicants, citations and priority claims of the current documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.functions.dates import compact_date
-from grantlake.operators.documents import current_documents
+from grantlake.operators.current import current_documents
 from grantlake.operators.ranking import top_per_group
 
 
-def _items(item_type: str, field: str, value: str = "item", category: str = "string(NULL)") -> str:
-    return f"""transform({field}, (item, n) ->
-        struct('{item_type}' AS item_type, n AS position, {value} AS item_value, {category} AS category))"""
+def subclasses() -> Column:
+    """The distinct subclasses of a document's ``classifications`` in order, such as C72K of C72K 10/18."""
+    return F.array_distinct(F.transform(F.array_compact("classifications"), lambda code: F.substring(code, 1, 4)))
+
+
+def applicant_names() -> Column:
+    """A document's distinct ``applicants``, in lower case and with single spaces."""
+    names = F.transform(F.array_compact("applicants"), lambda name: F.regexp_replace(F.lower(name), r"[ \t\r\n]+", " "))
+    return F.array_distinct(names)
+
+
+def _items(item_type: str, values: str, categories: str | None = None) -> Column:
+    def item(value: Column, position: Column) -> Column:
+        category = F.get(categories, position) if categories else F.lit(None).cast("string")
+        return F.struct(
+            F.lit(item_type).alias("item_type"),
+            position.alias("position"),
+            value.alias("item_value"),
+            category.alias("category"),
+        )
+
+    return F.transform(values, item)
 
 
 def bibliography_items(bronze: DataFrame) -> DataFrame:
     """Give one row per classification, applicant, citation and priority claim, numbered from 0 by type."""
-    items = (
+    items = F.concat(
         _items("classification", "classifications"),
         _items("applicant", "applicants"),
-        _items("citation", "citations", "item.text", "item.category"),
+        _items("citation", "citations.text", "citations.category"),
         _items("priority", "priority_claims"),
     )
     documents = current_documents(bronze, "classifications", "applicants", "citations", "priority_claims")
-    return documents.selectExpr("filename", f"inline(concat({', '.join(items)}))")
+    return documents.select("filename", F.inline(items))
 
 
 def _granted(bronze: DataFrame, *fields: str) -> DataFrame:
@@ -30,7 +49,7 @@ def _granted(bronze: DataFrame, *fields: str) -> DataFrame:
         current_documents(bronze, "grant_date", *fields)
         .withColumn("granted_on", compact_date("grant_date"))
         .where("granted_on IS NOT NULL")
-        .selectExpr("*", "year(granted_on) AS publication_year")
+        .withColumn("publication_year", F.year("granted_on"))
     )
 
 
@@ -40,33 +59,28 @@ def grants_per_subclass(bronze: DataFrame) -> DataFrame:
     The median is exact. It is taken from a count per number of days, which the calendar keeps small however
     many grants a subclass has.
     """
+    days = F.datediff("granted_on", compact_date("filing_date"))
     per_duration = (
         _granted(bronze, "filing_date", "classifications")
-        .withColumn("filed_on", compact_date("filing_date"))
-        .selectExpr(
-            "publication_year",
-            "IF(filed_on <= granted_on, datediff(granted_on, filed_on), NULL) AS days",
-            "array_distinct(transform(array_compact(classifications), c -> substr(c, 1, 4))) AS subclasses",
-        )
-        .selectExpr("explode(subclasses) AS subclass", "publication_year", "days", "size(subclasses) AS n_shares")
+        .select("publication_year", F.when(days >= 0, days).alias("days"), subclasses().alias("subclasses"))
+        .withColumn("subclass", F.explode("subclasses"))
         .groupBy("subclass", "publication_year", "days")
-        .agg(F.expr("count(1) AS n"), F.expr("sum(1 / n_shares) AS fraction"))
+        .agg(F.count("*").alias("n"), F.sum(1 / F.size("subclasses")).alias("fraction"))
     )
     return per_duration.groupBy("subclass", "publication_year").agg(
-        F.expr("sum(n) AS n_grants"),
-        F.expr("sum(fraction) AS fractional_grants"),
-        F.expr("percentile(days, 0.5, n) AS median_days"),
+        F.sum("n").alias("n_grants"),
+        F.sum("fraction").alias("fractional_grants"),
+        F.percentile("days", 0.5, F.col("n")).alias("median_days"),
     )
 
 
 def top_applicants(bronze: DataFrame, k: int = 10) -> DataFrame:
     """Rank each year's ``k`` applicants with the most grants, ignoring case and spacing in their names."""
-    names = r"transform(array_compact(applicants), name -> regexp_replace(lower(name), r'[ \t\r\n]+', ' '))"
     grants = (
         _granted(bronze, "applicants")
-        .selectExpr("publication_year", f"explode(array_distinct({names})) AS applicant")
+        .withColumn("applicant", F.explode(applicant_names()))
         .groupBy("publication_year", "applicant")
-        .agg(F.expr("count(1) AS n_grants"))
+        .agg(F.count("*").alias("n_grants"))
     )
     ranked = top_per_group(grants, ["publication_year"], [F.desc("n_grants"), "applicant"], k)
     return ranked.select("publication_year", "rank", "applicant", "n_grants")

@@ -1,63 +1,96 @@
-"""The networks between documents: citations and shared priority claims. All versions pool their links."""
+"""The network of citations between documents. All versions of a document pool their links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.functions.dates import compact_date
 from grantlake.operators import graph
+from grantlake.operators.bibliography import subclasses
 from grantlake.operators.documents import well_formed_documents
+from grantlake.operators.ordering import number_keys
 from grantlake.operators.topic_lists import positive_entries
 from grantlake.storage.scratch import materialize
 
 
 def _links(bronze: DataFrame) -> DataFrame:
-    """Give the distinct ``source``, ``target`` numbers; a document that cites nobody has a null target."""
+    """Give the distinct ``citing`` and ``cited`` numbers; ``cited`` is null for a version that cites nobody."""
+    others = F.filter("citations", lambda citation: citation["text"] != F.col("doc_number"))
     return (
         well_formed_documents(bronze, "doc_number", "citations")
         .where("doc_number IS NOT NULL")
-        .selectExpr(
-            "doc_number AS source",
-            "inline_outer(filter(citations, c -> c.text <> doc_number)) AS (target, category)",
-        )
-        .groupBy("source", "target")
-        .agg(F.expr("bool_or(category <=> 'X') AS is_x"))
+        .select(F.col("doc_number").alias("citing"), F.inline_outer(others).alias("cited", "category"))
+        .groupBy("citing", "cited")
+        .agg(F.bool_or(F.col("category").eqNullSafe("X")).alias("is_x"))
     )
 
 
 def citation_totals(bronze: DataFrame) -> DataFrame:
-    """Count the citations from and to each publication number, whether or not the lake holds it."""
+    """Count the citations from and to each publication number, whether or not the lake holds it.
+
+    Category X marks prior art that by itself puts the citing invention's novelty in doubt.
+    """
+    is_citing = F.col("is_citing")
     return (
         _links(bronze)
-        .selectExpr("target", "is_x", "stack(2, source, true, target, false) AS (doc_number, is_source)")
+        .selectExpr("cited", "is_x", "stack(2, citing, true, cited, false) AS (doc_number, is_citing)")
         .where("doc_number IS NOT NULL")
         .groupBy("doc_number")
         .agg(
-            F.expr("bool_or(is_source) AS in_lake"),
-            F.expr("count_if(NOT is_source) AS n_cited_by"),
-            F.expr("count_if(NOT is_source AND is_x) AS n_cited_as_x"),
-            F.expr("count_if(is_source AND target IS NOT NULL) AS n_cites"),
+            F.bool_or(is_citing).alias("in_lake"),
+            F.count_if(~is_citing).alias("n_cited_by"),
+            F.count_if(~is_citing & F.col("is_x")).alias("n_cited_as_x"),
+            F.count_if(is_citing & F.isnotnull("cited")).alias("n_cites"),
         )
     )
 
 
 def influence(bronze: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score each publication by PageRank over the citations between the lake's own publications."""
-    cited = materialize(_links(bronze).drop("is_x"))
-    nodes = materialize(cited.selectExpr("source AS node").distinct())
-    links = materialize(cited.join(nodes.toDF("target"), "target"))
-    incoming = links.groupBy(F.expr("target AS node")).count()
+    citations = materialize(_links(bronze).drop("is_x"))
+    # The iterations join on numbers, which are far cheaper to shuffle and compare than the texts.
+    nodes = number_keys(citations.select(F.col("citing").alias("doc_number")), "node")
+    links = materialize(
+        citations.join(nodes.toDF("cited", "target"), "cited")
+        .join(nodes.toDF("citing", "node"), "citing")
+        .select("node", "target")
+    )
+    incoming = links.groupBy(F.col("target").alias("node")).count()
     return (
         graph.page_rank(nodes, links, iterations, damping)
+        .join(nodes, "node")
         .join(incoming, "node", "left")
-        .selectExpr("node AS doc_number", "score", "coalesce(count, 0) AS n_cited_by")
+        .select("doc_number", "score", F.zeroifnull("count").alias("n_cited_by"))
     )
 
 
-def prior_art(bronze: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give the documents that each positive list reaches by citations, with the least number of ``hops``.
+def _document_node(filename: str) -> Column:
+    return F.concat(F.lit("D"), filename)
+
 
-    A hop goes from documents to the numbers that they cite and on to the documents that bear these numbers.
-    Citing and cited documents are never paired, as many may share one number on both sides.
+def _number_node(number: str) -> Column:
+    return F.concat(F.lit("N"), number)
+
+
+def _citation_edges(bears: DataFrame, cites: DataFrame) -> DataFrame:
+    """Lead from each document, by a total length of 1, to the documents that bear a number which it cites.
+
+    A number that several documents bear is a node of its own, so citing and cited ones are never paired.
     """
+    only_bearer = F.when(F.count("*") == 1, F.min("filename"))
+    bearers = materialize(bears.groupBy("number").agg(only_bearer.alias("only_bearer")))
+    citing = cites.join(bearers, "number").select(
+        _document_node("filename").alias("node"),
+        F.coalesce(_document_node("only_bearer"), _number_node("number")).alias("target"),
+        F.lit(1).alias("length"),
+    )
+    sharing = bears.join(bearers.where("only_bearer IS NULL"), "number").select(
+        _number_node("number").alias("node"), _document_node("filename").alias("target"), F.lit(0).alias("length")
+    )
+    return materialize(citing.unionByName(sharing))
+
+
+def prior_art(bronze: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give the documents that each positive list reaches by citations, with the least number of ``hops``."""
     numbers = materialize(
         well_formed_documents(bronze, "doc_number", "citations")
         .selectExpr("filename", "posexplode(array_prepend(citations.text, doc_number)) AS (position, number)")
@@ -65,32 +98,41 @@ def prior_art(bronze: DataFrame, lines: DataFrame) -> DataFrame:
         .distinct()
     )
     bears, cites = numbers.where("is_own"), numbers.where("NOT is_own")
-
-    def follow(documents: DataFrame) -> DataFrame:
-        cited = documents.join(cites, "filename").select("list_name", "number").distinct()
-        return cited.join(bears, "number").select("list_name", "filename")
-
-    starts = positive_entries(lines).join(bears, "filename", "left_semi").select("list_name", "filename")
-    return graph.breadth_first(starts, follow)
+    starts = positive_entries(lines).join(bears, "filename", "left_semi").withColumn("node", _document_node("filename"))
+    return (
+        graph.shortest_distances(starts, _citation_edges(bears, cites), "list_name")
+        .where(F.col("node").startswith("D"))
+        .selectExpr("list_name", "substr(node, 2) AS filename", "distance AS hops")
+    )
 
 
-def families(bronze: DataFrame) -> DataFrame:
-    """Group the documents that shared priority claims link, directly or through others.
+def subclass_flows(bronze: DataFrame) -> DataFrame:
+    """Count the citations between technical subclasses, with the mean days between the two filings.
 
-    Claims are nodes of their own, so a claim that many documents share costs one edge for each of them. A
-    family is named after its least filename.
+    A publication belongs to the subclass of its first classification, and is left out without one. Where its
+    versions differ in subclass or filing date, the least counts.
     """
-    edges = (
-        well_formed_documents(bronze, "priority_claims")
-        .selectExpr("concat('D', filename) AS a", "explode_outer(priority_claims) AS claim")
-        .selectExpr("a", "coalesce(concat('C', claim), a) AS b")
+    versions = materialize(
+        well_formed_documents(bronze, "doc_number", "citations", "classifications", "filing_date").select(
+            "doc_number",
+            F.get(subclasses(), 0).alias("subclass"),
+            compact_date("filing_date").alias("filed_on"),
+            F.array_remove("citations.text", F.col("doc_number")).alias("cites"),
+        )
     )
-    members = (
-        graph.connected_components(edges)
-        .where("startswith(node, 'D')")
-        .selectExpr("substr(node, 2) AS filename", "component")
+    publications = materialize(
+        versions.groupBy("doc_number")
+        .agg(F.min("subclass").alias("subclass"), F.min("filed_on").alias("filed_on"))
+        .where("subclass IS NOT NULL")
     )
-    summary = members.groupBy("component").agg(
-        F.expr("min(filename) AS family_id"), F.expr("count(1) AS family_size")
+    return (
+        versions.select(F.col("doc_number").alias("citing"), F.explode("cites").alias("cited"))
+        .distinct()
+        .join(publications.toDF("citing", "citing_subclass", "citing_filed_on"), "citing")
+        .join(publications.toDF("cited", "cited_subclass", "cited_filed_on"), "cited")
+        .groupBy("citing_subclass", "cited_subclass")
+        .agg(
+            F.count("*").alias("n_citations"),
+            F.avg(F.datediff("citing_filed_on", "cited_filed_on")).alias("mean_lag_days"),
+        )
     )
-    return members.join(materialize(summary), "component").drop("component")

@@ -1,0 +1,78 @@
+"""Connected components by repeated contraction.
+
+Each task contracts chunks of its edges to one leader per local component. A node that several chunks share
+links their leaders, and these links are the next, smaller graph. Leaders are drawn by hash, so even a chain
+shrinks by a constant factor each time. Every level is a scratch table in shared storage, so plans stay short
+and a lost executor costs one level at most.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from grantlake.storage.scratch import materialize, scratch_space
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    pending = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        pending = table if pending is None else pa.concat_tables([pending, table])
+        while pending.num_rows >= n_rows:
+            yield pending.slice(0, n_rows)
+            pending = pending.slice(n_rows)
+    if pending is not None and pending.num_rows:
+        yield pending
+
+
+def _local_leaders(edges: pa.Table, seed: int) -> pa.RecordBatch:
+    """Pair each node with the leader of its component within these edges: the node with the least hash."""
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+    hashes = pd.util.hash_array(ends.dictionary.to_numpy(zero_copy_only=False), hash_key=f"{seed:016d}")
+    by_hash = np.argsort(hashes, kind="stable")
+    a, b = np.argsort(by_hash)[ends.indices.to_numpy()].reshape(2, -1)
+    leader = np.arange(len(by_hash))
+    while not np.array_equal(leader[a], leader[b]):
+        # Hook the greater leader of each edge to the lesser, then shorten the paths that this leaves.
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while not np.array_equal(leader[leader], leader):
+            leader = leader[leader]
+    nodes = ends.dictionary.take(by_hash)
+    return pa.record_batch([nodes, nodes.take(leader)], names=["node", "leader"])
+
+
+def _elect_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    """Give each node the sorted leaders of the chunks that it occurs in, so at most one per chunk."""
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_local_leaders(chunk, seed) for chunk in _chunks(batches, chunk_edges))
+
+    # Rebalancing splits the edges of a hub. Sorting makes a retried task cut the same chunks.
+    return (
+        edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        .hint("rebalance", "a")
+        .sortWithinPartitions("a", "b")
+        .mapInArrow(contract, "node string, leader string")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
+    )
+
+
+def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
+    """Give ``node`` and an arbitrary ``component`` label for the ends of undirected string edges ``a``, ``b``."""
+    with scratch_space(edges.sparkSession, "components") as work:
+        levels: list[DataFrame] = []
+        while not levels or not edges.isEmpty():
+            level = materialize(_elect_leaders(edges.distinct(), len(levels), chunk_edges), work)
+            levels.append(level.selectExpr("node", "leaders[0] AS component"))
+            edges = level.selectExpr("leaders[0] AS a", "explode(slice(leaders, 2, size(leaders))) AS b")
+
+        labels = levels.pop()
+        for level in reversed(levels):
+            merged = level.join(labels.toDF("component", "merged_into"), "component", "left")
+            labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        return materialize(labels)

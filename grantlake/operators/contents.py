@@ -21,42 +21,40 @@ def all_titles(bronze: DataFrame) -> DataFrame:
     """Give one row per title, with its position from 0 and its attributes."""
     return (
         well_formed_documents(bronze, "titles")
-        .selectExpr(*_MEMBER, "posexplode(titles) AS (position, entry)")
+        .select(*_MEMBER, F.posexplode("titles").alias("position", "entry"))
         .selectExpr(*_MEMBER, "position", *_TITLE_ATTRIBUTES, "entry.text AS title")
     )
 
 
 def titles_in_language(bronze: DataFrame, language: str = "en", loosest_test: str = "equals") -> DataFrame:
     """Give the titles whose code matches ``language`` by ``loosest_test`` or a stricter one, naming which."""
-    if loosest_test not in rules.LANGUAGE_TESTS:
-        raise ValueError(f"loosest_test must be one of {rules.LANGUAGE_TESTS}, not {loosest_test!r}")
-    accepted = rules.LANGUAGE_TESTS[: rules.LANGUAGE_TESTS.index(loosest_test) + 1]
+    tests = list(rules.LANGUAGE_TESTS)
+    if loosest_test not in tests:
+        raise ValueError(f"loosest_test must be one of {tests}, not {loosest_test!r}")
     return (
         all_titles(bronze)
-        .withColumn("lang_match", rules.language_match("lang", language))
-        .where(F.col("lang_match").isin(*accepted))
-        .select(*_MEMBER, "lang", "lang_match", "title")
+        .select(*_MEMBER, "lang", rules.language_match("lang", language).alias("lang_match"), "title")
+        .where(F.col("lang_match").isin(tests[: tests.index(loosest_test) + 1]))
     )
 
 
 def display_titles(bronze: DataFrame, fallback: str = FALLBACK_TITLE) -> DataFrame:
     """Give every row, readable or not, its English title or else ``fallback``."""
-    title = rules.english_title()
-    shown = {"title": F.coalesce(title, F.lit(fallback)), "is_fallback": F.isnull(title)}
-    return parse_documents(bronze, "titles").withColumns(shown).select(*_MEMBER, *shown)
+    title = rules.title_in("en")
+    return parse_documents(bronze, "titles").select(
+        *_MEMBER, F.coalesce(title, F.lit(fallback)).alias("title"), title.isNull().alias("is_fallback")
+    )
 
 
 def leading_titles(bronze: DataFrame) -> DataFrame:
     """Give each document's first title, in whatever language, if the document has an English abstract."""
-    return (
-        well_formed_documents(bronze, "titles", "abstract_langs")
-        .withColumn("has_english_abstract", rules.has_english_abstract())
-        .selectExpr(
-            *_MEMBER,
-            "has_english_abstract",
-            "IF(has_english_abstract, get(titles, 0).text, NULL) AS title",
-            "IF(has_english_abstract, get(titles, 0).lang, NULL) AS title_lang",
-        )
+    is_english = rules.has_english_abstract()
+    leading = F.when(is_english, F.get("titles", 0))
+    return well_formed_documents(bronze, "titles", "abstract_langs").select(
+        *_MEMBER,
+        is_english.alias("has_english_abstract"),
+        leading["text"].alias("title"),
+        leading["lang"].alias("title_lang"),
     )
 
 
@@ -64,19 +62,20 @@ def titles_at(bronze: DataFrame, position: int) -> DataFrame:
     """Give the title at ``position``, counted from 0, of the documents that have one there."""
     return (
         well_formed_documents(bronze, "titles")
-        .selectExpr(*_MEMBER, "size(titles) AS n_titles", f"get(titles, {position:d}) AS entry")
+        .withColumn("entry", F.get("titles", position))
         .where("entry IS NOT NULL")
-        .selectExpr(*_MEMBER, "n_titles", "entry.text AS title", *_TITLE_ATTRIBUTES)
+        .selectExpr(*_MEMBER, "size(titles) AS n_titles", "entry.text AS title", *_TITLE_ATTRIBUTES)
     )
 
 
 def heading_formulas(bronze: DataFrame) -> DataFrame:
     """Give the named formulas of the description, with their heading's number and their own."""
-    numbered = """flatten(transform(heading_formulas, (names, heading_no) ->
-        transform(array_compact(names), name -> named_struct('heading_no', heading_no, 'name', name))))"""
+    per_heading = F.expr("""
+        transform(heading_formulas, (names, heading_no) ->
+            transform(array_compact(names), name -> named_struct('heading_no', heading_no, 'name', name)))""")
     return (
         well_formed_documents(bronze, "heading_formulas")
-        .selectExpr(*_MEMBER, f"posexplode({numbered}) AS (position, formula)")
+        .select(*_MEMBER, F.posexplode(F.flatten(per_heading)).alias("position", "formula"))
         .selectExpr(*_MEMBER, "formula.heading_no", "position", "formula.name AS formula_title")
     )
 
@@ -85,28 +84,23 @@ def all_paragraphs(bronze: DataFrame) -> DataFrame:
     """Give one row per paragraph of each abstract, and one with nulls for an abstract without any."""
     return (
         well_formed_documents(bronze, "abstract")
-        .selectExpr(*_MEMBER, "posexplode(abstract) AS (abstract_no, entry)")
-        .selectExpr(
+        .select(*_MEMBER, F.posexplode("abstract").alias("abstract_no", "entry"))
+        .select(
             *_MEMBER,
             "abstract_no",
-            "entry._lang AS lang",
-            "posexplode_outer(entry.p) AS (paragraph_no, paragraph)",
+            F.col("entry._lang").alias("lang"),
+            F.posexplode_outer("entry.p").alias("paragraph_no", "paragraph"),
         )
     )
 
 
 def checked_grant_dates(bronze: DataFrame) -> DataFrame:
     """Give each document's grant date as written and as a date, telling missing dates from invalid ones."""
+    status = F.when(F.isnull("raw_date"), "missing").when(F.isnull("grant_date"), "invalid").otherwise("valid")
     return (
         well_formed_documents(bronze, "grant_date")
-        .withColumn("valid_date", compact_date("grant_date"))
-        .selectExpr(
-            *_MEMBER,
-            "grant_date AS raw_date",
-            """CASE WHEN grant_date IS NULL THEN 'missing'
-                    WHEN valid_date IS NULL THEN 'invalid'
-                    ELSE 'valid' END AS status""",
-            "valid_date AS grant_date",
-            "year(valid_date) AS publication_year",
-        )
+        .withColumnRenamed("grant_date", "raw_date")
+        .withColumn("grant_date", compact_date("raw_date"))
+        .withColumns({"status": status, "publication_year": F.year("grant_date")})
+        .select(*_MEMBER, "raw_date", "status", "grant_date", "publication_year")
     )

@@ -7,6 +7,7 @@ rows change nothing and its versions pool their wording.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.functions.keys import best_first
 from grantlake.functions.text import english_paragraphs
 from grantlake.operators.partitioning import per_key
 from grantlake.operators.ranking import top_per_group
@@ -15,64 +16,70 @@ from grantlake.operators.words import drop_english_stop_words, explode_words
 from grantlake.storage.scratch import materialize
 
 
-def best_first(score: str) -> Column:
-    """Order by a score to nine decimals, so that the order in which floats were added cannot break a tie."""
-    return F.desc(F.round(score, 9))
+def term_frequencies(qualified: DataFrame, stop_words: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Give ``filename``, ``word`` and its occurrences ``tf``, without English stop words.
 
+    With ``wanted``, a table of distinct words, all others are counted together under a null ``word``.
+    """
 
-def term_frequencies(qualified: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Give ``filename``, ``word`` and its occurrences ``tf``, without English stop words."""
+    def count(rows: DataFrame) -> DataFrame:
+        texts = rows.select("filename", F.explode("texts").alias("text")).distinct()
+        found = drop_english_stop_words(explode_words(texts), stop_words)
+        if wanted is not None:
+            marked = found.join(wanted.selectExpr("word", "word AS wanted"), "word", "left")
+            found = marked.selectExpr("filename", "wanted AS word")
+        return found.groupBy("filename", "word").agg(F.count("*").alias("tf"))
 
-    def count(texts: DataFrame) -> DataFrame:
-        kept = drop_english_stop_words(explode_words(texts.distinct()), stop_words)
-        return kept.groupBy("filename", "word").agg(F.expr("count(1) AS tf"))
-
-    texts = qualified.withColumn("texts", english_paragraphs()).selectExpr(
-        "filename", "explode(array_append(texts, title)) AS text"
-    )
-    return per_key(texts, "filename", count)
+    texts = F.array_append(english_paragraphs(), F.col("title"))
+    return per_key(qualified.select("filename", texts.alias("texts")), "filename", count)
 
 
 def document_frequencies(terms: DataFrame) -> DataFrame:
     """Give each ``word`` and the number of documents ``df`` that hold it, stored so that it joins safely."""
-    return materialize(terms.groupBy("word").agg(F.expr("count(1) AS df")))
+    return materialize(terms.groupBy("word").agg(F.count("*").alias("df")))
 
 
 def document_count(qualified: DataFrame) -> Column:
     """The number of documents, those without words included."""
-    return qualified.selectExpr("count(DISTINCT filename)").scalar()
+    return qualified.agg(F.count_distinct("filename")).scalar()
 
 
 def keywords(qualified: DataFrame, stop_words: DataFrame, k: int = 5) -> DataFrame:
     """Rank each document's ``k`` most characteristic words by TF-IDF."""
     terms = materialize(term_frequencies(qualified, stop_words))
-    scored = (
-        terms.join(document_frequencies(terms), "word")
-        .withColumn("n_documents", document_count(qualified))
-        .selectExpr("filename", "word", "tf", "df", "tf * ln(n_documents / df) AS score")
-    )
+    score = F.col("tf") * F.ln(document_count(qualified) / F.col("df"))
+    scored = terms.join(document_frequencies(terms), "word").withColumn("score", score)
     ranked = top_per_group(scored, ["filename"], [best_first("score"), "word"], k)
     return ranked.select("filename", "rank", "word", "tf", "df", "score")
 
 
+def _log_odds(n_with: Column, n_all: Column) -> Column:
+    return F.ln((n_with + 0.5) / (n_all - n_with + 0.5))
+
+
 def distinctive_words(
     qualified: DataFrame, lines: DataFrame, stop_words: DataFrame, k: int = 20, min_docs: int = 3
 ) -> DataFrame:
     """Rank the ``k`` words that best set each positive list apart from the other documents, by log odds."""
-    terms = materialize(term_frequencies(qualified, stop_words).drop("tf"))
     listed = materialize(positive_entries(lines).join(qualified.select("filename").distinct(), "filename"))
-    list_sizes = listed.groupBy("list_name").agg(F.expr("count(1) AS list_size"))
-    log_odds = """ln((n_listed + 0.5D) / (list_size - n_listed + 0.5D))
-        - ln((n_other + 0.5D) / (n_documents - list_size - n_other + 0.5D)) AS log_odds"""
-    scored = (
-        terms.join(listed, "filename")
+    # Every document also counts for a null list, which gives the words' totals in the same pass.
+    lists_of = listed.groupBy("filename").agg(F.array_append(F.collect_list("list_name"), F.lit(None)).alias("lists"))
+    counts = materialize(
+        term_frequencies(qualified, stop_words)
+        .join(lists_of, "filename", "left")
+        .select(F.explode_outer("lists").alias("list_name"), "word")
         .groupBy("list_name", "word")
-        .agg(F.expr("count(1) AS n_listed"))
-        .where(f"n_listed >= {min_docs:d}")
-        .join(terms.groupBy("word").count(), "word")
-        .join(list_sizes, "list_name")
-        .withColumns({"n_other": F.expr("count - n_listed"), "n_documents": document_count(qualified)})
-        .selectExpr("list_name", "word", "n_listed", "n_other", log_odds)
+        .agg(F.count("*").alias("n_listed"))
+        .where(F.col("n_listed") >= min_docs)
+    )
+    list_size = F.col("list_size")
+    inside = _log_odds(F.col("n_listed"), list_size)
+    outside = _log_odds(F.col("n_other"), document_count(qualified) - list_size)
+    scored = (
+        counts.join(counts.where("list_name IS NULL").selectExpr("word", "n_listed AS df"), "word")
+        .join(listed.groupBy("list_name").agg(F.count("*").alias("list_size")), "list_name")
+        .withColumn("n_other", F.col("df") - F.col("n_listed"))
+        .withColumn("log_odds", inside - outside)
     )
     ranked = top_per_group(scored, ["list_name"], [best_first("log_odds"), "word"], k)
     return ranked.select("list_name", "rank", "word", "n_listed", "n_other", "log_odds")

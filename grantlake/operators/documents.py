@@ -1,18 +1,11 @@
-"""Bronze rows as parsed patent documents, and the choice of each document's current version."""
-
-from collections.abc import Callable
+"""Bronze rows as parsed patent documents: the declared schema, and the columns derived from it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.functions import rules, xml
 from grantlake.functions.dates import compact_date
-from grantlake.functions.keys import digest
-from grantlake.operators.partitioning import few_values
-from grantlake.operators.ranking import best_per_group
 from grantlake.sources.xml_files import read_xml_rows
-from grantlake.storage.folders import Folder
-from grantlake.storage.scratch import materialize
 
 #: The root element of a patent document.
 PATENT_ROOT = "questel-patent-document"
@@ -41,19 +34,15 @@ FIELDS = {
 #: The fields that title, qualification and publication year are derived from.
 RULE_FIELDS = ("titles", "abstract_langs", "grant_date")
 
-# Rows of the bitmap that marks contested members: a fixed bound on what is broadcast, 64 bits a row.
-_BITMAP_ROWS = 1 << 21
-_MAX_PUSHED_ARCHIVES = 1000
-
 
-def _record(fields: tuple[str, ...]) -> xml.Field:
+def _record(*fields: str) -> xml.Field:
     return xml.record(**{name: FIELDS[name] for name in fields})
 
 
 def parse_documents(bronze: DataFrame, *fields: str) -> DataFrame:
     """Add ``is_well_formed`` and the named ``FIELDS`` of ``xml_value``, which are null if it is not."""
-    parsed = bronze.withColumn("parsed_xml", xml.parse_xml("xml_value", _record(fields)))
-    return parsed.selectExpr("* EXCEPT (parsed_xml)", "parsed_xml IS NOT NULL AS is_well_formed", "parsed_xml.*")
+    parsed = bronze.withColumn("parsed_xml", xml.parse_xml("xml_value", _record(*fields)))
+    return parsed.select(*bronze.columns, F.isnotnull("parsed_xml").alias("is_well_formed"), "parsed_xml.*")
 
 
 def well_formed_documents(bronze: DataFrame, *fields: str) -> DataFrame:
@@ -65,87 +54,31 @@ def with_language_rules(documents: DataFrame) -> DataFrame:
     """Add ``title``, ``publication_year`` and ``is_qualified`` to documents that have the ``RULE_FIELDS``."""
     return documents.withColumns(
         {
-            "title": rules.english_title(),
+            "title": rules.title_in("en"),
             "publication_year": rules.publication_year(),
             "is_qualified": rules.is_qualified(),
         }
     )
 
 
-def with_tie_breaker(bronze: DataFrame) -> DataFrame:
-    """Add ``tie_breaker``, so that it and ``file_path`` order a document's versions.
-
-    Versions within one archive are ordered by their text. That is rarely needed, and shuffling all XML for
-    it would dwarf the rest of a job. So a pass over hashes marks, in a bitmap of fixed size, the members that
-    occur with several texts, and only those carry their XML. A false mark merely carries a text in vain.
-    """
-    member = "xxhash64(filename, file_path)"
-    marks = (
-        bronze.groupBy(F.expr(f"{member} AS member"))
-        .agg(F.expr("min(xxhash64(xml_value)) <> max(xxhash64(xml_value)) AS is_contested"))
-        .where("is_contested")
-        .groupBy(F.expr(f"pmod(member >> 6, {_BITMAP_ROWS}) AS bitmap_row"))
-        .agg(F.expr("bit_or(1L << int(member & 63)) AS bits"))
-    )
-    return (
-        bronze.selectExpr("*", f"pmod({member} >> 6, {_BITMAP_ROWS}) AS bitmap_row")
-        .join(F.broadcast(marks), "bitmap_row", "left")
-        .selectExpr(*bronze.columns, f"IF(getbit(bits, int({member} & 63)) = 1, xml_value, '') AS tie_breaker")
-    )
-
-
-def current_documents(bronze: DataFrame, *fields: str) -> DataFrame:
-    """Give ``filename``, ``file_path`` and the named ``FIELDS`` of each document's current version.
-
-    That is its well-formed row with the greatest ``file_path``, the newest delivery, then the greatest text.
-    """
-    versions = well_formed_documents(with_tie_breaker(bronze), *fields)
-    newest_first = [F.desc("file_path"), F.desc("tie_breaker")]
-    return best_per_group(versions, ["filename"], newest_first).select("filename", "file_path", *fields)
-
-
-def newest_versions(
-    versions: DataFrame, bronze: DataFrame, derive: Callable[[DataFrame], DataFrame], work: Folder | None = None
-) -> DataFrame:
-    """Choose each document's current row among derived rows that no longer have their XML.
-
-    Incremental jobs use it to weigh arriving rows against stored ones. Only where the newest archive gave
-    different rows is the text needed; those members are read from ``bronze`` and derived anew. ``derive``
-    must add the columns of ``versions`` to the well-formed ones among bronze rows.
-    """
-    columns = versions.columns
-    newest = materialize(
-        versions.withColumn("digest", digest(*columns))
-        .groupBy("filename")
-        .agg(
-            F.expr(f"max_by(struct({', '.join(columns)}), file_path) AS version"),
-            F.expr("max(struct(file_path, xxhash64(digest) AS hash)).hash AS greatest_hash"),
-            F.expr("~max(struct(file_path, ~xxhash64(digest) AS hash)).hash AS least_hash"),
-        )
-        .selectExpr("version.*", "least_hash <> greatest_hash AS is_tied"),
-        work,
+def with_positional_rules(documents: DataFrame) -> DataFrame:
+    """Add ``title``, the marker ``is_title_en`` and ``is_qualified`` by the positional rules."""
+    return documents.withColumns(
+        {
+            "title": rules.positional_title(),
+            "is_title_en": rules.positional_marker(),
+            "is_qualified": rules.is_positionally_qualified(),
+        }
     )
-    settled = newest.where("NOT is_tied").select(*columns)
-    tied = newest.where("is_tied").select("filename", "file_path")
-
-    archives = few_values(tied, "file_path", _MAX_PUSHED_ARCHIVES)
-    if archives == []:
-        return settled
-    if archives is not None:
-        bronze = bronze.where(F.col("file_path").isin(archives))
-    rivals = derive(bronze.join(tied, tied.columns, "left_semi").distinct())
-    return settled.unionByName(best_per_group(rivals, ["filename"], [F.desc("xml_value")]).select(*columns))
 
 
 def scan_loose_documents(files: DataFrame, row_tag: str = PATENT_ROOT, encoding: str | None = None) -> DataFrame:
     """Summarise each ``row_tag`` element of XML files: number, English title, counts and grant date."""
-    documents = read_xml_rows(files, row_tag, _record(("doc_number", *RULE_FIELDS)), encoding)
-    derived = documents.withColumns({"title": rules.english_title(), "grant_date": compact_date("grant_date")})
-    return derived.selectExpr(
+    return read_xml_rows(files, row_tag, _record("doc_number", *RULE_FIELDS), encoding).select(
         "path",
         "doc_number",
-        "title",
-        "size(titles) AS n_titles",
-        "size(abstract_langs) AS n_abstracts",
-        "grant_date",
+        rules.title_in("en").alias("title"),
+        F.size("titles").alias("n_titles"),
+        F.size("abstract_langs").alias("n_abstracts"),
+        compact_date("grant_date").alias("grant_date"),
     )

@@ -12,17 +12,17 @@ def roc_auc(scored: DataFrame, group: str) -> DataFrame:
     The AUC is the chance that a row of label 1 outscores one of label 0, a tie counting half. It is null
     unless both labels occur. Rows with a null label do not count.
     """
-    by_score = OrderedGroups([group], ["score"])
-    counts = scored.groupBy(group, F.expr("IF(label IS NULL, 0D, score) AS score")).agg(
-        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
+    label, by_score = F.col("label"), OrderedGroups([group], ["score"])
+    counts = scored.groupBy(group, F.nvl2(label, "score", F.lit(0.0)).alias("score")).agg(
+        F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")
     )
-    wins = "sum(positives * (negatives_so_far - negatives / 2))"
+    wins = F.col("positives") * (F.col("negatives_so_far") - F.col("negatives") / 2)
     return (
         by_score.running_total(by_score.slice(counts), "negatives_so_far", "negatives")
         .groupBy(group)
         .agg(
-            F.expr("sum(positives) AS n_positive"),
-            F.expr("sum(negatives) AS n_negative"),
-            F.expr(f"try_divide({wins}, double(sum(positives)) * sum(negatives)) AS auc"),
+            F.sum("positives").alias("n_positive"),
+            F.sum("negatives").alias("n_negative"),
+            F.try_divide(F.sum(wins), F.sum("positives").cast("double") * F.sum("negatives")).alias("auc"),
         )
     )

@@ -1,0 +1,17 @@
+"""Small conveniences on DataFrames."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def few_values(rows: DataFrame, column: str, at_most: int) -> list | None:
+    """Return the column's distinct values in order, or None if there are more than ``at_most``."""
+    values = [row[0] for row in rows.select(column).distinct().orderBy(column).take(at_most + 1)]
+    return values if len(values) <= at_most else None

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.functions.keys import digest, exact_ratio
+from grantlake.functions.rules import title_in
 from grantlake.functions.text import words
 from grantlake.operators.documents import well_formed_documents
 from grantlake.operators.ranking import best_per_group
@@ -12,14 +13,14 @@ from grantlake.storage.scratch import materialize
 
 
 def _title_words(bronze: DataFrame, stop_words: DataFrame, languages: tuple[str, ...]) -> DataFrame:
-    """Give the distinct words of both sides of each distinct pair of an English and a foreign title."""
+    """Give the distinct words of both sides of each distinct ``pair`` of an English and a foreign title."""
     pairs = (
         well_formed_documents(bronze, "titles")
         .withColumn("glossary", F.explode(F.lit(list(languages))))
-        .selectExpr(
+        .select(
             "glossary",
-            "lower(get(filter(titles, t -> t.lang = 'en'), 0).text) AS english_title",
-            "lower(get(filter(titles, t -> t.lang = glossary), 0).text) AS foreign_title",
+            F.lower(title_in("en")).alias("english_title"),
+            F.lower(title_in(F.col("glossary"))).alias("foreign_title"),
         )
         .dropna()
         .distinct()
@@ -40,17 +41,16 @@ def translations(
     words cannot reach that count together. The work thus grows in step with the number of titles.
     """
     found = materialize(_title_words(bronze, stop_words, languages))
-    counts = found.groupBy("glossary", "lang", "word").count().where(f"count >= {min_pairs:d}")
+    counts = found.groupBy("glossary", "lang", "word").count().where(F.col("count") >= min_pairs)
     frequent = found.join(materialize(counts), ["glossary", "lang", "word"])
     english = frequent.where("lang = 'en'").selectExpr("pair", "word AS english_word", "count AS n_english")
     foreign = frequent.where("lang <> 'en'").selectExpr("pair", "lang", "word AS foreign_word", "count AS n_foreign")
+    n_pairs, n_apart = F.col("n_pairs"), F.col("n_english") + F.col("n_foreign")
     together = (
         english.join(foreign, "pair")
-        .groupBy("lang", "english_word", "foreign_word", F.expr("n_english + n_foreign AS n_apart"))
-        .agg(F.expr("count(1) AS n_pairs"))
-        .where(f"n_pairs >= {min_pairs:d}")
-    )
-    by_dice = [F.desc(exact_ratio("n_pairs", "n_apart")), "foreign_word"]
-    return best_per_group(together, ["lang", "english_word"], by_dice).selectExpr(
-        "lang", "english_word", "foreign_word", "n_pairs", "2 * n_pairs / n_apart AS dice"
+        .groupBy("lang", "english_word", "foreign_word", "n_english", "n_foreign")
+        .agg(F.count("*").alias("n_pairs"))
+        .where(n_pairs >= min_pairs)
     )
+    best = best_per_group(together, ["lang", "english_word"], [exact_ratio(n_pairs, n_apart).desc(), "foreign_word"])
+    return best.select("lang", "english_word", "foreign_word", "n_pairs", (2 * n_pairs / n_apart).alias("dice"))

@@ -1,93 +1,34 @@
-"""Connected components, PageRank and reachability as sequences of joins and aggregations.
+"""PageRank and shortest distances as sequences of joins and aggregations.
 
-Every iteration ends in a scratch table in shared storage, so plans stay short and a lost executor costs one
-iteration at most. The tables are removed as soon as the result is stored.
+A few steps at a time form one plan, within which Spark shuffles or broadcasts the edges only once. Each such
+stride ends in a scratch table in shared storage, so plans stay short and a lost executor costs one stride at
+most. The edges of a node with very many of them are salted over several tasks.
 """
 
-import itertools
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.storage.scratch import materialize, scratch_folder
-
-_STEPS_PER_TABLE = 5
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def _chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    pending = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        pending = table if pending is None else pa.concat_tables([pending, table])
-        while pending.num_rows >= n_rows:
-            yield pending.slice(0, n_rows)
-            pending = pending.slice(n_rows)
-    if pending is not None and pending.num_rows:
-        yield pending
-
-
-def _local_leaders(edges: pa.Table, seed: int) -> pa.RecordBatch:
-    """Pair each node with the leader of its component within these edges: the node with the least hash."""
-    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
-    hashes = pd.util.hash_array(ends.dictionary.to_numpy(zero_copy_only=False), hash_key=f"{seed:016d}")
-    by_hash = np.argsort(hashes, kind="stable")
-    a, b = np.argsort(by_hash)[ends.indices.to_numpy()].reshape(2, -1)
-    leader = np.arange(len(by_hash))
-    while not np.array_equal(leader[a], leader[b]):
-        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-        while not np.array_equal(leader[leader], leader):
-            leader = leader[leader]
-    nodes = ends.dictionary.take(by_hash)
-    return pa.record_batch([nodes, nodes.take(leader)], names=["node", "leader"])
-
-
-def _elect_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
-    """Give each node the sorted leaders of the chunks that it occurs in, so at most one per chunk."""
-    # Rebalancing splits the edges of a hub. Sorting makes a retried task cut the same chunks.
-    neighbourhoods = (
-        edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a").sortWithinPartitions("a", "b")
-    )
-    local = neighbourhoods.mapInArrow(
-        lambda batches: (_local_leaders(chunk, seed) for chunk in _chunks(batches, chunk_edges)),
-        "node string, leader string",
-    )
-    return local.groupBy("node").agg(F.expr("sort_array(collect_set(leader)) AS leaders"))
-
-
-def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
-    """Give ``node`` and an arbitrary ``component`` label for the ends of undirected string edges ``a``, ``b``.
-
-    Each task contracts chunks of its edges to one leader per local component. A node that several chunks
-    share links their leaders, and these links are the next, smaller graph. Leaders are drawn by hash, so
-    even a chain shrinks by a constant factor each time. The labels are then handed back down the levels.
-    """
-    work = scratch_folder(edges.sparkSession, "components")
-    levels: list[DataFrame] = []
-    while not levels or not edges.isEmpty():
-        level = materialize(_elect_leaders(edges.distinct(), len(levels), chunk_edges), work)
-        levels.append(level.selectExpr("node", "leaders[0] AS component"))
-        edges = level.selectExpr("leaders[0] AS a", "explode(slice(leaders, 2, size(leaders))) AS b")
-
-    labels = levels.pop()
-    for level in reversed(levels):
-        merged = level.join(labels.toDF("component", "merged_into"), "component", "left")
-        labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
-    labels = materialize(labels)
-    work.discard()
-    return labels
+from grantlake.operators.frames import union_all
+from grantlake.operators.partitioning import KeySkew
+from grantlake.storage.scratch import materialize, scratch_space
+
+_STRIDE = 5
+
+
+def _walk(front: DataFrame, advance: Callable[[DataFrame], DataFrame], steps: range) -> DataFrame:
+    """Apply ``advance`` once per step, and give the rows after each one with the number of that ``step``."""
+    visited = []
+    for step in steps:
+        # The next join implies this filter. Stating it gives both readers of a step one plan, which runs once.
+        front = advance(front).where("node IS NOT NULL")
+        visited.append(front.withColumn("step", F.lit(step)))
+    return union_all(visited)
 
 
 def _walk_weights(totals: list[float]) -> list[float]:
-    """Weigh the walks of each length so that the scores add up to 1 after every iteration."""
+    """From the total mass of the walks of each length, weigh them so that every iteration's scores add up to 1."""
     n_nodes = totals[0] or 1.0
     weights = [1 / n_nodes]
     for _ in totals[1:]:
@@ -97,52 +38,53 @@ def _walk_weights(totals: list[float]) -> list[float]:
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Give ``node`` and ``score`` for distinct nodes and the distinct links ``source``, ``target`` among them.
+    """Give each distinct ``node`` its ``score``, by the distinct links from ``node`` to ``target`` among them.
 
     Scores start even, and what nodes without links hold is shared out evenly. As all nodes gain the same
     amount that way, the final score is a weighted sum of the mass that reaches a node by walks of each
     length. Only those walks need a join per iteration, and they cover fewer nodes the longer they get.
     """
-    work = scratch_folder(nodes.sparkSession, "page-rank")
-    degrees = materialize(links.groupBy("source").count(), work)
-    shares = links.join(degrees, "source").selectExpr("source AS node", "target", f"{damping}D / count AS share")
-    shares = materialize(shares, work)
-
-    front = nodes.selectExpr("node", "1D AS mass")
-    walks = [front.selectExpr("*", "0 AS steps")]
-    for done in range(0, iterations, _STEPS_PER_TABLE):
-        unsaved = []
-        for steps in range(done + 1, min(done + _STEPS_PER_TABLE, iterations) + 1):
-            moved = front.join(shares, "node").selectExpr("target AS node", "mass * share AS mass")
-            front = moved.groupBy("node").agg(F.expr("sum(mass) AS mass"))
-            unsaved.append(front.selectExpr("*", f"{steps} AS steps"))
-        walks.append(materialize(_union(unsaved), work))
-        front = walks[-1].where(f"steps = {steps}").drop("steps")
-
-    arrivals = _union(walks)
-    totals = dict(arrivals.groupBy("steps").sum("mass").collect())
-    weights = _walk_weights([totals.get(steps, 0.0) for steps in range(iterations + 1)])
-    weighted = f"sum(mass * array({', '.join(f'{weight!r}D' for weight in weights)})[steps]) AS score"
-    scores = materialize(arrivals.groupBy("node").agg(F.expr(weighted)))
-    work.discard()
-    return scores
-
-
-def breadth_first(starts: DataFrame, follow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Give each row that repeated ``follow`` reaches from ``starts`` once, with its least number of ``hops``.
-
-    ``follow`` maps rows to rows of the same columns, and sees only those that the last hop found new.
+    skew = KeySkew(links, "node")
+    with scratch_space(nodes.sparkSession, "page-rank") as work:
+        counted = skew.join(links, links.groupBy("node").count())
+        shares = materialize(counted.select("node", "target", (damping / F.col("count")).alias("share")), work)
+
+        def advance(front: DataFrame) -> DataFrame:
+            moved = skew.join(shares, front).selectExpr("target AS node", "mass * share AS mass")
+            return moved.groupBy("node").agg(F.sum("mass").alias("mass"))
+
+        walks = [nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))]
+        for done in range(0, iterations, _STRIDE):
+            front = walks[-1].where(F.col("step") == done).drop("step")
+            steps = range(done + 1, min(done + _STRIDE, iterations) + 1)
+            walks.append(materialize(_walk(front, advance, steps), work))
+
+        arrivals = union_all(walks)
+        totals = dict(arrivals.groupBy("step").sum("mass").collect())
+        weights = _walk_weights([totals.get(step, 0.0) for step in range(iterations + 1)])
+        score = F.sum(F.col("mass") * F.get(F.lit(weights), "step"))
+        return materialize(arrivals.groupBy("node").agg(score.alias("score")))
+
+
+def shortest_distances(starts: DataFrame, edges: DataFrame, group: str) -> DataFrame:
+    """Give the least ``distance`` of each ``node`` that can be reached from the start nodes of a ``group``.
+
+    Edges lead from ``node`` to ``target`` and have a ``length`` of 0 or more. A stride goes on only from the
+    nodes that the last one has brought closer but not yet left.
     """
-    work = scratch_folder(starts.sparkSession, "reach")
-    front = materialize(starts.distinct(), work)
-    levels = []
-    for hops in itertools.count():
-        levels.append(front.selectExpr("*", f"{hops} AS hops"))
-        if front.isEmpty():
-            break
-        if len(levels) > _STEPS_PER_TABLE:
-            levels = [materialize(_union(levels), work)]
-        front = materialize(follow(front).distinct().join(_union(levels), starts.columns, "left_anti"), work)
-    reached = materialize(_union(levels))
-    work.discard()
-    return reached
+    skew = KeySkew(edges, "node")
+
+    def advance(front: DataFrame) -> DataFrame:
+        moved = skew.join(edges, front).selectExpr(group, "target AS node", "distance + length AS distance")
+        return moved.groupBy(group, "node").agg(F.min("distance").alias("distance"))
+
+    left_at = F.min(F.when(F.col("step") < _STRIDE, F.col("distance")))
+    is_open = ~F.min("distance").eqNullSafe(left_at)
+    with scratch_space(starts.sparkSession, "distances") as work:
+        reached = front = materialize(starts.select(group, "node", F.lit(0).alias("distance")), work)
+        while not front.isEmpty():
+            found = _walk(front, advance, range(1, _STRIDE + 1))
+            merged = union_all([reached.withColumn("step", F.lit(0)), found]).groupBy(group, "node")
+            stored = materialize(merged.agg(F.min("distance").alias("distance"), is_open.alias("is_open")), work)
+            reached, front = stored.drop("is_open"), stored.where("is_open").drop("is_open")
+        return materialize(reached)

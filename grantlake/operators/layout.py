@@ -1,14 +1,13 @@
-"""The layout of the delivered XML: which paths occur, how it drifts, and the Spark schema that fits it."""
+"""The layout of the delivered XML: which element and attribute paths occur, how often, and how they drift."""
 
 import re
-from dataclasses import dataclass, field
+from collections.abc import Callable
 from xml.etree.ElementTree import Element
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType
 
-from grantlake.errors import LakeError
 from grantlake.functions import xml
 from grantlake.functions.paths import delivery_week
 from grantlake.storage.scratch import materialize
@@ -16,11 +15,9 @@ from grantlake.storage.scratch import materialize
 #: Value types from the narrowest to the widest; each admits all values of those before it.
 VALUE_TYPES = ("none", "long", "double", "string")
 _NONE, _LONG, _DOUBLE, _STRING = range(len(VALUE_TYPES))
-_SPARK_TYPES = (StringType(), LongType(), DoubleType(), StringType())
 _NUMBER = re.compile(r"(?P<long>-?[0-9]{1,18})|-?[0-9]+(?:[.][0-9]+)?")
 
-# A schema has to fit into a query plan, so one with more paths than this is refused.
-_MAX_SCHEMA_PATHS = 100_000
+# A member is frequent if it makes up more than one in this many rows, which also bounds their number.
 _MAX_FREQUENT_MEMBERS = 100_000
 
 
@@ -32,19 +29,38 @@ def _value_type(value: str) -> int:
     return _STRING if number is None else _LONG if number["long"] else _DOUBLE
 
 
-def _document_paths(root: Element) -> list[tuple[str, bool, int]]:
-    """List the document's distinct paths, each with whether it repeats under a parent and its widest type."""
+def _elements_by_path(root: Element) -> list[tuple[str, Element, bool]]:
+    """List every element with its path and whether an earlier sibling has the same name."""
+    found = [(f"/{root.tag}", root, False)]
+    for path, parent, _ in found:
+        if len(parent):
+            seen = set()
+            for child in parent:
+                found.append((f"{path}/{child.tag}", child, child.tag in seen))
+                seen.add(child.tag)
+    return found
+
+
+def _paths(root: Element) -> list[tuple[str, bool]]:
+    """List the document's distinct paths, each with whether it repeats under a parent."""
+    repeats: dict[str, bool] = {}
+    for path, element, is_repeat in _elements_by_path(root):
+        repeats[path] = is_repeat or repeats.get(path, False)
+        for name in element.keys():
+            repeats[f"{path}/@{name}"] = False
+    return list(repeats.items())
+
+
+def _typed_paths(root: Element) -> list[tuple[str, bool, int]]:
+    """Like :func:`_paths`, with the widest type among each path's values."""
     widest: dict[str, int] = {}
     repeated = set()
-    pending = [(f"/{root.tag}", root)]
-    while pending:
-        path, element = pending.pop()
-        own_text, child_paths = element.text or "", set()
-        for child in element:
-            child_path = f"{path}/{child.tag}"
-            (repeated if child_path in child_paths else child_paths).add(child_path)
-            pending.append((child_path, child))
-            own_text += child.tail or ""
+    for path, element, is_repeat in _elements_by_path(root):
+        if is_repeat:
+            repeated.add(path)
+        own_text = element.text or ""
+        if len(element):
+            own_text += "".join([child.tail or "" for child in element])
         widest[path] = max(widest.get(path, _NONE), _value_type(own_text))
         for name, value in element.items():
             attribute_path = f"{path}/@{name}"
@@ -52,12 +68,14 @@ def _document_paths(root: Element) -> list[tuple[str, bool, int]]:
     return [(path, path in repeated, value_type) for path, value_type in widest.items()]
 
 
+def _explode_paths(bronze: DataFrame, read: Callable[[Element], list], schema: str) -> DataFrame:
+    paths = xml.parse_xml("xml_value", xml.Field(DataType.fromDDL(f"array<struct<{schema}>>"), read))
+    return bronze.withColumn("paths", paths).select("*", F.inline("paths")).drop("xml_value", "paths")
+
+
 def _with_paths(bronze: DataFrame) -> DataFrame:
-    """Give one row per well-formed row and path in it, without the XML."""
-    path_list = xml.Field(DataType.fromDDL("array<struct<p: string, r: boolean, t: tinyint>>"), _document_paths)
-    return bronze.withColumn("paths", xml.parse_xml("xml_value", path_list)).selectExpr(
-        "* EXCEPT (xml_value, paths)", "inline(paths) AS (xml_path, repeats, type_no)"
-    )
+    """Give one row per well-formed row and ``xml_path`` in it, without the XML."""
+    return _explode_paths(bronze, _paths, "xml_path: string, repeats: boolean")
 
 
 def _roots(paths: DataFrame) -> DataFrame:
@@ -67,14 +85,13 @@ def _roots(paths: DataFrame) -> DataFrame:
 
 def infer_layout(bronze: DataFrame) -> DataFrame:
     """Give every element and attribute path of all rows, with its row count, repetition and value type."""
-    type_names = ", ".join(f"'{name}'" for name in VALUE_TYPES)
     return (
-        _with_paths(bronze)
+        _explode_paths(bronze, _typed_paths, "xml_path: string, repeats: boolean, type_no: int")
         .groupBy("xml_path")
         .agg(
-            F.expr("count(1) AS n_rows"),
-            F.expr("bool_or(repeats) AS is_array"),
-            F.expr(f"array({type_names})[max(type_no)] AS value_type"),
+            F.count("*").alias("n_rows"),
+            F.bool_or("repeats").alias("is_array"),
+            F.get(F.lit(list(VALUE_TYPES)), F.max("type_no")).alias("value_type"),
         )
     )
 
@@ -87,23 +104,21 @@ def _sample_rows(bronze: DataFrame, share: float, min_rows: int, seed: int) -> D
     """
     n_rows = bronze.count()
     chance = min(1.0, max(share, min_rows / max(n_rows, 1)))
-    drawn = bronze.selectExpr(
-        "xml_value",
-        "xxhash64(file_path, filename) AS member",
-        f"(xxhash64({seed:d}L, file_path, filename, xml_value) >>> 11) / pow(2, 53) AS draw",
-    )
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "file_path", "filename", "xml_value"), 11) / 2**53
+    drawn = bronze.select("xml_value", F.xxhash64("file_path", "filename").alias("member"), uniform.alias("draw"))
+    draw, n_copies, is_frequent = F.col("draw"), F.col("count"), F.col("is_frequent")
     frequent = (
         drawn.groupBy("member")
         .count()
-        .where(f"count > {max(1, n_rows // _MAX_FREQUENT_MEMBERS)}")
-        .selectExpr("member", "true AS is_frequent")
+        .where(n_copies > max(1, n_rows // _MAX_FREQUENT_MEMBERS))
+        .select("member", F.lit(True).alias("is_frequent"))
     )
     return (
         drawn.join(F.broadcast(frequent), "member", "left")
-        .where(f"is_frequent OR draw < {chance!r}D")
+        .where(is_frequent | (draw < chance))
         .groupBy("xml_value", "draw", "is_frequent")
         .count()
-        .selectExpr("xml_value", f"IF(is_frequent, ceil(count * {chance!r}D - draw), count) AS n_drawn")
+        .select("xml_value", F.when(is_frequent, F.ceil(n_copies * chance - draw)).otherwise(n_copies).alias("n_drawn"))
         .where("n_drawn > 0")
     )
 
@@ -113,11 +128,10 @@ def sample_layout(bronze: DataFrame, share: float = 0.1, min_rows: int = 2000, s
     paths = materialize(
         _with_paths(_sample_rows(bronze, share, min_rows, seed))
         .groupBy("xml_path")
-        .agg(F.expr("sum(n_drawn) AS n_rows"), F.expr("bool_or(repeats) AS is_array"))
+        .agg(F.sum("n_drawn").alias("n_rows"), F.bool_or("repeats").alias("is_array"))
     )
     n_documents = _roots(paths).agg(F.sum("n_rows")).scalar()
-    shares = paths.withColumn("approx_share", F.try_divide("n_rows", n_documents))
-    return shares.select("xml_path", "approx_share", "is_array")
+    return paths.select("xml_path", (F.col("n_rows") / n_documents).alias("approx_share"), "is_array")
 
 
 def layout_drift(bronze: DataFrame) -> DataFrame:
@@ -125,66 +139,21 @@ def layout_drift(bronze: DataFrame) -> DataFrame:
     dated = bronze.withColumn("week", delivery_week("file_path")).where("week IS NOT NULL")
     weekly = materialize(_with_paths(dated).groupBy("xml_path", "week").count())
     # One row per six-digit week: small enough for a single window and a broadcast.
-    weeks = _roots(weekly).groupBy("week").agg(F.expr("sum(count) AS n"))
-    before = weeks.selectExpr("week AS first_week", "sum(n) OVER (ORDER BY week) - n AS n_rows_before")
-    after = weeks.selectExpr("week AS last_week", "sum(n) OVER (ORDER BY week DESC) - n AS n_rows_after")
+    weeks = _roots(weekly).groupBy("week").agg(F.sum("count").alias("n"))
+    before, after = (
+        weeks.select("week", F.sum("n").over(Window.orderBy(order)) - F.col("n"))
+        for order in (F.asc("week"), F.desc("week"))
+    )
     spans = weekly.groupBy("xml_path").agg(
-        F.expr("min(week) AS first_week"),
-        F.expr("max(week) AS last_week"),
-        F.expr("count(1) AS n_weeks"),
-        F.expr("sum(count) AS n_rows"),
+        F.min("week").alias("first_week"),
+        F.max("week").alias("last_week"),
+        F.count("*").alias("n_weeks"),
+        F.sum("count").alias("n_rows"),
     )
-    drift = """
-        CASE WHEN n_rows_before > 0 AND n_rows_after > 0 THEN 'transient'
-             WHEN n_rows_before > 0 THEN 'added'
-             WHEN n_rows_after > 0 THEN 'dropped'
-             ELSE 'stable' END AS drift"""
+    came_late, left_early = F.col("n_rows_before") > 0, F.col("n_rows_after") > 0
+    drift = F.when(came_late & left_early, "transient").when(came_late, "added").when(left_early, "dropped")
     return (
-        spans.join(F.broadcast(before), "first_week")
-        .join(F.broadcast(after), "last_week")
-        .selectExpr(*spans.columns, "n_rows_before", "n_rows_after", drift)
+        spans.join(F.broadcast(before.toDF("first_week", "n_rows_before")), "first_week")
+        .join(F.broadcast(after.toDF("last_week", "n_rows_after")), "last_week")
+        .select(*spans.columns, "n_rows_before", "n_rows_after", drift.otherwise("stable").alias("drift"))
     )
-
-
-@dataclass
-class _Node:
-    name: str
-    is_array: bool = False
-    type_no: int = _NONE
-    children: dict[str, "_Node"] = field(default_factory=dict)
-
-    def data_type(self) -> DataType:
-        value = _SPARK_TYPES[self.type_no]
-        if self.children:
-            fields = [StructField(child.name, child.data_type()) for child in self.children.values()]
-            if self.type_no != _NONE:
-                # Between child elements, an element's own text comes in several pieces.
-                is_mixed = any(not name.startswith("_") for name in self.children)
-                fields.append(StructField("_VALUE", ArrayType(StringType()) if is_mixed else value))
-            value = StructType(fields)
-        return ArrayType(value) if self.is_array else value
-
-
-def layout_schema(layout: DataFrame) -> StructType:
-    """Turn the result of :func:`infer_layout` into a schema for Spark's ``from_xml``.
-
-    As in Spark's own inference, all roots are merged, and so are names that differ only in case.
-    """
-    paths = layout.orderBy("xml_path").limit(_MAX_SCHEMA_PATHS + 1).collect()
-    if len(paths) > _MAX_SCHEMA_PATHS:
-        raise LakeError(f"the documents have more than {_MAX_SCHEMA_PATHS} paths, too many for one schema")
-    root = _Node("")
-    for path in paths:
-        node = root
-        for name in path.xml_path.replace("@", "_").split("/")[2:]:
-            node = node.children.setdefault(name.lower(), _Node(name))
-        node.is_array |= path.is_array
-        node.type_no = max(node.type_no, VALUE_TYPES.index(path.value_type))
-    root.children.setdefault("_corrupt_record", _Node("_corrupt_record"))
-    return root.data_type()
-
-
-def parse_nested(bronze: DataFrame, schema: StructType) -> DataFrame:
-    """Give each row's whole document as the nested ``parsed_xml``, with Spark's own XML parser."""
-    parsed = bronze.withColumn("parsed_xml", F.from_xml("xml_value", schema, {"mode": "PERMISSIVE"}))
-    return parsed.drop("xml_value")

@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.operators.ranking import top_per_group
 from grantlake.storage.scratch import materialize
 
-# Bounds the matrix of cell centres, which travels with every task.
+# Bounds the matrix of cell centres, which travels with every task, and the broadcast table of cell sizes.
 _MAX_CELLS = 4096
 
 
@@ -24,17 +24,34 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
+def unit_vector(entries: Column | str, dimensions: int) -> Column:
+    """The dense vector of length 1 for an array of distinct ``dimension`` numbers with a non-zero ``value``."""
+
+    @F.arrow_udf("array<float>")
+    def scatter(sparse: pa.Array) -> pa.Array:
+        dense, flat = np.zeros((len(sparse), dimensions)), sparse.flatten()
+        rows = np.repeat(np.arange(len(sparse)), sparse.value_lengths())
+        dense[rows, flat.field("dimension")] = flat.field("value")
+        return _lists((dense / np.linalg.norm(dense, axis=1, keepdims=True)).astype(np.float32))
+
+    return scatter(entries)
+
+
 def _with_cells(items: DataFrame, n_cells: int, n_probes: int, seed: int) -> DataFrame:
     """Add ``cells``: the numbers of the nearest cells, the item's own first."""
     if n_cells <= n_probes:
-        return items.selectExpr("*", "array(0) AS cells")
+        return items.withColumn("cells", F.lit([0]))
     model = KMeans(featuresCol="vector", k=n_cells, maxIter=10, seed=seed, distanceMeasure="cosine").fit(items)
     centres = np.array(model.clusterCenters(), dtype=np.float32)
 
     @F.arrow_udf("array<int>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         ranked = np.argsort(-(_matrix(vectors) @ centres.T), axis=1)
-        return pa.array(ranked[:, :n_probes].tolist(), pa.list_(pa.int32()))
+        return _lists(ranked[:, :n_probes].astype(np.int32))
 
     return materialize(items.withColumn("cells", nearest_cells("vector")))
 
@@ -46,13 +63,18 @@ def _best_in_block(task: pa.Table, k: int) -> pa.Table:
     if similarity.size:
         left, right = (_matrix(side["vector"].combine_chunks()).astype(float) for side in (queries, members))
         similarity = np.round(left @ right.T, 6)
-    best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
-    asking = np.repeat(np.arange(queries.num_rows), best.shape[1])
+    asking = np.arange(queries.num_rows)
+    best = np.empty((min(k, members.num_rows), queries.num_rows), dtype=int)
+    scores = np.empty(best.shape)
+    for rank in range(len(best)):
+        best[rank] = similarity.argmax(axis=1)
+        scores[rank] = similarity[asking, best[rank]]
+        similarity[asking, best[rank]] = -np.inf
     return pa.table(
         {
-            "id": queries["id"].take(asking),
+            "id": queries["id"].take(np.tile(asking, len(best))),
             "neighbour": members["id"].take(best.ravel()),
-            "similarity": similarity[asking, best.ravel()],
+            "similarity": scores.ravel(),
         }
     )
 
@@ -60,19 +82,26 @@ def _best_in_block(task: pa.Table, k: int) -> pa.Table:
 def nearest_neighbours(
     items: DataFrame, k: int, block_size: int = 2000, n_probes: int = 8, seed: int = 0
 ) -> DataFrame:
-    """Give ``id``, ``neighbour``, ``similarity`` and ``rank`` for items of a string ``id`` and a unit ``vector``."""
+    """Give ``id``, ``neighbour``, ``similarity`` and ``rank`` for items of a string ``id`` and a unit ``vector``.
+
+    A task compares one block of a cell's members with one shift of the items that probe the cell. Both have
+    about ``block_size`` items at most.
+    """
     items = materialize(items)
     n_cells = min(_MAX_CELLS, math.ceil(items.count() / block_size))
-    visits = _with_cells(items, n_cells, n_probes, seed).selectExpr("id", "vector", "posexplode(cells) AS (probe, cell)")
+    visits = _with_cells(items, n_cells, n_probes, seed).select(
+        "id", "vector", F.posexplode("cells").alias("probe", "cell")
+    )
+    is_member = F.col("probe") == 0
     cuts = visits.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(probe = 0) / {block_size:d}) AS n_blocks"),
-        F.expr(f"ceil(count(1) / {block_size:d}) AS n_shifts"),
+        F.ceil(F.count_if(is_member) / block_size).alias("n_blocks"),
+        F.ceil(F.count("*") / block_size).alias("n_shifts"),
     )
     visits = visits.join(F.broadcast(cuts.where("n_blocks > 0")), "cell")
     queries = visits.selectExpr(
         "*", "explode(sequence(0, n_blocks - 1)) AS block", "pmod(hash(id), n_shifts) AS shift", "true AS is_query"
     )
-    members = visits.where("probe = 0").selectExpr(
+    members = visits.where(is_member).selectExpr(
         "*", "pmod(hash(id), n_blocks) AS block", "explode(sequence(0, n_shifts - 1)) AS shift", "false AS is_query"
     )
     # One more than asked for, because an item finds itself.

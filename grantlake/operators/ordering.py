@@ -6,12 +6,17 @@ must know about the others: only its first and last group can reach beyond it, s
 rows per slice and is safe to broadcast.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from grantlake.storage.scratch import materialize
 
-SLICE = "slice_no"
+_SLICE = "slice_no"
+
+
+def number_keys(keys: DataFrame, name: str) -> DataFrame:
+    """Store the distinct rows of ``keys``, each with a number that rises with their order but has gaps."""
+    return materialize(keys.distinct().orderBy(*keys.columns).withColumn(name, F.monotonically_increasing_id()))
 
 
 class OrderedGroups:
@@ -27,52 +32,40 @@ class OrderedGroups:
     def slice(self, rows: DataFrame) -> DataFrame:
         """Cut the rows into consecutive slices, and store them so that every later step sees the same cut."""
         ranges = rows.repartitionByRange(*self._group_by, *self._order_by)
-        return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-
-    def running_total(self, rows: DataFrame, name: str, amount: str) -> DataFrame:
-        """Add the sum of the expression ``amount`` over the group's rows up to and including this one."""
-        local = f"sum({amount}) OVER ({self._rows_in_order(rows)} ROWS UNBOUNDED PRECEDING)"
-        earlier = f"sum(part) OVER ({self._slices_in_order()} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        return self._add(rows, name, local, f"sum({amount})", earlier, f"{local} + coalesce(carried, 0)")
+        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
-    def group_size(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of rows in the group."""
-        everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        local = f"count(1) OVER ({self._rows_in_order(rows)} {everything})"
-        elsewhere = f"nullif(sum(part) OVER ({self._slices_in_order()} {everything}) - part, 0)"
-        return self._add(rows, name, local, "count(1)", elsewhere, f"{local} + coalesce(carried, 0)")
+    def running_total(self, rows: DataFrame, name: str, amount: Column | str) -> DataFrame:
+        """Add the sum of ``amount`` over the group's rows up to and including this one."""
+        here = F.sum(amount).over(self._rows_in_order(rows).rowsBetween(Window.unboundedPreceding, 0))
+        before = F.sum("summary").over(self._slices_in_order().rowsBetween(Window.unboundedPreceding, -1))
+        total = here + F.zeroifnull("carried")
+        return self._with_carried(rows, F.sum(amount), before).select(*rows.columns, total.alias(name))
 
     def previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
-        """Add the non-null expression ``value`` of the group's previous row; null in its first row."""
-        return self._neighbour(rows, name, value, "lag", "max_by")
+        """Add the non-null column ``value`` of the group's previous row; null in its first row."""
+        return self._neighbour(rows, name, value, 1, F.max_by(value, F.struct(*self._order_by)))
 
     def following(self, rows: DataFrame, name: str, value: str) -> DataFrame:
-        """Add the non-null expression ``value`` of the group's next row; null in its last row."""
-        return self._neighbour(rows, name, value, "lead", "min_by")
-
-    def _neighbour(self, rows: DataFrame, name: str, value: str, shift: str, edge: str) -> DataFrame:
-        local = f"{shift}({value}) OVER ({self._rows_in_order(rows)})"
-        at_edge = f"{edge}({value}, struct({', '.join(self._order_by)}))"
-        next_door = f"{shift}(part) OVER ({self._slices_in_order()})"
-        return self._add(rows, name, local, at_edge, next_door, f"coalesce({local}, carried)")
-
-    def _add(self, rows: DataFrame, name: str, local: str, part: str, carried: str, result: str) -> DataFrame:
-        """Sum each slice of a group up as ``part``, turn the other slices' parts into ``carried``, combine."""
-        if SLICE not in rows.columns:
-            return rows.selectExpr("*", f"{local} AS {name}")
-        keys = [SLICE, *self._group_by]
-        carry = (
-            rows.groupBy(*keys)
-            .agg(F.expr(f"{part} AS part"))
-            .selectExpr(*keys, f"{carried} AS carried")
-            .where("carried IS NOT NULL")
-        )
-        return rows.join(F.broadcast(carry), keys, "left").selectExpr(*rows.columns, f"{result} AS {name}")
-
-    def _rows_in_order(self, rows: DataFrame) -> str:
-        keys = [SLICE, *self._group_by] if SLICE in rows.columns else self._group_by
-        return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(self._order_by)}"
-
-    def _slices_in_order(self) -> str:
-        partition = f"PARTITION BY {', '.join(self._group_by)} " if self._group_by else ""
-        return f"{partition}ORDER BY {SLICE}"
+        """Add the non-null column ``value`` of the group's next row; null in its last row."""
+        return self._neighbour(rows, name, value, -1, F.min_by(value, F.struct(*self._order_by)))
+
+    def _neighbour(self, rows: DataFrame, name: str, value: str, lag: int, at_edge: Column) -> DataFrame:
+        next_door = F.lag("summary", lag).over(self._slices_in_order())
+        neighbour = F.coalesce(F.lag(value, lag).over(self._rows_in_order(rows)), "carried")
+        return self._with_carried(rows, at_edge, next_door).select(*rows.columns, neighbour.alias(name))
+
+    def _with_carried(self, rows: DataFrame, summary: Column, carried: Column) -> DataFrame:
+        """Aggregate each slice of a group to a ``summary``, and add what ``carried`` makes of the others'."""
+        if _SLICE not in rows.columns:
+            return rows.withColumn("carried", F.lit(None))
+        keys = [_SLICE, *self._group_by]
+        summaries = rows.groupBy(*keys).agg(summary.alias("summary"))
+        carry = summaries.select(*keys, carried.alias("carried")).where("carried IS NOT NULL")
+        return rows.join(F.broadcast(carry), keys, "left")
+
+    def _rows_in_order(self, rows: DataFrame) -> WindowSpec:
+        keys = [_SLICE, *self._group_by] if _SLICE in rows.columns else self._group_by
+        return Window.partitionBy(*keys).orderBy(*self._order_by)
+
+    def _slices_in_order(self) -> WindowSpec:
+        return Window.partitionBy(*self._group_by).orderBy(_SLICE)

@@ -1,5 +1,6 @@
-"""Spreading rows over tasks, and keeping crowded keys from undoing that."""
+"""Spreading rows over tasks and files, and keeping crowded keys from undoing that."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,18 +17,49 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def find_crowded(rows: DataFrame, key: str) -> Column | None:
-    """Return a condition that holds for all rows of keys too large for one task; None without such keys.
+def even_out(rows: DataFrame, n_files: int | None = None) -> DataFrame:
+    """Deal rows out evenly over ``n_files`` partitions or, without that, over ones of Spark's advisory size."""
+    return rows.hint("rebalance") if n_files is None else rows.repartition(n_files)
 
-    One pass over the key column counts rows per hash bucket, about one bucket per shuffle partition. The
-    condition names whole buckets, so it also holds for a few small keys, and never for only part of a key.
+
+class KeySkew:
+    """The keys of a table that have too many rows for one task.
+
+    One pass over the key column counts the rows per hash bucket, with about one bucket per shuffle partition.
+    A bucket of several times the mean size is crowded. That takes in a few small keys too, and never only a
+    part of a key.
     """
-    n_buckets = max(_MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    bucket = f"pmod(xxhash64({key}), {n_buckets})"
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    limit = max(_MIN_CROWDED_ROWS, _CROWDED_FACTOR * sum(sizes.values()) / n_buckets)
-    crowded = [str(number) for number, size in sizes.items() if size > limit]
-    return F.expr(f"{bucket} IN ({', '.join(crowded)})") if crowded else None
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        n_buckets = max(_MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        self._key = key
+        self._bucket = F.pmod(F.xxhash64(key), n_buckets)
+        sizes = dict(rows.groupBy(self._bucket).count().collect())
+        limit = max(_MIN_CROWDED_ROWS, _CROWDED_FACTOR * sum(sizes.values()) / n_buckets)
+        self._n_parts = {bucket: math.ceil(size / limit) for bucket, size in sizes.items() if size > limit}
+
+    @property
+    def is_even(self) -> bool:
+        """Whether no key is crowded."""
+        return not self._n_parts
+
+    def is_crowded(self) -> Column:
+        """Whether a row's key is crowded."""
+        return self._bucket.isin(*self._n_parts)
+
+    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Join rows of the measured table with ``lookup``, which has few rows per key.
+
+        The rows of a crowded key are salted into as many parts as their number calls for, and each part gets
+        a copy of the key's lookup rows.
+        """
+        if self.is_even:
+            return rows.join(lookup, self._key)
+        parts = F.map_from_arrays(F.lit(list(self._n_parts)), F.lit(list(self._n_parts.values())))
+        n_parts = F.coalesce(parts[self._bucket.cast("int")], F.lit(1))
+        salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), n_parts))
+        copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        return salted.join(copied, [self._key, "salt"]).drop("salt")
 
 
 def per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -36,13 +68,8 @@ def per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]
     Ordinary keys are brought together once, before ``compute`` multiplies their rows. Crowded keys stay
     spread, and each grouping shuffles them by its full key after a partial aggregation.
     """
-    crowded = find_crowded(rows, key)
-    if crowded is None:
+    skew = KeySkew(rows, key)
+    if skew.is_even:
         return compute(rows.repartition(key))
-    return compute(rows.where(~crowded).repartition(key)).unionByName(compute(rows.where(crowded)))
-
-
-def few_values(rows: DataFrame, column: str, at_most: int) -> list | None:
-    """Return the column's distinct values, or None if there are more than ``at_most``."""
-    values = [row[0] for row in rows.select(column).distinct().orderBy(column).limit(at_most + 1).collect()]
-    return values if len(values) <= at_most else None
+    ordinary, crowded = rows.where(~skew.is_crowded()), rows.where(skew.is_crowded())
+    return compute(ordinary.repartition(key)).unionByName(compute(crowded))

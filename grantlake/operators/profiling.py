@@ -1,52 +1,56 @@
-"""The shape of tables and the make-up of their columns."""
+"""The shape of tables, the make-up of their columns and the balance of their files."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
+from grantlake.operators.frames import union_all
 from grantlake.storage.scratch import materialize
 
 _PROFILE_SCHEMA = (
     "database_name string, table_name string, column_name string, n_rows bigint, n_columns int, "
     "n_null bigint, n_empty bigint, n_distinct bigint, max_chars int"
 )
+_DIGEST_CHARS = 64
 
 
-def _measured_value(number: int, field: StructField) -> str:
-    column = "`" + field.name.replace("`", "``") + "`"
-    if not isinstance(field.dataType, StringType):
-        return f"{number}, {column} IS NULL, string(NULL), int(NULL)"
+def _measured_value(name: str, is_string: bool) -> Column:
+    value = F.col("`" + name.replace("`", "``") + "`")
+    text = value if is_string else F.lit(None).cast("string")
     # A long text is counted by its digest, which no shorter text can equal, so it is never shuffled.
-    identity = f"IF(octet_length({column}) < 64, {column}, sha2({column}, 256))"
-    return f"{number}, {column} IS NULL, {identity}, length({column})"
+    identity = F.when(F.octet_length(text) < _DIGEST_CHARS, text).otherwise(F.sha2(text, 256))
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        value.isNull().alias("is_null"),
+        identity.alias("identity"),
+        F.length(text).alias("n_chars"),
+    )
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Give the table's shape with each column's nulls and, for strings, blanks, distinct values and width."""
-    fields = table.schema.fields
-    values = ", ".join(_measured_value(number, field) for number, field in enumerate(fields))
+    strings = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     measures = (
-        table.selectExpr(f"stack({len(fields)}, {values}) AS (column_no, is_null, identity, n_chars)")
-        .groupBy("column_no")
+        table.select(F.inline(F.array(*(_measured_value(name, name in strings) for name in table.columns))))
+        .groupBy("column_name")
         .agg(
-            F.expr("count(1) AS n_rows"),
-            F.expr("count_if(is_null) AS n_null"),
-            F.expr("count_if(n_chars = 0) AS n_empty"),
-            F.expr("count(DISTINCT identity) AS n_distinct"),
-            F.expr("max(n_chars) AS max_chars"),
+            F.count("*").alias("n_rows"),
+            F.count_if("is_null").alias("n_null"),
+            F.count_if(F.col("n_chars") == 0).alias("n_empty"),
+            F.count_distinct("identity").alias("n_distinct"),
+            F.max("n_chars").alias("max_chars"),
         )
     )
-    columns = table.sparkSession.tvf.posexplode(F.lit(table.columns)).toDF("column_no", "column_name")
-    is_string = f"array({', '.join(str(isinstance(field.dataType, StringType)) for field in fields)})[column_no]"
-    return columns.join(measures, "column_no", "left").selectExpr(
+    # A table without rows has no measures, but still has its columns.
+    columns = table.sparkSession.tvf.explode(F.lit(table.columns)).toDF("column_name")
+    is_string = F.col("column_name").isin(strings)
+    return columns.join(measures, "column_name", "left").select(
         "column_name",
-        "coalesce(n_rows, 0) AS n_rows",
-        f"{len(fields)} AS n_columns",
-        "coalesce(n_null, 0) AS n_null",
-        f"IF({is_string}, coalesce(n_empty, 0), NULL) AS n_empty",
-        f"IF({is_string}, coalesce(n_distinct, 0), NULL) AS n_distinct",
+        F.zeroifnull("n_rows").alias("n_rows"),
+        F.lit(len(table.columns)).alias("n_columns"),
+        F.zeroifnull("n_null").alias("n_null"),
+        F.when(is_string, F.zeroifnull("n_empty")).alias("n_empty"),
+        F.when(is_string, F.zeroifnull("n_distinct")).alias("n_distinct"),
         "max_chars",
     )
 
@@ -54,23 +58,28 @@ def profile_columns(table: DataFrame) -> DataFrame:
 def profile_catalog(spark: SparkSession, databases: str = "l_*", tables: str = "*") -> DataFrame:
     """Profile the catalog's tables that match the two name patterns, where ``*`` and ``|`` are special."""
     profiles = [
-        profile_columns(spark.table(f"{database.name}.{table.name}")).selectExpr(
-            f"'{database.name}' AS database_name", f"'{table.name}' AS table_name", "*"
+        profile_columns(spark.table(f"{database.name}.{table.name}")).select(
+            F.lit(database.name).alias("database_name"), F.lit(table.name).alias("table_name"), "*"
         )
         for database in spark.catalog.listDatabases(databases)
         for table in spark.catalog.listTables(database.name, tables)
         if not table.isTemporary
     ]
-    return reduce(DataFrame.unionByName, profiles) if profiles else spark.createDataFrame([], _PROFILE_SCHEMA)
+    return union_all(profiles) if profiles else spark.createDataFrame([], _PROFILE_SCHEMA)
+
+
+def file_number() -> Column:
+    """The number that Spark gave a row's file within the write that made it."""
+    return F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).try_cast("int")
 
 
-def file_balance(table: DataFrame) -> DataFrame:
+def file_balance(bronze: DataFrame) -> DataFrame:
     """Give each file of a bronze table its rows, archives and XML bytes, and its load against the mean file."""
     files = materialize(
-        table.groupBy(F.expr("_metadata.file_name AS file_name")).agg(
-            F.expr("count(1) AS n_rows"),
-            F.expr("count(DISTINCT file_path) AS n_archives"),
-            F.expr("coalesce(sum(octet_length(xml_value)), 0) AS xml_bytes"),
+        bronze.groupBy(F.col("_metadata.file_path").alias("location"), file_number().alias("file_no")).agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("file_path").alias("n_archives"),
+            F.zeroifnull(F.sum(F.octet_length("xml_value"))).alias("xml_bytes"),
         )
     )
     return files.withColumn("relative_load", F.try_divide("xml_bytes", files.agg(F.avg("xml_bytes")).scalar()))

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from grantlake.functions import rules
 from grantlake.functions.dates import compact_date
 from grantlake.functions.paths import region
+from grantlake.operators.current import current_documents
 from grantlake.operators.documents import (
     PATENT_ROOT,
     RULE_FIELDS,
-    current_documents,
     parse_documents,
     well_formed_documents,
     with_language_rules,
+    with_positional_rules,
 )
 from grantlake.storage.scratch import materialize
 
@@ -32,65 +33,55 @@ FIELD_RULES = {
 
 def with_rejection_reason(bronze: DataFrame) -> DataFrame:
     """Add the ``reason`` why a row is not a readable patent document; null if it is one."""
-    reason = rf"""
-        CASE WHEN is_error_row THEN 'archive_error'
-             WHEN xml_value IS NULL THEN 'null_xml'
-             WHEN xml_value NOT RLIKE r'[^ \t\r\n]' THEN 'empty'
-             WHEN NOT is_well_formed THEN 'malformed'
-             WHEN root <> '{PATENT_ROOT}' THEN 'foreign_root' END AS reason"""
-    parsed = parse_documents(bronze, "root").withColumn("is_error_row", rules.is_error_row())
-    return parsed.selectExpr(*bronze.columns, reason)
-
-
-def with_positional_rules(documents: DataFrame) -> DataFrame:
-    """Add ``title``, the marker ``is_title_en`` and ``is_qualified`` by the positional rules."""
-    return documents.withColumns(
-        {
-            "title": rules.positional_title(),
-            "is_title_en": rules.positional_marker(),
-            "is_qualified": rules.is_positionally_qualified(),
-        }
+    reason = (
+        F.when(rules.is_error_row(), "archive_error")
+        .when(F.isnull("xml_value"), "null_xml")
+        .when(~F.col("xml_value").rlike(r"[^ \t\r\n]"), "empty")
+        .when(~F.col("is_well_formed"), "malformed")
+        .when(F.col("root") != PATENT_ROOT, "foreign_root")
     )
+    return parse_documents(bronze, "root").select(*bronze.columns, reason.alias("reason"))
 
 
 def positional_rejects(bronze: DataFrame) -> DataFrame:
     """Give the rows that the positional rules reject, each with the first reason that applies."""
-    reason = """
-        CASE WHEN NOT is_well_formed THEN 'not_parsed'
-             WHEN NOT has_english_abstract THEN 'no_english_abstract'
-             WHEN is_title_en IS NULL THEN 'no_marker'
-             ELSE 'marker_not_english' END AS reason"""
+    reason = (
+        F.when(~F.col("is_well_formed"), "not_parsed")
+        .when(~rules.has_english_abstract(), "no_english_abstract")
+        .when(F.isnull("is_title_en"), "no_marker")
+        .otherwise("marker_not_english")
+    )
     return (
         with_positional_rules(parse_documents(bronze, "titles", "abstract_langs"))
         .where("NOT is_qualified")
-        .withColumn("has_english_abstract", rules.has_english_abstract())
-        .selectExpr("file_path", "filename", "title", "is_title_en", reason)
+        .select("file_path", "filename", "title", "is_title_en", reason.alias("reason"))
     )
 
 
 def rule_disagreements(bronze: DataFrame) -> DataFrame:
     """Give the documents to which the positional and the language rules give another title or verdict."""
-    verdicts = {
-        "positional_title": rules.positional_title(),
-        "language_title": rules.english_title(),
-        "positional_qualified": rules.is_positionally_qualified(),
-        "language_qualified": rules.is_qualified(),
-    }
     return (
         well_formed_documents(bronze, "titles", "abstract_langs")
-        .withColumns(verdicts)
+        .select(
+            "file_path",
+            "filename",
+            rules.positional_title().alias("positional_title"),
+            rules.title_in("en").alias("language_title"),
+            rules.is_positionally_qualified().alias("positional_qualified"),
+            rules.is_qualified().alias("language_qualified"),
+        )
         .where("positional_title IS DISTINCT FROM language_title OR positional_qualified <> language_qualified")
-        .select("file_path", "filename", *verdicts)
     )
 
 
 def broken_field_rules(bronze: DataFrame) -> DataFrame:
     """Give one row per document and each of the ``FIELD_RULES`` that it breaks."""
-    broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in FIELD_RULES.items())
+    broken = F.array(*(F.when(F.expr(condition), rule) for rule, condition in FIELD_RULES.items()))
     return (
         well_formed_documents(bronze, "doc_number", "titles", "abstract", "grant_date", "filing_date")
         .withColumns({"granted_on": compact_date("grant_date"), "filed_on": compact_date("filing_date")})
-        .selectExpr("file_path", "filename", f"explode(array_compact(array({broken}))) AS rule")
+        .select("file_path", "filename", F.explode(broken).alias("rule"))
+        .where("rule IS NOT NULL")
     )
 
 
@@ -99,42 +90,63 @@ def language_sequences(bronze: DataFrame) -> DataFrame:
     counts = materialize(
         well_formed_documents(bronze, "titles", "abstract_langs")
         .groupBy(
-            F.expr("array_join(titles.lang, ',', '?') AS title_langs"),
-            F.expr("array_join(abstract_langs, ',', '?') AS abstract_langs"),
+            F.array_join("titles.lang", ",", "?").alias("title_langs"),
+            F.array_join("abstract_langs", ",", "?").alias("abstract_langs"),
         )
-        .agg(F.expr("count(1) AS n_rows"), F.expr("count(DISTINCT filename) AS n_documents"))
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("filename").alias("n_documents"))
     )
-    return counts.withColumn("share", F.try_divide("n_rows", counts.agg(F.sum("n_rows")).scalar()))
+    return counts.withColumn("share", F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar())
 
 
 def qualification_funnel(bronze: DataFrame) -> DataFrame:
     """Count per archive the rows that survive each stage on the way to a dated, qualified document."""
     return (
-        with_language_rules(parse_documents(bronze.withColumn("is_error", rules.is_error_row()), *RULE_FIELDS))
-        .withColumn("has_english_abstract", rules.has_english_abstract())
+        with_language_rules(parse_documents(bronze.withColumn("is_member", ~rules.is_error_row()), *RULE_FIELDS))
         .groupBy("file_path")
         .agg(
-            F.expr("count(1) AS n_rows"),
-            F.expr("count_if(NOT is_error) AS n_members"),
-            F.expr("count_if(is_well_formed) AS n_well_formed"),
-            F.expr("count_if(has_english_abstract) AS n_english_abstract"),
-            F.expr("count_if(is_qualified) AS n_qualified"),
-            F.expr("count_if(is_qualified AND publication_year IS NOT NULL) AS n_dated"),
-            F.expr("count_if(is_qualified) / count(1) AS qualified_share"),
+            F.count("*").alias("n_rows"),
+            F.count_if("is_member").alias("n_members"),
+            F.count_if("is_well_formed").alias("n_well_formed"),
+            F.count_if(rules.has_english_abstract()).alias("n_english_abstract"),
+            F.count_if("is_qualified").alias("n_qualified"),
+            F.count_if(F.col("is_qualified") & F.isnotnull("publication_year")).alias("n_dated"),
         )
+        .withColumn("qualified_share", F.col("n_qualified") / F.col("n_rows"))
     )
 
 
 def qualified_counts(bronze: DataFrame) -> DataFrame:
     """Count current and qualified documents by region and publication year, with all subtotals."""
+    levels = F.lit(["region_year", "region", "year", "total"])
     return (
         with_language_rules(current_documents(bronze, *RULE_FIELDS))
         .withColumn("region", region("filename"))
         .cube("region", "publication_year")
         .agg(
-            F.expr("array('region_year', 'region', 'year', 'total')[grouping_id()] AS level"),
-            F.expr("count(1) AS n_documents"),
-            F.expr("count_if(is_qualified) AS n_qualified"),
+            F.get(levels, F.grouping_id().cast("int")).alias("level"),
+            F.count("*").alias("n_documents"),
+            F.count_if("is_qualified").alias("n_qualified"),
+        )
+        .select("level", "region", "publication_year", "n_documents", "n_qualified")
+        .withColumn("qualified_share", F.col("n_qualified") / F.col("n_documents"))
+    )
+
+
+def miscoded_english(bronze: DataFrame) -> DataFrame:
+    """Give the current documents that miss gold only because English is coded otherwise than ``en``.
+
+    The codes of the first such title and abstract are shown, so that the supplier can be told.
+    """
+    title = F.get(F.filter("titles", lambda entry: rules.means_english(entry["lang"])), 0)
+    return (
+        current_documents(bronze, "titles", "abstract_langs")
+        .where(~rules.is_qualified())
+        .select(
+            "filename",
+            "file_path",
+            title["lang"].alias("title_lang"),
+            F.get(F.filter("abstract_langs", rules.means_english), 0).alias("abstract_lang"),
+            title["text"].alias("title"),
         )
-        .selectExpr("level", "* EXCEPT (level)", "n_qualified / n_documents AS qualified_share")
+        .dropna(subset=["title_lang", "abstract_lang"])
     )

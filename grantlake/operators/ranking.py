@@ -11,7 +11,7 @@ def top_per_group(rows: DataFrame, group_by: list[str], order_by: list[Column |
     input partition sends at most ``k`` of its rows.
     """
     window = Window.partitionBy(*group_by).orderBy(*order_by)
-    return rows.withColumn("rank", F.row_number().over(window)).where(f"rank <= {k:d}")
+    return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
 
 
 def best_per_group(rows: DataFrame, group_by: list[str], order_by: list[Column | str]) -> DataFrame:

@@ -1,45 +1,69 @@
 """Searching the qualified documents: search documents, an inverted index, and the saved searches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlake.functions.keys import digest
+from grantlake.functions.keys import best_first
 from grantlake.functions.text import english_abstract, english_paragraphs, words
-from grantlake.operators.corpus import best_first, document_frequencies, term_frequencies
-from grantlake.operators.ordering import OrderedGroups
+from grantlake.operators.corpus import document_frequencies, term_frequencies
+from grantlake.operators.frames import union_all
+from grantlake.operators.ordering import number_keys
 from grantlake.operators.ranking import top_per_group
 from grantlake.operators.words import drop_english_stop_words, explode_words
 from grantlake.storage.scratch import materialize
 
-#: The fields of a document in the search index.
-SEARCH_SCHEMA = "abstract string, title string, publication_year int"
-
 _WITHIN_YEARS = """(year_from IS NULL OR publication_year >= year_from)
     AND (year_to IS NULL OR publication_year <= year_to)"""
 
 
 def search_documents(qualified: DataFrame, *keep: str) -> DataFrame:
     """Give the ``keep`` columns and the search fields of each qualified row."""
-    return qualified.withColumn("abstract", english_abstract()).select(*keep, "abstract", "title", "publication_year")
+    return qualified.select(*keep, english_abstract().alias("abstract"), "title", "publication_year")
+
+
+def _posting_runs(qualified: DataFrame, stop_words: DataFrame, section_bits: int) -> DataFrame:
+    """Store the ``n`` sorted ``postings`` of each word within each ``section`` of consecutive filenames."""
+    numbered = number_keys(qualified.select("filename"), "number")
+    sections = numbered.select("filename", F.shiftright("number", section_bits).alias("section"))
+    postings = F.transform("run", lambda entry: F.concat_ws(":", entry["filename"], entry["tf"]))
+    return materialize(
+        term_frequencies(qualified, stop_words)
+        .join(sections, "filename")
+        .groupBy("word", "section")
+        .agg(F.sort_array(F.collect_list(F.struct("filename", "tf"))).alias("run"))
+        .select("word", "section", F.size("run").alias("n"), postings.alias("postings"))
+    )
 
 
-def inverted_index(qualified: DataFrame, stop_words: DataFrame, block_size: int = 1000) -> DataFrame:
+def inverted_index(
+    qualified: DataFrame, stop_words: DataFrame, block_size: int = 1000, section_bits: int = 13
+) -> DataFrame:
     """List for each word its documents as ``filename:tf``, in filename order and in blocks of equal size.
 
-    The documents of a common word are numbered slice by slice, so no task has to hold them all.
+    A common word has too many documents for one task. So they are sorted within sections of at most
+    ``2 ** section_bits`` filenames, and only the lengths of these runs meet to tell where the blocks begin.
     """
-    by_filename = OrderedGroups(["word"], ["filename"])
-    postings = by_filename.slice(term_frequencies(qualified, stop_words))
-    numbered = by_filename.group_size(by_filename.running_total(postings, "position", "1"), "df")
+    runs = _posting_runs(qualified, stop_words, section_bits)
+    of_word = Window.partitionBy("word").orderBy("section")
+    offsets = runs.select(
+        "word",
+        "section",
+        (F.sum("n").over(of_word) - F.col("n")).alias("offset"),
+        F.sum("n").over(of_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("df"),
+    )
+    offset = F.col("offset")
+    blocks = F.sequence(F.floor(offset / block_size), F.floor((offset + F.col("n") - 1) / block_size))
+    block_start = F.col("block_no") * block_size - offset
+    skipped = F.greatest(block_start, F.lit(0))
     return (
-        numbered.groupBy("word", F.expr(f"int((position - 1) DIV {block_size:d}) AS block_no"), "df")
-        .agg(F.expr("sort_array(collect_list(struct(filename, tf))) AS block"))
-        .selectExpr(
-            "word",
-            "block_no",
-            "size(block) AS n_docs",
-            "df",
-            "array_join(transform(block, entry -> concat(entry.filename, ':', entry.tf)), ',') AS postings",
+        runs.join(offsets, ["word", "section"])
+        .withColumn("block_no", F.explode(blocks))
+        .withColumn("piece", F.slice("postings", skipped + 1, block_start + block_size - skipped))
+        .groupBy("word", F.col("block_no").cast("int").alias("block_no"))
+        .agg(
+            F.sum(F.size("piece")).cast("int").alias("n_docs"),
+            F.max("df").alias("df"),
+            F.expr("listagg(array_join(piece, ','), ',') WITHIN GROUP (ORDER BY section)").alias("postings"),
         )
     )
 
@@ -54,51 +78,51 @@ def ranked_hits(
 ) -> DataFrame:
     """Rank by BM25 the ``k`` best documents that hold any word of a search and lie within its years."""
     terms = search_terms(searches, stop_words)
-    wanted = terms.selectExpr("word", "word AS term").distinct()
-    # Words that no search asks for matter only for the document's length, so they fold into one null word.
-    counts = materialize(
-        term_frequencies(qualified, stop_words)
-        .join(materialize(wanted), "word", "left")
-        .groupBy("filename", F.expr("term AS word"))
-        .agg(F.expr("sum(tf) AS tf"))
-    )
+    # Words that no search asks for matter only for the document's length.
+    counts = materialize(term_frequencies(qualified, stop_words, wanted=terms.select("word").distinct()))
     documents = materialize(
-        qualified.selectExpr("filename", "publication_year", "0L AS tf")
-        .unionByName(counts.drop("word"), allowMissingColumns=True)
+        union_all([qualified.select("filename", "publication_year"), counts])
         .groupBy("filename")
-        .agg(F.expr("max(publication_year) AS publication_year"), F.expr("sum(tf) AS length"))
+        .agg(F.max("publication_year").alias("publication_year"), F.zeroifnull(F.sum("tf")).alias("length"))
     )
-    n_documents, mean_length = documents.selectExpr("count(1)", "coalesce(avg(length), 0)").first()
+    n_documents, mean_length = documents.agg(F.count("*"), F.zeroifnull(F.avg("length"))).first()
 
-    postings = counts.where("word IS NOT NULL")
-    rarity = f"ln(1 + ({n_documents}L - df + 0.5D) / (df + 0.5D))"
-    saturation = f"tf / (tf + {k1}D * (1 - {b}D + {b}D * length / {mean_length!r}D))"
+    postings, tf, df = counts.where("word IS NOT NULL"), F.col("tf"), F.col("df")
+    rarity = F.ln(1 + (n_documents - df + 0.5) / (df + 0.5))
+    saturation = tf / (tf + k1 * (1 - b + b * F.col("length") / mean_length))
     scores = (
         postings.join(document_frequencies(postings), "word")
         .join(documents, "filename")
         .join(terms, "word")
         .where(_WITHIN_YEARS)
         .groupBy("search_id", "filename")
-        .agg(F.expr(f"sum({rarity} * {saturation}) AS score"))
+        .agg(F.sum(rarity * saturation).alias("score"))
     )
     ranked = top_per_group(scores, ["search_id"], [best_first("score"), "filename"], k)
     return ranked.select("search_id", "rank", "filename", "score")
 
 
+def _row_words(qualified: DataFrame) -> DataFrame:
+    """Give each distinct ``word`` of each row's English texts. ``wording`` tells a document's rows apart."""
+    return (
+        qualified.withColumn("text", F.concat_ws(" ", "title", english_paragraphs()))
+        .withColumn("wording", F.sha2("text", 256))
+        .select("filename", "publication_year", "wording", F.explode(F.array_distinct(words("text"))).alias("word"))
+    )
+
+
 def matching_rows(qualified: DataFrame, searches: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Give ``search_id``, ``filename`` and ``publication_year`` where one row holds all words of a search.
 
     Rows and searches meet only through a shared word, and match if they share as many as the search has.
     """
-    terms = search_terms(searches, stop_words).selectExpr("*", "count(1) OVER (PARTITION BY search_id) AS n_terms")
-    texts = qualified.withColumn("text", F.concat_ws(" ", "title", english_paragraphs()))
+    n_terms = F.count("*").over(Window.partitionBy("search_id"))
     return (
-        texts.withColumns({"version": digest("text"), "words": words("text")})
-        .selectExpr("filename", "publication_year", "version", "explode(array_distinct(words)) AS word")
-        .join(terms, "word")
+        _row_words(qualified)
+        .join(search_terms(searches, stop_words).withColumn("n_terms", n_terms), "word")
         .where(_WITHIN_YEARS)
-        .groupBy("search_id", "filename", "publication_year", "version", "n_terms")
-        .agg(F.expr("size(collect_set(word)) AS n_found"))
+        .groupBy("search_id", "filename", "publication_year", "wording", "n_terms")
+        .agg(F.size(F.collect_set("word")).alias("n_found"))
         .where("n_found = n_terms")
         .select("search_id", "filename", "publication_year")
     )
@@ -107,4 +131,30 @@ def matching_rows(qualified: DataFrame, searches: DataFrame, stop_words: DataFra
 def year_facets(qualified: DataFrame, searches: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Count the documents that match each search per publication year."""
     matches = matching_rows(qualified, searches, stop_words)
-    return matches.groupBy("search_id", "publication_year").agg(F.expr("count(DISTINCT filename) AS n_docs"))
+    return matches.groupBy("search_id", "publication_year").agg(F.count_distinct("filename").alias("n_docs"))
+
+
+def diagnose_searches(qualified: DataFrame, searches: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Count each search's words and matching documents, and tell why it finds nothing if it does not."""
+    terms = search_terms(searches, stop_words)
+    known = _row_words(qualified).join(terms, "word", "left_semi").select("word", F.lit(True).alias("is_known"))
+    wording = (
+        terms.join(known.distinct(), "word", "left")
+        .groupBy("search_id")
+        .agg(F.count("*").alias("n_words"), F.count_if(F.isnull("is_known")).alias("n_unknown_words"))
+    )
+    matches = matching_rows(qualified, searches, stop_words)
+    status = (
+        F.when(F.col("n_docs") > 0, "ok")
+        .when(F.col("n_words") == 0, "no_words")
+        .when(F.col("year_from") > F.col("year_to"), "reversed_years")
+        .when(F.col("n_unknown_words") > 0, "unknown_word")
+        .otherwise("too_narrow")
+    )
+    counts = ["n_words", "n_unknown_words", "n_docs"]
+    return (
+        searches.join(wording, "search_id", "left")
+        .join(matches.groupBy("search_id").agg(F.count_distinct("filename").alias("n_docs")), "search_id", "left")
+        .fillna(0, counts)
+        .select("search_id", *counts, status.alias("status"))
+    )

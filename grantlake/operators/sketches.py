@@ -1,13 +1,15 @@
 """Estimates from summaries of fixed size, which tasks build and merge without shuffling the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.paths import delivery_week
 from grantlake.operators.words import drop_english_stop_words, english_texts, explode_words, paragraphs
+from grantlake.storage.scratch import materialize
 
-# Sketches are merged in this many groups first, so that no task receives one from every partition.
-_MERGE_GROUPS = 256
+# The partitions' word sketches are merged into this many, so that no task receives one from each of them.
+_N_SKETCHES = 256
+_SIZE_QUANTILES = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
 
 
 def vocabulary_sketches(qualified: DataFrame, log_buckets: int = 14) -> DataFrame:
@@ -19,63 +21,69 @@ def vocabulary_sketches(qualified: DataFrame, log_buckets: int = 14) -> DataFram
     return (
         explode_words(texts)
         .groupBy("lang", "publication_year")
-        .agg(F.expr("count(1) AS n_occurrences"), F.expr(f"hll_sketch_agg(word, {log_buckets:d}) AS sketch"))
+        .agg(F.count("*").alias("n_occurrences"), F.hll_sketch_agg("word", log_buckets).alias("sketch"))
     )
 
 
 def vocabulary_growth(sketches: DataFrame) -> DataFrame:
     """Estimate the distinct words of each language in each year, and up to that year."""
-    to_date = "hll_union_agg(sketch) OVER (PARTITION BY lang ORDER BY publication_year)"
-    return sketches.selectExpr(
+    to_date = F.hll_union_agg("sketch").over(Window.partitionBy("lang").orderBy("publication_year"))
+    return sketches.select(
         "lang",
         "publication_year",
         "n_occurrences",
-        "hll_sketch_estimate(sketch) AS approx_words",
-        f"hll_sketch_estimate({to_date}) AS approx_words_to_date",
+        F.hll_sketch_estimate("sketch").alias("approx_words"),
+        F.hll_sketch_estimate(to_date).alias("approx_words_to_date"),
     )
 
 
 def vocabulary_between(sketches: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Estimate the distinct words of each language in a range of years, both ends included."""
     return (
-        sketches.where(f"publication_year BETWEEN {first_year:d} AND {last_year:d}")
+        sketches.where(F.col("publication_year").between(first_year, last_year))
         .groupBy("lang")
         .agg(
-            F.expr("sum(n_occurrences) AS n_occurrences"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_words"),
+            F.sum("n_occurrences").alias("n_occurrences"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_words"),
         )
     )
 
 
 def heavy_words(qualified: DataFrame, stop_words: DataFrame, one_in: int = 1000) -> DataFrame:
-    """Find the English words that make up one in ``one_in`` of all, with a frequent-items sketch.
+    """Find the English words that make up one in ``one_in`` of all, with frequent-items sketches.
 
-    With ``14 * one_in`` counters, an estimate is off by at most a quarter of that share. Reporting from
-    three quarters of it therefore misses no such word, and admits none that is below half the share.
+    With ``21 * one_in`` counters, a sketch is off by at most a quarter of that share of its own words, and so
+    is the sum of all sketches. Reporting from three quarters of the share therefore misses no such word, and
+    admits none that is below half of it.
     """
-    found = drop_english_stop_words(explode_words(english_texts(qualified)), stop_words)
+    n_counters = F.lit(21 * one_in)
+    estimates = F.call_function("approx_top_k", "word", n_counters, n_counters)
+    sketches = materialize(
+        drop_english_stop_words(explode_words(english_texts(qualified)), stop_words)
+        .withColumn("sketch_no", F.spark_partition_id() % _N_SKETCHES)
+        .groupBy("sketch_no")
+        .agg(estimates.alias("estimates"), F.count("*").alias("n"))
+    )
     return (
-        found.selectExpr("word", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {14 * one_in:d}) AS sketch"), F.expr("count(1) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {14 * one_in:d}) AS sketch", "sum(n) AS n_total")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in:d})) AS (word, approx_n)", "n_total")
-        .where(f"approx_n >= 0.75D * n_total / {one_in:d}")
+        sketches.select(F.inline("estimates").alias("word", "estimate"))
+        .groupBy("word")
+        .agg(F.sum("estimate").alias("approx_n"))
+        .withColumn("n_total", sketches.agg(F.sum("n")).scalar())
+        .where(F.col("approx_n") >= 0.75 * F.col("n_total") / one_in)
     )
 
 
 def size_percentiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Give the documents' size in bytes per delivery week, with percentiles within 1/``accuracy`` in rank."""
+    percentiles = F.percentile_approx("size", list(_SIZE_QUANTILES.values()), accuracy)
     return (
         bronze.where("xml_value <> ''")
-        .withColumn("week", delivery_week("file_path"))
-        .selectExpr("coalesce(week, 'unknown') AS delivery_week", "bigint(octet_length(xml_value)) AS size")
-        .groupBy("delivery_week")
+        .withColumn("size", F.octet_length("xml_value").cast("bigint"))
+        .groupBy(F.coalesce(delivery_week("file_path"), F.lit("unknown")).alias("delivery_week"))
         .agg(
-            F.expr("count(1) AS n_rows"),
-            F.expr("sum(size) AS total_bytes"),
-            F.expr("max(size) AS max_bytes"),
-            F.expr(f"percentile_approx(size, array(0.5, 0.9, 0.99), {accuracy:d}) AS p"),
+            F.count("*").alias("n_rows"),
+            F.sum("size").alias("total_bytes"),
+            F.max("size").alias("max_bytes"),
+            *(percentiles[position].alias(name) for position, name in enumerate(_SIZE_QUANTILES)),
         )
-        .selectExpr("* EXCEPT (p)", "p[0] AS p50_bytes", "p[1] AS p90_bytes", "p[2] AS p99_bytes")
     )

@@ -1,60 +1,58 @@
 """Words that are used alike, learned from the company they keep in the English abstracts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.neighbours import nearest_neighbours
-from grantlake.operators.themes import abstract_words, technical_words
+from grantlake.operators.neighbours import nearest_neighbours, unit_vector
+from grantlake.operators.technical_terms import TechnicalTerms, find_technical_terms
 from grantlake.storage.scratch import materialize
 
 
-def _context_counts(abstracts: DataFrame, vocabulary: DataFrame, reach: int) -> DataFrame:
-    """Count how often two words of the vocabulary stand within ``reach`` words of each other."""
-    ahead = f"transform(words, (word, n) -> struct(word, slice(words, n + 2, {reach:d})))"
-    return (
-        abstracts.selectExpr(f"inline({ahead}) AS (word, ahead)")
-        .join(vocabulary, "word", "left_semi")
-        .selectExpr("word AS context", "explode(array_remove(ahead, word)) AS word")
-        .join(vocabulary, "word", "left_semi")
-        .selectExpr("stack(2, word, context, context, word) AS (word, context)")
-        .groupBy("word", "context")
-        .agg(F.expr("count(1) AS n"))
+def _context_counts(terms: TechnicalTerms, reach: int) -> DataFrame:
+    """Count as ``n`` how often a technical ``word`` has another, its ``context``, within ``reach`` words."""
+
+    def with_following(word: Column, position: Column) -> Column:
+        return F.struct(word.alias("word"), F.slice("words", position + 2, reach).alias("following"))
+
+    vocabulary = terms.vocabulary.select("word")
+    # Each pair is counted and stored in one order only, which halves the shuffle.
+    pairs = materialize(
+        terms.abstracts.select(F.inline(F.transform("words", with_following)))
+        .join(vocabulary, "word")
+        .select("word", F.explode("following").alias("context"))
+        .join(vocabulary.toDF("context"), "context")
+        .where("word <> context")
+        .groupBy(F.least("word", "context").alias("a"), F.greatest("word", "context").alias("b"))
+        .agg(F.count("*").alias("n"))
     )
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (word, context)", "n")
 
 
-def word_vectors(abstracts: DataFrame, vocabulary: DataFrame, reach: int = 12, dimensions: int = 512) -> DataFrame:
-    """Give each word, as ``id``, a unit ``vector`` of its contexts.
+def word_vectors(terms: TechnicalTerms, reach: int = 12, dimensions: int = 512) -> DataFrame:
+    """Give each technical word, as ``id``, a unit ``vector`` of its contexts.
 
     A context weighs by its positive pointwise mutual information, damped if it was seen only a few times.
     Contexts are hashed with a random sign into ``dimensions``, which keeps cosines and bounds the size.
     """
-    counts = materialize(_context_counts(abstracts, vocabulary, reach))
-    totals = materialize(counts.groupBy("word").agg(F.expr("double(sum(n)) AS n_word")))
-    weight = "ln(1 + n) * greatest(0, ln(n * n_all / (n_word * n_context)))"
-    coordinates = (
+    counts = _context_counts(terms, reach)
+    totals = materialize(counts.groupBy("word").agg(F.sum("n").cast("double").alias("n_word")))
+    expected = F.col("n_word") * F.col("n_context") / totals.agg(F.sum("n_word")).scalar()
+    return (
         counts.join(totals, "word")
         .join(totals.toDF("context", "n_context"), "context")
-        .withColumn("n_all", totals.agg(F.sum("n_word")).scalar())
-        .groupBy("word", F.expr(f"pmod(hash(context), {dimensions:d}) AS dimension"))
-        .agg(F.expr(f"sum(sign(xxhash64(context)) * {weight}) AS value"))
-    )
-    return (
-        coordinates.groupBy("word")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(dimension, value))) AS values"),
-            F.expr("sqrt(sum(value * value)) AS norm"),
-        )
-        .where("norm > 0")
-        .selectExpr(
-            "word AS id",
-            f"transform(sequence(0, {dimensions - 1:d}), d -> float(coalesce(values[d], 0) / norm)) AS vector",
-        )
+        .withColumn("weight", F.log1p("n") * F.ln(F.col("n") / expected))
+        .where("weight > 0")
+        .groupBy(F.col("word").alias("id"), F.pmod(F.hash("context"), dimensions).alias("dimension"))
+        .agg(F.sum(F.signum(F.xxhash64("context")) * F.col("weight")).alias("value"))
+        .where("value <> 0")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("dimension", "value")).alias("entries"))
+        .select("id", unit_vector("entries", dimensions).alias("vector"))
     )
 
 
 def related_words(qualified: DataFrame, stop_words: DataFrame, k: int = 5, min_docs: int = 5) -> DataFrame:
     """Suggest for each technical word of ``min_docs`` documents the ``k`` words that are used most like it."""
-    abstracts = abstract_words(qualified)
-    vocabulary = materialize(technical_words(abstracts, stop_words, min_docs))
-    neighbours = nearest_neighbours(word_vectors(abstracts, vocabulary), k).where("similarity > 0")
+    vectors = word_vectors(find_technical_terms(qualified, stop_words, min_docs))
+    neighbours = nearest_neighbours(vectors, k).where("similarity > 0")
     return neighbours.selectExpr("id AS word", "rank", "neighbour AS suggestion", "similarity")

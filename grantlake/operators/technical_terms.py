@@ -1,0 +1,43 @@
+"""English abstracts cut down to their technical words, the input for learning themes and related words."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from grantlake.functions.text import words
+from grantlake.operators.current import newest_qualified
+from grantlake.operators.partitioning import spread
+from grantlake.operators.words import drop_english_stop_words
+from grantlake.storage.scratch import materialize
+
+
+class TechnicalTerms(NamedTuple):
+    """The stored words of the abstracts, and which of them are technical."""
+
+    #: ``filename``, ``publication_year`` and all ``words`` of each document's newest English abstract.
+    abstracts: DataFrame
+    #: Each technical ``word`` with the number ``df`` of abstracts that hold it.
+    vocabulary: DataFrame
+    n_abstracts: int
+
+
+def find_technical_terms(
+    qualified: DataFrame, stop_words: DataFrame, min_docs: int, max_share: float = 0.2
+) -> TechnicalTerms:
+    """Split the abstracts into words, and find the technical ones.
+
+    These are no numbers or stop words, and stand in at least ``min_docs`` abstracts but, unlike boilerplate,
+    in no more than ``max_share`` of them.
+    """
+    newest = newest_qualified(qualified).where("abstract IS NOT NULL")
+    abstracts = materialize(newest.select("filename", "publication_year", words("abstract").alias("words")))
+    n_abstracts = abstracts.count()
+    vocabulary = (
+        abstracts.select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("df"))
+        .where(F.col("df").between(min_docs, max(min_docs, max_share * n_abstracts)))
+        .where(F.col("word").rlike(r"\p{L}{2}"))
+    )
+    return TechnicalTerms(spread(abstracts), materialize(drop_english_stop_words(vocabulary, stop_words)), n_abstracts)

@@ -1,82 +1,17 @@
-"""Technology clusters and themes, learned from the English texts without labels."""
+"""Themes of the English abstracts, learned without labels, and their course over the years."""
 
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, VectorAssembler
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.functions.text import english_abstract, words
-from grantlake.operators.corpus import best_first
-from grantlake.operators.ranking import best_per_group, top_per_group
-from grantlake.operators.words import drop_english_stop_words
-from grantlake.storage.scratch import materialize
+from grantlake.operators.technical_terms import find_technical_terms
 
 _TRENDS_SCHEMA = "theme int, leading_words string, publication_year int, n_documents bigint, share double"
 
-
-def abstract_words(qualified: DataFrame) -> DataFrame:
-    """Store ``filename``, ``publication_year`` and the English abstract's ``words`` of each newest version."""
-    newest = best_per_group(
-        qualified.withColumn("abstract", english_abstract()),
-        ["filename"],
-        [F.desc(name) for name in ("file_path", "abstract", "publication_year")],
-    )
-    split = newest.where("abstract IS NOT NULL").withColumn("words", words("abstract"))
-    return materialize(split.select("filename", "publication_year", "words"))
-
-
-def technical_words(abstracts: DataFrame, stop_words: DataFrame, min_docs: int, max_share: float = 0.2) -> DataFrame:
-    """Give ``word`` and ``df`` for the words that are neither rare, nor numbers, nor stop words or boilerplate."""
-    counts = abstracts.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
-    return (
-        drop_english_stop_words(counts.toDF("word", "df"), stop_words)
-        .withColumn("n_documents", abstracts.selectExpr("count(1)").scalar())
-        .where(rf"word RLIKE r'\p{{L}}{{2}}' AND df BETWEEN {min_docs:d} AND greatest({min_docs:d}, {max_share}D * n_documents)")
-        .drop("n_documents")
-    )
-
-
-def assign_clusters(
-    terms: DataFrame, k: int = 12, n_features: int = 1 << 15, iterations: int = 10, seed: int = 0
-) -> DataFrame:
-    """Give ``filename``, ``n_words`` and one of ``k`` clusters to each document of a table of term frequencies.
-
-    Documents are clustered by the cosine of their IDF-weighted words, with k-means. Words are hashed to
-    ``n_features``, which bounds the model and each document's vector whatever the vocabulary.
-    """
-    documents = terms.groupBy("filename").agg(
-        F.expr("sum(tf) AS n_words"), F.expr(f"collect_set(pmod(xxhash64(word), {16 * n_features:d})) AS words")
-    )
-    # Sorted partitions make the seeded start of k-means, and so the clusters, repeatable.
-    documents = materialize(documents.sortWithinPartitions("filename"))
-    if documents.isEmpty():
-        return documents.selectExpr("filename", "n_words", "0 AS cluster")
-
-    hashed = HashingTF(inputCol="words", outputCol="present", numFeatures=n_features, binary=True).transform(documents)
-    weighted = IDF(inputCol="present", outputCol="weighted", minDocFreq=2).fit(hashed).transform(hashed)
-    # The cosine needs a vector that is not zero, even for a document that shares no word with any other.
-    assembler = VectorAssembler(inputCols=["weighted", "trace"], outputCol="features")
-    vectors = assembler.transform(weighted.selectExpr("*", "1e-6 AS trace"))
-    k_means = KMeans(k=k, maxIter=iterations, seed=seed, distanceMeasure="cosine", predictionCol="cluster")
-    return k_means.fit(vectors).transform(vectors).select("filename", "n_words", "cluster")
-
-
-def summarise_clusters(clusters: DataFrame, terms: DataFrame, n_leading: int = 10) -> DataFrame:
-    """Give each cluster's size and the words that are both common in it and commoner than elsewhere."""
-    sizes = clusters.groupBy("cluster").agg(F.expr("count(1) AS n_documents"))
-    scored = (
-        terms.join(clusters, "filename")
-        .groupBy("cluster", "word")
-        .agg(F.expr("count(1) AS n"))
-        .selectExpr("*", "pow(n, 2) / sum(n) OVER (PARTITION BY word) AS score")
-    )
-    leading = (
-        top_per_group(scored, ["cluster"], [best_first("score"), "word"], n_leading)
-        .groupBy("cluster")
-        .agg(F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY rank) AS leading_words"))
-    )
-    return sizes.join(leading, "cluster")
+# An iteration learns from at least this many documents, so a small lake is gone through several times.
+_MIN_BATCH = 2000
 
 
 def theme_trends(
@@ -85,39 +20,35 @@ def theme_trends(
     k: int = 12,
     vocabulary_size: int = 50_000,
     iterations: int = 20,
-    documents_per_iteration: int = 100_000,
     n_leading: int = 8,
     seed: int = 0,
 ) -> DataFrame:
     """Learn ``k`` themes by online LDA, and give each theme's leading words and its share in every year.
 
-    The model spans the ``vocabulary_size`` most widespread technical words. Every document that holds one is
-    counted in ``n_documents`` and spread over the themes, so each year's shares add up to 1.
+    The model spans the ``vocabulary_size`` most widespread technical words, and its mini-batches add up to
+    one pass over the documents or more. Every document that holds such a word is counted in ``n_documents``
+    and spread over the themes, so each year's shares add up to 1.
     """
-    abstracts = abstract_words(qualified)
-    widespread = technical_words(abstracts, stop_words, min_docs=3).orderBy(F.desc("df"), "word")
-    vocabulary = [row.word for row in widespread.limit(vocabulary_size).collect()]
-    if not vocabulary:
+    abstracts, vocabulary, n_abstracts = find_technical_terms(qualified, stop_words, min_docs=3)
+    if vocabulary.isEmpty():
         return qualified.sparkSession.createDataFrame([], _TRENDS_SCHEMA)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
-    documents = counter.transform(abstracts).where(F.size(F.unwrap_udt("features")["values"]) > 0)
-    model = LDA(
-        k=k,
-        maxIter=iterations,
-        seed=seed,
-        subsamplingRate=min(1.0, documents_per_iteration / abstracts.count()),
-        learningOffset=1.0,
-    ).fit(documents)
-    leading = [
-        " ".join(vocabulary[index] for index in theme.termIndices)
-        for theme in model.describeTopics(n_leading).collect()
-    ]
+    widespread = vocabulary.orderBy(F.desc("df"), "word").limit(vocabulary_size).select(F.array("word").alias("words"))
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True)
+    counter = counter.fit(widespread)
+    documents = counter.transform(abstracts).withMetadata("features", {})
+    batch_share = min(1.0, max(1 / iterations, _MIN_BATCH / n_abstracts))
+    model = LDA(k=k, maxIter=iterations, seed=seed, subsamplingRate=batch_share, learningOffset=1.0).fit(documents)
+
+    names = counter.vocabulary
+    themes = model.describeTopics(n_leading).collect()
+    leading = [" ".join(names[index] for index in theme.termIndices) for theme in themes]
     return (
         model.transform(documents)
         .select("publication_year", F.posexplode(vector_to_array("topicDistribution")).alias("theme", "weight"))
+        .where("weight > 0")
         .groupBy("theme", "publication_year")
-        .agg(F.expr("count(1) AS n_documents"), F.expr("avg(weight) AS share"))
+        .agg(F.count("*").alias("n_documents"), F.avg("weight").alias("share"))
         .withColumn("leading_words", F.get(F.lit(leading), "theme"))
         .select("theme", "leading_words", "publication_year", "n_documents", "share")
     )

@@ -1,12 +1,12 @@
 """What the lines of the hand-made topic lists say, and which documents they reach."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.dates import compact_month
 from grantlake.functions.paths import listed_file, region
-from grantlake.functions.text import english_abstract
-from grantlake.operators.ranking import best_per_group
+from grantlake.operators.current import newest_qualified
+from grantlake.operators.frames import union_all
 
 #: A topic's name followed by one of these is the name of its list of documents on, or off, the topic.
 POSITIVE_SUFFIX, NEGATIVE_SUFFIX = ".positive.txt", ".negative.txt"
@@ -15,60 +15,61 @@ POSITIVE_SUFFIX, NEGATIVE_SUFFIX = ".positive.txt", ".negative.txt"
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``folder_name``, ``file_name`` and the ``region`` and ``date`` with which the file name begins."""
     pieces = {"folder_name": F.substring_index("path", "/", 1), "file_name": listed_file("path")}
-    facts = {"region": region("file_name"), "date": compact_month("substr(file_name, 3, 6)")}
+    facts = {"region": region("file_name"), "date": compact_month(F.substring("file_name", 3, 6))}
     return lines.withColumns(pieces).withColumns(facts)
 
 
 def monthly_counts(lines: DataFrame) -> DataFrame:
     """Count the lines per month, and per month and region. Lines without a date form groups of their own."""
+    level = F.when(F.grouping("region") == 1, "date").otherwise("date_region")
     return (
         split_lines(lines)
         .groupingSets([["date"], ["date", "region"]], "date", "region")
-        .agg(F.expr("IF(grouping(region) = 1, 'date', 'date_region') AS level"), F.expr("count(1) AS n"))
+        .agg(level.alias("level"), F.count("*").alias("n"))
         .select("level", "date", "region", "n")
     )
 
 
 def undated_lines(lines: DataFrame) -> DataFrame:
     """Give each list's distinct lines without a readable month, with the reason and how often they stand."""
-    reason = """
-        CASE WHEN path = '' THEN 'blank'
-             WHEN file_name IS NULL THEN 'no_folder'
-             WHEN length(file_name) < 8 THEN 'too_short'
-             WHEN substr(file_name, 3, 6) RLIKE '[^0-9]' THEN 'not_digits'
-             ELSE 'bad_month' END AS reason"""
+    reason = (
+        F.when(F.col("path") == "", "blank")
+        .when(F.isnull("file_name"), "no_folder")
+        .when(F.length("file_name") < 8, "too_short")
+        .when(F.substring("file_name", 3, 6).rlike("[^0-9]"), "not_digits")
+        .otherwise("bad_month")
+    )
     undated = split_lines(lines).where("date IS NULL")
-    return undated.groupBy("list_name", "path", F.expr(reason)).agg(F.expr("count(1) AS n_lines"))
+    return undated.groupBy("list_name", "path", reason.alias("reason")).agg(F.count("*").alias("n_lines"))
 
 
 def list_entries(lines: DataFrame) -> DataFrame:
     """Give each distinct ``list_name`` and the ``filename`` that one of its lines names."""
-    named = lines.withColumn("filename", listed_file("path")).where("filename IS NOT NULL")
-    return named.select("list_name", "filename").distinct()
+    named = lines.select("list_name", listed_file("path").alias("filename"))
+    return named.where("filename IS NOT NULL").distinct()
 
 
 def positive_entries(lines: DataFrame) -> DataFrame:
     """Give the entries of the positive lists."""
-    return list_entries(lines.where(f"endswith(list_name, '{POSITIVE_SUFFIX}')"))
+    return list_entries(lines.where(F.col("list_name").endswith(POSITIVE_SUFFIX)))
 
 
 def with_topic(lists: DataFrame) -> DataFrame:
     """Add the ``topic`` of ``list_name``, and the ``label`` 1 or 0 that it gives; null for other names."""
-    label = f"""CASE WHEN endswith(list_name, '{POSITIVE_SUFFIX}') THEN 1
-                     WHEN endswith(list_name, '{NEGATIVE_SUFFIX}') THEN 0 END"""
-    suffix = f"array('{NEGATIVE_SUFFIX}', '{POSITIVE_SUFFIX}')[{label}]"
-    return lists.selectExpr("*", f"left(list_name, length(list_name) - length({suffix})) AS topic", f"{label} AS label")
+    is_positive, is_negative = (F.col("list_name").endswith(end) for end in (POSITIVE_SUFFIX, NEGATIVE_SUFFIX))
+    suffix_length = F.when(is_positive, len(POSITIVE_SUFFIX)).when(is_negative, len(NEGATIVE_SUFFIX))
+    return lists.withColumns(
+        {
+            "topic": F.left("list_name", F.length("list_name") - suffix_length),
+            "label": F.when(is_positive, 1).when(is_negative, 0),
+        }
+    )
 
 
 def resolve_lists(lines: DataFrame, qualified: DataFrame) -> DataFrame:
     """Give title, English abstract and year of each list's qualified documents, in their newest version."""
-    fields = ["title", "abstract", "publication_year"]
-    newest = best_per_group(
-        qualified.withColumn("abstract", english_abstract()),
-        ["filename"],
-        [F.desc(name) for name in ("file_path", *fields)],
-    )
-    return list_entries(lines).join(newest, "filename").select("list_name", "filename", *fields)
+    listed = list_entries(lines).join(newest_qualified(qualified), "filename")
+    return listed.select("list_name", "filename", "title", "abstract", "publication_year")
 
 
 def list_coverage(lines: DataFrame, qualified: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -76,26 +77,38 @@ def list_coverage(lines: DataFrame, qualified: DataFrame, bronze: DataFrame) ->
     files = with_topic(
         lines.withColumn("filename", F.nullif(listed_file("path"), F.lit("")))
         .groupBy("list_name", "filename")
-        .agg(F.expr("count(1) AS n_lines"))
-    )
-    in_lake = (
-        qualified.selectExpr("filename", "true AS in_silver")
-        .unionByName(bronze.selectExpr("filename", "false AS in_silver"))
-        .groupBy("filename")
-        .agg(F.expr("bool_or(in_silver) AS in_silver"))
+        .agg(F.count("*").alias("n_lines"))
     )
+    layers = [qualified.selectExpr("filename", "true AS in_silver"), bronze.selectExpr("filename", "false AS in_silver")]
+    in_lake = union_all(layers).groupBy("filename").agg(F.bool_or("in_silver").alias("in_silver"))
     # A window holds a file's rows in one topic's two lists, or its row in one list that has no topic.
-    in_both = "count(label) OVER (PARTITION BY filename, topic, IF(topic IS NULL, list_name, NULL)) = 2"
+    rivals = Window.partitionBy("filename", "topic", F.when(F.isnull("topic"), F.col("list_name")))
     return (
         files.join(in_lake, "filename", "left")
-        .selectExpr("*", f"filename IS NOT NULL AND {in_both} AS is_conflict")
+        .withColumn("is_conflict", F.count("filename").over(rivals) == 2)
         .groupBy("list_name")
         .agg(
-            F.expr("sum(n_lines) AS n_lines"),
-            F.expr("count(filename) AS n_files"),
-            F.expr("count_if(in_silver) AS n_in_silver"),
-            F.expr("count_if(NOT in_silver) AS n_bronze_only"),
-            F.expr("count(filename) - count(in_silver) AS n_missing"),
-            F.expr("count_if(is_conflict) AS n_conflicts"),
+            F.sum("n_lines").alias("n_lines"),
+            F.count("filename").alias("n_files"),
+            F.count_if("in_silver").alias("n_in_silver"),
+            F.count_if(~F.col("in_silver")).alias("n_bronze_only"),
+            (F.count("filename") - F.count("in_silver")).alias("n_missing"),
+            F.count_if("is_conflict").alias("n_conflicts"),
         )
     )
+
+
+def yearly_shares(lines: DataFrame, qualified: DataFrame) -> DataFrame:
+    """Count each positive list's documents per publication year, also as a share of all documents of that year.
+
+    A document counts once, in the latest year that its rows give; one without a year does not count.
+    """
+    dated = qualified.where("publication_year IS NOT NULL")
+    years = dated.groupBy("filename").agg(F.max("publication_year").alias("publication_year"))
+    return (
+        years.join(positive_entries(lines), "filename")
+        .groupBy("list_name", "publication_year")
+        .agg(F.count("*").alias("n_listed"))
+        .join(years.groupBy("publication_year").agg(F.count("*").alias("n_documents")), "publication_year")
+        .selectExpr("list_name", "publication_year", "n_listed", "n_documents", "n_listed / n_documents AS share")
+    )

@@ -4,67 +4,74 @@ The model is Rocchio's nearest centroid on TF-IDF vectors of unit length. It has
 topics are learned together by one join and one aggregation, whatever the size of the vocabulary.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.errors import LakeError
-from grantlake.operators.corpus import document_count, document_frequencies, term_frequencies
-from grantlake.operators.partitioning import few_values
+from grantlake.operators.corpus import document_count, term_frequencies
+from grantlake.operators.frames import few_values, union_all
 from grantlake.operators.topic_lists import list_entries, positive_entries, with_topic
 from grantlake.storage.scratch import materialize
 
 # Every document gets a row per topic, so the topics' names are part of the plan.
 _MAX_TOPICS = 10_000
+# A topic's two centroids lie at margins of +0.5 and -0.5, which this turns into scores of 0.95 and 0.05.
+_SLOPE = 6
+# No positive list has an empty name, so that can stand for the list of all documents.
+_EVERYTHING = ""
 
 
 def is_held_out() -> Column:
     """Whether ``filename`` is in the fixed quarter of documents that is kept for testing."""
-    return F.expr("substr(sha2(filename, 256), 1, 1) < '4'")
+    return F.substring(F.sha2("filename", 256), 1, 1) < "4"
 
 
 class _Vectors:
-    """The documents' TF-IDF ``weights`` per word, and one row per document with their ``norm``."""
+    """The documents' TF-IDF vectors, in three factors: ``tf`` per term, ``idf`` per word, ``norm`` per document.
+
+    The factors are applied after each aggregation, so the large table of terms is written only once.
+    """
 
     def __init__(self, qualified: DataFrame, stop_words: DataFrame) -> None:
-        terms = materialize(term_frequencies(qualified, stop_words))
-        self.weights = materialize(
-            terms.join(document_frequencies(terms), "word")
-            .withColumn("n_documents", document_count(qualified))
-            .selectExpr("filename", "word", "(1 + ln(tf)) * ln((n_documents + 1) / df) AS weight")
-        )
+        self._terms = materialize(term_frequencies(qualified, stop_words)).withColumn("tf", 1 + F.ln("tf"))
+        idf = F.ln((document_count(qualified) + 1) / F.col("count"))
+        self._words = materialize(self._terms.groupBy("word").count().select("word", idf.alias("idf")))
         self.documents = materialize(
-            qualified.selectExpr("filename", "0D AS weight")
-            .unionByName(self.weights.drop("word"))
+            union_all([qualified.select("filename"), self._terms.join(self._words, "word")])
             .groupBy("filename")
-            .agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+            .agg(F.sqrt(F.sum(F.pow(F.col("tf") * F.col("idf"), 2))).alias("norm"))
         )
 
-    def centroids(self, members: DataFrame, *group_by: str) -> DataFrame:
-        """Give the ``mean`` unit weight of each word over each group of ``members``, which have a ``norm``."""
-        sizes = materialize(members.groupBy(*group_by).count())
+    def centroids(self, members: DataFrame, group_by: list[str]) -> DataFrame:
+        """Give each word's ``idf`` and ``mean`` weight over each group of ``members``, which have a ``norm``."""
         return (
-            self.weights.join(members.join(sizes, list(group_by)), "filename")
+            self._terms.join(members, "filename")
             .groupBy(*group_by, "word")
-            .agg(F.expr("sum(weight / norm / count) AS mean"))
+            .agg(F.sum(F.col("tf") / F.col("norm")).alias("total"))
+            .join(self._words, "word")
+            .join(F.broadcast(members.groupBy(*group_by).count()), group_by)
+            .selectExpr(*group_by, "word", "idf", "total * idf / count AS mean")
         )
 
-    def project(self, directions: DataFrame, topics: DataFrame) -> DataFrame:
+    def project(self, directions: DataFrame, topics: list[str]) -> DataFrame:
         """Give every document's ``projection`` on the ``direction`` of each topic; 0 without a shared word."""
-        names = few_values(topics, "topic", _MAX_TOPICS)
-        if names is None:
-            raise LakeError(f"there are more than {_MAX_TOPICS} topics; score them in several runs")
-        products = (
-            self.weights.join(directions, "word")
-            .groupBy("topic", "filename")
-            .agg(F.expr("sum(weight * direction) AS product"))
-        )
+        products = self._terms.join(directions, "word").selectExpr("topic", "filename", "tf * idf * direction AS part")
+        everyone = self.documents.withColumn("topic", F.explode(F.lit(topics).cast("array<string>")))
         return (
-            self.documents.withColumn("topic", F.explode(F.lit(names).cast("array<string>")))
-            .join(products, ["topic", "filename"], "left")
-            .selectExpr("topic", "filename", "coalesce(try_divide(product, norm), 0) AS projection")
+            union_all([everyone, products])
+            .groupBy("topic", "filename")
+            .agg(F.zeroifnull(F.sum("part") / F.max("norm")).alias("projection"))
         )
 
 
+def _names(topics: DataFrame) -> list[str]:
+    """Return the topics' names. Their limit also bounds the tables with a row per topic that are broadcast."""
+    names = few_values(topics, "topic", _MAX_TOPICS)
+    if names is None:
+        raise LakeError(f"there are more than {_MAX_TOPICS} topics; score them in several runs")
+    return names
+
+
 def classify(qualified: DataFrame, lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Score each document from 0 to 1 for each topic that has training documents of both labels.
 
@@ -76,27 +83,30 @@ def classify(qualified: DataFrame, lines: DataFrame, stop_words: DataFrame) -> D
         with_topic(list_entries(lines))
         .where("topic IS NOT NULL")
         .groupBy("topic", "filename")
-        .agg(F.expr("IF(count(1) = 1, min(label), NULL) AS label"))
+        .agg(F.when(F.count("*") == 1, F.min("label")).alias("label"))
     )
-    training = materialize(labels.where("label IS NOT NULL").where(~is_held_out()).join(vectors.documents, "filename"))
-    topics = training.groupBy("topic").agg(F.expr("min(label) < max(label) AS has_both")).where("has_both")
+    training = materialize(labels.where(F.isnotnull("label") & ~is_held_out()).join(vectors.documents, "filename"))
+    topics = _names(training.groupBy("topic").agg(F.count_distinct("label").alias("n_labels")).where("n_labels = 2"))
 
+    mean, direction = F.col("mean"), F.col("direction")
     directions = materialize(
-        vectors.centroids(training, "topic", "label")
-        .groupBy("topic", "word")
-        .agg(F.expr("sum(IF(label = 1, mean, -mean)) AS direction"), F.expr("sum(mean) / 2 AS midpoint"))
+        vectors.centroids(training.where(F.col("topic").isin(topics)), ["topic", "label"])
+        .groupBy("topic", "word", "idf")
+        .agg(
+            F.sum(F.when(F.col("label") == 1, mean).otherwise(-mean)).alias("direction"),
+            F.sum(mean / 2).alias("midpoint"),
+        )
     )
     scales = directions.groupBy("topic").agg(
-        F.expr("sum(direction * midpoint) AS boundary"), F.expr("sum(direction * direction) AS span")
+        F.sum(direction * F.col("midpoint")).alias("boundary"), F.sum(direction * direction).alias("span")
     )
-    # The two centroids lie at margins of +0.5 and -0.5, which the slope turns into scores of 0.95 and 0.05.
-    score = "1 / (1 + exp(-6 * coalesce(try_divide(projection - boundary, span), 0))) AS score"
+    margin = F.zeroifnull(F.try_divide(F.col("projection") - F.col("boundary"), "span"))
     return (
         vectors.project(directions, topics)
         .join(labels, ["topic", "filename"], "left")
-        .join(materialize(scales), "topic", "left")
-        .withColumn("is_test", is_held_out())
-        .selectExpr("topic", "filename", "label", "is_test", score)
+        .join(F.broadcast(scales), "topic", "left")
+        .withColumns({"is_test": is_held_out(), "score": 1 / (1 + F.exp(-_SLOPE * margin))})
+        .select("topic", "filename", "label", "is_test", "score")
     )
 
 
@@ -106,22 +116,19 @@ def rank_by_closeness(qualified: DataFrame, lines: DataFrame, stop_words: DataFr
     The ``role`` of a listed document is ``example`` or ``held_out``; the latter is treated as ``unlisted``.
     """
     vectors = _Vectors(qualified, stop_words)
-    entries = positive_entries(lines).toDF("topic", "filename").withColumn("is_held_out", is_held_out())
-    examples = materialize(entries.where("NOT is_held_out").drop("is_held_out").join(vectors.documents, "filename"))
-
-    # No list has an empty name, so it can stand for the list of all documents.
-    members = examples.unionByName(vectors.documents.selectExpr("*", "'' AS topic"))
-    centroids = materialize(vectors.centroids(members, "topic").withColumnRenamed("mean", "direction"))
-    closeness = materialize(vectors.project(centroids, members))
-    baseline = closeness.where("topic = ''").selectExpr("filename", "projection AS baseline")
+    role = F.when(is_held_out(), "held_out").otherwise("example")
+    entries = positive_entries(lines).select(F.col("list_name").alias("topic"), "filename", role.alias("role"))
+    examples = materialize(entries.where("role = 'example'").drop("role").join(vectors.documents, "filename"))
+    topics = _names(examples)
+
+    members = examples.unionByName(vectors.documents.withColumn("topic", F.lit(_EVERYTHING)))
+    centroids = materialize(vectors.centroids(members, ["topic"]).withColumnRenamed("mean", "direction"))
+    is_baseline = F.col("topic") == _EVERYTHING
+    baseline = F.max(F.when(is_baseline, F.col("projection"))).over(Window.partitionBy("filename"))
     return (
-        closeness.where("topic <> ''")
-        .join(baseline, "filename")
+        vectors.project(centroids, [_EVERYTHING, *topics])
+        .withColumn("score", F.col("projection") - baseline)
+        .where(~is_baseline)
         .join(entries, ["topic", "filename"], "left")
-        .selectExpr(
-            "topic AS list_name",
-            "filename",
-            "CASE is_held_out WHEN true THEN 'held_out' WHEN false THEN 'example' ELSE 'unlisted' END AS role",
-            "projection - baseline AS score",
-        )
+        .selectExpr("topic AS list_name", "filename", "coalesce(role, 'unlisted') AS role", "score")
     )

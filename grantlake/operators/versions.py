@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.functions.keys import digest
-from grantlake.functions.rules import english_title
+from grantlake.functions.paths import delivery_week
+from grantlake.functions.rules import title_in
 from grantlake.functions.text import english_abstract
-from grantlake.operators.documents import (
-    RULE_FIELDS,
-    current_documents,
-    well_formed_documents,
-    with_language_rules,
-    with_tie_breaker,
-)
+from grantlake.operators.current import current_documents, with_tie_breaker
+from grantlake.operators.documents import RULE_FIELDS, well_formed_documents, with_language_rules
 from grantlake.operators.ordering import OrderedGroups
-from grantlake.operators.partitioning import find_crowded
+from grantlake.operators.partitioning import KeySkew
 from grantlake.storage.scratch import materialize
 
 _IN_DELIVERY_ORDER = OrderedGroups(["filename"], ["file_path", "tie_breaker"])
@@ -22,11 +18,9 @@ _SEARCH_FIELDS = ("title", "abstract", "publication_year")
 
 
 def _states(bronze: DataFrame) -> DataFrame:
-    return (
-        well_formed_documents(with_tie_breaker(bronze), "titles", "abstract", "grant_date")
-        .withColumns({"title": english_title(), "abstract": english_abstract()})
-        .selectExpr("filename", "file_path", "tie_breaker", "struct(title, abstract, grant_date) AS state")
-    )
+    state = F.struct(title_in("en").alias("title"), english_abstract().alias("abstract"), "grant_date")
+    documents = well_formed_documents(with_tie_breaker(bronze), "titles", "abstract", "grant_date")
+    return documents.select("filename", "file_path", "tie_breaker", state.alias("state"))
 
 
 def _changes(states: DataFrame) -> DataFrame:
@@ -35,7 +29,7 @@ def _changes(states: DataFrame) -> DataFrame:
 
 
 def _numbered(changes: DataFrame) -> DataFrame:
-    numbered = _IN_DELIVERY_ORDER.running_total(changes, "version_no", "1")
+    numbered = _IN_DELIVERY_ORDER.running_total(changes, "version_no", F.lit(1))
     return _IN_DELIVERY_ORDER.following(numbered, "valid_to", "file_path").selectExpr(
         "filename", "int(version_no) AS version_no", "file_path AS valid_from", "valid_to", "state.*"
     )
@@ -47,12 +41,28 @@ def version_history(bronze: DataFrame) -> DataFrame:
     A version is valid from the archive that brought it to the archive that brought the next. Ordinary
     documents take one shuffle; a name that recurs in very many deliveries is split over tasks.
     """
-    crowded = find_crowded(bronze, "filename")
-    if crowded is None:
+    skew = KeySkew(bronze, "filename")
+    if skew.is_even:
         return _numbered(_changes(_states(bronze)))
-    slices = _IN_DELIVERY_ORDER.slice(_states(bronze.where(crowded)).distinct())
-    ordinary = _numbered(_changes(_states(bronze.where(~crowded))))
-    return ordinary.unionByName(_numbered(materialize(_changes(slices))))
+    ordinary = _changes(_states(bronze.where(~skew.is_crowded())))
+    crowded = _changes(_IN_DELIVERY_ORDER.slice(_states(bronze.where(skew.is_crowded())).distinct()))
+    return _numbered(ordinary).unionByName(_numbered(materialize(crowded)))
+
+
+def weekly_corrections(history: DataFrame) -> DataFrame:
+    """Count per delivery week the new documents, the corrections, and the fields that these changed."""
+    fields = {"title": "n_title_changes", "abstract": "n_abstract_changes", "grant_date": "n_date_changes"}
+    digests = history.select("filename", "version_no", "valid_from", *(digest(name).alias(name) for name in fields))
+    replaced = digests.select("filename", (F.col("version_no") + 1).alias("version_no"), F.struct(*fields).alias("old"))
+    return (
+        digests.join(replaced, ["filename", "version_no"], "left")
+        .groupBy(F.coalesce(delivery_week("valid_from"), F.lit("unknown")).alias("delivery_week"))
+        .agg(
+            F.count_if(F.isnull("old")).alias("n_new"),
+            F.count("old").alias("n_corrections"),
+            *(F.count_if(F.col(name) != F.col("old")[name]).alias(count) for name, count in fields.items()),
+        )
+    )
 
 
 def _not_outdated(bronze: DataFrame, stored: DataFrame) -> DataFrame:
@@ -70,7 +80,7 @@ def merge_deliveries(qualified: DataFrame, bronze: DataFrame) -> DataFrame:
     A document replaces all stored rows of its name, unless one of them is from a newer delivery. If it does
     not qualify, it only removes them. Merging twice equals merging once.
     """
-    stored = qualified.groupBy("filename").agg(F.expr("max(file_path) AS stored_path"))
+    stored = qualified.groupBy("filename").agg(F.max("file_path").alias("stored_path"))
     arrived = materialize(_not_outdated(bronze, stored).select(*qualified.columns, "is_qualified"))
     untouched = qualified.join(arrived, "filename", "left_anti")
     return untouched.unionByName(arrived.where("is_qualified").drop("is_qualified"))
@@ -87,18 +97,20 @@ def index_actions(indexed: DataFrame, bronze: DataFrame) -> DataFrame:
         .withColumn("digest", digest(*_SEARCH_FIELDS))
         .groupBy("filename")
         .agg(
-            F.expr("max(file_path) AS stored_path"),
-            F.expr("IF(min(digest) = max(digest), min(digest), NULL) AS stored_digest"),
+            F.max("file_path").alias("stored_path"),
+            F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("stored_digest"),
         )
     )
-    action = """
-        CASE WHEN stored_path IS NULL THEN IF(is_qualified, 'create', NULL)
-             WHEN NOT is_qualified THEN 'delete'
-             WHEN digest IS DISTINCT FROM stored_digest THEN 'update' END AS action"""
+    is_qualified = F.col("is_qualified")
+    action = (
+        F.when(F.isnull("stored_path"), F.when(is_qualified, "create"))
+        .when(~is_qualified, "delete")
+        .when(~F.equal_null(digest(*_SEARCH_FIELDS), "stored_digest"), "update")
+    )
+    fields = [F.when(is_qualified, F.col(name)).alias(name) for name in _SEARCH_FIELDS]
     return (
         _not_outdated(bronze, stored)
         .withColumn("abstract", english_abstract())
-        .withColumn("digest", digest(*_SEARCH_FIELDS))
-        .selectExpr("filename", action, *(f"IF(is_qualified, {name}, NULL) AS {name}" for name in _SEARCH_FIELDS))
+        .select("filename", action.alias("action"), *fields)
         .where("action IS NOT NULL")
     )

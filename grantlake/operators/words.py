@@ -1,14 +1,15 @@
-"""Word statistics over the qualified abstracts.
+"""Word statistics over the qualified documents.
 
 Words are counted within each task before any shuffle, so a word that stands everywhere costs no more than
 another. Stop words are removed by a join, which Spark broadcasts if the list is small.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.keys import exact_ratio
-from grantlake.functions.text import UNDETERMINED, english_paragraphs, words
+from grantlake.functions.text import UNDETERMINED, WORD_PATTERN, english_paragraphs, words
 from grantlake.operators.partitioning import per_key
 from grantlake.operators.ranking import top_per_group
 from grantlake.storage.scratch import materialize
@@ -26,28 +27,36 @@ def drop_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def drop_english_stop_words(rows: DataFrame, stop_words: DataFrame, column: str = "word") -> DataFrame:
     """Drop the rows in which ``column`` is an English stop word."""
-    english = stop_words.where("lang = 'en'").selectExpr(f"word AS {column}")
+    english = stop_words.where("lang = 'en'").select(F.col("word").alias(column))
     return rows.join(english, column, "left_anti").select(*rows.columns)
 
 
 def paragraphs(qualified: DataFrame, *keep: str) -> DataFrame:
     """Give ``lang``, ``text`` and the ``keep`` columns for each non-null paragraph of each abstract."""
     return (
-        qualified.selectExpr(*keep, "inline(abstract)")
-        .selectExpr(*keep, f"coalesce(_lang, '{UNDETERMINED}') AS lang", "explode(p) AS text")
+        qualified.select(*keep, F.inline("abstract"))
+        .select(*keep, F.coalesce("_lang", F.lit(UNDETERMINED)).alias("lang"), F.explode("p").alias("text"))
         .where("text IS NOT NULL")
     )
 
 
 def english_texts(qualified: DataFrame, *keep: str) -> DataFrame:
     """Give ``text`` and the ``keep`` columns for each English paragraph."""
-    return qualified.withColumn("text", F.explode(english_paragraphs())).select(*keep, "text")
+    return paragraphs(qualified, *keep).where("lang = 'en'").drop("lang")
 
 
 def count_words(texts: DataFrame, stop_words: DataFrame, *group_by: str) -> DataFrame:
     """Count as ``n`` the words of ``text`` per ``lang`` and ``group_by``, in batch or on a stream."""
     kept = drop_stop_words(explode_words(texts), stop_words)
-    return kept.groupBy("lang", *group_by, "word").agg(F.expr("count(1) AS n"))
+    return kept.groupBy("lang", *group_by, "word").agg(F.count("*").alias("n"))
+
+
+def count_title_words(qualified: DataFrame) -> DataFrame:
+    """Count as ``n`` the words of the English titles. Spark's own stop list applies, so no table is needed."""
+    tokenizer = RegexTokenizer(inputCol="title", outputCol="tokens", pattern=WORD_PATTERN, gaps=False)
+    remover = StopWordsRemover(inputCol="tokens", outputCol="words", locale="en_US")
+    titles = remover.transform(tokenizer.transform(qualified.where("title IS NOT NULL")))
+    return titles.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
 def top_words(qualified: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFrame:
@@ -67,80 +76,81 @@ def fastest_growing_words(qualified: DataFrame, stop_words: DataFrame, k: int =
 
     ``growth`` corrects for the change in the number of all documents.
     """
+
+    def distinct_words(rows: DataFrame) -> DataFrame:
+        found = explode_words(english_texts(rows, "filename", "publication_year"))
+        return drop_english_stop_words(found, stop_words).distinct()
+
     dated = qualified.where("publication_year IS NOT NULL")
-    year_before = "ORDER BY publication_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    years = materialize(dated.groupBy("publication_year").agg(F.expr("count(DISTINCT filename) AS n_all")))
-    years = years.join(years.selectExpr("publication_year + 1L AS next_year", "n_all AS n_all_before"), F.expr("publication_year = next_year"))
-
-    holders = per_key(
-        english_texts(dated, "filename", "publication_year"),
-        "filename",
-        lambda texts: drop_english_stop_words(explode_words(texts), stop_words).distinct(),
-    )
+    sizes = dated.groupBy("publication_year").agg(F.count_distinct("filename").alias("n_all"))
+    sizes_before = sizes.selectExpr("publication_year + 1L AS publication_year", "n_all AS n_all_before")
+
+    year_before = Window.partitionBy("word").orderBy("publication_year").rangeBetween(-1, -1)
     counts = (
-        holders.groupBy("publication_year", "word")
-        .agg(F.expr("count(filename) AS n_docs"))
-        .selectExpr("*", f"coalesce(sum(n_docs) OVER (PARTITION BY word {year_before}), 0) AS n_docs_before")
-        .where(f"n_docs >= {min_docs:d}")
+        per_key(dated, "filename", distinct_words)
+        .groupBy("publication_year", "word")
+        .agg(F.count("filename").alias("n_docs"))
+        .withColumn("n_docs_before", F.zeroifnull(F.sum("n_docs").over(year_before)))
+        .where(F.col("n_docs") >= min_docs)
     )
-    by_growth = [F.desc(exact_ratio("n_docs + 1", "n_docs_before + 1")), "word"]
+    now, before = F.col("n_docs") + 1, F.col("n_docs_before") + 1
     return (
-        top_per_group(counts, ["publication_year"], by_growth, k)
-        .join(years, "publication_year")
-        .selectExpr(
-            "publication_year",
-            "rank",
-            "word",
-            "n_docs",
-            "n_docs_before",
-            "(n_docs + 1) / (n_docs_before + 1) * n_all_before / n_all AS growth",
-        )
+        top_per_group(counts, ["publication_year"], [exact_ratio(now, before).desc(), "word"], k)
+        .join(sizes.join(sizes_before, "publication_year"), "publication_year")
+        .withColumn("growth", now / before * F.col("n_all_before") / F.col("n_all"))
+        .select("publication_year", "rank", "word", "n_docs", "n_docs_before", "growth")
     )
 
 
 def recurring_phrases(qualified: DataFrame, stop_words: DataFrame, min_docs: int = 5) -> DataFrame:
     """Count the runs of two or three English words without a stop word that ``min_docs`` documents hold."""
 
-    def count_per_document(texts: DataFrame) -> DataFrame:
-        runs = texts.withColumn("words", words("text")).selectExpr(
-            "filename",
-            "inline(arrays_zip(words, slice(words, 2, size(words)), slice(words, 3, size(words)))) AS (a, b, c)",
+    def count_per_document(rows: DataFrame) -> DataFrame:
+        shifted = (F.slice("words", start, F.size("words")) for start in (1, 2, 3))
+        runs = (
+            english_texts(rows, "filename")
+            .withColumn("words", words("text"))
+            .select("filename", F.inline(F.arrays_zip(*shifted)).alias("one", "two", "three"))
+            .where("two IS NOT NULL")
         )
-        pairs = drop_english_stop_words(drop_english_stop_words(runs, stop_words, "a"), stop_words, "b")
-        candidates = pairs.where("b IS NOT NULL").selectExpr(
-            "filename", "stack(2, concat(a, ' ', b), 2, b, concat(a, ' ', b, ' ', c), 3, c) AS (phrase, n_words, word)"
+        for column in ("one", "two"):
+            runs = drop_english_stop_words(runs, stop_words, column)
+        candidates = runs.selectExpr(
+            "filename",
+            """stack(2, concat(one, ' ', two), 2, NULL,
+                        concat(one, ' ', two, ' ', three), 3, three) AS (phrase, n_words, three)""",
         )
-        phrases = drop_english_stop_words(candidates.where("phrase IS NOT NULL"), stop_words)
+        phrases = drop_english_stop_words(candidates.where("phrase IS NOT NULL"), stop_words, "three")
         return phrases.groupBy("filename", "phrase", "n_words").count()
 
     return (
-        per_key(english_texts(qualified, "filename"), "filename", count_per_document)
+        per_key(qualified, "filename", count_per_document)
         .groupBy("phrase", "n_words")
-        .agg(F.expr("sum(count) AS n"), F.expr("count(1) AS n_docs"))
-        .where(f"n_docs >= {min_docs:d}")
+        .agg(F.sum("count").alias("n"), F.count("*").alias("n_docs"))
+        .where(F.col("n_docs") >= min_docs)
     )
 
 
 def widespread_words(qualified: DataFrame, stop_words: DataFrame, min_docs: int = 5, one_in: int = 5) -> DataFrame:
     """Give the words that are no stop words yet, but stand in one of ``one_in`` documents of their language."""
 
-    def distinct_words(texts: DataFrame) -> DataFrame:
+    def distinct_words(rows: DataFrame) -> DataFrame:
         # Each text with words also gives the empty word, whose count is the language's number of documents.
-        found = texts.withColumn("words", words("text"))
-        marked = "explode(array_union(words, transform(slice(words, 1, 1), word -> ''))) AS word"
-        return found.selectExpr("filename", "lang", marked).distinct()
+        marked = F.when(F.size("words") > 0, F.array_append("words", F.lit("")))
+        texts = paragraphs(rows, "filename").withColumn("words", words("text"))
+        return texts.select("filename", "lang", F.explode(marked).alias("word")).distinct()
 
-    with_language = qualified.selectExpr("filename", "filter(abstract, a -> a._lang IS NOT NULL) AS abstract")
+    with_language = qualified.withColumn("abstract", F.filter("abstract", lambda entry: entry["_lang"].isNotNull()))
     counts = materialize(
-        per_key(paragraphs(with_language, "filename"), "filename", distinct_words)
+        per_key(with_language, "filename", distinct_words)
         .groupBy("lang", "word")
-        .agg(F.expr("count(filename) AS n_docs"))
-        .where(f"n_docs >= {min_docs:d}")
+        .agg(F.count("filename").alias("n_docs"))
+        .where(F.col("n_docs") >= min_docs)
     )
     totals = counts.where("word = ''").selectExpr("lang", "n_docs AS n_lang_docs")
     return (
         drop_stop_words(counts.where("word <> ''"), stop_words)
         .join(totals, "lang")
-        .where(f"{one_in:d} * n_docs >= n_lang_docs")
-        .selectExpr("*", "n_docs / n_lang_docs AS doc_share")
+        .where(one_in * F.col("n_docs") >= F.col("n_lang_docs"))
+        .withColumn("doc_share", F.col("n_docs") / F.col("n_lang_docs"))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake.operators import bibliography, citations
+from grantlake.operators import bibliography, citations, families
 from grantlake.sources.datasets import read_bronze, read_dataset
 
 
@@ -31,6 +31,16 @@ def topic_citation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.prior_art(read_bronze(spark, data_dir), read_dataset(spark, data_dir, "path_lists"))
 
 
+def citation_flows_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which technical subclasses build on which, and how old the cited filings are."""
+    return citations.subclass_flows(read_bronze(spark, data_dir))
+
+
 def patent_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents into extended families by their shared priority claims."""
-    return citations.families(read_bronze(spark, data_dir))
+    return families.extended_families(read_bronze(spark, data_dir))
+
+
+def family_english_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find an English title for the documents that lack one, among the other members of their family."""
+    return families.borrowed_titles(read_bronze(spark, data_dir))

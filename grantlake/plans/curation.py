@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.functions.text import english_abstract
 from grantlake.jobs import silver
-from grantlake.sources.datasets import lake_over, read_bronze
+from grantlake.jobs.build import update_lake
+from grantlake.operators.partitioning import spread
+from grantlake.operators.versions import weekly_corrections
+from grantlake.sources.datasets import lake_over, read_bronze, read_dataset
 from grantlake.storage.tables import CURATED_DATA, DOCUMENT_HISTORY, QUALIFIED_DATA, RAW_DATA
 
 
@@ -30,6 +33,14 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(QUALIFIED_DATA).withColumn("abstract", english_abstract())
 
 
+def lake_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the archives into an existing bronze and silver, parsing only new members, and return the index."""
+    lake = lake_over(spark, data_dir, QUALIFIED_DATA)
+    lake.replace(RAW_DATA, read_dataset(spark, data_dir, "raw_data"))
+    archives = spread(read_dataset(spark, data_dir, "archives"))
+    return update_lake(lake, archives, read_dataset(spark, data_dir, "stop_words"), update_id="newest")
+
+
 def document_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of each document's English title, abstract and grant date across redeliveries."""
     lake = lake_over(spark, data_dir, RAW_DATA)
@@ -37,6 +48,13 @@ def document_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(DOCUMENT_HISTORY)
 
 
+def corrections_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each delivery week's new and corrected documents, to notice when the supplier reworks a field."""
+    lake = lake_over(spark, data_dir, RAW_DATA)
+    silver.record_history(lake)
+    return weekly_corrections(lake.read(DOCUMENT_HISTORY))
+
+
 def silver_bibliography_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the current documents' classes, applicants, citations and priorities into child tables."""
     lake = lake_over(spark, data_dir, RAW_DATA)

@@ -14,6 +14,13 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.selectExpr("file_path", "filename", "sha2(xml_value, 256) AS xml_sha256", "n_copies", "file_no")
 
 
+def bronze_file_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal bronze out over eight files, and show how evenly they share its rows, archives and bytes."""
+    lake = lake_over(spark, data_dir, RAW_DATA)
+    bronze.rebalance(lake, n_files=8)
+    return profiling.file_balance(lake.read(RAW_DATA)).drop("location")
+
+
 def lake_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register bronze and silver in the catalog, and profile each of their columns."""
     lake_over(spark, data_dir, RAW_DATA, QUALIFIED_DATA)

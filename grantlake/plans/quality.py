@@ -43,3 +43,8 @@ def archive_qualification_funnel(spark: SparkSession, data_dir: str) -> DataFram
 def qualified_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count current and qualified documents by region and publication year, with subtotals."""
     return quality.qualified_counts(read_bronze(spark, data_dir))
+
+
+def miscoded_english_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that would qualify if codes such as ``EN`` or ``en-GB`` were taken for English."""
+    return quality.miscoded_english(read_bronze(spark, data_dir))

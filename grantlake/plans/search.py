@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.jobs import gold
 from grantlake.operators import search, synonyms
+from grantlake.operators.partitioning import spread
 from grantlake.sinks.search_index import read_published
 from grantlake.sources.datasets import lake_over, read_bronze, read_dataset, read_silver
 from grantlake.storage.tables import INVERTED_INDEX, QUALIFIED_DATA
@@ -39,8 +40,14 @@ def search_ranked_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_year_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the documents that match each saved search per publication year."""
-    searches = read_dataset(spark, data_dir, "saved_searches")
-    return search.year_facets(read_silver(spark, data_dir), searches, read_dataset(spark, data_dir, "stop_words"))
+    qualified, searches = spread(read_silver(spark, data_dir)), read_dataset(spark, data_dir, "saved_searches")
+    return search.year_facets(qualified, searches, read_dataset(spark, data_dir, "stop_words"))
+
+
+def saved_search_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which saved searches find nothing and why, so that their owners do not wait for alerts in vain."""
+    qualified, searches = spread(read_silver(spark, data_dir)), read_dataset(spark, data_dir, "saved_searches")
+    return search.diagnose_searches(qualified, searches, read_dataset(spark, data_dir, "stop_words"))
 
 
 def search_synonym_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def path_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each list's qualified documents to a subfolder of its own, and read them back."""
     lines = read_dataset(spark, data_dir, "path_lists")
-    documents = topic_lists.resolve_lists(lines, read_dataset(spark, data_dir, "qualified_data"))
+    documents = topic_lists.resolve_lists(lines, read_silver(spark, data_dir))
     return export_by(documents, "list_name", scratch_folder(spark, "listed-documents").path)
 
 
@@ -31,11 +31,16 @@ def path_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many of each list's files reached silver, stopped in bronze, never came or are in conflict."""
     return topic_lists.list_coverage(
         read_dataset(spark, data_dir, "path_lists"),
-        read_dataset(spark, data_dir, "qualified_data"),
+        read_silver(spark, data_dir),
         read_dataset(spark, data_dir, "raw_data"),
     )
 
 
+def topic_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each topic over time: its listed documents per publication year, and their share of all."""
+    return topic_lists.yearly_shares(read_dataset(spark, data_dir, "path_lists"), read_silver(spark, data_dir))
+
+
 def topic_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the twenty words that best set each positive list's documents apart from all others."""
     return corpus.distinctive_words(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.jobs import gold
 from grantlake.operators import corpus, sketches, themes, words
+from grantlake.operators.partitioning import spread
 from grantlake.sources.datasets import lake_over, read_dataset, read_silver
 from grantlake.storage.tables import DOCUMENT_CLUSTERS, QUALIFIED_DATA, VOCABULARY_SKETCHES, WORD_FREQUENCY
 
@@ -15,9 +16,14 @@ def gold_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(WORD_FREQUENCY)
 
 
+def title_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of the English titles, which name the subject more tersely than abstracts do."""
+    return words.count_title_words(read_silver(spark, data_dir))
+
+
 def top_words_by_language_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the twenty most frequent words of each language and publication year."""
-    return words.top_words(read_silver(spark, data_dir), read_dataset(spark, data_dir, "stop_words"))
+    return words.top_words(spread(read_silver(spark, data_dir)), read_dataset(spark, data_dir, "stop_words"))
 
 
 def emerging_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +55,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the English words that make up a thousandth of all, without counting every word."""
-    return sketches.heavy_words(read_silver(spark, data_dir), read_dataset(spark, data_dir, "stop_words"))
+    return sketches.heavy_words(spread(read_silver(spark, data_dir)), read_dataset(spark, data_dir, "stop_words"))
 
 
 def abstract_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

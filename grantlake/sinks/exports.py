@@ -1,6 +1,7 @@
-"""Exports for people outside the lake."""
+"""Exports for people and systems outside the lake."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantlake.storage.folders import Folder, VersionedFolder
 
@@ -12,6 +13,6 @@ def export_by(rows: DataFrame, column: str, folder: str) -> DataFrame:
     stays in the files, so a subfolder can be handed on by itself.
     """
     spark = rows.sparkSession
-    grouped = rows.hint("rebalance", column).selectExpr("*", f"{column} AS subfolder")
+    grouped = rows.hint("rebalance", column).withColumn("subfolder", F.col(column))
     version = VersionedFolder(Folder(spark, folder)).publish(grouped.write.partitionBy("subfolder").parquet)
     return spark.read.schema(rows.schema).parquet(version.path, recursiveFileLookup=True)

@@ -8,11 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from grantlake.errors import LakeError
 from grantlake.operators.ranking import best_per_group
-from grantlake.operators.search import SEARCH_SCHEMA
 from grantlake.storage.folders import Folder, VersionedFolder, WorkFolder
 
 #: The sink that writes bulk files and contacts no server.
@@ -20,7 +18,10 @@ BULK_FILES = "bulk"
 #: The format name of the Elasticsearch connector, whose jar must be on the class path.
 ELASTICSEARCH = "org.elasticsearch.spark.sql"
 
-_BEFORE_ACTION_LINE = r'\n(?=\{"(?:index|create|update|delete)":\{)'
+# The fields of a document in the index.
+_FIELDS = {"abstract": "string", "title": "string", "publication_year": "int"}
+# JSON ignores the space. It lets Spark split the files between actions when it reads them back.
+_END_OF_ACTION = " \n"
 
 
 @dataclass(frozen=True)
@@ -44,35 +45,29 @@ class SearchIndex:
 
 
 def _write_bulk(actions: DataFrame, index: SearchIndex, path: str) -> None:
-    fields = ", ".join(StructType.fromDDL(SEARCH_SCHEMA).names)
-    lines = actions.withColumn("_index", F.lit(index.name)).selectExpr(
-        "action",
-        "to_json(map(action, struct(_index, filename AS _id)), map('ignoreNullFields', 'true')) AS head",
-        f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS source",
-    )
-    text = lines.selectExpr(r"""
-        CASE action WHEN 'delete' THEN head
-                    WHEN 'update' THEN concat(head, '\n{"doc":', source, '}')
-                    ELSE concat(head, '\n', source) END""")
-    text.write.option("maxRecordsPerFile", index.actions_per_file).text(path, lineSep="\n")
+    address = F.struct(F.lit(index.name).alias("_index"), F.col("filename").alias("_id"))
+    head = F.to_json(F.create_map("action", address), {"ignoreNullFields": "true"})
+    document, with_nulls = F.struct(*_FIELDS), {"ignoreNullFields": "false"}
+    source = F.when(F.col("action") == "update", F.to_json(F.struct(document.alias("doc")), with_nulls))
+    source = source.when(F.col("action") != "delete", F.to_json(document, with_nulls))
+    writer = actions.select(F.concat_ws("\n", head, source)).write
+    writer.option("maxRecordsPerFile", index.actions_per_file).text(path, lineSep=_END_OF_ACTION)
 
 
 def _read_bulk(folder: Folder) -> DataFrame:
     """Give ``location``, ``action``, ``filename`` and the search fields of each action below the folder."""
-    files = folder.spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True)
+    fields = ", ".join(f"{name} {data_type}" for name, data_type in _FIELDS.items())
+    head = F.from_json(F.get("lines", 0), "map<string, struct<_id string>>")
+    source = F.from_json(F.get("lines", 1), f"{fields}, doc struct<{fields}>")
     return (
-        files.selectExpr("_metadata.file_path AS location", f"explode(split(value, r'{_BEFORE_ACTION_LINE}')) AS entry")
-        .selectExpr(
-            "location",
-            r"explode(from_json(split_part(entry, '\n', 1), 'map<string, struct<_id: string>>')) AS (action, head)",
-            r"split_part(entry, '\n', 2) AS source",
-        )
-        .withColumn("source", F.from_json("source", f"{SEARCH_SCHEMA}, doc struct<{SEARCH_SCHEMA}>"))
-        .selectExpr(
+        folder.spark.read.text(folder.path, lineSep=_END_OF_ACTION, recursiveFileLookup=True)
+        .select(F.col("_metadata.file_path").alias("location"), F.split("value", "\n").alias("lines"))
+        .select("location", F.explode(head).alias("action", "address"), source.alias("source"))
+        .select(
             "location",
             "action",
-            "head._id AS filename",
-            *(f"coalesce(source.{name}, source.doc.{name}) AS {name}" for name in StructType.fromDDL(SEARCH_SCHEMA).names),
+            F.col("address._id").alias("filename"),
+            *(F.coalesce(f"source.{name}", f"source.doc.{name}").alias(name) for name in _FIELDS),
         )
     )
 

@@ -33,8 +33,8 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan ``qualified_data`` in enough partitions to split its texts on every core."""
-    return spread(read_dataset(spark, data_dir, "qualified_data"))
+    """Scan ``qualified_data``."""
+    return read_dataset(spark, data_dir, "qualified_data")
 
 
 def lake_over(spark: SparkSession, data_dir: str, *tables: Table) -> Lake:

@@ -37,8 +37,7 @@ class KeyedTable:
         """Insert or replace ``rows``, at most one per key. Repeating the last batch changes nothing."""
         if batch_no and batch_no % self._compact_every == 0 and not self.has_batch(batch_no):
             self._lake.replace(self._log, self._latest(self._lake.read(self._log)))
-        numbered = rows.selectExpr("*", f"{batch_no:d}L AS batch_no")
-        self._lake.append(self._log, numbered, load_id=str(batch_no))
+        self._lake.append(self._log, rows.withColumn("batch_no", F.lit(batch_no)), load_id=str(batch_no))
 
     def has_batch(self, batch_no: int) -> bool:
         """Tell whether a batch was written since the last compaction."""
@@ -46,8 +45,7 @@ class KeyedTable:
 
     def batch(self, batch_no: int) -> DataFrame:
         """Return the rows of a batch that was written since the last compaction."""
-        folder = self._lake.load_folder(self._log, str(batch_no))
-        return self._lake.spark.read.schema(self._view.schema).parquet(folder.path)
+        return self._lake.read_load(self._log, str(batch_no)).drop("batch_no")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or just those whose key occurs in ``only``."""

@@ -5,11 +5,13 @@ rename makes them part of the table. The file system must rename folders atomica
 writer at a time.
 """
 
+import logging
 import threading
 import uuid
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantlake.errors import AuditError, LakeError
@@ -17,7 +19,10 @@ from grantlake.storage.folders import Folder, VersionedFolder, WorkFolder
 from grantlake.storage.scratch import scratch_folder
 from grantlake.storage.tables import Table
 
+logger = logging.getLogger(__name__)
+
 _TARGET = "target_table"
+_OWNER_MARK = "grantlake table"
 
 # Lakes of one application share table names, so pointing a name and resolving it must not interleave.
 _catalog_lock = threading.RLock()
@@ -77,15 +82,15 @@ class Lake:
         return location / f"load-{load_id}"
 
     def register(self, table: Table) -> None:
-        """Point the table's catalog entry at its current rows, as an external table."""
+        """Point the table's catalog entry at its current rows. It is external, so dropping it keeps them."""
         name, catalog = str(table), self.spark.catalog
         location = self.location(table).path
-        description = f"grantlake table, column set {zlib.crc32(table.schema.encode()):08x}"
+        description = f"{_OWNER_MARK}, column set {zlib.crc32(table.schema.encode()):08x}"
         with _catalog_lock:
             if catalog.tableExists(name):
                 entry = catalog.getTable(name)
-                if entry.tableType != "EXTERNAL":
-                    raise LakeError(f"{name} exists and is not an external table, so it is left alone")
+                if entry.tableType != "EXTERNAL" or not (entry.description or "").startswith(_OWNER_MARK):
+                    raise LakeError(f"{name} exists and was not registered by a lake, so it is left alone")
                 if entry.description == description:
                     self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
                     return
@@ -102,11 +107,16 @@ class Lake:
             self.register(table)
             return self.spark.table(str(table))
 
+    def read_load(self, table: Table, load_id: str) -> DataFrame:
+        """Return the rows of one load that was appended to the table's current version."""
+        return self.spark.read.schema(table.schema).parquet(self.load_folder(table, load_id).path)
+
     def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Follow the table as loads are appended to its current version."""
-        return self.spark.readStream.schema(table.schema).load(
-            self.location(table).path, "parquet", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-        )
+        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.location(table).path)
 
     def draft(self, table: Table, rows: DataFrame) -> "Draft":
         """Write ``rows`` for a table without publishing them."""
@@ -115,14 +125,17 @@ class Lake:
         rows.write.parquet(part.path)
         return Draft(self, folder, {table: part})
 
-    def draft_split(self, tables: list[Table], rows: DataFrame) -> "Draft":
-        """Write rows for several tables in one pass, each to the table that its ``target_table`` names.
+    def draft_split(self, rows: DataFrame, routes: dict[Table, Column]) -> "Draft":
+        """Write rows for several tables in one pass, each to the first table whose condition it meets.
 
-        Costly rows, such as parsed XML, are computed once and never cached. A table shows its own columns.
+        Costly rows, such as parsed XML, are computed once and never cached. A table shows its own columns. A
+        row that meets no condition fails the job.
         """
-        folder = WorkFolder(self.root / "drafts", tables[0].name)
-        rows.write.partitionBy(_TARGET).parquet(folder.path)
-        parts = {table: folder / f"{_TARGET}={table.name}" for table in tables}
+        choices = [F.when(condition, table.name) for table, condition in routes.items()]
+        target = F.coalesce(*choices, F.raise_error("a row belongs to none of the tables"))
+        folder = WorkFolder(self.root / "drafts", "split")
+        rows.withColumn(_TARGET, target).write.partitionBy(_TARGET).parquet(folder.path)
+        parts = {table: folder / f"{_TARGET}={table.name}" for table in routes}
         for part in parts.values():
             part.create()
         return Draft(self, folder, parts)
@@ -175,6 +188,7 @@ class Draft:
         for table, part in self._parts.items():
             self._parts[table] = self._lake.versions(table).adopt(part)
             self._lake.register(table)
+            logger.info("replaced %s by %s", table, self._parts[table].path)
         self._folder.discard()
 
     def append(self, load_id: str | None = None) -> None:
@@ -184,6 +198,7 @@ class Draft:
             load = self._lake.load_folder(table, load_id)
             if not load.exists():
                 part.move_to(load)
+                logger.info("appended %s to %s", load.path, table)
             self._parts[table] = load
             self._lake.register(table)
         self._folder.discard()

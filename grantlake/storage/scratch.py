@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     return WorkFolder(_run_folder(spark), purpose)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[WorkFolder]:
+    """Lend a new folder in shared storage for tables that nobody reads after the block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        folder.discard()
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders of this run. Call it once all results have been consumed."""
     _run_folder(spark).discard()

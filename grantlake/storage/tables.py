@@ -22,14 +22,14 @@ _ABSTRACTS = "array<struct<_lang: string, p: array<string>>>"
 _TITLES = "array<struct<lang: string, format: string, id: string, text: string>>"
 _ITEM = "filename string, position int, item_value string"
 
+# Bronze: the members of the archives as they came.
 RAW_DATA = Table(BRONZE, "raw_data", f"{_MEMBER}, xml_value string")
 UNPACK_QUARANTINE = Table(BRONZE, "quarantine", f"{_MEMBER}, xml_value string, error string")
 
+# Silver: what is parsed from bronze and from the topic lists.
 ACCEPTED_XML = Table(SILVER, "accepted_xml", RAW_DATA.schema)
 REJECTED_XML = Table(SILVER, "rejected_xml", f"{RAW_DATA.schema}, reason string")
-XML_LAYOUT = Table(
-    SILVER, "xml_layout", "xml_path string, n_rows bigint, is_array boolean, value_type string"
-)
+XML_LAYOUT = Table(SILVER, "xml_layout", "xml_path string, n_rows bigint, is_array boolean, value_type string")
 CURATED_DATA = Table(
     SILVER,
     "curated_data",
@@ -66,6 +66,7 @@ LIST_LINES = Table(
 )
 UNDATED_LIST_LINES = Table(SILVER, "undated_list_lines", LIST_LINES.schema)
 
+# Gold: counts, indexes and learned results.
 LIST_LINES_PER_DATE = Table(GOLD, "list_lines_per_date", "date date, n bigint")
 WORD_FREQUENCY = Table(GOLD, "word_frequency", "lang string, word string, n bigint")
 RUNNING_WORD_FREQUENCY = Table(GOLD, "running_word_frequency", WORD_FREQUENCY.schema)
@@ -76,18 +77,14 @@ COUNTED_ABSTRACTS = Table(
 VOCABULARY_SKETCHES = Table(
     GOLD, "vocabulary_sketches", "lang string, publication_year int, n_occurrences bigint, sketch binary"
 )
-INVERTED_INDEX = Table(
-    GOLD, "inverted_index", "word string, block_no int, n_docs int, df bigint, postings string"
-)
+INVERTED_INDEX = Table(GOLD, "inverted_index", "word string, block_no int, n_docs int, df bigint, postings string")
 SEARCH_ALERTS = Table(GOLD, "search_alerts", "search_id bigint, filename string")
 DAILY_DELIVERIES = Table(
     GOLD,
     "daily_deliveries",
     "arrival_day date, n_archives bigint, total_bytes bigint, n_empty bigint, n_late bigint",
 )
-TOPIC_SCORES = Table(
-    GOLD, "topic_scores", "topic string, filename string, label int, is_test boolean, score double"
-)
+TOPIC_SCORES = Table(GOLD, "topic_scores", "topic string, filename string, label int, is_test boolean, score double")
 TOPIC_AUC = Table(GOLD, "topic_auc", "topic string, n_positive bigint, n_negative bigint, auc double")
 LIST_CLOSENESS = Table(GOLD, "list_closeness", "list_name string, filename string, role string, score double")
 LIST_AUC = Table(GOLD, "list_auc", "list_name string, n_positive bigint, n_negative bigint, auc double")

@@ -10,7 +10,7 @@ from grantlake.operators.words import count_words, paragraphs
 from grantlake.sinks.search_index import ChangeFeed
 from grantlake.storage.keyed import KeyedTable
 from grantlake.storage.lake import Lake
-from grantlake.storage.scratch import materialize, scratch_folder
+from grantlake.storage.scratch import materialize, scratch_space
 from grantlake.storage.tables import QUALIFIED_DATA, RUNNING_WORD_FREQUENCY, SEARCH_ALERTS
 from grantlake.streaming.runner import start_job
 
@@ -42,13 +42,14 @@ def start_search_feed(
     The state holds each document's newest version with the time of the batch that first brought it. Older
     versions and repeats leave that time as it is, and so are not published.
     """
-    batch_time = "unix_micros(current_timestamp())"
+    # Spark saves a batch's time with its progress, so a replayed batch has the same one.
+    earliness = -F.unix_micros(F.current_timestamp())
     actions = (
         search_documents(lake.read_stream(QUALIFIED_DATA, files_per_batch), "filename", "file_path")
-        .selectExpr("*", f"-{batch_time} AS earliness")
+        .withColumn("earliness", earliness)
         .groupBy("filename")
-        .agg(F.expr("max(struct(file_path, title, abstract, publication_year, earliness)) AS newest"))
-        .where(f"newest.earliness = -{batch_time}")
+        .agg(F.max(F.struct("file_path", "title", "abstract", "publication_year", "earliness")).alias("newest"))
+        .where(F.col("newest.earliness") == earliness)
         .selectExpr("'index' AS action", "filename", "newest.*")
     )
     return start_job(lake, "search-feed", actions, feed.write, interval)
@@ -68,11 +69,10 @@ def start_alerts(
     alert = ["search_id", "filename"]
 
     def raise_new(batch: DataFrame, batch_no: int) -> None:
-        work = scratch_folder(lake.spark, "alerts")
-        matches = materialize(matching_rows(batch, searches, stop_words).select(*alert).distinct(), work)
-        # Narrowing the table to the batch's matches first spares it a shuffle.
-        raised = lake.read(SEARCH_ALERTS).join(matches, alert, "left_semi")
-        lake.append(SEARCH_ALERTS, matches.join(raised, alert, "left_anti"), load_id=str(batch_no))
-        work.discard()
+        with scratch_space(lake.spark, "alerts") as work:
+            matches = materialize(matching_rows(batch, searches, stop_words).select(*alert).distinct(), work)
+            # Narrowing the table to the batch's matches first spares it a shuffle.
+            raised = lake.read(SEARCH_ALERTS).join(matches, alert, "left_semi")
+            lake.append(SEARCH_ALERTS, matches.join(raised, alert, "left_anti"), load_id=str(batch_no))
 
     return start_job(lake, "alerts", lake.read_stream(QUALIFIED_DATA, files_per_batch), raise_new, interval)

@@ -1,18 +1,15 @@
 """Keeping one current silver row per document as bronze grows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from grantlake.operators.documents import (
-    RULE_FIELDS,
-    newest_versions,
-    parse_documents,
-    well_formed_documents,
-    with_language_rules,
-)
+from grantlake.operators.current import superseding_versions
+from grantlake.operators.documents import RULE_FIELDS, parse_documents, well_formed_documents, with_language_rules
 from grantlake.storage.keyed import KeyedTable
 from grantlake.storage.lake import Lake
-from grantlake.storage.scratch import materialize, scratch_folder
+from grantlake.storage.scratch import materialize, scratch_space
 from grantlake.storage.tables import CURRENT_DOCUMENTS, RAW_DATA, STREAM_QUARANTINE
 from grantlake.streaming.runner import start_job
 
@@ -30,23 +27,21 @@ def _derive(bronze: DataFrame) -> DataFrame:
 
 def upsert_batch(lake: Lake, batch: DataFrame, batch_no: int) -> None:
     """Quarantine a batch's malformed rows, and let its other rows compete with the stored versions."""
-    work = scratch_folder(lake.spark, "upsert")
-    parsed = with_language_rules(parse_documents(batch, *RULE_FIELDS)).selectExpr(
+    derived = with_language_rules(parse_documents(batch, *RULE_FIELDS)).selectExpr(
         *_VERSION, "is_well_formed", "IF(is_well_formed, NULL, xml_value) AS xml_value"
     )
-    parsed = materialize(parsed, work)
-    malformed = parsed.where("NOT is_well_formed").select("file_path", "filename", "xml_value")
-    lake.append(STREAM_QUARANTINE, malformed, load_id=str(batch_no))
+    with scratch_space(lake.spark, "upsert") as work:
+        parsed = materialize(derived, work)
+        malformed = parsed.where("NOT is_well_formed").select("file_path", "filename", "xml_value")
+        lake.append(STREAM_QUARANTINE, malformed, load_id=str(batch_no))
 
-    current = current_table(lake)
-    arrived = parsed.where("is_well_formed").select(*_VERSION)
-    rivals = arrived.unionByName(current.read(only=arrived))
-    current.upsert(newest_versions(rivals, lake.read(RAW_DATA), _derive, work), batch_no)
-    work.discard()
+        current = current_table(lake)
+        arrived = parsed.where("is_well_formed").select(*_VERSION)
+        changes = superseding_versions(arrived, current.read(only=arrived), lake.read(RAW_DATA), _derive, work)
+        current.upsert(changes.drop("replaced"), batch_no)
 
 
 def start_upsert(lake: Lake, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
     """Parse bronze rows as they are appended. An older or malformed row never replaces a newer good one."""
     current_table(lake).create_view()
-    bronze = lake.read_stream(RAW_DATA, files_per_batch)
-    return start_job(lake, "upsert", bronze, lambda batch, batch_no: upsert_batch(lake, batch, batch_no), interval)
+    return start_job(lake, "upsert", lake.read_stream(RAW_DATA, files_per_batch), partial(upsert_batch, lake), interval)

@@ -102,7 +102,7 @@ def _raw_data(chance: random.Random) -> list[tuple]:
     ]
     rows += chance.sample(rows, 30)
     chance.shuffle(rows)
-    return rows
+    return [*rows, (_loaded(202302), "relative.xml", patent(titles=[("de", "Rohr")], claims=["P3"]))]
 
 
 def _archive_contents(chance: random.Random) -> list[bytes]:

@@ -4,6 +4,7 @@ They share no code with the library: XML goes through a DOM, and tar blocks are
 """
 
 import bz2
+import copy
 import functools
 import hashlib
 import itertools
@@ -310,6 +311,16 @@ def qualified_by_region_year(data):
     return [(*group, len(flags), sum(flags), sum(flags) / len(flags)) for group, flags in groups.items()]
 
 
+def miscoded_english_documents(data):
+    def english(codes):
+        return [code for code in codes if {"en", "eng"} & set(re.split("[-_]", (code or "").lower()))]
+
+    for d in current(data):
+        of_titles, of_abstracts = english(d.langs), english(abstract["_lang"] for abstract in d.abstracts)
+        if of_titles and of_abstracts and not d.qualified:
+            yield d.filename, d.file_path, of_titles[0], of_abstracts[0], d.title_in(of_titles[0])
+
+
 def silver_curate(data):
     return [(*d.member, d.positional_title, d.marker, d.raw_grant, d.positionally_qualified) for d in all_rows(data)]
 
@@ -349,6 +360,15 @@ def document_version_history(data):
             yield filename, number, start, end, *state
 
 
+def corrections_by_week(data):
+    weeks = defaultdict(list)
+    for versions in grouped((row[0], row) for row in document_version_history(data)).values():
+        for before, row in zip([versions[0], *versions], versions):
+            changed = [old != new for old, new in zip(before[4:], row[4:])]
+            weeks[week_of(row[2]) or "unknown"].append((row[1] == 1, row[1] > 1, *changed))
+    return [(week, *map(sum, zip(*flags))) for week, flags in weeks.items()]
+
+
 def silver_bibliography_tables(data):
     paths = {
         "classification": "classifications/classification",
@@ -406,6 +426,18 @@ def citation_counts(data):
     return [(n, n in known, incoming[n], as_x[n], outgoing[n]) for n in known | set(incoming)]
 
 
+def citation_flows_by_class(data):
+    subclass, filed = {}, {}
+    for number, versions in grouped((d.number, d) for d in well_formed(data)).items():
+        firsts = [next(filter(None, d.texts("classifications/classification")), "")[:4] for d in versions]
+        subclass[number] = min(filter(None, firsts), default=None)
+        filed[number] = min((d.filed for d in versions if d.filed), default=None)
+    flows = grouped(((subclass[a], subclass[b]), (a, b)) for a, b in _links(data) if subclass[a] and subclass.get(b))
+    for flow, links in flows.items():
+        lags = [(filed[a] - filed[b]).days for a, b in links if filed[a] and filed[b]]
+        yield *flow, len(links), statistics.fmean(lags) if lags else None
+
+
 def page_rank(nodes, links, iterations=20):
     outgoing = Counter(source for source, _ in links)
     scores = {node: 1 / len(nodes) for node in nodes}
@@ -462,6 +494,13 @@ def patent_families(data):
         yield from ((filename, family[0], len(family)) for filename in family)
 
 
+def family_english_titles(data):
+    titles = {d.filename: d.title for d in current(data)}
+    for family, members in grouped((row[1:], row[0]) for row in patent_families(data)).items():
+        lender = min(filter(titles.get, members), default=None)
+        yield from ((member, *family, lender, titles[lender]) for member in members if lender and not titles[member])
+
+
 def xml_schema_inference(data):
     for path, per_row in grouped(entry for d in well_formed(data) for entry in d.paths().items()).items():
         occurrences = list(itertools.chain.from_iterable(per_row))
@@ -604,3 +643,9 @@ def load_report(data):
     before, added = (Counter(row[0] for row in rows) for rows in (data.raw_data, missing_members(data)))
     paths = {mounted(archive.path) for archive in data.archives}
     return [(path, before[path], added[path], before[path] + added[path]) for path in paths]
+
+
+def lake_incremental_update(data):
+    delivery = copy.copy(data)
+    delivery.raw_data = list(missing_members(data))
+    return [(abstract, title, year) for _, _, title, abstract, year in silver_upsert(delivery)]

@@ -34,10 +34,12 @@ WITH_SQL = [
     search.search_inverted_index,
     search.search_ranked_results,
     search.search_year_facets,
+    search.saved_search_health,
     topics.path_counts_by_month,
     topics.path_bad_dates,
     topics.listed_documents,
     topics.path_list_coverage,
+    topics.topic_share_by_year,
     topics.topic_distinctive_words,
 ]
 WITH_MODEL = [
@@ -61,17 +63,22 @@ WITH_MODEL = [
     quality.language_coverage,
     quality.archive_qualification_funnel,
     quality.qualified_by_region_year,
+    quality.miscoded_english_documents,
     curation.silver_curate,
     curation.silver_qualified_data,
     curation.silver_upsert,
+    curation.lake_incremental_update,
     curation.document_version_history,
+    curation.corrections_by_week,
     curation.silver_bibliography_tables,
     bibliography.grants_by_class_year,
     bibliography.top_applicants_by_year,
     bibliography.citation_counts,
     bibliography.citation_rank,
     bibliography.topic_citation_reach,
+    bibliography.citation_flows_by_class,
     bibliography.patent_families,
+    bibliography.family_english_titles,
     search.search_index_sync,
 ]
 
