@@ -1,136 +1,252 @@
-"""The command line: run a job on a lake, or a named query on a data folder."""
+"""Run a job on a lake, or a named query on a data folder."""
 
 import argparse
-import importlib
 import inspect
-import pkgutil
+import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake import plans
-from grantlake.jobs import bronze, gold, silver
-from grantlake.jobs.build import build_lake
+from grantlake.errors import LakeError
+from grantlake.jobs import bronze, gold, silver, topics, upkeep
+from grantlake.jobs.build import build_lake, update_lake
 from grantlake.operators.deliveries import describe_archives
+from grantlake.plans import named_queries
 from grantlake.session import build_session
-from grantlake.sinks.search_index import BULK_FILES, SearchIndex
+from grantlake.sinks.search_index import BULK_FILES, ChangeFeed, SearchIndex
+from grantlake.sources.archives import register_sql_functions
 from grantlake.sources.binary_files import list_files, read_files
 from grantlake.sources.stop_words import read_stop_words
+from grantlake.sources.topic_lists import read_topic_lists
 from grantlake.storage.lake import Lake
 from grantlake.storage.scratch import release_scratch
+from grantlake.streaming.gold import start_alerts, start_search_feed, start_word_counts
 from grantlake.streaming.landing import start_ingest
+from grantlake.streaming.silver import start_qualify, start_upsert
+
+_ARGUMENTS = {
+    "landing": {"help": "the folder in which archives arrive"},
+    "lake": {"help": "the lake's root folder"},
+    "lists": {"help": "the folder with the topic lists"},
+    "searches": {"help": "Parquet with the columns search_id, query_text, year_from and year_to"},
+    "statement": {"help": "a Spark SQL query"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "data": {"help": "the folder with one <name>.parquet per data set"},
+    "update_id": {"help": "a name for this update, such as the delivery week; the same name continues it"},
+    "--glob": {"default": "*.tgz", "help": "which files are archives"},
+    "--first": {"type": int, "help": "take only this many archives, in path order"},
+    "--files": {"type": int, "help": "write this many even files instead of sizing them by their bytes"},
+    "--batch": {"type": int, "help": "the most files to take at a time"},
+    "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "--build-id": {"default": "initial", "help": "the same id continues a build, a new one starts afresh"},
+    "--stop-words": {"help": "Parquet with the columns lang and word, instead of Spark's own lists"},
+    "--index": {"default": "patents", "help": "the name of the index"},
+    "--sink": {"default": BULK_FILES, "help": "bulk files in the lake, or the format name of a connector"},
+    "--nodes": {"default": "localhost", "help": "the connector's search nodes"},
+    "--port": {"type": int, "default": 9200, "help": "their port"},
+    "--wan-only": {"action": argparse.BooleanOptionalAction, "default": True, "help": "use only those nodes"},
+    "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
+}
+_RESULT = ("--output", "--rows")
+_PACE = ("--batch", "--interval")
+
+_Action = Callable[[SparkSession, Namespace], None]
+
+
+class _Command(NamedTuple):
+    run: _Action
+    summary: str
+    arguments: tuple[str, ...]
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Return the public functions of all modules in :mod:`grantlake.plans` by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{m.name}") for m in pkgutil.iter_modules(plans.__path__)]
-    return {
-        name: query
-        for module in modules
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and not name.startswith("_")
-    }
+_COMMANDS: dict[str, _Command] = {}
 
 
-def _list(spark: SparkSession, args: argparse.Namespace) -> None:
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _command(name: str, *arguments: str) -> Callable[[_Action], _Action]:
+    def register(run: _Action) -> _Action:
+        _COMMANDS[name] = _Command(run, _summary(run), arguments)
+        return run
+
+    return register
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=80)
+
+
+@_command("list", "landing", *_RESULT)
+def _list(spark: SparkSession, args: Namespace) -> None:
     """Show the archives of a landing folder without opening them."""
-    describe_archives(list_files(spark, args.landing)).orderBy("path").show(args.rows, truncate=False)
+    _deliver(describe_archives(list_files(spark, args.landing)).orderBy("path"), args)
+
 
+@_command("probe", "landing", "--glob", "--first", *_RESULT)
+def _probe(spark: SparkSession, args: Namespace) -> None:
+    """Parse the archives of a landing folder without loading them."""
+    _deliver(bronze.probe_archives(read_files(spark, args.landing, args.glob, args.first)), args)
 
-def _build(spark: SparkSession, args: argparse.Namespace) -> None:
+
+@_command("build", "landing", "lake", "--glob", "--build-id", "--stop-words")
+def _build(spark: SparkSession, args: Namespace) -> None:
     """Build bronze, silver and gold from a landing folder, or continue a stopped build."""
     build_lake(spark, args.landing, args.lake, read_stop_words(spark, args.stop_words), args.build_id, args.glob)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+@_command("update", "landing", "lake", "update_id", "--glob", "--stop-words")
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Take a new delivery through all layers of a lake that has been built."""
+    archives = read_files(spark, args.landing, args.glob)
+    update_lake(Lake(spark, args.lake), archives, read_stop_words(spark, args.stop_words), args.update_id)
+
+
+@_command("ingest", "landing", "lake", "--glob", "--first", "--files")
+def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the archives of a landing folder to bronze."""
     bronze.ingest(Lake(spark, args.lake), read_files(spark, args.landing, args.glob, args.first), args.files)
 
 
-def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+@_command("resume", "landing", "lake", "--glob")
+def _resume(spark: SparkSession, args: Namespace) -> None:
     """Append only the members that bronze lacks."""
     bronze.ingest_missing(Lake(spark, args.lake), read_files(spark, args.landing, args.glob))
 
 
-def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load each archive into bronze once, as it lands."""
-    start_ingest(Lake(spark, args.lake), args.landing, args.batch, args.interval, args.glob).awaitTermination()
+@_command("compact", "lake", "--files")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite bronze as even files without repeated rows."""
+    bronze.compact(Lake(spark, args.lake), args.files)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite bronze without repeated rows."""
-    bronze.compact(Lake(spark, args.lake), args.files)
+@_command("rebalance", "lake", "--files")
+def _rebalance(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite bronze as even files with all its rows."""
+    bronze.rebalance(Lake(spark, args.lake), args.files)
+
+
+def _lake_job(job: Callable[[Lake], None]) -> _Command:
+    return _Command(lambda spark, args: job(Lake(spark, args.lake)), _summary(job), ("lake",))
 
 
-def _qualify(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the qualified silver table from bronze."""
-    silver.qualify(Lake(spark, args.lake))
+def _word_job(job: Callable[[Lake, DataFrame], None]) -> _Command:
+    def run(spark: SparkSession, args: Namespace) -> None:
+        job(Lake(spark, args.lake), read_stop_words(spark, args.stop_words))
 
+    return _Command(run, _summary(job), ("lake", "--stop-words"))
 
-def _count_words(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the gold table of word counts from silver."""
-    gold.count_words(Lake(spark, args.lake), read_stop_words(spark, args.stop_words))
+
+_COMMANDS |= {
+    "screen": _lake_job(silver.screen),
+    "parse": _lake_job(silver.parse),
+    "curate": _lake_job(silver.curate),
+    "qualify": _lake_job(silver.qualify),
+    "record-history": _lake_job(silver.record_history),
+    "split-bibliography": _lake_job(silver.split_bibliography),
+    "save-schema": _lake_job(silver.save_schema),
+    "sketch-vocabulary": _lake_job(gold.sketch_vocabulary),
+    "count-words": _word_job(gold.count_words),
+    "index-words": _word_job(gold.build_inverted_index),
+    "cluster": _word_job(gold.cluster_documents),
+}
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+@_command("score-topics", "lists", "lake", "--stop-words")
+def _score_topics(spark: SparkSession, args: Namespace) -> None:
+    """Load the topic lists, and score all qualified documents for their topics."""
+    lake, lines = Lake(spark, args.lake), read_topic_lists(spark, args.lists)
+    stop_words = read_stop_words(spark, args.stop_words)
+    topics.profile_lists(lake, lines)
+    topics.classify_documents(lake, lines, stop_words)
+    topics.suggest_additions(lake, lines, stop_words)
+
+
+@_command("publish", "lake", "--index", "--sink", "--nodes", "--port", "--wan-only")
+def _publish(spark: SparkSession, args: Namespace) -> None:
     """Overwrite the search index with the qualified documents."""
     lake = Lake(spark, args.lake)
     index = SearchIndex(args.index, args.sink, gold.index_within(lake).folder, args.nodes, args.port, args.wan_only)
     gold.publish_search_index(lake, index)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query on a folder of Parquet data sets."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=60)
+@_command("watch", "landing", "lake", "--glob", *_PACE)
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Load each archive into bronze once, as it lands."""
+    start_ingest(Lake(spark, args.lake), args.landing, args.batch, args.interval, args.glob).awaitTermination()
 
 
-_ARGUMENTS = {
-    "landing": {"help": "the folder in which archives arrive"},
-    "lake": {"help": "the lake's root folder"},
-    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
-    "data": {"help": "the folder with one <name>.parquet per data set"},
-    "--glob": {"default": "*.tgz", "help": "which files are archives"},
-    "--first": {"type": int, "help": "take only this many archives, in path order"},
-    "--files": {"type": int, "help": "write this many even files instead of sizing them by their bytes"},
-    "--batch": {"type": int, "help": "the most archives to load at a time"},
-    "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
-    "--build-id": {"default": "initial", "help": "the same id continues a build, a new one starts afresh"},
-    "--stop-words": {"help": "Parquet with the columns lang and word, instead of Spark's own lists"},
-    "--index": {"default": "patents", "help": "the name of the index"},
-    "--sink": {"default": BULK_FILES, "help": "bulk files in the lake, or the format name of a connector"},
-    "--nodes": {"default": "localhost", "help": "the connector's search nodes"},
-    "--port": {"type": int, "default": 9200, "help": "their port"},
-    "--wan-only": {"action": argparse.BooleanOptionalAction, "default": True, "help": "use only those nodes"},
-    "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
-    "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
-}
-_COMMANDS = {
-    "list": (_list, "landing --rows"),
-    "build": (_build, "landing lake --glob --build-id --stop-words"),
-    "ingest": (_ingest, "landing lake --glob --first --files"),
-    "resume": (_resume, "landing lake --glob"),
-    "watch": (_watch, "landing lake --glob --batch --interval"),
-    "compact": (_compact, "lake --files"),
-    "qualify": (_qualify, "lake"),
-    "count-words": (_count_words, "lake --stop-words"),
-    "publish": (_publish, "lake --index --sink --nodes --port --wan-only"),
-    "query": (_query, "name data --output --rows"),
-}
+@_command("follow-qualified", "lake", *_PACE)
+def _follow_qualified(spark: SparkSession, args: Namespace) -> None:
+    """Append to the qualified table as bronze grows."""
+    start_qualify(Lake(spark, args.lake), args.batch, args.interval).awaitTermination()
+
+
+@_command("follow-documents", "lake", *_PACE)
+def _follow_documents(spark: SparkSession, args: Namespace) -> None:
+    """Keep one current silver row per document as bronze grows."""
+    start_upsert(Lake(spark, args.lake), args.batch, args.interval).awaitTermination()
+
+
+@_command("follow-words", "lake", "--stop-words", *_PACE)
+def _follow_words(spark: SparkSession, args: Namespace) -> None:
+    """Keep running word counts as qualified documents arrive."""
+    stop_words = read_stop_words(spark, args.stop_words)
+    start_word_counts(Lake(spark, args.lake), stop_words, args.batch, args.interval).awaitTermination()
+
+
+@_command("follow-index", "lake", *_PACE)
+def _follow_index(spark: SparkSession, args: Namespace) -> None:
+    """Write bulk files for the search index as qualified documents arrive."""
+    lake = Lake(spark, args.lake)
+    feed = ChangeFeed(spark, gold.index_within(lake), "stream")
+    start_search_feed(lake, feed, args.batch, args.interval).awaitTermination()
+
+
+@_command("follow-searches", "searches", "lake", "--stop-words", *_PACE)
+def _follow_searches(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alert when an arriving document matches a saved search."""
+    searches, stop_words = spark.read.parquet(args.searches), read_stop_words(spark, args.stop_words)
+    start_alerts(Lake(spark, args.lake), searches, stop_words, args.batch, args.interval).awaitTermination()
+
+
+@_command("sql", "lake", "statement", *_RESULT)
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL on the lake's tables."""
+    upkeep.register_tables(Lake(spark, args.lake))
+    register_sql_functions(spark)
+    _deliver(spark.sql(args.statement), args)
+
+
+@_command("superseded", "lake")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of replaced table versions, for a retention policy to remove."""
+    for version in upkeep.superseded_versions(Lake(spark, args.lake)):
+        print(version.path)
+
+
+@_command("query", "name", "data", *_RESULT)
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a folder of Parquet data sets."""
+    _deliver(named_queries()[args.name](spark, args.data), args)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="grantlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (run, arguments) in _COMMANDS.items():
+    for name, (run, summary, arguments) in _COMMANDS.items():
         command = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
+            name, help=summary, description=summary, formatter_class=argparse.ArgumentDefaultsHelpFormatter
         )
         command.set_defaults(run=run)
-        for argument in arguments.split():
+        for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
@@ -138,8 +254,12 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and remove its scratch tables afterwards."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("grantlake").setLevel(logging.INFO)
     spark = build_session()
     try:
         args.run(spark, args)
+    except LakeError as error:
+        raise SystemExit(f"grantlake: {error}") from error
     finally:
         release_scratch(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grantlake.functions import rules
 from grantlake.functions.paths import local_path
 from grantlake.operators.documents import RULE_FIELDS, parse_documents
+from grantlake.operators.frames import narrow_scan
 from grantlake.operators.partitioning import even_out
 from grantlake.operators.profiling import file_number
 from grantlake.operators.ranking import best_per_group
@@ -52,7 +53,7 @@ def ingest_missing(lake: Lake, archives: DataFrame, load_id: str | None = None)
     loaded = lake.read(RAW_DATA).selectExpr("file_path", "filename", "'' AS problem")
     quarantined = lake.read(UNPACK_QUARANTINE).selectExpr("file_path", "filename", "error AS problem")
     at_hand = archives.select(local_path("path").alias("file_path"))
-    known = loaded.unionByName(quarantined).join(at_hand, "file_path", "left_semi").distinct()
+    known = narrow_scan(loaded.unionByName(quarantined), at_hand, "file_path").distinct()
     draft = _draft_members(lake, best_per_group(members, key, [F.desc("position")]).join(known, key, "left_anti"))
     draft.append(load_id)
     return draft.read(RAW_DATA)

@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantlake.operators import bibliography, layout, nested, quality, versions
-from grantlake.operators.documents import RULE_FIELDS, parse_documents, with_language_rules, with_positional_rules
+from grantlake.operators.current import with_tie_breaker
+from grantlake.operators.documents import (
+    FIELDS,
+    RULE_FIELDS,
+    parse_documents,
+    with_language_rules,
+    with_positional_rules,
+)
 from grantlake.operators.frames import union_all
 from grantlake.operators.partitioning import spread
 from grantlake.storage import tables
-from grantlake.storage.lake import Lake
+from grantlake.storage.lake import Draft, Lake
 from grantlake.storage.tables import Table
 
 #: The view, in the global temporary database, that :func:`curate` leaves for SQL.
-PARSED_VIEW = "parsed_documents"
+PARSED_VIEW = "parsed_bronze"
 
 #: The child table for each type of bibliographic item.
 BIBLIOGRAPHY_TABLES = {
@@ -37,6 +44,16 @@ def screen(lake: Lake) -> None:
     draft.replace()
 
 
+def parse(lake: Lake) -> None:
+    """Store all declared fields of every bronze row, so that reports need not parse the XML again.
+
+    The XML is kept only where the reports look at it: for malformed rows, and to order repeated members.
+    """
+    needed = F.when(F.col("is_well_formed"), F.nullif("tie_breaker", F.lit(""))).otherwise(F.col("xml_value"))
+    parsed = parse_documents(with_tie_breaker(_bronze(lake)), *FIELDS)
+    lake.replace(tables.PARSED_DOCUMENTS, parsed.withColumn("xml_value", needed).drop("tie_breaker"))
+
+
 def curate(lake: Lake) -> None:
     """Write every bronze row with its nested titles and abstracts and the verdict of the positional rules."""
     parsed = parse_documents(_bronze(lake), *RULE_FIELDS, "abstract")
@@ -47,14 +64,13 @@ def curate(lake: Lake) -> None:
     lake.replace(tables.CURATED_DATA, curated)
 
 
-def qualify(lake: Lake) -> None:
-    """Sort bronze into qualified, unqualified and quarantined rows, checking that they add up to it."""
-    bronze = lake.read(tables.RAW_DATA)
+def draft_qualified(lake: Lake, bronze: DataFrame) -> Draft:
+    """Parse bronze rows into a draft of the qualified table, the unqualified one and the quarantine."""
     is_qualified, is_well_formed = F.col("is_qualified"), F.col("is_well_formed")
     # The three tables are written together, so each row keeps only the values that its own table shows.
     shown = {name: F.when(is_qualified, F.col(name)) for name in ("title", "abstract", "publication_year")}
     rows = (
-        with_language_rules(parse_documents(spread(bronze), *RULE_FIELDS, "abstract"))
+        with_language_rules(parse_documents(bronze, *RULE_FIELDS, "abstract"))
         .withColumns({**shown, "xml_value": F.when(~is_well_formed, F.col("xml_value"))})
         .drop(*RULE_FIELDS)
     )
@@ -63,7 +79,13 @@ def qualify(lake: Lake) -> None:
         tables.UNQUALIFIED_DATA: is_well_formed,
         tables.PARSE_QUARANTINE: ~is_well_formed,
     }
-    draft = lake.draft_split(rows, routes)
+    return lake.draft_split(rows, routes)
+
+
+def qualify(lake: Lake) -> None:
+    """Sort bronze into qualified, unqualified and quarantined rows, checking that they add up to it."""
+    bronze = lake.read(tables.RAW_DATA)
+    draft = draft_qualified(lake, spread(bronze))
     draft.require_row_count(bronze.count())
     draft.replace()
 

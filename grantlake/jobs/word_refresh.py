@@ -47,7 +47,7 @@ def refresh_word_counts(lake: Lake, load: DataFrame, stop_words: DataFrame) -> N
     Only a document's current version counts, and only if it qualifies. Loads may come in any order and more
     than once. ``stop_words`` must be the same for every load.
     """
-    ledger = KeyedTable(lake, COUNTED_ABSTRACTS, ["filename"])
+    ledger = KeyedTable(lake, COUNTED_ABSTRACTS)
     lake.register(ENGLISH_WORD_COUNTS)
     step = lake.versions(ENGLISH_WORD_COUNTS).number() + 1
     if ledger.has_batch(step):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.keys import best_first
+from grantlake.operators.partitioning import spread
 from grantlake.operators.ranking import top_per_group
 from grantlake.storage.scratch import materialize
 
@@ -24,11 +25,12 @@ def assign_clusters(
     documents = terms.groupBy("filename").agg(
         F.sum("tf").alias("n_words"), F.collect_set(F.pmod(F.hash("word"), 16 * n_features)).alias("words")
     )
-    # Sorted partitions make the seeded start of k-means, and so the clusters, repeatable.
-    documents = materialize(documents.sortWithinPartitions("filename"))
+    documents = materialize(documents)
     if documents.isEmpty():
         return documents.select("filename", "n_words", F.lit(0).alias("cluster"))
 
+    # Sorted partitions make the seeded start of k-means, and so the clusters, repeatable.
+    documents = spread(documents).sortWithinPartitions("filename")
     hashed = HashingTF(inputCol="words", outputCol="present", numFeatures=n_features, binary=True).transform(documents)
     weights = IDF(inputCol="present", minDocFreq=2).fit(hashed).idf + _LEAST_WEIGHT
     vectors = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features").transform(hashed)

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.text import english_abstract
 from grantlake.operators.documents import well_formed_documents
-from grantlake.operators.frames import few_values, union_all
+from grantlake.operators.frames import narrow_scan, union_all
 from grantlake.operators.ranking import best_per_group
 from grantlake.storage.folders import Folder
 from grantlake.storage.scratch import materialize
 
 # Rows of the bitmap that marks repeated members: a fixed bound on what is broadcast, at 64 bits a row.
 _BITMAP_ROWS = 1 << 21
-# Up to this many archives are named in a filter that reaches the scan of bronze.
-_MAX_PUSHED_ARCHIVES = 1000
 
 
 def with_tie_breaker(bronze: DataFrame) -> DataFrame:
@@ -90,14 +88,8 @@ def superseding_versions(
         .select("version.*", "replaced", "is_tied"),
         work,
     )
-    winners = newest.where("NOT is_tied").drop("is_tied")
-
+    settled = newest.where("NOT is_tied").drop("is_tied")
     tied = newest.where("is_tied").select("filename", "file_path", "replaced")
-    archives = few_values(tied, "file_path", _MAX_PUSHED_ARCHIVES)
-    if archives != []:
-        candidates = bronze if archives is None else bronze.where(F.col("file_path").isin(archives))
-        rivals = derive(candidates.join(tied, ["filename", "file_path"]))
-        winners = winners.unionByName(
-            best_per_group(rivals, ["filename"], [F.desc("xml_value")]).select(*winners.columns)
-        )
-    return winners.where(~version.eqNullSafe(F.col("replaced")))
+    rivals = derive(narrow_scan(bronze, tied, "file_path").join(tied, ["filename", "file_path"]))
+    decided = best_per_group(rivals, ["filename"], [F.desc("xml_value")]).select(*settled.columns)
+    return settled.unionByName(decided).where(~version.eqNullSafe(F.col("replaced")))

@@ -40,7 +40,13 @@ def _record(*fields: str) -> xml.Field:
 
 
 def parse_documents(bronze: DataFrame, *fields: str) -> DataFrame:
-    """Add ``is_well_formed`` and the named ``FIELDS`` of ``xml_value``, which are null if it is not."""
+    """Add ``is_well_formed`` and the named ``FIELDS`` of ``xml_value``, which are null if it is not.
+
+    Rows that have these columns already are not parsed again. So a report that takes bronze can be given the
+    silver table of parsed documents instead, and then reads only the few columns that it needs.
+    """
+    if {"is_well_formed", *fields} <= set(bronze.columns):
+        return bronze
     parsed = bronze.withColumn("parsed_xml", xml.parse_xml("xml_value", _record(*fields)))
     return parsed.select(*bronze.columns, F.isnotnull("parsed_xml").alias("is_well_formed"), "parsed_xml.*")
 

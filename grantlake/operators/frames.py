@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,3 +16,12 @@ def few_values(rows: DataFrame, column: str, at_most: int) -> list | None:
     """Return the column's distinct values in order, or None if there are more than ``at_most``."""
     values = [row[0] for row in rows.select(column).distinct().orderBy(column).take(at_most + 1)]
     return values if len(values) <= at_most else None
+
+
+def narrow_scan(scan: DataFrame, wanted: DataFrame, column: str, at_most: int = 1000) -> DataFrame:
+    """Keep the rows whose ``column`` occurs in ``wanted``, if that has few values; otherwise keep all.
+
+    Use it ahead of a join. Unlike the join, the filter reaches the files and lets Spark skip most of them.
+    """
+    values = few_values(wanted, column, at_most)
+    return scan if values is None else scan.where(F.col(column).isin(values))

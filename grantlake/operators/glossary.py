@@ -3,33 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.functions.keys import digest, exact_ratio
+from grantlake.functions.keys import exact_ratio
 from grantlake.functions.rules import title_in
 from grantlake.functions.text import words
 from grantlake.operators.documents import well_formed_documents
+from grantlake.operators.ordering import number_keys
 from grantlake.operators.ranking import best_per_group
 from grantlake.operators.words import drop_stop_words
 from grantlake.storage.scratch import materialize
 
 
-def _title_words(bronze: DataFrame, stop_words: DataFrame, languages: tuple[str, ...]) -> DataFrame:
-    """Give the distinct words of both sides of each distinct ``pair`` of an English and a foreign title."""
-    pairs = (
+def _title_pairs(bronze: DataFrame, languages: tuple[str, ...]) -> DataFrame:
+    """Give the distinct words of both sides of each distinct pair of an English and a foreign title."""
+    sides = {"english": title_in("en"), "foreign": title_in(F.col("glossary"))}
+    return (
         well_formed_documents(bronze, "titles")
         .withColumn("glossary", F.explode(F.lit(list(languages))))
-        .select(
-            "glossary",
-            F.lower(title_in("en")).alias("english_title"),
-            F.lower(title_in(F.col("glossary"))).alias("foreign_title"),
-        )
+        .select("glossary", *(F.lower(title).alias(side) for side, title in sides.items()))
         .dropna()
         .distinct()
+        .select("glossary", *(F.array_distinct(words(side)).alias(f"{side}_words") for side in sides))
     )
-    sides = pairs.withColumn("pair", digest(*pairs.columns)).selectExpr(
-        "glossary", "pair", "stack(2, 'en', english_title, glossary, foreign_title) AS (lang, title)"
-    )
-    found = sides.withColumn("word", F.explode(F.array_distinct(words("title")))).drop("title")
-    return drop_stop_words(found, stop_words)
+
+
+def _vocabulary(pairs: DataFrame, stop_words: DataFrame, min_pairs: int) -> DataFrame:
+    """Give each glossary's frequent words with their ``count`` of pairs and a ``number`` in alphabetical order."""
+    sides = pairs.selectExpr("glossary", "stack(2, 'en', english_words, glossary, foreign_words) AS (lang, words)")
+    counts = sides.select("glossary", "lang", F.explode("words").alias("word")).groupBy("glossary", "lang", "word").count()
+    return number_keys(drop_stop_words(counts.where(F.col("count") >= min_pairs), stop_words), "number")
+
+
+def _side(vocabulary: DataFrame, side: str) -> DataFrame:
+    return vocabulary.select("glossary", *(F.col(name).alias(f"{side}_{name}") for name in ("word", "count", "number")))
 
 
 def translations(
@@ -38,19 +43,24 @@ def translations(
     """Give each English title word the foreign word that shares its titles best, by the Dice coefficient.
 
     Words meet only within one pair of titles, and only if each stands in ``min_pairs`` pairs, since rarer
-    words cannot reach that count together. The work thus grows in step with the number of titles.
+    words cannot reach that count together. The work thus grows in step with the number of titles. They are
+    counted by their numbers, which are much cheaper to group by than two texts.
     """
-    found = materialize(_title_words(bronze, stop_words, languages))
-    counts = found.groupBy("glossary", "lang", "word").count().where(F.col("count") >= min_pairs)
-    frequent = found.join(materialize(counts), ["glossary", "lang", "word"])
-    english = frequent.where("lang = 'en'").selectExpr("pair", "word AS english_word", "count AS n_english")
-    foreign = frequent.where("lang <> 'en'").selectExpr("pair", "lang", "word AS foreign_word", "count AS n_foreign")
-    n_pairs, n_apart = F.col("n_pairs"), F.col("n_english") + F.col("n_foreign")
+    pairs = materialize(_title_pairs(bronze, languages))
+    vocabulary = _vocabulary(pairs, stop_words, min_pairs)
+    english = _side(vocabulary.where("lang = 'en'"), "english")
+    foreign = _side(vocabulary.where("lang <> 'en'"), "foreign")
+    n_pairs, n_apart = F.col("n_pairs"), F.col("english_count") + F.col("foreign_count")
     together = (
-        english.join(foreign, "pair")
-        .groupBy("lang", "english_word", "foreign_word", "n_english", "n_foreign")
+        pairs.withColumn("english_word", F.explode("english_words"))
+        .join(english, ["glossary", "english_word"])
+        .withColumn("foreign_word", F.explode("foreign_words"))
+        .join(foreign, ["glossary", "foreign_word"])
+        .groupBy("english_number", "foreign_number")
         .agg(F.count("*").alias("n_pairs"))
         .where(n_pairs >= min_pairs)
+        .join(foreign.withColumnRenamed("glossary", "lang"), "foreign_number")
+        .join(english, "english_number")
     )
-    best = best_per_group(together, ["lang", "english_word"], [exact_ratio(n_pairs, n_apart).desc(), "foreign_word"])
+    best = best_per_group(together, ["english_number"], [exact_ratio(n_pairs, n_apart).desc(), "foreign_number"])
     return best.select("lang", "english_word", "foreign_word", "n_pairs", (2 * n_pairs / n_apart).alias("dice"))

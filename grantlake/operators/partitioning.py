@@ -1,8 +1,9 @@
 """Spreading rows over tasks and files, and keeping crowded keys from undoing that."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,19 @@ def even_out(rows: DataFrame, n_files: int | None = None) -> DataFrame:
     return rows.hint("rebalance") if n_files is None else rows.repartition(n_files)
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeated rows within each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such first step and would send every copy of a row to one task.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class KeySkew:
     """The keys of a table that have too many rows for one task.
 

@@ -1,6 +1,6 @@
 """Words that are used alike, learned from the company they keep in the English abstracts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.operators.neighbours import nearest_neighbours, unit_vector
@@ -10,14 +10,11 @@ from grantlake.storage.scratch import materialize
 
 def _context_counts(terms: TechnicalTerms, reach: int) -> DataFrame:
     """Count as ``n`` how often a technical ``word`` has another, its ``context``, within ``reach`` words."""
-
-    def with_following(word: Column, position: Column) -> Column:
-        return F.struct(word.alias("word"), F.slice("words", position + 2, reach).alias("following"))
-
     vocabulary = terms.vocabulary.select("word")
     # Each pair is counted and stored in one order only, which halves the shuffle.
     pairs = materialize(
-        terms.abstracts.select(F.inline(F.transform("words", with_following)))
+        terms.abstracts.select("words", F.posexplode("words").alias("position", "word"))
+        .select("word", F.slice("words", F.col("position") + 2, reach).alias("following"))
         .join(vocabulary, "word")
         .select("word", F.explode("following").alias("context"))
         .join(vocabulary.toDF("context"), "context")

@@ -4,7 +4,30 @@ Those that write tables do so in a scratch lake, so the data folder is only ever
 a query, the ``.sql`` file of the same name does, and the tests hold the two against each other.
 """
 
-from importlib import resources
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """Return the public functions that the modules define, by name."""
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def named_queries() -> dict[str, Query]:
+    """Return all queries of this package by name."""
+    return queries_in(*(import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)))
 
 
 def equivalent_sql(query_name: str) -> str:

@@ -23,7 +23,9 @@ def bronze_file_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register bronze and silver in the catalog, and profile each of their columns."""
-    lake_over(spark, data_dir, RAW_DATA, QUALIFIED_DATA)
+    lake = lake_over(spark, data_dir, RAW_DATA, QUALIFIED_DATA)
+    lake.register(RAW_DATA)
+    lake.register(QUALIFIED_DATA)
     return profiling.profile_catalog(spark, f"{BRONZE}|{SILVER}", f"{RAW_DATA.name}|{QUALIFIED_DATA.name}")
 
 

@@ -1,9 +1,13 @@
-"""A Spark session with settings that suit the lake. Every job also runs on a session of your own."""
+"""Spark settings that suit the lake. Every job also runs on a session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+#: For streams of files, which otherwise start one task per arriving file just to look at its size.
+FILE_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +19,7 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **FILE_LISTING_SETTINGS,
 }
 
 
@@ -22,3 +27,16 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Return a session with ``SETTINGS``. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("grantlake").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session's owner has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

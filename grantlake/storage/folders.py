@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from grantlake.errors import LakeError
@@ -19,10 +20,15 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _hadoop(self):
+    def _hadoop(self) -> tuple[JavaObject, JavaObject]:
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def qualified(self) -> "Folder":
+        """Return the folder under its full URI. The catalog would take a relative path to mean its warehouse."""
+        file_system, location = self._hadoop()
+        return Folder(self.spark, file_system.makeQualified(location).toString())
+
     def exists(self) -> bool:
         """Tell whether the folder is there."""
         file_system, location = self._hadoop()

@@ -8,6 +8,11 @@ from grantlake.storage.lake import Lake
 from grantlake.storage.tables import Table
 
 
+def change_log(table: Table) -> Table:
+    """Return the table in which the changes to a table with keys are stored."""
+    return Table(table.database, f"{table.name}_changes", f"{table.schema}, batch_no bigint")
+
+
 class KeyedTable:
     """A table with one row per key, kept as a log of numbered batches under a view of each key's last row.
 
@@ -15,11 +20,11 @@ class KeyedTable:
     outdated rows, which bounds the extra work of reading.
     """
 
-    def __init__(self, lake: Lake, table: Table, keys: list[str], compact_every: int = 50) -> None:
+    def __init__(self, lake: Lake, table: Table, compact_every: int = 50) -> None:
         self._lake = lake
         self._view = table
-        self._log = Table(table.database, f"{table.name}_changes", f"{table.schema}, batch_no bigint")
-        self._keys = keys
+        self._log = change_log(table)
+        self._keys = list(table.keys)
         self._compact_every = compact_every
 
     def create_view(self) -> None:
@@ -51,7 +56,7 @@ class KeyedTable:
         """Return the current rows, or just those whose key occurs in ``only``."""
         log = self._lake.read(self._log)
         if only is not None:
-            log = log.join(only.select(*self._keys), self._keys, "left_semi")
+            log = log.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
         return self._latest(log).drop("batch_no")
 
     def _latest(self, log: DataFrame) -> DataFrame:

@@ -6,15 +6,14 @@ writer at a time.
 """
 
 import logging
-import threading
 import uuid
-import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantlake.errors import AuditError, LakeError
+from grantlake.storage import catalog
 from grantlake.storage.folders import Folder, VersionedFolder, WorkFolder
 from grantlake.storage.scratch import scratch_folder
 from grantlake.storage.tables import Table
@@ -22,14 +21,6 @@ from grantlake.storage.tables import Table
 logger = logging.getLogger(__name__)
 
 _TARGET = "target_table"
-_OWNER_MARK = "grantlake table"
-
-# Lakes of one application share table names, so pointing a name and resolving it must not interleave.
-_catalog_lock = threading.RLock()
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class Lake:
@@ -37,7 +28,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = Folder(spark, root)
+        self.root = Folder(spark, root).qualified()
         self._attached: dict[Table, Folder] = {}
 
     @classmethod
@@ -48,14 +39,11 @@ class Lake:
     def create_databases(self, *databases: str) -> None:
         """Create the databases that the catalog lacks."""
         for database in databases:
-            if not self.spark.catalog.databaseExists(database):
-                location = _quoted((self.root / database).path)
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+            catalog.create_database(self.spark, database, (self.root / database).path)
 
     def attach(self, table: Table, location: str) -> None:
         """Let Parquet data kept elsewhere stand for ``table`` until it is replaced. It is only ever read."""
-        self._attached[table] = Folder(self.spark, location)
-        self.register(table)
+        self._attached[table] = Folder(self.spark, location).qualified()
 
     def versions(self, table: Table) -> VersionedFolder:
         """Return the folder that holds the table's versions."""
@@ -82,30 +70,13 @@ class Lake:
         return location / f"load-{load_id}"
 
     def register(self, table: Table) -> None:
-        """Point the table's catalog entry at its current rows. It is external, so dropping it keeps them."""
-        name, catalog = str(table), self.spark.catalog
-        location = self.location(table).path
-        description = f"{_OWNER_MARK}, column set {zlib.crc32(table.schema.encode()):08x}"
-        with _catalog_lock:
-            if catalog.tableExists(name):
-                entry = catalog.getTable(name)
-                if entry.tableType != "EXTERNAL" or not (entry.description or "").startswith(_OWNER_MARK):
-                    raise LakeError(f"{name} exists and was not registered by a lake, so it is left alone")
-                if entry.description == description:
-                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-                    return
-                self.spark.sql(f"DROP TABLE {name}")
-            self.create_databases(table.database)
-            self.spark.sql(
-                f"CREATE TABLE {name} ({table.schema}) USING parquet OPTIONS (recursiveFileLookup 'true') "
-                f"LOCATION {_quoted(location)} COMMENT '{description}'"
-            )
+        """Make the table's current rows available to SQL under its name."""
+        self.read(table)
 
     def read(self, table: Table) -> DataFrame:
-        """Return the table as it is now; later writes do not change the result."""
-        with _catalog_lock:
-            self.register(table)
-            return self.spark.table(str(table))
+        """Return the table as it is now, through the catalog; later writes do not change the result."""
+        self.create_databases(table.database)
+        return catalog.point_at(self.spark, table, self.location(table).path)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """Return the rows of one load that was appended to the table's current version."""

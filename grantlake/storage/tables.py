@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table with its columns in DDL notation."""
+    """A catalog table with its columns in DDL notation. One with ``keys`` is updated row by row."""
 
     database: str
     name: str
     schema: str
+    keys: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.database}.{self.name}"
@@ -30,6 +31,15 @@ UNPACK_QUARANTINE = Table(BRONZE, "quarantine", f"{_MEMBER}, xml_value string, e
 ACCEPTED_XML = Table(SILVER, "accepted_xml", RAW_DATA.schema)
 REJECTED_XML = Table(SILVER, "rejected_xml", f"{RAW_DATA.schema}, reason string")
 XML_LAYOUT = Table(SILVER, "xml_layout", "xml_path string, n_rows bigint, is_array boolean, value_type string")
+PARSED_DOCUMENTS = Table(
+    SILVER,
+    "parsed_documents",
+    f"{RAW_DATA.schema}, is_well_formed boolean, root string, doc_number string, filing_date string, "
+    f"grant_date string, titles {_TITLES}, abstract_langs array<string>, abstract {_ABSTRACTS}, "
+    "priority_claims array<string>, classifications array<string>, "
+    "citations array<struct<text: string, category: string>>, applicants array<string>, "
+    "heading_formulas array<array<string>>",
+)
 CURATED_DATA = Table(
     SILVER,
     "curated_data",
@@ -48,6 +58,7 @@ CURRENT_DOCUMENTS = Table(
     SILVER,
     "current_documents",
     "filename string, file_path string, title string, publication_year int, is_qualified boolean",
+    keys=("filename",),
 )
 DOCUMENT_HISTORY = Table(
     SILVER,
@@ -69,10 +80,13 @@ UNDATED_LIST_LINES = Table(SILVER, "undated_list_lines", LIST_LINES.schema)
 # Gold: counts, indexes and learned results.
 LIST_LINES_PER_DATE = Table(GOLD, "list_lines_per_date", "date date, n bigint")
 WORD_FREQUENCY = Table(GOLD, "word_frequency", "lang string, word string, n bigint")
-RUNNING_WORD_FREQUENCY = Table(GOLD, "running_word_frequency", WORD_FREQUENCY.schema)
+RUNNING_WORD_FREQUENCY = Table(GOLD, "running_word_frequency", WORD_FREQUENCY.schema, keys=("lang", "word"))
 ENGLISH_WORD_COUNTS = Table(GOLD, "english_word_counts", "word string, n bigint")
 COUNTED_ABSTRACTS = Table(
-    GOLD, "counted_abstracts", "filename string, file_path string, text string, replaced_text string"
+    GOLD,
+    "counted_abstracts",
+    "filename string, file_path string, text string, replaced_text string",
+    keys=("filename",),
 )
 VOCABULARY_SKETCHES = Table(
     GOLD, "vocabulary_sketches", "lang string, publication_year int, n_occurrences bigint, sketch binary"
@@ -83,6 +97,7 @@ DAILY_DELIVERIES = Table(
     GOLD,
     "daily_deliveries",
     "arrival_day date, n_archives bigint, total_bytes bigint, n_empty bigint, n_late bigint",
+    keys=("arrival_day",),
 )
 TOPIC_SCORES = Table(GOLD, "topic_scores", "topic string, filename string, label int, is_test boolean, score double")
 TOPIC_AUC = Table(GOLD, "topic_auc", "topic string, n_positive bigint, n_negative bigint, auc double")
@@ -90,3 +105,8 @@ LIST_CLOSENESS = Table(GOLD, "list_closeness", "list_name string, filename strin
 LIST_AUC = Table(GOLD, "list_auc", "list_name string, n_positive bigint, n_negative bigint, auc double")
 DOCUMENT_CLUSTERS = Table(GOLD, "document_clusters", "filename string, n_words bigint, cluster int")
 CLUSTER_SUMMARIES = Table(GOLD, "cluster_summaries", "cluster int, n_documents bigint, leading_words string")
+
+
+def declared_tables() -> list[Table]:
+    """Return all tables of this module."""
+    return [value for value in globals().values() if isinstance(value, Table)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantlake.functions.keys import digest
+from grantlake.operators.partitioning import thin_repeats
 from grantlake.operators.search import matching_rows, search_documents
 from grantlake.operators.words import count_words, paragraphs
 from grantlake.sinks.search_index import ChangeFeed
@@ -15,11 +16,6 @@ from grantlake.storage.tables import QUALIFIED_DATA, RUNNING_WORD_FREQUENCY, SEA
 from grantlake.streaming.runner import start_job
 
 
-def running_word_counts(lake: Lake) -> KeyedTable:
-    """Return the table that :func:`start_word_counts` keeps."""
-    return KeyedTable(lake, RUNNING_WORD_FREQUENCY, ["lang", "word"])
-
-
 def start_word_counts(
     lake: Lake, stop_words: DataFrame, files_per_batch: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
@@ -27,9 +23,9 @@ def start_word_counts(
 
     The state holds a digest per paragraph and a count per word. A batch writes the counts that it changed.
     """
-    counts = running_word_counts(lake)
+    counts = KeyedTable(lake, RUNNING_WORD_FREQUENCY)
     counts.create_view()
-    texts = paragraphs(lake.read_stream(QUALIFIED_DATA, files_per_batch), "filename")
+    texts = thin_repeats(paragraphs(lake.read_stream(QUALIFIED_DATA, files_per_batch), "filename"))
     unseen = texts.withColumn("digest", digest("filename", "lang", "text")).dropDuplicates(["digest"])
     return start_job(lake, "word-counts", count_words(unseen, stop_words), counts.upsert, interval)
 

@@ -32,16 +32,11 @@ def start_ingest(
     return start_job(lake, "ingest", archives, load, interval)
 
 
-def daily_deliveries(lake: Lake) -> KeyedTable:
-    """Return the totals per day that :func:`start_delivery_monitor` keeps."""
-    return KeyedTable(lake, DAILY_DELIVERIES, ["arrival_day"])
-
-
 def start_delivery_monitor(lake: Lake, listing: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep totals per day of arrival from a stream of landing folder entries.
 
     The state is one row per calendar day, so every day can stay open, and a row that comes late corrects it.
     """
-    totals = daily_deliveries(lake)
+    totals = KeyedTable(lake, DAILY_DELIVERIES)
     totals.create_view()
     return start_job(lake, "delivery-monitor", daily_totals(listing), totals.upsert, interval)

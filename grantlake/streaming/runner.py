@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from grantlake.session import default_settings
 from grantlake.storage.lake import Lake
 
 # Deliveries may come back after any time, so no watermark ever expires state. RocksDB keeps it off the heap,
@@ -23,14 +24,6 @@ def start_job(
     """Start handing new and updated ``rows`` to ``write_batch``, with progress saved under the job's name."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-
-    # A query copies the session's settings as it starts. Those that the user has chosen are left alone.
-    settings = rows.sparkSession.conf
-    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
-    for name in unset:
-        settings.set(name, _STATE_SETTINGS[name])
-    try:
+    # A query copies the session's settings as it starts.
+    with default_settings(rows.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=lake.progress(job).path)
-    finally:
-        for name in unset:
-            settings.unset(name)

@@ -1,10 +1,11 @@
-"""Keeping one current silver row per document as bronze grows."""
+"""Streams over bronze: qualifying its new rows, and keeping one current row per document."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from grantlake.jobs.silver import draft_qualified
 from grantlake.operators.current import superseding_versions
 from grantlake.operators.documents import RULE_FIELDS, parse_documents, well_formed_documents, with_language_rules
 from grantlake.storage.keyed import KeyedTable
@@ -16,9 +17,16 @@ from grantlake.streaming.runner import start_job
 _VERSION = ("filename", "file_path", "title", "publication_year", "is_qualified")
 
 
-def current_table(lake: Lake) -> KeyedTable:
-    """Return the table that :func:`start_upsert` keeps."""
-    return KeyedTable(lake, CURRENT_DOCUMENTS, ["filename"])
+def start_qualify(lake: Lake, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
+    """Append each new bronze row to the qualified table, the unqualified one or the quarantine.
+
+    This takes the place of the batch jobs that replace these tables, and lets the gold streams follow silver.
+    """
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        draft_qualified(lake, batch).append(f"stream-{batch_no}")
+
+    return start_job(lake, "qualify", lake.read_stream(RAW_DATA, files_per_batch), append, interval)
 
 
 def _derive(bronze: DataFrame) -> DataFrame:
@@ -35,7 +43,7 @@ def upsert_batch(lake: Lake, batch: DataFrame, batch_no: int) -> None:
         malformed = parsed.where("NOT is_well_formed").select("file_path", "filename", "xml_value")
         lake.append(STREAM_QUARANTINE, malformed, load_id=str(batch_no))
 
-        current = current_table(lake)
+        current = KeyedTable(lake, CURRENT_DOCUMENTS)
         arrived = parsed.where("is_well_formed").select(*_VERSION)
         changes = superseding_versions(arrived, current.read(only=arrived), lake.read(RAW_DATA), _derive, work)
         current.upsert(changes.drop("replaced"), batch_no)
@@ -43,5 +51,5 @@ def upsert_batch(lake: Lake, batch: DataFrame, batch_no: int) -> None:
 
 def start_upsert(lake: Lake, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
     """Parse bronze rows as they are appended. An older or malformed row never replaces a newer good one."""
-    current_table(lake).create_view()
+    KeyedTable(lake, CURRENT_DOCUMENTS).create_view()
     return start_job(lake, "upsert", lake.read_stream(RAW_DATA, files_per_batch), partial(upsert_batch, lake), interval)

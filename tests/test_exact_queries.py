@@ -1,6 +1,9 @@
 """Every query with one right answer, against DuckDB where SQL can state it and a Python model elsewhere."""
 
+from collections import Counter
+
 import pytest
+from pyspark.ml.feature import StopWordsRemover
 
 from grantlake.plans import (
     bibliography,
@@ -97,3 +100,10 @@ def test_query_equals_its_model(spark, data, query):
     rows = list(getattr(brute_force, query.__name__)(data))
     assert rows
     assert_same_rows(query(spark, data.path), rows)
+
+
+def test_title_words_are_counted_without_the_stop_words_that_come_with_spark(spark, data):
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    counts = Counter(word for row in data.qualified_data for word in brute_force.words(row.title))
+    expected = [(word, n) for word, n in counts.items() if word not in stop_words]
+    assert_same_rows(vocabulary.title_word_frequency(spark, data.path), expected)
