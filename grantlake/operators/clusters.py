@@ -1,41 +1,54 @@
 """Technology clusters, learned from the documents' English words without labels."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.keys import best_first
-from grantlake.operators.partitioning import spread
 from grantlake.operators.ranking import top_per_group
 from grantlake.storage.scratch import materialize
 
+# A word weighs no more after this many occurrences in a document.
+_SATURATION = 8
+# A word of fewer documents links too few of them to tell anything about a field.
+_MIN_DOCS = 5
 # The cosine needs a vector that is not zero, even for a document whose words all have an IDF of 0.
 _LEAST_WEIGHT = 1e-6
 
 
+def _hashed_documents(terms: DataFrame, n_hashes: int) -> DataFrame:
+    """Give each document its hashed ``words``. Hashing and saturation bound the array, however long the text."""
+    occurrences = F.array_repeat(F.pmod(F.hash("word"), n_hashes), F.least("tf", F.lit(_SATURATION)).cast("int"))
+    return terms.groupBy("filename").agg(
+        F.sum("tf").alias("n_words"), F.sort_array(F.flatten(F.collect_set(occurrences))).alias("words")
+    )
+
+
 def assign_clusters(
     terms: DataFrame, k: int = 12, n_features: int = 1 << 15, iterations: int = 10, seed: int = 0
 ) -> DataFrame:
     """Give ``filename``, ``n_words`` and one of ``k`` clusters to each document of a table of term frequencies.
 
-    Documents are clustered by the cosine of their IDF-weighted words, with k-means. Words are hashed, which
-    bounds the model and each document's vector whatever the vocabulary.
+    Documents are clustered by the cosine of their TF-IDF vectors, with k-means. It starts from documents with
+    different wording, because Spark's default start averages many unrelated texts into one centre, which then
+    draws most of the others.
     """
-    documents = terms.groupBy("filename").agg(
-        F.sum("tf").alias("n_words"), F.collect_set(F.pmod(F.hash("word"), 16 * n_features)).alias("words")
-    )
-    documents = materialize(documents)
+    documents = materialize(_hashed_documents(terms, 4 * n_features))
     if documents.isEmpty():
         return documents.select("filename", "n_words", F.lit(0).alias("cluster"))
 
-    # Sorted partitions make the seeded start of k-means, and so the clusters, repeatable.
-    documents = spread(documents).sortWithinPartitions("filename")
-    hashed = HashingTF(inputCol="words", outputCol="present", numFeatures=n_features, binary=True).transform(documents)
-    weights = IDF(inputCol="present", minDocFreq=2).fit(hashed).idf + _LEAST_WEIGHT
-    vectors = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features").transform(hashed)
-    k_means = KMeans(k=k, maxIter=iterations, seed=seed, distanceMeasure="cosine", predictionCol="cluster")
-    return k_means.fit(vectors).transform(vectors).select("filename", "n_words", "cluster")
+    counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
+    idf = IDF(inputCol="counts", minDocFreq=_MIN_DOCS).fit(counter.transform(documents)).idf
+    weigher = ElementwiseProduct(scalingVec=idf + _LEAST_WEIGHT, inputCol="counts", outputCol="features")
+    vectorise = PipelineModel([counter, weigher]).transform
+
+    # Sorted partitions make the seeded start, and so the clusters, repeatable.
+    wordings = documents.select("words").distinct().sortWithinPartitions("words")
+    k_means = KMeans(k=k, initMode="random", maxIter=iterations, seed=seed, distanceMeasure="cosine")
+    model = k_means.fit(vectorise(wordings))
+    return model.transform(vectorise(documents)).selectExpr("filename", "n_words", "prediction AS cluster")
 
 
 def summarise_clusters(clusters: DataFrame, terms: DataFrame, n_leading: int = 10) -> DataFrame:

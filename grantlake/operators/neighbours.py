@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ def _with_cells(items: DataFrame, n_cells: int, n_probes: int, seed: int) -> Dat
     """Add ``cells``: the numbers of the nearest cells, the item's own first."""
     if n_cells <= n_probes:
         return items.withColumn("cells", F.lit([0]))
-    model = KMeans(featuresCol="vector", k=n_cells, maxIter=10, seed=seed, distanceMeasure="cosine").fit(items)
+    points = items.select(array_to_vector(F.col("vector")).alias("features"))
+    model = KMeans(k=n_cells, initMode="random", maxIter=10, seed=seed, distanceMeasure="cosine").fit(points)
     centres = np.array(model.clusterCenters(), dtype=np.float32)
 
     @F.arrow_udf("array<int>")
