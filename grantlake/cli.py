@@ -47,10 +47,11 @@ _ARGUMENTS = {
     "--nodes": {"default": "localhost", "help": "the connector's search nodes"},
     "--port": {"type": int, "default": 9200, "help": "their port"},
     "--wan-only": {"action": argparse.BooleanOptionalAction, "default": True, "help": "use only those nodes"},
-    "--output": {"help": "write the result as Parquet to this new folder instead of showing it"},
+    "--output": {"help": "write the result to this new folder instead of showing it"},
+    "--format": {"default": "parquet", "help": "the format of the output, such as json or, given its jar, delta"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
 }
-_RESULT = ("--output", "--rows")
+_RESULT = ("--output", "--format", "--rows")
 _PACE = ("--batch", "--interval")
 
 _Action = Callable[[SparkSession, Namespace], None]
@@ -79,7 +80,7 @@ def _command(name: str, *arguments: str) -> Callable[[_Action], _Action]:
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
-        result.write.parquet(args.output)
+        result.write.save(args.output, args.format)
     else:
         result.show(args.rows, truncate=80)
 

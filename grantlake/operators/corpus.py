@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.keys import best_first
 from grantlake.functions.text import english_paragraphs
+from grantlake.operators.frames import union_all
 from grantlake.operators.partitioning import per_key
 from grantlake.operators.ranking import top_per_group
 from grantlake.operators.topic_lists import positive_entries
@@ -61,13 +62,12 @@ def distinctive_words(
     qualified: DataFrame, lines: DataFrame, stop_words: DataFrame, k: int = 20, min_docs: int = 3
 ) -> DataFrame:
     """Rank the ``k`` words that best set each positive list apart from the other documents, by log odds."""
-    listed = materialize(positive_entries(lines).join(qualified.select("filename").distinct(), "filename"))
+    documents = qualified.select("filename").distinct()
     # Every document also counts for a null list, which gives the words' totals in the same pass.
-    lists_of = listed.groupBy("filename").agg(F.array_append(F.collect_list("list_name"), F.lit(None)).alias("lists"))
+    listed = materialize(union_all([positive_entries(lines).join(documents, "filename"), documents]))
     counts = materialize(
         term_frequencies(qualified, stop_words)
-        .join(lists_of, "filename", "left")
-        .select(F.explode_outer("lists").alias("list_name"), "word")
+        .join(listed, "filename")
         .groupBy("list_name", "word")
         .agg(F.count("*").alias("n_listed"))
         .where(F.col("n_listed") >= min_docs)

@@ -29,7 +29,7 @@ def _title_pairs(bronze: DataFrame, languages: tuple[str, ...]) -> DataFrame:
 def _vocabulary(pairs: DataFrame, stop_words: DataFrame, min_pairs: int) -> DataFrame:
     """Give each glossary's frequent words with their ``count`` of pairs and a ``number`` in alphabetical order."""
     sides = pairs.selectExpr("glossary", "stack(2, 'en', english_words, glossary, foreign_words) AS (lang, words)")
-    counts = sides.select("glossary", "lang", F.explode("words").alias("word")).groupBy("glossary", "lang", "word").count()
+    counts = sides.withColumn("word", F.explode("words")).groupBy("glossary", "lang", "word").count()
     return number_keys(drop_stop_words(counts.where(F.col("count") >= min_pairs), stop_words), "number")
 
 

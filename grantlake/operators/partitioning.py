@@ -39,17 +39,19 @@ def thin_repeats(rows: DataFrame) -> DataFrame:
 class KeySkew:
     """The keys of a table that have too many rows for one task.
 
-    One pass over the key column counts the rows per hash bucket, with about one bucket per shuffle partition.
-    A bucket of several times the mean size is crowded. That takes in a few small keys too, and never only a
-    part of a key.
+    One pass over the key column counts the rows per hash bucket, with at least one bucket per shuffle
+    partition. A bucket is crowded if it has several times the mean size and would fill half a partition by
+    itself. That takes in a few small keys too, and never only a part of a key.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        n_buckets = max(_MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = max(_MIN_BUCKETS, n_partitions)
         self._key = key
         self._bucket = F.pmod(F.xxhash64(key), n_buckets)
         sizes = dict(rows.groupBy(self._bucket).count().collect())
-        limit = max(_MIN_CROWDED_ROWS, _CROWDED_FACTOR * sum(sizes.values()) / n_buckets)
+        n_rows = sum(sizes.values())
+        limit = max(_MIN_CROWDED_ROWS, _CROWDED_FACTOR * n_rows / n_buckets, n_rows / n_partitions / 2)
         self._n_parts = {bucket: math.ceil(size / limit) for bucket, size in sizes.items() if size > limit}
 
     @property

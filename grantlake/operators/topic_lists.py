@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from grantlake.functions.dates import compact_month
 from grantlake.functions.paths import listed_file, region
 from grantlake.operators.current import newest_qualified
-from grantlake.operators.frames import union_all
 
 #: A topic's name followed by one of these is the name of its list of documents on, or off, the topic.
 POSITIVE_SUFFIX, NEGATIVE_SUFFIX = ".positive.txt", ".negative.txt"
@@ -79,8 +78,12 @@ def list_coverage(lines: DataFrame, qualified: DataFrame, bronze: DataFrame) ->
         .groupBy("list_name", "filename")
         .agg(F.count("*").alias("n_lines"))
     )
-    layers = [qualified.selectExpr("filename", "true AS in_silver"), bronze.selectExpr("filename", "false AS in_silver")]
-    in_lake = union_all(layers).groupBy("filename").agg(F.bool_or("in_silver").alias("in_silver"))
+    in_lake = (
+        qualified.selectExpr("filename", "true AS in_silver")
+        .unionByName(bronze.selectExpr("filename", "false AS in_silver"))
+        .groupBy("filename")
+        .agg(F.bool_or("in_silver").alias("in_silver"))
+    )
     # A window holds a file's rows in one topic's two lists, or its row in one list that has no topic.
     rivals = Window.partitionBy("filename", "topic", F.when(F.isnull("topic"), F.col("list_name")))
     return (

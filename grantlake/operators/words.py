@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.keys import exact_ratio
-from grantlake.functions.text import UNDETERMINED, WORD_PATTERN, english_paragraphs, words
+from grantlake.functions.text import UNDETERMINED, WORD_PATTERN, words
 from grantlake.operators.partitioning import per_key
 from grantlake.operators.ranking import top_per_group
 from grantlake.storage.scratch import materialize

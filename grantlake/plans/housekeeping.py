@@ -15,9 +15,9 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_file_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal bronze out over eight files, and show how evenly they share its rows, archives and bytes."""
+    """Rewrite bronze as even files, and show how they share its rows, archives and bytes."""
     lake = lake_over(spark, data_dir, RAW_DATA)
-    bronze.rebalance(lake, n_files=8)
+    bronze.rebalance(lake)
     return profiling.file_balance(lake.read(RAW_DATA)).drop("location")
 
 

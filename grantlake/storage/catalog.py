@@ -1,5 +1,6 @@
 """The lake's entries in Spark's catalog. They are external tables, so dropping one never removes a file."""
 
+import re
 import threading
 import zlib
 
@@ -8,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlake.errors import LakeError
 from grantlake.storage.tables import Table
 
-_OWNER_MARK = "grantlake table"
+#: The owner of the tables of every lake that lasts only for one run.
+SCRATCH = "scratch"
+
+_DESCRIPTION = re.compile("grantlake table with column set [0-9a-f]{8} of (?P<owner>.*)")
 
 # Lakes of one application share table names, so pointing a name and resolving it must not interleave.
 _lock = threading.Lock()
@@ -24,20 +28,32 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
 
 
-def _has_fitting_entry(spark: SparkSession, table: Table, description: str) -> bool:
+def is_shared(spark: SparkSession) -> bool:
+    """Tell whether the catalog outlives the application, so that others may rely on its entries."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
+def _claim(spark: SparkSession, table: Table, owner: str) -> str | None:
+    """Return the description of the table's entry, if it has one, and fail unless ``owner`` may change it."""
     if not spark.catalog.tableExists(str(table)):
-        return False
+        return None
     entry = spark.catalog.getTable(str(table))
-    if entry.tableType != "EXTERNAL" or not (entry.description or "").startswith(_OWNER_MARK):
+    registered = _DESCRIPTION.fullmatch(entry.description or "")
+    if entry.tableType != "EXTERNAL" or registered is None:
         raise LakeError(f"{table} exists and was not registered by a lake, so it is left alone")
-    return entry.description == description
+    if registered["owner"] not in (owner, SCRATCH) and is_shared(spark):
+        raise LakeError(f"{table} belongs to the lake at {registered['owner']}, so it is left alone")
+    return entry.description
+
 
+def point_at(spark: SparkSession, table: Table, location: str, owner: str) -> DataFrame:
+    """Make the table's name stand for the Parquet files below ``location``, and return a scan of it.
 
-def point_at(spark: SparkSession, table: Table, location: str) -> DataFrame:
-    """Make the table's name stand for the Parquet files below ``location``, and return a scan of it."""
-    description = f"{_OWNER_MARK}, column set {zlib.crc32(table.schema.encode()):08x}"
+    ``owner`` is the lake's root or ``SCRATCH``. In a shared catalog, a lasting lake keeps its names.
+    """
+    description = f"grantlake table with column set {zlib.crc32(table.schema.encode()):08x} of {owner}"
     with _lock:
-        if _has_fitting_entry(spark, table, description):
+        if _claim(spark, table, owner) == description:
             spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
         else:
             spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -26,15 +26,16 @@ _TARGET = "target_table"
 class Lake:
     """The tables below ``root``. The folders are the truth; the catalog is brought in line on every use."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, is_scratch: bool = False) -> None:
         self.spark = spark
         self.root = Folder(spark, root).qualified()
+        self._owner = catalog.SCRATCH if is_scratch else self.root.path
         self._attached: dict[Table, Folder] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Lake":
         """Return an empty lake in the shared scratch space."""
-        return cls(spark, scratch_folder(spark, "lake").path)
+        return cls(spark, scratch_folder(spark, "lake").path, is_scratch=True)
 
     def create_databases(self, *databases: str) -> None:
         """Create the databases that the catalog lacks."""
@@ -76,7 +77,7 @@ class Lake:
     def read(self, table: Table) -> DataFrame:
         """Return the table as it is now, through the catalog; later writes do not change the result."""
         self.create_databases(table.database)
-        return catalog.point_at(self.spark, table, self.location(table).path)
+        return catalog.point_at(self.spark, table, self.location(table).path, self._owner)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """Return the rows of one load that was appended to the table's current version."""

@@ -177,7 +177,8 @@ def english_titles(data):
     for d in well_formed(data):
         for lang, title in zip(d.langs, d.titles):
             if "en" in (lang or ""):
-                yield *d.member, lang, "equals" if lang == "en" else "endswith" if lang[-2:] == "en" else "contains", title
+                match = "equals" if lang == "en" else "endswith" if lang[-2:] == "en" else "contains"
+                yield *d.member, lang, match, title
 
 
 def english_title_or_fallback(data):
@@ -331,7 +332,8 @@ def silver_qualified_data(data):
 
 def _deliveries_with_stored_rows(data):
     stored = grouped((row.filename, row) for row in data.qualified_data)
-    return [(d, stored[d.filename]) for d in current(data) if all(r.file_path <= d.file_path for r in stored[d.filename])]
+    pairs = [(d, stored[d.filename]) for d in current(data)]
+    return [(d, rows) for d, rows in pairs if all(row.file_path <= d.file_path for row in rows)]
 
 
 def silver_upsert(data):
@@ -536,7 +538,8 @@ def _complete_documents(content):
             start = starts.pop()
             if not starts:
                 is_empty = content.startswith(f"<{ROOT}/>".encode(), start)
-                found.append(f"<{ROOT}/>" if is_empty else f"{content[start : parser.CurrentByteIndex].decode()}</{ROOT}>")
+                opened = content[start : parser.CurrentByteIndex].decode()
+                found.append(f"<{ROOT}/>" if is_empty else f"{opened}</{ROOT}>")
 
     parser.StartElementHandler = lambda name, _: starts.append(parser.CurrentByteIndex) if name == ROOT else None
     parser.EndElementHandler = end

@@ -71,11 +71,11 @@ def test_compaction_that_loses_a_row_does_not_replace_the_table(lake, monkeypatc
 
 def test_rebalanced_files_share_all_rows_evenly(spark, data):
     files = bronze_file_balance(spark, data.path).collect()
-    assert sorted(file.file_no for file in files) == list(range(8))
-    assert all(file.n_rows == pytest.approx(len(data.raw_data) / 8, abs=1) for file in files)
+    assert len(files) > 1 and sorted(file.file_no for file in files) == list(range(len(files)))
+    assert all(file.n_rows == pytest.approx(len(data.raw_data) / len(files), abs=1) for file in files)
     assert sum(file.n_rows for file in files) == len(data.raw_data)
     assert sum(file.xml_bytes for file in files) == sum(len((row.xml_value or "").encode()) for row in data.raw_data)
-    assert sum(file.relative_load for file in files) == pytest.approx(8)
+    assert sum(file.relative_load for file in files) == pytest.approx(len(files))
 
 
 def test_probed_archives_can_be_queried_from_another_session(spark, awkward):

@@ -17,6 +17,7 @@ from tests.support.brute_force import content_words, english_paragraphs, grouped
 from tests.support.builders import qualified
 from tests.support.compare import assert_same_rows
 from tests.support.data_folder import DataFolder
+from tests.support.frames import frame
 
 N_FIELDS = 12
 
@@ -50,7 +51,8 @@ def fields(tmp_path_factory):
 
 def test_classifier_scores_every_document_and_ranks_test_documents_well(spark, data, sample):
     lists, filenames = listed_files(data), {row.filename for row in data.qualified_data}
-    topics = [name.removesuffix(".positive.txt") for name in lists if name.replace("positive", "negative") in set(lists) - {name}]
+    topics = [name.removesuffix(".positive.txt") for name in lists if name.endswith(".positive.txt")]
+    topics = [topic for topic in topics if f"{topic}.negative.txt" in lists]
 
     def label(topic, filename):
         is_on, is_off = (filename in lists[f"{topic}.{side}.txt"] for side in ("positive", "negative"))
@@ -78,7 +80,8 @@ def test_closeness_ranks_held_out_documents_above_unlisted_ones(spark, data, sam
     rows, reported = result.collect(), dict(spark.table(str(LIST_AUC)).select("list_name", "auc").collect())
     assert all(math.isfinite(row.score) for row in rows)
     for name in lists:
-        auc = _auc(*([r.score for r in rows if (r.list_name, r.role) == (name, role)] for role in ("held_out", "unlisted")))
+        scores = grouped((row.role, row.score) for row in rows if row.list_name == name)
+        auc = _auc(scores["held_out"], scores["unlisted"])
         assert reported[name] == pytest.approx(auc)
         assert data is not sample or auc >= 0.8
 
@@ -153,7 +156,7 @@ def test_neighbours_agree_with_comparing_everything(spark, block_size, least_rec
     generator = np.random.default_rng(0)
     vectors = np.repeat(generator.normal(size=(20, 16)), 25, axis=0) + 0.5 * generator.normal(size=(500, 16))
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-    items = spark.createDataFrame([(str(n), v.tolist()) for n, v in enumerate(vectors)], "id string, vector array<float>")
+    items = frame("id string, vector array<float>", [(str(n), vector.tolist()) for n, vector in enumerate(vectors)])
 
     found = {(int(r.id), int(r.neighbour)) for r in nearest_neighbours(items, 3, block_size).collect()}
 

@@ -74,11 +74,11 @@ def test_only_a_newer_well_formed_row_replaces_a_document(spark, lake):
         lake.append(tables.RAW_DATA, bronze_rows(*documents))
         _run_with_a_stop(lambda: silver.start_upsert(lake), KeyedTable, "upsert")
 
-    arrive(*(("2", name, "M") for name in ("late", "broken", "corrected", "greater", "lesser")))
-    arrive(("1", "late", "Z"), ("3", "broken", None), ("3", "corrected", "A"), ("2", "greater", "Z"), ("2", "lesser", "A"))
+    arrive(*(("2", name, "M") for name in ("late", "broken", "newer", "greater", "lesser")))
+    arrive(("1", "late", "Z"), ("3", "broken", None), ("3", "newer", "A"), ("2", "greater", "Z"), ("2", "lesser", "A"))
 
     titles = dict(spark.table(str(tables.CURRENT_DOCUMENTS)).select("filename", "title").collect())
-    assert titles == {"late": "M", "broken": "M", "corrected": "A", "greater": "Z", "lesser": "M"}
+    assert titles == {"late": "M", "broken": "M", "newer": "A", "greater": "Z", "lesser": "M"}
     assert lake.read(tables.STREAM_QUARANTINE).collect() == [("3", "broken", None)]
 
 
@@ -89,7 +89,8 @@ def test_a_redelivered_paragraph_is_not_counted_again(lake):
         return {row.word: row.n for row in KeyedTable(lake, tables.RUNNING_WORD_FREQUENCY).read().collect()}
 
     assert arrive(*[qualified("1.xml", "the pump seal")] * 9) == {"pump": 1, "seal": 1}
-    assert arrive(qualified("1.xml", "the pump seal", archive="b"), qualified("2.xml", "pump")) == {"pump": 2, "seal": 1}
+    redelivered = qualified("1.xml", "the pump seal", archive="b")
+    assert arrive(redelivered, qualified("2.xml", "pump")) == {"pump": 2, "seal": 1}
 
 
 def test_the_search_feed_publishes_only_what_is_newer(spark, lake):
@@ -108,7 +109,8 @@ def test_the_search_feed_publishes_only_what_is_newer(spark, lake):
 
 
 def test_an_alert_is_raised_once_and_only_if_one_row_has_all_words(lake):
-    searches, stop_words = frame(SCHEMAS["saved_searches"], [(1, "the heat pump", 2020, None)]), english_stop_words("the")
+    searches = frame(SCHEMAS["saved_searches"], [(1, "the heat pump", 2020, None)])
+    stop_words = english_stop_words("the")
 
     def arrive(*rows):
         lake.append(tables.QUALIFIED_DATA, silver_rows(*rows))
