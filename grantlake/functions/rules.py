@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.dates import compact_date
 
+#: The filename of the placeholder row that stands for a damaged archive.
+ERROR_NAME = "Error"
+
 #: The tests for a language code by name, from the strictest to the loosest.
 LANGUAGE_TESTS = {"equals": F.equal_null, "endswith": F.endswith, "contains": F.contains}
 
@@ -20,7 +23,7 @@ def _holds(condition: Column) -> Column:
 
 def is_error_row() -> Column:
     """Whether a bronze row is the placeholder that stands for a damaged archive."""
-    return (F.col("filename") == "Error") & F.col("xml_value").eqNullSafe("")
+    return (F.col("filename") == ERROR_NAME) & F.col("xml_value").eqNullSafe("")
 
 
 def has_english_abstract() -> Column:

@@ -95,6 +95,15 @@ def parse_xml(xml: Column | str, field: Field) -> Column:
     return read_xml.asNondeterministic()(text.cast("binary"))
 
 
+def may_hold(xml: Column | str, name: str, times: int = 1) -> Column:
+    """False only if the text cannot have ``times`` elements of this name. A cheap filter ahead of parsing.
+
+    A declared entity can stand for any markup, so a text with such a declaration always passes.
+    """
+    up_to_tag = F.substring_index(xml, f"<{name}", times)
+    return (F.octet_length(up_to_tag) < F.octet_length(xml)) | F.contains(xml, F.lit("<!ENTITY"))
+
+
 def iter_elements(stream: BinaryIO, name: str, encoding: str | None = None) -> Iterator[Element]:
     """Yield the outermost ``name`` elements that are complete before the stream's first XML error."""
     parser = expat.ParserCreate(encoding, intern=None)

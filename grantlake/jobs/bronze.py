@@ -74,7 +74,8 @@ def compact(lake: Lake, n_files: int | None = 10) -> DataFrame:
     """
     original = lake.read(RAW_DATA)
     distinct = original.groupBy(*original.columns).agg(F.count("*").alias("n_copies"))
-    draft = lake.draft(RAW_DATA, even_out(distinct, n_files))
+    # Grouping has already dealt the rows out evenly, so only a set number of files takes another shuffle.
+    draft = lake.draft(RAW_DATA, distinct if n_files is None else even_out(distinct, n_files))
     draft.require(_same_rows(original, draft.read(RAW_DATA, _COMPACTED_SCHEMA)), "compaction changed the rows")
     draft.replace()
     return draft.read(RAW_DATA, _COMPACTED_SCHEMA).withColumn("file_no", file_number())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grantlake.functions import rules
 from grantlake.functions.dates import compact_date
-from grantlake.operators.documents import parse_documents, well_formed_documents
+from grantlake.operators.documents import parse_documents, rows_that_may_hold, well_formed_documents
 
 #: Shown in place of a missing English title.
 FALLBACK_TITLE = "bad title"
@@ -61,7 +61,7 @@ def leading_titles(bronze: DataFrame) -> DataFrame:
 def titles_at(bronze: DataFrame, position: int) -> DataFrame:
     """Give the title at ``position``, counted from 0, of the documents that have one there."""
     return (
-        well_formed_documents(bronze, "titles")
+        well_formed_documents(rows_that_may_hold(bronze, "invention-title", position + 1), "titles")
         .withColumn("entry", F.get("titles", position))
         .where("entry IS NOT NULL")
         .selectExpr(*_MEMBER, "size(titles) AS n_titles", "entry.text AS title", *_TITLE_ATTRIBUTES)
@@ -74,7 +74,7 @@ def heading_formulas(bronze: DataFrame) -> DataFrame:
         transform(heading_formulas, (names, heading_no) ->
             transform(array_compact(names), name -> named_struct('heading_no', heading_no, 'name', name)))""")
     return (
-        well_formed_documents(bronze, "heading_formulas")
+        well_formed_documents(rows_that_may_hold(bronze, "maths"), "heading_formulas")
         .select(*_MEMBER, F.posexplode(F.flatten(per_heading)).alias("position", "formula"))
         .selectExpr(*_MEMBER, "formula.heading_no", "position", "formula.name AS formula_title")
     )

@@ -39,13 +39,22 @@ def _record(*fields: str) -> xml.Field:
     return xml.record(**{name: FIELDS[name] for name in fields})
 
 
+def _is_parsed(rows: DataFrame, *fields: str) -> bool:
+    return {"is_well_formed", *fields} <= set(rows.columns)
+
+
+def rows_that_may_hold(bronze: DataFrame, element: str, times: int = 1) -> DataFrame:
+    """Spare the parser the rows that cannot have a rare element, or not that many times."""
+    return bronze if _is_parsed(bronze) else bronze.where(xml.may_hold("xml_value", element, times))
+
+
 def parse_documents(bronze: DataFrame, *fields: str) -> DataFrame:
     """Add ``is_well_formed`` and the named ``FIELDS`` of ``xml_value``, which are null if it is not.
 
     Rows that have these columns already are not parsed again. So a report that takes bronze can be given the
     silver table of parsed documents instead, and then reads only the few columns that it needs.
     """
-    if {"is_well_formed", *fields} <= set(bronze.columns):
+    if _is_parsed(bronze, *fields):
         return bronze
     parsed = bronze.withColumn("parsed_xml", xml.parse_xml("xml_value", _record(*fields)))
     return parsed.select(*bronze.columns, F.isnotnull("parsed_xml").alias("is_well_formed"), "parsed_xml.*")

@@ -7,15 +7,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A scan with more partitions per core than this is taken to keep all cores busy.
+_FEW_WAVES = 16
 _MIN_BUCKETS = 256
 _CROWDED_FACTOR = 3
 _MIN_CROWDED_ROWS = 100
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give a small table scan a partition for every core. A scan that has enough is not shuffled."""
+    """Give a table scan a partition for every core, if it would leave half of them or more idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    n_busy = scan.rdd.getNumPartitions()
+    if cores / 2 < n_busy <= _FEW_WAVES * cores and len(scan.inputFiles()) <= cores / 2:
+        # Parquet splits only between row groups, so most partitions of a large file may get no rows.
+        n_busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if n_busy <= cores / 2 else scan
 
 
 def even_out(rows: DataFrame, n_files: int | None = None) -> DataFrame:
@@ -63,19 +69,20 @@ class KeySkew:
         """Whether a row's key is crowded."""
         return self._bucket.isin(*self._n_parts)
 
-    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
-        """Join rows of the measured table with ``lookup``, which has few rows per key.
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows of the measured table with ``lookup``, which has few rows per key, by an inner or left join.
 
         The rows of a crowded key are salted into as many parts as their number calls for, and each part gets
         a copy of the key's lookup rows.
         """
         if self.is_even:
-            return rows.join(lookup, self._key)
+            return rows.join(lookup, self._key, how)
         parts = F.map_from_arrays(F.lit(list(self._n_parts)), F.lit(list(self._n_parts.values())))
         n_parts = F.coalesce(parts[self._bucket.cast("int")], F.lit(1))
-        salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), n_parts))
+        # The row's values spread different rows, and the number of its input partition spreads copies.
+        salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_parts))
         copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        return salted.join(copied, [self._key, "salt"]).drop("salt")
+        return salted.join(copied, [self._key, "salt"], how).drop("salt")
 
 
 def per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:

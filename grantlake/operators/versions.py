@@ -82,7 +82,7 @@ def merge_deliveries(qualified: DataFrame, bronze: DataFrame) -> DataFrame:
     """
     stored = qualified.groupBy("filename").agg(F.max("file_path").alias("stored_path"))
     arrived = materialize(_not_outdated(bronze, stored).select(*qualified.columns, "is_qualified"))
-    untouched = qualified.join(arrived, "filename", "left_anti")
+    untouched = KeySkew(qualified, "filename").join(qualified, arrived.select("filename"), "left_anti")
     return untouched.unionByName(arrived.where("is_qualified").drop("is_qualified"))
 
 

@@ -8,7 +8,7 @@ writer at a time.
 import logging
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,11 @@ logger = logging.getLogger(__name__)
 _TARGET = "target_table"
 
 
+def _writer(rows: DataFrame, *tables: Table) -> DataFrameWriter:
+    filters = {f"parquet.bloom.filter.enabled#{column}": True for table in tables for column in table.lookups}
+    return rows.write.option("parquet.bloom.filter.adaptive.enabled", True).options(**filters)
+
+
 class Lake:
     """The tables below ``root``. The folders are the truth; the catalog is brought in line on every use."""
 
@@ -94,7 +99,7 @@ class Lake:
         """Write ``rows`` for a table without publishing them."""
         folder = WorkFolder(self.root / "drafts", table.name)
         part = folder / f"{_TARGET}={table.name}"
-        rows.write.parquet(part.path)
+        _writer(rows, table).parquet(part.path)
         return Draft(self, folder, {table: part})
 
     def draft_split(self, rows: DataFrame, routes: dict[Table, Column]) -> "Draft":
@@ -106,7 +111,7 @@ class Lake:
         choices = [F.when(condition, table.name) for table, condition in routes.items()]
         target = F.coalesce(*choices, F.raise_error("a row belongs to none of the tables"))
         folder = WorkFolder(self.root / "drafts", "split")
-        rows.withColumn(_TARGET, target).write.partitionBy(_TARGET).parquet(folder.path)
+        _writer(rows.withColumn(_TARGET, target), *routes).partitionBy(_TARGET).parquet(folder.path)
         parts = {table: folder / f"{_TARGET}={table.name}" for table in routes}
         for part in parts.values():
             part.create()

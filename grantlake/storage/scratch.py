@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,7 +22,9 @@ def _shared_location(spark: SparkSession) -> str:
         return location
     if not context.master.startswith("local"):
         raise LakeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="grantlake-"))
+    own = tempfile.TemporaryDirectory(prefix="grantlake-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

@@ -5,12 +5,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table with its columns in DDL notation. One with ``keys`` is updated row by row."""
+    """A catalog table with its columns in DDL notation."""
 
     database: str
     name: str
     schema: str
+    #: The columns that identify a row, in a table that is updated row by row.
     keys: tuple[str, ...] = ()
+    #: The columns that get Bloom filters, so that a search for one value can skip most of the table.
+    lookups: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.database}.{self.name}"
@@ -24,7 +27,7 @@ _TITLES = "array<struct<lang: string, format: string, id: string, text: string>>
 _ITEM = "filename string, position int, item_value string"
 
 # Bronze: the members of the archives as they came.
-RAW_DATA = Table(BRONZE, "raw_data", f"{_MEMBER}, xml_value string")
+RAW_DATA = Table(BRONZE, "raw_data", f"{_MEMBER}, xml_value string", lookups=("filename",))
 UNPACK_QUARANTINE = Table(BRONZE, "quarantine", f"{_MEMBER}, xml_value string, error string")
 
 # Silver: what is parsed from bronze and from the topic lists.

@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter
 
+import duckdb
 import pytest
 
 from grantlake.errors import AuditError
@@ -34,6 +35,13 @@ def test_one_large_archive_is_spread_evenly_over_the_files(lake):
     assert [row.n_rows for row in file_balance(lake.read(RAW_DATA)).collect()] == [50] * 6
 
 
+def test_bronze_files_can_be_skipped_in_a_search_for_a_name(lake, tmp_path):
+    bronze.ingest(lake, _archives(a=tar((f"{region}{n}.xml", "<x/>") for region in ("DE", "US") for n in range(200))))
+    files = f"{tmp_path}/lake/l_bronze/raw_data/**/*.parquet"
+    skipped = "SELECT count_if(bloom_filter_excludes) FROM parquet_bloom_probe(?, 'filename', ?)"
+    assert [duckdb.execute(skipped, [files, name]).fetchone() for name in ("Error", "US7.xml")] == [(10,), (9,)]
+
+
 def test_a_load_that_stopped_between_its_two_tables_is_completed_without_repeats(lake):
     archives = _archives(half=tar([("1.xml", "one"), ("2.xml", "draft"), ("2.xml", "two")]), broken=b"junk")
     lake.append(RAW_DATA, bronze_rows(("half", "1.xml", "as loaded")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from grantlake.operators.current import with_tie_breaker
 from grantlake.operators.evaluation import roc_auc
 from grantlake.operators.ordering import OrderedGroups
-from grantlake.operators.partitioning import KeySkew, per_key, thin_repeats
+from grantlake.operators.partitioning import KeySkew, per_key, spread, thin_repeats
 from grantlake.operators.search import inverted_index
 from grantlake.session import default_settings
 from tests.support.builders import qualified
@@ -33,6 +33,14 @@ def _largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def test_a_large_file_with_a_single_row_group_is_spread(spark, tmp_path):
+    frame("key string, n int", ROWS).coalesce(1).write.parquet(str(tmp_path / "one"))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        scan = spark.read.parquet(str(tmp_path / "one"))
+        assert scan.rdd.getNumPartitions() > 4 and _largest_share(scan) == 1
+        assert _largest_share(spread(scan)) == 0.25
+
+
 def test_even_keys_are_left_alone():
     assert KeySkew(frame("key string, n int", ROWS), "n").is_even
 
