@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.ordering import OrderedGroups
+from grantlake.core.ordering import OrderedGroups
 
 
 def roc_auc(scored: DataFrame, group: str) -> DataFrame:

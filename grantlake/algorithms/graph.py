@@ -10,9 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.frames import union_all
-from grantlake.operators.partitioning import KeySkew
-from grantlake.storage.scratch import materialize, scratch_space
+from grantlake.core.frames import union_all
+from grantlake.core.partitioning import KeySkew
+from grantlake.core.scratch import materialize, scratch_space
 
 _STRIDE = 5
 

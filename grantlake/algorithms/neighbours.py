@@ -14,8 +14,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.ranking import top_per_group
-from grantlake.storage.scratch import materialize
+from grantlake.core.ranking import top_per_group
+from grantlake.core.scratch import materialize
 
 # Bounds the matrix of cell centres, which travels with every task, and the broadcast table of cell sizes.
 _MAX_CELLS = 4096

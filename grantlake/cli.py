@@ -9,21 +9,22 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlake.core.scratch import release_scratch
 from grantlake.errors import LakeError
 from grantlake.jobs import bronze, gold, silver, topics, upkeep
 from grantlake.jobs.build import build_lake, update_lake
-from grantlake.operators.deliveries import describe_archives
+from grantlake.operators.deliveries import describe_archives, reconcile
 from grantlake.plans import named_queries
 from grantlake.session import build_session
 from grantlake.sinks.search_index import BULK_FILES, ChangeFeed, SearchIndex
 from grantlake.sources.archives import register_sql_functions
-from grantlake.sources.binary_files import list_files, read_files
+from grantlake.sources.binary_files import list_files, read_files, watch_listing
 from grantlake.sources.stop_words import read_stop_words
 from grantlake.sources.topic_lists import read_topic_lists
 from grantlake.storage.lake import Lake
-from grantlake.storage.scratch import release_scratch
+from grantlake.storage.tables import RAW_DATA
 from grantlake.streaming.gold import start_alerts, start_search_feed, start_word_counts
-from grantlake.streaming.landing import start_ingest
+from grantlake.streaming.landing import start_delivery_monitor, start_ingest
 from grantlake.streaming.silver import start_qualify, start_upsert
 
 _ARGUMENTS = {
@@ -33,7 +34,7 @@ _ARGUMENTS = {
     "searches": {"help": "Parquet with the columns search_id, query_text, year_from and year_to"},
     "statement": {"help": "a Spark SQL query"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
-    "data": {"help": "the folder with one <name>.parquet per data set"},
+    "data": {"help": "a lake's root, or a folder with one <name>.parquet per data set"},
     "update_id": {"help": "a name for this update, such as the delivery week; the same name continues it"},
     "--glob": {"default": "*.tgz", "help": "which files are archives"},
     "--first": {"type": int, "help": "take only this many archives, in path order"},
@@ -47,6 +48,7 @@ _ARGUMENTS = {
     "--nodes": {"default": "localhost", "help": "the connector's search nodes"},
     "--port": {"type": int, "default": 9200, "help": "their port"},
     "--wan-only": {"action": argparse.BooleanOptionalAction, "default": True, "help": "use only those nodes"},
+    "--by-filename": {"action": "store_true", "help": "publish one document per filename, with that as its id"},
     "--output": {"help": "write the result to this new folder instead of showing it"},
     "--format": {"default": "parquet", "help": "the format of the output, such as json or, given its jar, delta"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
@@ -88,7 +90,14 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 @_command("list", "landing", *_RESULT)
 def _list(spark: SparkSession, args: Namespace) -> None:
     """Show the archives of a landing folder without opening them."""
-    _deliver(describe_archives(list_files(spark, args.landing)).orderBy("path"), args)
+    _deliver(describe_archives(list_files(spark, args.landing).withColumnRenamed("size", "length")), args)
+
+
+@_command("reconcile", "landing", "lake", *_RESULT)
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Show the archives that bronze lacks, has only in part, or has twice."""
+    report = reconcile(list_files(spark, args.landing), Lake(spark, args.lake).read(RAW_DATA))
+    _deliver(report.where("status <> 'ok'"), args)
 
 
 @_command("probe", "landing", "--glob", "--first", *_RESULT)
@@ -170,12 +179,27 @@ def _score_topics(spark: SparkSession, args: Namespace) -> None:
     topics.suggest_additions(lake, lines, stop_words)
 
 
-@_command("publish", "lake", "--index", "--sink", "--nodes", "--port", "--wan-only")
+@_command("publish", "lake", "--index", "--sink", "--nodes", "--port", "--wan-only", "--by-filename")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Overwrite the search index with the qualified documents."""
     lake = Lake(spark, args.lake)
     index = SearchIndex(args.index, args.sink, gold.index_within(lake).folder, args.nodes, args.port, args.wan_only)
-    gold.publish_search_index(lake, index)
+    gold.publish_search_index(lake, index, args.by_filename)
+
+
+@_command("merge", "lake")
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Write the index changes that bronze calls for, and merge it into the qualified table."""
+    lake = Lake(spark, args.lake)
+    delivered = lake.read(RAW_DATA)
+    gold.sync_search_index(lake, delivered, gold.index_within(lake))
+    silver.merge(lake, delivered)
+
+
+@_command("monitor", "landing", "lake", "--interval")
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep daily totals of the archives that land, and of the late ones."""
+    start_delivery_monitor(Lake(spark, args.lake), watch_listing(spark, args.landing), args.interval).awaitTermination()
 
 
 @_command("watch", "landing", "lake", "--glob", *_PACE)
@@ -235,7 +259,7 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 
 @_command("query", "name", "data", *_RESULT)
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of Parquet data sets."""
+    """Run a named query on a lake or a folder of Parquet data sets."""
     _deliver(named_queries()[args.name](spark, args.data), args)
 
 

@@ -9,7 +9,7 @@ rows per slice and is safe to broadcast.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from grantlake.storage.scratch import materialize
+from grantlake.core.scratch import materialize
 
 _SLICE = "slice_no"
 

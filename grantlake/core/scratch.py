@@ -7,8 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlake.core.folders import Folder, WorkFolder
 from grantlake.errors import LakeError
-from grantlake.storage.folders import Folder, WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.frames import narrow_scan
+from grantlake.core.partitioning import even_out
+from grantlake.core.ranking import best_per_group
 from grantlake.functions import rules
 from grantlake.functions.paths import local_path
 from grantlake.operators.documents import RULE_FIELDS, parse_documents
-from grantlake.operators.frames import narrow_scan
-from grantlake.operators.partitioning import even_out
 from grantlake.operators.profiling import file_number
-from grantlake.operators.ranking import best_per_group
 from grantlake.sources.archives import unpack
 from grantlake.storage.lake import Draft, Lake
 from grantlake.storage.tables import RAW_DATA, UNPACK_QUARANTINE

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlake.core.partitioning import spread
 from grantlake.errors import AuditError
 from grantlake.jobs import bronze, gold, silver
-from grantlake.operators.partitioning import spread
 from grantlake.sinks.search_index import read_published
 from grantlake.sources.binary_files import FileLabel, read_files
 from grantlake.storage import tables

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from grantlake.core.partitioning import spread
+from grantlake.core.scratch import materialize
 from grantlake.operators import clusters, corpus, search, sketches, versions, words
-from grantlake.operators.partitioning import spread
+from grantlake.operators.current import newest_qualified
 from grantlake.sinks import search_index
 from grantlake.sinks.search_index import ChangeFeed, SearchIndex
 from grantlake.storage import tables
 from grantlake.storage.lake import Lake
-from grantlake.storage.scratch import materialize
 from grantlake.storage.tables import QUALIFIED_DATA
 
 
@@ -17,15 +18,20 @@ def index_within(lake: Lake) -> SearchIndex:
     return SearchIndex(folder=(lake.root / "search").path)
 
 
-def publish_search_index(lake: Lake, index: SearchIndex) -> None:
-    """Overwrite the index with abstract, title and publication year of every qualified row."""
-    search_index.publish(search.search_documents(lake.read(QUALIFIED_DATA)), index)
+def publish_search_index(lake: Lake, index: SearchIndex, by_filename: bool = False) -> None:
+    """Overwrite the index with abstract, title and publication year of every qualified row.
+
+    ``by_filename`` publishes only each document's newest row, under an id that later changes can address.
+    """
+    qualified = lake.read(QUALIFIED_DATA)
+    documents = newest_qualified(qualified).drop("file_path") if by_filename else search.search_documents(qualified)
+    search_index.publish(documents, index)
 
 
 def sync_search_index(lake: Lake, delivered: DataFrame, index: SearchIndex) -> DataFrame:
     """Write the bulk actions that delivered bronze rows call for, and return them as read back.
 
-    The index is taken to hold the qualified table, with filenames as ids, so run this before merging the same
+    The index is taken to hold the qualified table, published by filename, so run this before merging the same
     rows into that table.
     """
     feed = ChangeFeed(lake.spark, index, "sync")

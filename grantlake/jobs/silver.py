@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grantlake.core.frames import union_all
+from grantlake.core.partitioning import spread
 from grantlake.operators import bibliography, layout, nested, quality, versions
 from grantlake.operators.current import with_tie_breaker
 from grantlake.operators.documents import (
@@ -13,8 +15,6 @@ from grantlake.operators.documents import (
     with_language_rules,
     with_positional_rules,
 )
-from grantlake.operators.frames import union_all
-from grantlake.operators.partitioning import spread
 from grantlake.storage import tables
 from grantlake.storage.lake import Draft, Lake
 from grantlake.storage.tables import Table

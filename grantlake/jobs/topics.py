@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from grantlake.algorithms.evaluation import roc_auc
 from grantlake.operators import topic_lists, topic_scores
-from grantlake.operators.evaluation import roc_auc
 from grantlake.storage import tables
 from grantlake.storage.lake import Lake
 

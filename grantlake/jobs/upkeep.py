@@ -1,6 +1,6 @@
 """Looking after a lake as a whole."""
 
-from grantlake.storage.folders import Folder
+from grantlake.core.folders import Folder
 from grantlake.storage.keyed import KeyedTable, change_log
 from grantlake.storage.lake import Lake
 from grantlake.storage.tables import Table, declared_tables

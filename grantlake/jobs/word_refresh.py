@@ -8,15 +8,15 @@ version n of the counts, which tells a restart whether a difference is still to
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.partitioning import spread
+from grantlake.core.scratch import materialize, scratch_space
 from grantlake.functions.rules import is_qualified
 from grantlake.functions.text import english_abstract
 from grantlake.operators.current import superseding_versions
 from grantlake.operators.documents import well_formed_documents
-from grantlake.operators.partitioning import spread
 from grantlake.operators.words import drop_english_stop_words, explode_words
 from grantlake.storage.keyed import KeyedTable
 from grantlake.storage.lake import Lake
-from grantlake.storage.scratch import materialize, scratch_space
 from grantlake.storage.tables import COUNTED_ABSTRACTS, ENGLISH_WORD_COUNTS, RAW_DATA
 
 

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They write nothing but scratch tables."""
+"""The work on deliveries, documents and lists, as functions from DataFrames to DataFrames."""

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.ranking import top_per_group
 from grantlake.functions.dates import compact_date
 from grantlake.operators.current import current_documents
-from grantlake.operators.ranking import top_per_group
 
 
 def subclasses() -> Column:

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.algorithms import graph
+from grantlake.core.ordering import number_keys
+from grantlake.core.scratch import materialize
 from grantlake.functions.dates import compact_date
-from grantlake.operators import graph
 from grantlake.operators.bibliography import subclasses
 from grantlake.operators.documents import well_formed_documents
-from grantlake.operators.ordering import number_keys
 from grantlake.operators.topic_lists import positive_entries
-from grantlake.storage.scratch import materialize
 
 
 def _links(bronze: DataFrame) -> DataFrame:

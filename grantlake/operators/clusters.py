@@ -6,9 +6,9 @@ from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlake.core.ranking import top_per_group
+from grantlake.core.scratch import materialize
 from grantlake.functions.keys import best_first
-from grantlake.operators.ranking import top_per_group
-from grantlake.storage.scratch import materialize
 
 # A word weighs no more after this many occurrences in a document.
 _SATURATION = 8

@@ -7,14 +7,14 @@ rows change nothing and its versions pool their wording.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.frames import union_all
+from grantlake.core.partitioning import per_key
+from grantlake.core.ranking import top_per_group
+from grantlake.core.scratch import materialize
 from grantlake.functions.keys import best_first
 from grantlake.functions.text import english_paragraphs
-from grantlake.operators.frames import union_all
-from grantlake.operators.partitioning import per_key
-from grantlake.operators.ranking import top_per_group
 from grantlake.operators.topic_lists import positive_entries
 from grantlake.operators.words import drop_english_stop_words, explode_words
-from grantlake.storage.scratch import materialize
 
 
 def term_frequencies(qualified: DataFrame, stop_words: DataFrame, wanted: DataFrame | None = None) -> DataFrame:

@@ -11,12 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.folders import Folder
+from grantlake.core.frames import narrow_scan, union_all
+from grantlake.core.ranking import best_per_group
+from grantlake.core.scratch import materialize
 from grantlake.functions.text import english_abstract
 from grantlake.operators.documents import well_formed_documents
-from grantlake.operators.frames import narrow_scan, union_all
-from grantlake.operators.ranking import best_per_group
-from grantlake.storage.folders import Folder
-from grantlake.storage.scratch import materialize
 
 # Rows of the bitmap that marks repeated members: a fixed bound on what is broadcast, at 64 bits a row.
 _BITMAP_ROWS = 1 << 21

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.algorithms.components import connected_components
+from grantlake.core.ranking import best_per_group
+from grantlake.core.scratch import materialize
 from grantlake.functions.rules import title_in
-from grantlake.operators.components import connected_components
 from grantlake.operators.current import current_documents
 from grantlake.operators.documents import well_formed_documents
-from grantlake.operators.ranking import best_per_group
-from grantlake.storage.scratch import materialize
 
 
 def extended_families(bronze: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.ordering import number_keys
+from grantlake.core.ranking import best_per_group
+from grantlake.core.scratch import materialize
 from grantlake.functions.keys import exact_ratio
 from grantlake.functions.rules import title_in
 from grantlake.functions.text import words
 from grantlake.operators.documents import well_formed_documents
-from grantlake.operators.ordering import number_keys
-from grantlake.operators.ranking import best_per_group
 from grantlake.operators.words import drop_stop_words
-from grantlake.storage.scratch import materialize
 
 
 def _title_pairs(bronze: DataFrame, languages: tuple[str, ...]) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from grantlake.core.scratch import materialize
 from grantlake.functions import xml
 from grantlake.functions.paths import delivery_week
-from grantlake.storage.scratch import materialize
 
 #: Value types from the narrowest to the widest; each admits all values of those before it.
 VALUE_TYPES = ("none", "long", "double", "string")

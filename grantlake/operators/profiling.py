@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from grantlake.operators.frames import union_all
-from grantlake.storage.scratch import materialize
+from grantlake.core.frames import union_all
+from grantlake.core.scratch import materialize
 
 _PROFILE_SCHEMA = (
     "database_name string, table_name string, column_name string, n_rows bigint, n_columns int, "

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.scratch import materialize
 from grantlake.functions import rules
 from grantlake.functions.dates import compact_date
 from grantlake.functions.paths import region
@@ -15,7 +16,6 @@ from grantlake.operators.documents import (
     with_language_rules,
     with_positional_rules,
 )
-from grantlake.storage.scratch import materialize
 
 #: The field rules that silver relies on, each with the condition under which a document breaks it.
 FIELD_RULES = {

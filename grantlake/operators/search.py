@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlake.core.frames import union_all
+from grantlake.core.ordering import number_keys
+from grantlake.core.ranking import top_per_group
+from grantlake.core.scratch import materialize
 from grantlake.functions.keys import best_first
 from grantlake.functions.text import english_abstract, english_paragraphs, words
 from grantlake.operators.corpus import document_frequencies, term_frequencies
-from grantlake.operators.frames import union_all
-from grantlake.operators.ordering import number_keys
-from grantlake.operators.ranking import top_per_group
 from grantlake.operators.words import drop_english_stop_words, explode_words
-from grantlake.storage.scratch import materialize
 
 _WITHIN_YEARS = """(year_from IS NULL OR publication_year >= year_from)
     AND (year_to IS NULL OR publication_year <= year_to)"""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlake.core.scratch import materialize
 from grantlake.functions.paths import delivery_week
 from grantlake.operators.words import drop_english_stop_words, english_texts, explode_words, paragraphs
-from grantlake.storage.scratch import materialize
 
 # The partitions' word sketches are merged into this many, so that no task receives one from each of them.
 _N_SKETCHES = 256

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.neighbours import nearest_neighbours, unit_vector
+from grantlake.algorithms.neighbours import nearest_neighbours, unit_vector
+from grantlake.core.scratch import materialize
 from grantlake.operators.technical_terms import TechnicalTerms, find_technical_terms
-from grantlake.storage.scratch import materialize
 
 
 def _context_counts(terms: TechnicalTerms, reach: int) -> DataFrame:

@@ -5,11 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.partitioning import spread
+from grantlake.core.scratch import materialize
 from grantlake.functions.text import words
 from grantlake.operators.current import newest_qualified
-from grantlake.operators.partitioning import spread
 from grantlake.operators.words import drop_english_stop_words
-from grantlake.storage.scratch import materialize
 
 
 class TechnicalTerms(NamedTuple):

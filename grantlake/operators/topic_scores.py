@@ -7,11 +7,11 @@ topics are learned together by one join and one aggregation, whatever the size o
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlake.core.frames import few_values, union_all
+from grantlake.core.scratch import materialize
 from grantlake.errors import LakeError
 from grantlake.operators.corpus import document_count, term_frequencies
-from grantlake.operators.frames import few_values, union_all
 from grantlake.operators.topic_lists import list_entries, positive_entries, with_topic
-from grantlake.storage.scratch import materialize
 
 # Every document gets a row per topic, so the topics' names are part of the plan.
 _MAX_TOPICS = 10_000

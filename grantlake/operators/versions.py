@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.ordering import OrderedGroups
+from grantlake.core.partitioning import KeySkew
+from grantlake.core.scratch import materialize
 from grantlake.functions.keys import digest
 from grantlake.functions.paths import delivery_week
 from grantlake.functions.rules import title_in
 from grantlake.functions.text import english_abstract
 from grantlake.operators.current import current_documents, with_tie_breaker
 from grantlake.operators.documents import RULE_FIELDS, well_formed_documents, with_language_rules
-from grantlake.operators.ordering import OrderedGroups
-from grantlake.operators.partitioning import KeySkew
-from grantlake.storage.scratch import materialize
 
 _IN_DELIVERY_ORDER = OrderedGroups(["filename"], ["file_path", "tie_breaker"])
 _SEARCH_FIELDS = ("title", "abstract", "publication_year")

@@ -8,11 +8,11 @@ from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlake.core.partitioning import per_key
+from grantlake.core.ranking import top_per_group
+from grantlake.core.scratch import materialize
 from grantlake.functions.keys import exact_ratio
 from grantlake.functions.text import UNDETERMINED, WORD_PATTERN, words
-from grantlake.operators.partitioning import per_key
-from grantlake.operators.ranking import top_per_group
-from grantlake.storage.scratch import materialize
 
 
 def explode_words(rows: DataFrame, text: str = "text") -> DataFrame:

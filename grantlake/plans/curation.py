@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlake.core.partitioning import spread
 from grantlake.functions.text import english_abstract
 from grantlake.jobs import silver
 from grantlake.jobs.build import update_lake
-from grantlake.operators.partitioning import spread
 from grantlake.operators.versions import weekly_corrections
 from grantlake.sources.datasets import lake_over, read_bronze, read_dataset
 from grantlake.storage.tables import CURATED_DATA, DOCUMENT_HISTORY, QUALIFIED_DATA, RAW_DATA

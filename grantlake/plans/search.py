@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlake.core.partitioning import spread
 from grantlake.jobs import gold
 from grantlake.operators import search, synonyms
-from grantlake.operators.partitioning import spread
 from grantlake.sinks.search_index import read_published
 from grantlake.sources.datasets import lake_over, read_bronze, read_dataset, read_silver
 from grantlake.storage.tables import INVERTED_INDEX, QUALIFIED_DATA

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlake.core.scratch import scratch_folder
 from grantlake.jobs import topics
 from grantlake.operators import corpus, topic_lists
 from grantlake.sinks.exports import export_by
 from grantlake.sources.datasets import lake_over, read_dataset, read_silver
-from grantlake.storage.scratch import scratch_folder
 from grantlake.storage.tables import LIST_CLOSENESS, QUALIFIED_DATA, TOPIC_SCORES
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlake.core.partitioning import spread
 from grantlake.jobs import gold
 from grantlake.operators import corpus, sketches, themes, words
-from grantlake.operators.partitioning import spread
 from grantlake.sources.datasets import lake_over, read_dataset, read_silver
 from grantlake.storage.tables import DOCUMENT_CLUSTERS, QUALIFIED_DATA, VOCABULARY_SKETCHES, WORD_FREQUENCY
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.storage.folders import Folder, VersionedFolder
+from grantlake.core.folders import Folder, VersionedFolder
 
 
 def export_by(rows: DataFrame, column: str, folder: str) -> DataFrame:

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.core.folders import Folder, VersionedFolder, WorkFolder
+from grantlake.core.ranking import best_per_group
 from grantlake.errors import LakeError
-from grantlake.operators.ranking import best_per_group
-from grantlake.storage.folders import Folder, VersionedFolder, WorkFolder
 
 #: The sink that writes bulk files and contacts no server.
 BULK_FILES = "bulk"
@@ -73,12 +73,19 @@ def _read_bulk(folder: Folder) -> DataFrame:
 
 
 def publish(documents: DataFrame, index: SearchIndex) -> None:
-    """Replace the index's content by ``documents``. Bulk files take effect all at once, as a new version."""
+    """Replace the index's content by ``documents``. If they have a ``filename``, it becomes their id.
+
+    Bulk files take effect all at once, as a new version.
+    """
+    has_ids = "filename" in documents.columns
     if index.sink == BULK_FILES:
-        actions = documents.selectExpr("*", "'index' AS action", "string(NULL) AS filename")
+        ids = F.col("filename") if has_ids else F.lit(None).cast("string")
+        actions = documents.withColumns({"action": F.lit("index"), "filename": ids})
         VersionedFolder(index.files(documents.sparkSession)).publish(lambda path: _write_bulk(actions, index, path))
     else:
         server = {"es.nodes": index.nodes, "es.port": index.port, "es.nodes.wan.only": index.wan_only}
+        if has_ids:
+            server |= {"es.mapping.id": "filename", "es.mapping.exclude": "filename"}
         documents.write.save(index.name, format=index.sink, mode="overwrite", **server)
 
 

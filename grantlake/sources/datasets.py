@@ -1,8 +1,11 @@
-"""A data folder: the lake's inputs as Parquet, one file or folder ``<name>.parquet`` for each."""
+"""A data folder: the inputs of the named queries, one Parquet file or folder ``<name>.parquet`` for each.
+
+The root of a lake is a data folder too, in which its own tables stand for ``raw_data`` and ``qualified_data``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake.operators.partitioning import spread
+from grantlake.core.partitioning import spread
 from grantlake.storage.lake import Lake
 from grantlake.storage.tables import QUALIFIED_DATA, RAW_DATA, Table
 
@@ -16,15 +19,17 @@ SCHEMAS = {
     "stop_words": "lang string, word string",
     "saved_searches": "search_id bigint, query_text string, year_from int, year_to int",
 }
+_LAKE_TABLES = {table.name: table for table in (RAW_DATA, QUALIFIED_DATA)}
 
 
-def _location(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def _location(spark: SparkSession, data_dir: str, name: str) -> str:
+    version = Lake(spark, data_dir).versions(_LAKE_TABLES[name]).current() if name in _LAKE_TABLES else None
+    return version.path if version else f"{data_dir}/{name}.parquet"
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one data set under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_location(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name))
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +46,5 @@ def lake_over(spark: SparkSession, data_dir: str, *tables: Table) -> Lake:
     """Return a scratch lake whose ``tables`` start as the data sets of the same names, without a copy."""
     lake = Lake.in_scratch(spark)
     for table in tables:
-        lake.attach(table, _location(data_dir, table.name))
+        lake.attach(table, _location(spark, data_dir, table.name))
     return lake

@@ -1 +1 @@
-"""Where results are kept: the lake's tables, versioned output folders and scratch space."""
+"""The tables of the lake: their names and columns, their catalog entries, and how they are written."""

@@ -1,9 +1,9 @@
-"""Upserts by key that cost as much as the batch, not as much as the table."""
+"""Upserts by key that write only the batch, not the whole table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.ranking import best_per_group
+from grantlake.core.ranking import best_per_group
 from grantlake.storage.lake import Lake
 from grantlake.storage.tables import Table
 

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grantlake.core.folders import Folder, VersionedFolder, WorkFolder
+from grantlake.core.scratch import scratch_folder
 from grantlake.errors import AuditError, LakeError
 from grantlake.storage import catalog
-from grantlake.storage.folders import Folder, VersionedFolder, WorkFolder
-from grantlake.storage.scratch import scratch_folder
 from grantlake.storage.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -122,7 +122,10 @@ class Lake:
         self.draft(table, self._conform(table, rows)).replace()
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, all or none, and read them back. A known ``load_id`` adds nothing."""
+        """Add ``rows`` to the table, all or none, and read them back.
+
+        A known ``load_id`` adds nothing. Its rows are still computed, as a replayed stream needs for its state.
+        """
         draft = self.draft(table, self._conform(table, rows))
         draft.append(load_id)
         return draft.read(table)

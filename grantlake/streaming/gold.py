@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from grantlake.core.partitioning import thin_repeats
+from grantlake.core.scratch import materialize, scratch_space
 from grantlake.functions.keys import digest
-from grantlake.operators.partitioning import thin_repeats
 from grantlake.operators.search import matching_rows, search_documents
 from grantlake.operators.words import count_words, paragraphs
 from grantlake.sinks.search_index import ChangeFeed
 from grantlake.storage.keyed import KeyedTable
 from grantlake.storage.lake import Lake
-from grantlake.storage.scratch import materialize, scratch_space
 from grantlake.storage.tables import QUALIFIED_DATA, RUNNING_WORD_FREQUENCY, SEARCH_ALERTS
 from grantlake.streaming.runner import start_job
 

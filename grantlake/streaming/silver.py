@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from grantlake.core.scratch import materialize, scratch_space
 from grantlake.jobs.silver import draft_qualified
 from grantlake.operators.current import superseding_versions
 from grantlake.operators.documents import RULE_FIELDS, parse_documents, well_formed_documents, with_language_rules
 from grantlake.storage.keyed import KeyedTable
 from grantlake.storage.lake import Lake
-from grantlake.storage.scratch import materialize, scratch_space
 from grantlake.storage.tables import CURRENT_DOCUMENTS, RAW_DATA, STREAM_QUARANTINE
 from grantlake.streaming.runner import start_job
 

@@ -6,12 +6,12 @@ from collections import Counter
 import duckdb
 import pytest
 
+from grantlake.core.folders import Folder
 from grantlake.errors import AuditError
 from grantlake.jobs import bronze
 from grantlake.operators.profiling import file_balance
 from grantlake.plans.housekeeping import bronze_compaction, bronze_file_balance
 from grantlake.sources.datasets import read_dataset
-from grantlake.storage.folders import Folder
 from grantlake.storage.tables import RAW_DATA, UNPACK_QUARANTINE
 from tests.support import brute_force
 from tests.support.builders import tar

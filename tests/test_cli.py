@@ -1,9 +1,12 @@
 """The command line, from a landing folder to SQL on the finished lake."""
 
+import json
+
 import pytest
 
 from grantlake.cli import main
-from grantlake.storage.tables import RAW_DATA
+from grantlake.plans.contents import grant_dates
+from grantlake.storage.tables import DAILY_DELIVERIES, QUALIFIED_DATA, RAW_DATA
 from tests.support.builders import patent, tar
 
 
@@ -22,6 +25,37 @@ def test_a_lake_is_built_and_then_queried_by_sql(spark, lake, landing, tmp_path)
     assert dict(spark.read.parquet(output).collect()) == {"pump": 2, "moves": 2, "water": 2}
 
 
+def test_named_queries_read_the_current_tables_of_a_lake(spark, lake, landing):
+    main(["ingest", landing, lake.root.path])
+    main(["rebalance", lake.root.path])
+    assert [row.publication_year for row in grant_dates(spark, lake.root.path).collect()] == [2019, 2019]
+
+
+def test_the_landing_folder_is_monitored_and_held_against_bronze(spark, lake, landing, capsys):
+    main(["monitor", landing, lake.root.path])
+    assert spark.sql(f"SELECT sum(n_archives), sum(n_late) FROM {DAILY_DELIVERIES}").first() == (2, 2)
+    main(["ingest", landing, lake.root.path, "--first", "1"])
+    main(["reconcile", landing, lake.root.path])
+    shown = capsys.readouterr().out
+    assert shown.count("not_loaded") == 1 and "unlisted" not in shown
+
+
+def test_changes_address_the_ids_of_an_index_that_was_published_by_filename(lake, landing, tmp_path):
+    main(["ingest", landing, lake.root.path, "--first", "1"])
+    main(["qualify", lake.root.path])
+    main(["publish", lake.root.path, "--by-filename"])
+    main(["resume", landing, lake.root.path])
+    main(["merge", lake.root.path])
+
+    def actions(folder):
+        files = (tmp_path / "lake/search/patents" / folder).rglob("part-*")
+        return [json.loads(line) for file in files for line in file.read_text().splitlines()[::2]]
+
+    assert actions("v1") == [{"index": {"_index": "patents", "_id": "202401.xml"}}]
+    assert actions("sync") == [{"create": {"_index": "patents", "_id": "202402.xml"}}]
+    assert lake.read(QUALIFIED_DATA).count() == 2
+
+
 def test_a_trial_load_is_completed_and_a_doubled_one_repaired(lake, landing):
     steps = [
         (["ingest", landing, lake.root.path, "--first", "1"], 1),

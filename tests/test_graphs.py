@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from grantlake.operators.components import connected_components
-from grantlake.operators.graph import page_rank, shortest_distances
+from grantlake.algorithms.components import connected_components
+from grantlake.algorithms.graph import page_rank, shortest_distances
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame

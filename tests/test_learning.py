@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from grantlake.operators.neighbours import nearest_neighbours
+from grantlake.algorithms.neighbours import nearest_neighbours
 from grantlake.plans.search import search_synonym_suggestions
 from grantlake.plans.topics import topic_classifier, topic_positive_only_ranking
 from grantlake.plans.vocabulary import abstract_clusters, abstract_topic_trends

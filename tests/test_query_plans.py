@@ -26,7 +26,7 @@ def _scanned(rows) -> str:
 
 
 def test_listing_archives_leaves_their_content_unread(spark, table, sample):
-    for files in (table("archives"), list_files(spark, sample.path)):
+    for files in (table("archives"), list_files(spark, sample.path).withColumnRenamed("size", "length")):
         listing = describe_archives(files)
         assert "length" in _scanned(listing) and "content" not in _scanned(listing)
         assert "GreaterThan(length,0)" in plan_of(listing)

@@ -6,10 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from grantlake.algorithms.evaluation import roc_auc
+from grantlake.core.ordering import OrderedGroups
+from grantlake.core.partitioning import KeySkew, per_key, spread, thin_repeats
 from grantlake.operators.current import with_tie_breaker
-from grantlake.operators.evaluation import roc_auc
-from grantlake.operators.ordering import OrderedGroups
-from grantlake.operators.partitioning import KeySkew, per_key, spread, thin_repeats
 from grantlake.operators.search import inverted_index
 from grantlake.session import default_settings
 from tests.support.builders import qualified

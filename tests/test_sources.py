@@ -82,7 +82,7 @@ def test_a_trial_run_takes_the_first_archives_in_path_order(spark, landing):
 
 
 def test_the_listing_has_every_file_that_is_not_empty(spark, landing):
-    names = list_files(spark, landing).select(base_name("path"))
+    names = list_files(spark, landing).select("name")
     assert_same_rows(names, [("a.tgz",), ("a.tgz.md5",), ("b 100%.tgz",), ("c.tgz",)])
 
 
