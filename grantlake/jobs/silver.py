@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from grantlake.core.frames import union_all
 from grantlake.core.partitioning import spread
@@ -121,7 +120,7 @@ def save_schema(lake: Lake) -> None:
     lake.replace(tables.XML_LAYOUT, layout.infer_layout(_bronze(lake)))
 
 
-def load_schema(lake: Lake) -> StructType:
+def load_schema(lake: Lake) -> nested.XmlSchema:
     """Return the schema that an earlier :func:`save_schema` inferred."""
     return nested.layout_schema(lake.read(tables.XML_LAYOUT))
 

@@ -19,9 +19,9 @@ def applicant_names() -> Column:
     return F.array_distinct(names)
 
 
-def _items(item_type: str, values: str, categories: str | None = None) -> Column:
-    def item(value: Column, position: Column) -> Column:
-        category = F.get(categories, position) if categories else F.lit(None).cast("string")
+def _items(item_type: str, entries: str, has_category: bool = False) -> Column:
+    def item(entry: Column, position: Column) -> Column:
+        value, category = (entry["text"], entry["category"]) if has_category else (entry, F.lit(None).cast("string"))
         return F.struct(
             F.lit(item_type).alias("item_type"),
             position.alias("position"),
@@ -29,7 +29,7 @@ def _items(item_type: str, values: str, categories: str | None = None) -> Column
             category.alias("category"),
         )
 
-    return F.transform(values, item)
+    return F.transform(entries, item)
 
 
 def bibliography_items(bronze: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def bibliography_items(bronze: DataFrame) -> DataFrame:
     items = F.concat(
         _items("classification", "classifications"),
         _items("applicant", "applicants"),
-        _items("citation", "citations.text", "citations.category"),
+        _items("citation", "citations", has_category=True),
         _items("priority", "priority_claims"),
     )
     documents = current_documents(bronze, "classifications", "applicants", "citations", "priority_claims")

@@ -24,7 +24,7 @@ def term_frequencies(qualified: DataFrame, stop_words: DataFrame, wanted: DataFr
     """
 
     def count(rows: DataFrame) -> DataFrame:
-        texts = rows.select("filename", F.explode("texts").alias("text")).distinct()
+        texts = rows.select("filename", F.explode_outer("texts").alias("text")).distinct()
         found = drop_english_stop_words(explode_words(texts), stop_words)
         if wanted is not None:
             marked = found.join(wanted.selectExpr("word", "word AS wanted"), "word", "left")

@@ -1,6 +1,7 @@
 """Whole documents as nested rows, under a schema that is built from their inferred layout."""
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,19 @@ from grantlake.operators.layout import VALUE_TYPES
 
 # A schema has to fit into a query plan, so one with more paths than this is refused.
 _MAX_SCHEMA_PATHS = 100_000
+# An element this far below the root is kept whole, as XML text, so that one odd document cannot blow the schema up.
+_MAX_DEPTH = 12
 _NUMBER_TYPES = {"long": LongType(), "double": DoubleType()}
 
 
+class XmlSchema(NamedTuple):
+    """What ``from_xml`` needs to know of the documents."""
+
+    struct: StructType
+    #: The field for the text of an element that also has attributes or children.
+    value_tag: str
+
+
 @dataclass
 class _Node:
     """An element or, if its name starts with an underscore, an attribute."""
@@ -23,38 +34,47 @@ class _Node:
     value_type: str = "none"
     children: dict[str, "_Node"] = field(default_factory=dict)
 
-    def data_type(self) -> DataType:
+    def as_field(self, value_tag: str, depth: int) -> StructField:
+        item = self.item_type(value_tag, depth)
+        return StructField(self.name, ArrayType(item) if self.is_array else item)
+
+    def item_type(self, value_tag: str, depth: int) -> DataType:
         value = _NUMBER_TYPES.get(self.value_type, StringType())
-        if self.children:
-            fields = [StructField(child.name, child.data_type()) for child in self.children.values()]
-            if self.value_type != "none":
-                # Between child elements, an element's own text comes in several pieces.
-                is_mixed = any(not name.startswith("_") for name in self.children)
-                fields.append(StructField("_VALUE", ArrayType(StringType()) if is_mixed else value))
-            value = StructType(fields)
-        return ArrayType(value) if self.is_array else value
+        if not self.children:
+            return value
+        if depth >= _MAX_DEPTH:
+            return StringType()
+        fields = [child.as_field(value_tag, depth + 1) for child in self.children.values()]
+        if self.value_type != "none":
+            # Between child elements, an element's own text comes in several pieces.
+            is_mixed = any(not name.startswith("_") for name in self.children)
+            fields.append(StructField(value_tag, ArrayType(StringType()) if is_mixed else value))
+        return StructType(fields)
 
 
-def layout_schema(layout: DataFrame) -> StructType:
-    """Turn the result of :func:`grantlake.operators.layout.infer_layout` into a schema for ``from_xml``.
+def layout_schema(layout: DataFrame) -> XmlSchema:
+    """Turn the result of :func:`grantlake.operators.layout.infer_layout` into a schema.
 
-    As in Spark's own inference, all roots are merged, and so are names that differ only in case.
+    As in Spark's own inference, all roots are merged, and so are names that differ only in case. Text goes
+    into ``_VALUE`` or, if an attribute claims that name, into ``#text``, which no attribute can.
     """
     paths = layout.orderBy("xml_path").take(_MAX_SCHEMA_PATHS + 1)
     if len(paths) > _MAX_SCHEMA_PATHS:
         raise LakeError(f"the documents have more than {_MAX_SCHEMA_PATHS} paths, too many for one schema")
-    root = _Node("")
+    root, names = _Node(""), set()
     for path in paths:
         node = root
         for name in path.xml_path.replace("@", "_").split("/")[2:]:
             node = node.children.setdefault(name.lower(), _Node(name))
         node.is_array |= path.is_array
         node.value_type = max(node.value_type, path.value_type, key=VALUE_TYPES.index)
+        names.add(node.name.upper())
     root.children.setdefault("_corrupt_record", _Node("_corrupt_record"))
-    return root.data_type()
+    value_tag = "#text" if "_VALUE" in names else "_VALUE"
+    return XmlSchema(root.item_type(value_tag, depth=0), value_tag)
 
 
-def parse_nested(bronze: DataFrame, schema: StructType) -> DataFrame:
+def parse_nested(bronze: DataFrame, schema: XmlSchema) -> DataFrame:
     """Give each row's whole document as the nested ``parsed_xml``, with Spark's own XML parser."""
-    parsed = bronze.withColumn("parsed_xml", F.from_xml("xml_value", schema, {"mode": "PERMISSIVE"}))
-    return parsed.drop("xml_value")
+    parsed = F.from_xml("xml_value", schema.struct, {"mode": "PERMISSIVE", "valueTag": schema.value_tag})
+    return bronze.withColumn("parsed_xml", parsed).drop("xml_value")

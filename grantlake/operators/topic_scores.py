@@ -29,13 +29,15 @@ def is_held_out() -> Column:
 class _Vectors:
     """The documents' TF-IDF vectors, in three factors: ``tf`` per term, ``idf`` per word, ``norm`` per document.
 
-    The factors are applied after each aggregation, so the large table of terms is written only once.
+    The factors are applied after each aggregation, so the large table of terms is written only once. Words
+    and their ``idf`` are taken from the distinct filenames in ``learn_from``, or else from all documents.
     """
 
-    def __init__(self, qualified: DataFrame, stop_words: DataFrame) -> None:
+    def __init__(self, qualified: DataFrame, stop_words: DataFrame, learn_from: DataFrame | None = None) -> None:
         self._terms = materialize(term_frequencies(qualified, stop_words)).withColumn("tf", 1 + F.ln("tf"))
-        idf = F.ln((document_count(qualified) + 1) / F.col("count"))
-        self._words = materialize(self._terms.groupBy("word").count().select("word", idf.alias("idf")))
+        seen = self._terms if learn_from is None else self._terms.join(learn_from, "filename")
+        idf = F.ln((document_count(qualified if learn_from is None else seen) + 1) / F.col("count"))
+        self._words = materialize(seen.groupBy("word").count().select("word", idf.alias("idf")))
         self.documents = materialize(
             union_all([qualified.select("filename"), self._terms.join(self._words, "word")])
             .groupBy("filename")
@@ -76,16 +78,17 @@ def classify(qualified: DataFrame, lines: DataFrame, stop_words: DataFrame) -> D
     """Score each document from 0 to 1 for each topic that has training documents of both labels.
 
     0.5 lies midway between the centroids of the positive and the negative list. Files in both lists have no
-    ``label``, and those marked ``is_test`` take no part in learning.
+    ``label``. Neither these nor those marked ``is_test`` take any part in learning, not even with their words.
     """
-    vectors = _Vectors(qualified, stop_words)
-    labels = (
+    labels = materialize(
         with_topic(list_entries(lines))
         .where("topic IS NOT NULL")
         .groupBy("topic", "filename")
         .agg(F.when(F.count("*") == 1, F.min("label")).alias("label"))
     )
-    training = materialize(labels.where(F.isnotnull("label") & ~is_held_out()).join(vectors.documents, "filename"))
+    taught = labels.where(F.isnotnull("label") & ~is_held_out())
+    vectors = _Vectors(qualified, stop_words, learn_from=taught.select("filename").distinct())
+    training = materialize(taught.join(vectors.documents, "filename"))
     topics = _names(training.groupBy("topic").agg(F.count_distinct("label").alias("n_labels")).where("n_labels = 2"))
 
     mean, direction = F.col("mean"), F.col("direction")

@@ -95,6 +95,13 @@ def test_scores_do_not_depend_on_held_out_labels(spark, awkward, tmp_path, query
     assert_same_rows(with_labels, without.collect())
 
 
+def test_the_classifier_learns_nothing_from_the_texts_of_test_documents(spark, awkward, tmp_path):
+    kept = [row for row in awkward.qualified_data if not _is_held_out(row.filename)]
+    tables = {"qualified_data": kept, "stop_words": awkward.stop_words, "path_lists": awkward.path_lists}
+    without = topic_classifier(spark, DataFolder.write(tmp_path, tables).path)
+    assert_same_rows(topic_classifier(spark, awkward.path).where("NOT is_test"), without.collect())
+
+
 def test_clusters_are_balanced_and_hold_similar_documents(spark, sample):
     bags = _bags_of_words(sample)
     holders = Counter(word for bag in bags.values() for word in bag)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,13 @@ from grantlake.core.ordering import OrderedGroups
 from grantlake.core.partitioning import KeySkew, per_key, spread, thin_repeats
 from grantlake.operators.current import with_tie_breaker
 from grantlake.operators.search import inverted_index
+from grantlake.plans import equivalent_sql
+from grantlake.plans.landing import delivery_range_gaps
 from grantlake.session import default_settings
 from tests.support.builders import qualified
 from tests.support.compare import assert_same_rows
-from tests.support.frames import bronze_rows, english_stop_words, frame, silver_rows
+from tests.support.data_folder import DataFolder
+from tests.support.frames import bronze_rows, english_stop_words, frame, plan_of, silver_rows
 
 ROWS = [("hot" if n % 3 == 0 else f"key{n}", n) for n in range(6000)]
 
@@ -77,6 +81,15 @@ def test_ordered_groups_carry_totals_and_neighbours_across_slices():
     assert sliced.where("key = 'hot'").select("slice_no").distinct().count() > 3
 
 
+def test_gaps_and_overlaps_of_one_huge_delivery_run_across_slices(spark, tmp_path):
+    chance = random.Random(0)
+    names = [f"feed_202401_back_{n}_{n + chance.randrange(12)}.tgz" for n in chance.sample(range(3000), 600)]
+    data = DataFolder.write(tmp_path, {"mount_listing": [(name, name, 1, datetime(2024, 1, 1)) for name in names]})
+    issues = delivery_range_gaps(spark, data.path)
+    assert "slice_no" in plan_of(issues)
+    assert_same_rows(issues, data.sql(equivalent_sql("delivery_range_gaps"))[1])
+
+
 def test_only_repeated_members_carry_their_xml():
     bronze = bronze_rows(("a", "1.xml", "<x/>"), ("a", "1.xml", "<y/>"), ("b", "1.xml", "<z/>"))
     assert_same_rows(with_tie_breaker(bronze).select("tie_breaker"), [("<x/>",), ("<y/>",), ("",)])
