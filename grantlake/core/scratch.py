@@ -51,7 +51,9 @@ def scratch_space(spark: SparkSession, purpose: str) -> Iterator[WorkFolder]:
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders of this run. Call it once all results have been consumed."""
-    _run_folder(spark).discard()
+    for (application, _), folder in _run_folders.items():
+        if application == spark.sparkContext.applicationId:
+            folder.discard()
 
 
 def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:

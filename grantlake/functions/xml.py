@@ -64,15 +64,18 @@ def record(**fields: Field) -> Field:
     return Field(data_type, lambda element: tuple([read(element) for read in readers]))
 
 
-def _listen(parser, start=None, end=None, data=None) -> None:
+def _listen(
+    parser: "expat.XMLParserType", start: Callable, end: Callable | None = None, data: Callable | None = None
+) -> None:
+    """Set all three handlers. The parser's type is quoted because it would not survive the way to a task."""
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, data
 
 
-def _root(xml: bytes | None) -> Element | None:
+def _root(xml: bytes) -> Element | None:
     parser, builder = expat.ParserCreate("utf-8", intern=None), TreeBuilder()
     _listen(parser, builder.start, builder.end, builder.data)
     try:
-        parser.Parse(xml or b"", True)
+        parser.Parse(xml, True)
     except expat.ExpatError:
         return None
     return builder.close()
@@ -88,8 +91,10 @@ def parse_xml(xml: Column | str, field: Field) -> Column:
 
     @F.arrow_udf(field.data_type)
     def read_xml(values: pa.Array) -> pa.Array:
-        roots = map(_root, values.to_numpy(zero_copy_only=False))
-        return pa.array([None if root is None else read(root) for root in roots], arrow_type)
+        # Reruns leave copies of rows in bronze, and those within a batch are parsed once.
+        distinct = values.dictionary_encode()
+        roots = map(_root, distinct.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array([None if root is None else read(root) for root in roots], arrow_type).take(distinct.indices)
 
     # The result is deterministic; the mark keeps Spark from copying the parse into every filter above it.
     return read_xml.asNondeterministic()(text.cast("binary"))

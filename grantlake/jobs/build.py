@@ -64,9 +64,9 @@ def build_lake(
 def update_lake(lake: Lake, archives: DataFrame, stop_words: DataFrame, update_id: str) -> DataFrame:
     """Take a delivery into a lake that has been built, and return the index.
 
-    Only the members that bronze lacks are loaded, parsed and merged into silver; gold is then written anew.
-    Calling again with the same ``update_id``, such as the delivery week, continues after the last finished
-    layer.
+    All ``archives`` are unpacked, so pass only the delivery's. The members that bronze lacks are loaded, parsed
+    and merged into silver, and gold is then written anew. Calling again with the same ``update_id``, such as
+    the delivery week, continues after the last finished layer.
     """
     run = f"update-{update_id}"
     layers = {

@@ -51,5 +51,8 @@ def saved_search_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_synonym_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest for each technical word the five that are used most like it, for widening searches."""
+    """Suggest for each technical word the five that are used most like it, for widening searches.
+
+    Gives ``word``, ``rank``, ``suggestion`` and the cosine ``similarity`` of the two words' contexts.
+    """
     return synonyms.related_words(read_silver(spark, data_dir), read_dataset(spark, data_dir, "stop_words"))

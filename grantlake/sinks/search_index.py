@@ -18,6 +18,7 @@ BULK_FILES = "bulk"
 #: The format name of the Elasticsearch connector, whose jar must be on the class path.
 ELASTICSEARCH = "org.elasticsearch.spark.sql"
 
+_FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml")
 # The fields of a document in the index.
 _FIELDS = {"abstract": "string", "title": "string", "publication_year": "int"}
 # JSON ignores the space. It lets Spark split the files between actions when it reads them back.
@@ -82,6 +83,8 @@ def publish(documents: DataFrame, index: SearchIndex) -> None:
         ids = F.col("filename") if has_ids else F.lit(None).cast("string")
         actions = documents.withColumns({"action": F.lit("index"), "filename": ids})
         VersionedFolder(index.files(documents.sparkSession)).publish(lambda path: _write_bulk(actions, index, path))
+    elif index.sink.lower() in _FILE_FORMATS:
+        raise LakeError(f"{index.sink} is no search connector, and would overwrite a folder named {index.name}")
     else:
         server = {"es.nodes": index.nodes, "es.port": index.port, "es.nodes.wan.only": index.wan_only}
         if has_ids:

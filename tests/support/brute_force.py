@@ -580,7 +580,7 @@ def read_archive(content):
         offset += 512 + -(-size // 512) * 512
         if kind in "Lx":
             long_name = body.rstrip(b"\0") if kind == "L" else (re.findall(rb" path=(.*)\n", body) or [None])[0]
-        elif len(body) == size:
+        elif kind not in "Kg" and len(body) == size:
             name, long_name = long_name or header[:100].rstrip(b"\0"), None
             entries.append((name.decode().rstrip("/"), kinds.get(kind, "other"), body))
     return compression, entries, bool(content) and not (is_whole and header == bytes(512))

@@ -56,6 +56,8 @@ def tar(members: Iterable[tuple], compression: str = "gz", tar_format: int = tar
             data = content.encode() if isinstance(content, str) else content
             member = tarfile.TarInfo(name)
             member.size, member.type = len(data), kind[0] if kind else tarfile.REGTYPE
+            if member.issym():
+                member.linkname = "a-target-that-needs-a-header-of-its-own/" * 4
             archive.addfile(member, io.BytesIO(data))
     return packed.getvalue()
 

@@ -74,6 +74,7 @@ def _deliver(lake, *rows):
 def test_word_counts_follow_corrections_and_ignore_late_old_versions(lake):
     assert _deliver(lake, ("2", "x", _about("the pump seal")), ("2", "y", _about("pump"))) == {"pump": 2, "seal": 1}
     assert _deliver(lake, ("2", "x", _about("valve pump")), ("1", "y", _about("stale"))) == {"pump": 2, "valve": 1}
+    # The cut-off text is made up for this test.
     assert _deliver(lake, ("3", "x", "<cut"), ("3", "y", _about("Pumpe", "de"))) == {"pump": 1, "valve": 1}
 
 

@@ -53,6 +53,11 @@ def test_a_connector_gets_the_server_settings(spark, monkeypatch):
     assert saved == {"grants": {"format": ELASTICSEARCH, "mode": "overwrite", **server}}
 
 
+def test_a_file_format_is_not_taken_for_a_connector(spark, tmp_path):
+    with pytest.raises(LakeError, match="no search connector"):
+        publish(frame(DOCUMENT, []), SearchIndex(str(tmp_path), "json"))
+
+
 @pytest.mark.parametrize(
     ("action", "following"),
     [
