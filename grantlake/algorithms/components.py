@@ -14,21 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.partitioning import in_chunks
 from grantlake.core.scratch import materialize, scratch_space
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    pending = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        pending = table if pending is None else pa.concat_tables([pending, table])
-        while pending.num_rows >= n_rows:
-            yield pending.slice(0, n_rows)
-            pending = pending.slice(n_rows)
-    if pending is not None and pending.num_rows:
-        yield pending
-
-
 def _local_leaders(edges: pa.Table, seed: int) -> pa.RecordBatch:
     """Pair each node with the leader of its component within these edges: the node with the least hash."""
     ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
@@ -49,7 +38,7 @@ def _elect_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     """Give each node the sorted leaders of the chunks that it occurs in, so at most one per chunk."""
 
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_local_leaders(chunk, seed) for chunk in _chunks(batches, chunk_edges))
+        return (_local_leaders(chunk, seed) for chunk in in_chunks(batches, chunk_edges))
 
     # Rebalancing splits the edges of a hub. Sorting makes a retried task cut the same chunks.
     return (

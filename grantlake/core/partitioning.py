@@ -29,6 +29,19 @@ def even_out(rows: DataFrame, n_files: int | None = None) -> DataFrame:
     return rows.hint("rebalance") if n_files is None else rows.repartition(n_files)
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Regroup the batches of a task into tables of ``n_rows`` rows, and a last one of the rest."""
+    pending = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        pending = table if pending is None else pa.concat_tables([pending, table])
+        while pending.num_rows >= n_rows:
+            yield pending.slice(0, n_rows)
+            pending = pending.slice(n_rows)
+    if pending is not None and pending.num_rows:
+        yield pending
+
+
 def thin_repeats(rows: DataFrame) -> DataFrame:
     """Drop the repeated rows within each Arrow batch, without a shuffle.
 
