@@ -1,8 +1,20 @@
-"""The tables of a corpus folder, one Parquet file or folder ``<name>.parquet`` for each."""
+"""The inputs of the named queries and of the pipeline: a corpus folder's tables, and the models that go with them.
+
+A corpus folder has one Parquet file or folder ``<name>.parquet`` for each table.
+"""
+
+import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.core.partitioning import spread
+from grantlake.llm.bpe_transducer import Tokenizer
+from grantlake.llm.noisy_or import NoisyOrModel
+from grantlake.llm.tokenizer_file import load_tokenizer
+from grantlake.llm.toxicity import is_held_out, train_toxicity
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,3 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan ``documents`` in enough partitions to keep every core busy."""
     return spread(read_table(spark, data_dir, "documents"))
+
+
+def corpus_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
+    """Load ``TOKENIZER_FILE`` from a folder, by default the one in the environment variable ``TOKENIZER_DIR``."""
+    return load_tokenizer(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> NoisyOrModel:
+    """Train the toxicity model on the folder's labels, except those that are held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)

@@ -1,4 +1,8 @@
-"""DataFrame helpers that the corpus operators share."""
+"""DataFrame helpers that the corpus operators share.
+
+The operators mark their Arrow functions as nondeterministic. They are not, but the mark keeps Catalyst from
+copying such a function into every filter on its result.
+"""
 
 import pickle
 from collections.abc import Callable
@@ -28,6 +32,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The same with U+FFFD for any bytes that are no UTF-8, which Spark tolerates and Python does not."""
+    return F.make_valid_utf8(whole_text())
+
+
 def document_key() -> list[Column]:
     """The values of ``DOCUMENT_KEY``. The hash only has to tell apart the texts of one id."""
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
@@ -42,6 +51,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """Make a column of ``value`` that Catalyst cannot copy into later filters, as it would a plain projection."""
+    return F.explode(F.array(value))
+
+
 def positions(count: Column) -> Column:
     """The array ``0 .. count - 1``, which is empty unless ``count`` is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
@@ -58,10 +72,37 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     name = unused_name(rows, "fields")
-    packed = rows.withColumn(name, fields)
+    packed = rows.withColumn(name, once(fields))
     return packed.withColumns({field: packed[name][field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def keeping_columns(docs: DataFrame, operate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let an operator filter ``docs`` or change their texts, and return exactly their own columns.
+
+    The other columns travel packed, so one that is named like a result of the operator keeps its values.
+    """
+    others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name != "text"]
+    result = operate(docs.select("doc_id", "text", F.struct(*others).alias("packed")))
+    return result.select(*("text" if name == "text" else F.col("packed")[name].alias(name) for name in docs.columns))
+
+
+def _is_document(key: Column) -> Column:
+    doc_id, text_hash = document_key()
+    return doc_id.eqNullSafe(key["doc_id"]) & (text_hash == key["text_hash"])
+
+
+def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows of ``docs`` whose ``DOCUMENT_KEY`` is in ``wanted``."""
+    name = unused_name(docs, "wanted")
+    return docs.join(wanted.select(F.struct(*DOCUMENT_KEY).alias(name)), _is_document(F.col(name)), "left_semi")
+
+
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the ``text`` to the rows of ``wanted``, once for each row of ``docs`` with their ``DOCUMENT_KEY``."""
+    joined = docs.select("doc_id", "text").join(wanted.select(F.struct("*").alias("row")), _is_document(F.col("row")))
+    return joined.select("row.*", whole_text().alias("text"))
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
     """Add to ``docs`` the fields of the struct that ``derive`` makes of each document's row of ``findings``.
 
@@ -69,11 +110,8 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
     Copies of a text have different keys, so they do not meet in one task.
     """
     name = unused_name(docs, "finding")
-    doc_id, text_hash = document_key()
-    finding = F.col(name)
-    same_document = doc_id.eqNullSafe(finding["doc_id"]) & (text_hash == finding["text_hash"])
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same_document, "left")
-    return with_fields(joined, derive(finding)).drop(name)
+    joined = docs.join(findings.select(F.struct("*").alias(name)), _is_document(F.col(name)), "left")
+    return with_fields(joined, derive(F.col(name))).drop(name)
 
 
 def store(rows: DataFrame, within: Folder | None = None) -> DataFrame:

@@ -3,12 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.llm.bpe import round_trip
 from grantlake.llm.chat_format import rotate_perspectives
-from grantlake.llm.datasets import read_documents, read_table
+from grantlake.llm.datasets import corpus_tokenizer, read_documents, read_table, toxicity_model
+from grantlake.llm.decontamination import find_leaks
 from grantlake.llm.host_quality import judge_documents
+from grantlake.llm.jaccard_join import Similarity, similarity_components
 from grantlake.llm.license_scan import scan_licenses
 from grantlake.llm.line_dedup import remove_repeated_lines
 from grantlake.llm.sharding import assign_shards
+from grantlake.llm.suffix_dedup import remove_repeated_substrings
+from grantlake.llm.toxicity import is_held_out, score_toxicity
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, and a digest of what is left."""
+    return remove_repeated_substrings(read_documents(spark, data_dir), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +32,16 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
+    return round_trip(read_documents(spark, data_dir).select("doc_id", "text"), corpus_tokenizer()).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 16 shards of nearly equal bytes.
 
@@ -27,6 +53,18 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and where."""
+    searched = find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return searched.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_leaks"), "leaks")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where a Jaccard index of 0.9 over three-word shingles makes a link."""
+    components = similarity_components(read_documents(spark, data_dir), Similarity(width=3, threshold=0.9))
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares."""
     return scan_licenses(read_documents(spark, data_dir)).select("doc_id", "license", "dice", "licenses")
@@ -37,6 +75,17 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, and whether its label was kept from the model."""
+    return score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        F.col("is_toxic").cast("int").alias("predicted"),
+        "offending_sentences",
+    )
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and whether it is kept, with its source as the host."""
     judged = judge_documents(read_documents(spark, data_dir), host=F.col("source"))
