@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.core.partitioning import in_chunks
+from grantlake.core.partitioning import in_chunks, skew_join
 from grantlake.core.scratch import materialize, scratch_space
 
 
@@ -62,6 +62,6 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
 
         labels = levels.pop()
         for level in reversed(levels):
-            merged = level.join(labels.toDF("component", "merged_into"), "component", "left")
+            merged = skew_join(level, labels.toDF("component", "merged_into"), "component", "left")
             labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
         return materialize(labels)

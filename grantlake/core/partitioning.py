@@ -63,11 +63,11 @@ class KeySkew:
     itself. That takes in a few small keys too, and never only a part of a key.
     """
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_buckets = max(_MIN_BUCKETS, n_partitions)
-        self._key = key
-        self._bucket = F.pmod(F.xxhash64(key), n_buckets)
+        self._keys = list(keys)
+        self._bucket = F.pmod(F.xxhash64(*keys), n_buckets)
         sizes = dict(rows.groupBy(self._bucket).count().collect())
         n_rows = sum(sizes.values())
         limit = max(_MIN_CROWDED_ROWS, _CROWDED_FACTOR * n_rows / n_buckets, n_rows / n_partitions / 2)
@@ -89,13 +89,31 @@ class KeySkew:
         a copy of the key's lookup rows.
         """
         if self.is_even:
-            return rows.join(lookup, self._key, how)
+            return rows.join(lookup, self._keys, how)
         parts = F.map_from_arrays(F.lit(list(self._n_parts)), F.lit(list(self._n_parts.values())))
         n_parts = F.coalesce(parts[self._bucket.cast("int")], F.lit(1))
         # The row's values spread different rows, and the number of its input partition spreads copies.
         salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_parts))
         copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        return salted.join(copied, [self._key, "salt"], how).drop("salt")
+        return salted.join(copied, [*self._keys, "salt"], how).drop("salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether Spark would broadcast these rows by itself, going by the size that it knows of them."""
+    execution = rows._jdf.queryExecution()
+    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(execution.optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join as :meth:`KeySkew.join` does, so that on any session no task gets all rows of a crowded key.
+
+    If ``lookup`` is small enough to be broadcast, ``rows`` are not shuffled and need not be measured.
+    """
+    keys = [on] if isinstance(on, str) else on
+    if _fits_broadcast(lookup):
+        return rows.join(lookup, keys, how)
+    return KeySkew(rows, *keys).join(rows, lookup, how)
 
 
 def per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:

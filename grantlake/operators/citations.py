@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grantlake.algorithms import graph
 from grantlake.core.ordering import number_keys
+from grantlake.core.partitioning import skew_join
 from grantlake.core.scratch import materialize
 from grantlake.functions.dates import compact_date
 from grantlake.operators.bibliography import subclasses
@@ -50,7 +51,7 @@ def influence(bronze: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     # The iterations join on numbers, which are far cheaper to shuffle and compare than the texts.
     nodes = number_keys(citations.select(F.col("citing").alias("doc_number")), "node")
     links = materialize(
-        citations.join(nodes.toDF("cited", "target"), "cited")
+        skew_join(citations, nodes.toDF("cited", "target"), "cited")
         .join(nodes.toDF("citing", "node"), "citing")
         .select("node", "target")
     )
@@ -78,12 +79,12 @@ def _citation_edges(bears: DataFrame, cites: DataFrame) -> DataFrame:
     """
     only_bearer = F.when(F.count("*") == 1, F.min("filename"))
     bearers = materialize(bears.groupBy("number").agg(only_bearer.alias("only_bearer")))
-    citing = cites.join(bearers, "number").select(
+    citing = skew_join(cites, bearers, "number").select(
         _document_node("filename").alias("node"),
         F.coalesce(_document_node("only_bearer"), _number_node("number")).alias("target"),
         F.lit(1).alias("length"),
     )
-    sharing = bears.join(bearers.where("only_bearer IS NULL"), "number").select(
+    sharing = skew_join(bears, bearers.where("only_bearer IS NULL"), "number").select(
         _number_node("number").alias("node"), _document_node("filename").alias("target"), F.lit(0).alias("length")
     )
     return materialize(citing.unionByName(sharing))
@@ -125,11 +126,10 @@ def subclass_flows(bronze: DataFrame) -> DataFrame:
         .agg(F.min("subclass").alias("subclass"), F.min("filed_on").alias("filed_on"))
         .where("subclass IS NOT NULL")
     )
+    links = versions.select(F.col("doc_number").alias("citing"), F.explode("cites").alias("cited")).distinct()
     return (
-        versions.select(F.col("doc_number").alias("citing"), F.explode("cites").alias("cited"))
-        .distinct()
+        skew_join(links, publications.toDF("cited", "cited_subclass", "cited_filed_on"), "cited")
         .join(publications.toDF("citing", "citing_subclass", "citing_filed_on"), "citing")
-        .join(publications.toDF("cited", "cited_subclass", "cited_filed_on"), "cited")
         .groupBy("citing_subclass", "cited_subclass")
         .agg(
             F.count("*").alias("n_citations"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.core.frames import union_all
-from grantlake.core.partitioning import per_key
+from grantlake.core.partitioning import per_key, skew_join
 from grantlake.core.ranking import top_per_group
 from grantlake.core.scratch import materialize
 from grantlake.functions.keys import best_first
@@ -49,7 +49,7 @@ def keywords(qualified: DataFrame, stop_words: DataFrame, k: int = 5) -> DataFra
     """Rank each document's ``k`` most characteristic words by TF-IDF."""
     terms = materialize(term_frequencies(qualified, stop_words))
     score = F.col("tf") * F.ln(document_count(qualified) / F.col("df"))
-    scored = terms.join(document_frequencies(terms), "word").withColumn("score", score)
+    scored = skew_join(terms, document_frequencies(terms), "word").withColumn("score", score)
     ranked = top_per_group(scored, ["filename"], [best_first("score"), "word"], k)
     return ranked.select("filename", "rank", "word", "tf", "df", "score")
 

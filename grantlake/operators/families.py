@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.algorithms.components import connected_components
+from grantlake.core.partitioning import skew_join
 from grantlake.core.ranking import best_per_group
 from grantlake.core.scratch import materialize
 from grantlake.functions.rules import title_in
@@ -30,7 +31,7 @@ def extended_families(bronze: DataFrame) -> DataFrame:
         .selectExpr("substr(node, 2) AS filename", "component")
     )
     families = members.groupBy("component").agg(F.min("filename").alias("family_id"), F.count("*").alias("family_size"))
-    return members.join(materialize(families), "component").drop("component")
+    return skew_join(members, materialize(families), "component").drop("component")
 
 
 def borrowed_titles(bronze: DataFrame) -> DataFrame:
@@ -42,9 +43,6 @@ def borrowed_titles(bronze: DataFrame) -> DataFrame:
     titles = current_documents(bronze, "titles").select("filename", title_in("en").alias("title"))
     members = materialize(extended_families(bronze).join(titles, "filename"))
     lenders = best_per_group(members.where("title IS NOT NULL"), ["family_id"], ["filename"])
-    return (
-        members.where("title IS NULL")
-        .select("filename", "family_id", "family_size")
-        .join(materialize(lenders.selectExpr("family_id", "filename AS lender", "title")), "family_id")
-        .select("filename", "family_id", "family_size", "lender", "title")
-    )
+    untitled = members.where("title IS NULL").select("filename", "family_id", "family_size")
+    offers = materialize(lenders.selectExpr("family_id", "filename AS lender", "title"))
+    return skew_join(untitled, offers, "family_id").select("filename", "family_id", "family_size", "lender", "title")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.core.ordering import number_keys
+from grantlake.core.partitioning import skew_join
 from grantlake.core.ranking import best_per_group
 from grantlake.core.scratch import materialize
 from grantlake.functions.keys import exact_ratio
@@ -51,12 +52,10 @@ def translations(
     english = _side(vocabulary.where("lang = 'en'"), "english")
     foreign = _side(vocabulary.where("lang <> 'en'"), "foreign")
     n_pairs, n_apart = F.col("n_pairs"), F.col("english_count") + F.col("foreign_count")
+    for word, frequent in (("english_word", english), ("foreign_word", foreign)):
+        pairs = skew_join(pairs.withColumn(word, F.explode(f"{word}s")).drop(f"{word}s"), frequent, ["glossary", word])
     together = (
-        pairs.withColumn("english_word", F.explode("english_words"))
-        .join(english, ["glossary", "english_word"])
-        .withColumn("foreign_word", F.explode("foreign_words"))
-        .join(foreign, ["glossary", "foreign_word"])
-        .groupBy("english_number", "foreign_number")
+        pairs.groupBy("english_number", "foreign_number")
         .agg(F.count("*").alias("n_pairs"))
         .where(n_pairs >= min_pairs)
         .join(foreign.withColumnRenamed("glossary", "lang"), "foreign_number")

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from grantlake.core.frames import union_all
 from grantlake.core.ordering import number_keys
+from grantlake.core.partitioning import skew_join
 from grantlake.core.ranking import top_per_group
 from grantlake.core.scratch import materialize
 from grantlake.functions.keys import best_first
 from grantlake.functions.text import english_abstract, english_paragraphs, words
-from grantlake.operators.corpus import document_frequencies, term_frequencies
+from grantlake.operators.corpus import term_frequencies
 from grantlake.operators.words import drop_english_stop_words, explode_words
 
 _WITHIN_YEARS = """(year_from IS NULL OR publication_year >= year_from)
@@ -90,10 +91,10 @@ def ranked_hits(
     postings, tf, df = counts.where("word IS NOT NULL"), F.col("tf"), F.col("df")
     rarity = F.ln(1 + (n_documents - df + 0.5) / (df + 0.5))
     saturation = tf / (tf + k1 * (1 - b + b * F.col("length") / mean_length))
+    rated_terms = materialize(terms.join(postings.groupBy("word").agg(F.count("*").alias("df")), "word"))
     scores = (
-        postings.join(document_frequencies(postings), "word")
+        skew_join(postings, rated_terms, "word")
         .join(documents, "filename")
-        .join(terms, "word")
         .where(_WITHIN_YEARS)
         .groupBy("search_id", "filename")
         .agg(F.sum(rarity * saturation).alias("score"))
@@ -118,8 +119,7 @@ def matching_rows(qualified: DataFrame, searches: DataFrame, stop_words: DataFra
     """
     n_terms = F.count("*").over(Window.partitionBy("search_id"))
     return (
-        _row_words(qualified)
-        .join(search_terms(searches, stop_words).withColumn("n_terms", n_terms), "word")
+        skew_join(_row_words(qualified), search_terms(searches, stop_words).withColumn("n_terms", n_terms), "word")
         .where(_WITHIN_YEARS)
         .groupBy("search_id", "filename", "publication_year", "wording", "n_terms")
         .agg(F.size(F.collect_set("word")).alias("n_found"))
@@ -137,7 +137,8 @@ def year_facets(qualified: DataFrame, searches: DataFrame, stop_words: DataFrame
 def diagnose_searches(qualified: DataFrame, searches: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Count each search's words and matching documents, and tell why it finds nothing if it does not."""
     terms = search_terms(searches, stop_words)
-    known = _row_words(qualified).join(terms, "word", "left_semi").select("word", F.lit(True).alias("is_known"))
+    asked = skew_join(_row_words(qualified), terms.select("word"), "word", "left_semi")
+    known = asked.select("word", F.lit(True).alias("is_known"))
     wording = (
         terms.join(known.distinct(), "word", "left")
         .groupBy("search_id")

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 
 from grantlake.algorithms.evaluation import roc_auc
 from grantlake.core.ordering import OrderedGroups
-from grantlake.core.partitioning import KeySkew, per_key, spread, thin_repeats
+from grantlake.core.partitioning import KeySkew, per_key, skew_join, spread, thin_repeats
+from grantlake.operators import citations, corpus, families, search
 from grantlake.operators.current import with_tie_breaker
 from grantlake.operators.search import inverted_index
 from grantlake.plans import equivalent_sql
 from grantlake.plans.landing import delivery_range_gaps
 from grantlake.session import default_settings
-from tests.support.builders import qualified
+from grantlake.sources.datasets import SCHEMAS
+from tests.support.builders import patent, qualified
 from tests.support.compare import assert_same_rows
 from tests.support.data_folder import DataFolder
 from tests.support.frames import bronze_rows, english_stop_words, frame, plan_of, silver_rows
@@ -57,6 +60,52 @@ def test_a_salted_join_splits_the_hot_key_and_loses_no_match():
     assert _largest_share(joined) < 0.2 < _largest_share(rows.join(lookup, "key"))
 
 
+def test_a_salted_join_on_two_columns_keeps_each_unmatched_row_once():
+    rows = frame("key string, n int", ROWS).withColumn("kind", F.lit("a"))
+    lookup = frame("key string, kind string", [("hot", "b"), ("key1", "a")])
+    assert_same_rows(skew_join(rows, lookup, ["key", "kind"], "left_anti").select("key", "n"), ROWS[:1] + ROWS[2:])
+
+
+def _crowded_silver():
+    return silver_rows(*(qualified(f"{n}.xml", f"pump a{n} b{n}") for n in range(1500))), english_stop_words()
+
+
+def _crowded_bronze():
+    documents = (patent(f"N{n}", claims=[f"P{n % 3 and n}"], cites=[(f"N{n % 3 and n - 1}", "X")]) for n in range(3000))
+    return bronze_rows(*(("a", f"{n}.xml", document) for n, document in enumerate(documents)))
+
+
+def _crowded_search():
+    documents, stop_words = _crowded_silver()
+    return search.ranked_hits(documents, frame(SCHEMAS["saved_searches"], [(1, "pump", None, None)]), stop_words)
+
+
+@pytest.mark.parametrize(
+    ("report", "key", "n_rows"),
+    [
+        (lambda: corpus.keywords(*_crowded_silver()), "word", 4500),
+        (_crowded_search, "word", 10),
+        (lambda: citations.influence(_crowded_bronze(), iterations=1), "cited", 3000),
+        (lambda: families.extended_families(_crowded_bronze()), "component", 3000),
+    ],
+    ids=["keywords", "search", "citations", "families"],
+)
+def test_no_task_gets_all_rows_of_a_common_word_a_much_cited_number_or_a_large_family(monkeypatch, report, key, n_rows):
+    joins, join = [], KeySkew.join
+
+    def recorded(*arguments):
+        joins.append(join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(KeySkew, "join", recorded)
+    assert report().count() == n_rows
+    joined = next(rows for rows in reversed(joins) if rows.columns[0] == key)
+    placed = Counter(map(tuple, joined.select(key, F.spark_partition_id()).collect()))
+    ((hot, n_hot),) = Counter(value for value, _ in placed.elements()).most_common(1)
+    assert n_hot >= 999
+    assert max(n for (value, _), n in placed.items() if value == hot) < n_hot / 2
+
+
 def test_work_per_key_does_not_gather_the_hot_key():
     distinct = per_key(frame("key string, n int", ROWS * 2), "key", lambda rows: rows.distinct())
     assert_same_rows(distinct, ROWS)
