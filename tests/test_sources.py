@@ -1,17 +1,25 @@
 """Reading archives, loose XML files and lists from real folders. All damage is made up for the tests."""
 
+import bz2
+import hashlib
 import io
+import lzma
 import random
 import tarfile
+import zlib
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from grantlake.errors import LakeError
 from grantlake.functions.paths import base_name
+from grantlake.operators.deliveries import archive_health, member_inventory
 from grantlake.operators.documents import scan_loose_documents
+from grantlake.session import default_settings
+from grantlake.sources import archives, binary_files
 from grantlake.sources.archives import iter_entries, register_sql_functions, unpack
-from grantlake.sources.binary_files import INLINE_BYTES, list_files, read_files
+from grantlake.sources.binary_files import list_files, read_files
 from grantlake.sources.stop_words import read_stop_words
 from grantlake.sources.topic_lists import read_topic_lists
 from tests.support.builders import ROOT, patent, tar
@@ -42,6 +50,60 @@ def test_a_cut_archive_gives_whole_leading_members_and_never_hides_a_loss(member
     assert outcome == "damaged" or found == members
 
 
+def _garbled_after(plain: bytes, compression: str) -> bytes:
+    """Compress the bytes, and let an invalid block follow where the stream should go on."""
+    if compression == "gz":
+        packer = zlib.compressobj(wbits=31)
+        sound = packer.compress(plain) + packer.flush(zlib.Z_FULL_FLUSH)
+    elif compression == "bz2":
+        sound = bz2.compress(plain)[:-9]
+    else:
+        sound = lzma.compress(plain)[:-24]
+    return sound + b"\xff" * 200_000
+
+
+@pytest.mark.parametrize("compression", ["gz", "bz2", "xz"])
+@pytest.mark.parametrize(("n_sound", "size"), [(3, 512), (5, 700), (9, 40_960)])
+def test_a_garbled_archive_gives_exactly_the_members_before_the_damage(compression, n_sound, size):
+    members = [(f"{n}.xml", random.Random(n).randbytes(size)) for n in range(12)]
+    plain = tar(members, "")
+    end = plain.index(members[n_sound - 1][1]) + size
+    assert _read(_garbled_after(plain[:end], compression)) == (members[:n_sound], "damaged")
+    assert _read(_garbled_after(plain[: end - 1], compression)) == (members[: n_sound - 1], "damaged")
+
+
+def test_a_garbled_archive_adds_one_error_row(spark):
+    garbled = _garbled_after(tar([("a.xml", "one"), ("b.xml", "two")], "")[:1024], "gz")
+    members = unpack(frame("path string, content binary", [("a", garbled)])).select("filename", "xml_value", "error")
+    assert_same_rows(members, [("a.xml", "one", None), ("Error", "", "archive")])
+
+
+def test_streams_that_follow_each_other_are_one_archive():
+    plain = tar([("a.xml", "one"), ("b.xml", "two")], "")
+    packed = lzma.compress(plain[:700]) + bytes(4) + lzma.compress(plain[700:])
+    assert _read(packed) == ([("a.xml", b"one"), ("b.xml", b"two")], "complete")
+
+
+def test_a_member_of_more_than_a_gigabyte_is_described_to_its_last_byte(spark, tmp_path):
+    member, checksum = tarfile.TarInfo("huge.xml"), hashlib.sha256()
+    member.size = (1 << 30) + 512
+    with open(tmp_path / "huge.tgz", "wb") as sparse:
+        sparse.write(member.tobuf())
+        sparse.seek(1 << 30, io.SEEK_CUR)
+        sparse.write(b"\xff" * 512 + bytes(1024))
+    for chunk in [bytes(1 << 20)] * 1024 + [b"\xff" * 512]:
+        checksum.update(chunk)
+    files = read_files(spark, str(tmp_path))
+    assert member_inventory(files).select("n_bytes", "sha256").collect() == [(member.size, checksum.hexdigest())]
+    assert archive_health(files).select("status", "n_bad_encoding").collect() == [("bad_encoding", 1)]
+
+
+def test_a_member_that_spark_cannot_store_is_refused_loudly(monkeypatch):
+    monkeypatch.setattr(archives, "_SPARK_VALUE_BYTES", 2)
+    with pytest.raises(LakeError, match="a.xml has 3 bytes"):
+        _read(tar([("a.xml", "one")]))
+
+
 def test_a_wrong_checksum_marks_the_archive_as_damaged():
     packed = bytearray(tar([("a.xml", "text")]))
     packed[-6] ^= 1
@@ -69,13 +131,22 @@ def landing(tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("inline_bytes", [INLINE_BYTES, 0], ids=["loaded", "streamed"])
-def test_archives_are_read_from_nested_folders_whatever_their_size(spark, landing, inline_bytes):
-    members = unpack(read_files(spark, landing, "*.tgz", label=base_name, inline_bytes=inline_bytes))
+@pytest.mark.parametrize("is_mounted", [False, True], ids=["loaded", "streamed"])
+def test_archives_are_read_from_nested_folders_of_any_store(spark, landing, monkeypatch, is_mounted):
+    monkeypatch.setattr(binary_files, "_is_mounted", lambda spark, folder: is_mounted)
+    members = unpack(read_files(spark, landing, "*.tgz", label=base_name))
     expected = [("a.tgz", "a.tgz.xml"), ("b 100%.tgz", "b 100%.tgz.xml"), ("c.tgz", "week 1/c.tgz.xml")]
     assert_same_rows(members, [(*member, "<x/>", None, 1) for member in expected])
 
 
+def test_sparks_limit_on_files_spares_mounts_and_is_checked_in_advance_elsewhere(spark, landing, monkeypatch):
+    with default_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        assert unpack(read_files(spark, landing, "*.tgz")).count() == 3
+        monkeypatch.setattr(binary_files, "_is_mounted", lambda spark, folder: False)
+        with pytest.raises(LakeError, match="mount the folder"):
+            read_files(spark, landing, "*.tgz")
+
+
 def test_a_trial_run_takes_the_first_archives_in_path_order(spark, landing):
     files = read_files(spark, landing, "*.tgz", first=2, label=base_name)
     assert_same_rows(files.select("path"), [("a.tgz",), ("b 100%.tgz",)])
@@ -95,8 +166,10 @@ def test_an_archive_with_more_members_than_a_batch_loses_none(spark):
 def test_sql_can_unpack_any_table_of_paths_and_bytes(spark):
     register_sql_functions(spark)
     files = frame("name string, bytes binary", [("a", tar([("x", "1"), ("y", "2")])), ("b", b"junk"), ("c", None)])
-    members = spark.sql("SELECT name, member_name, string(data) FROM {f}, LATERAL archive_entries(bytes)", f=files)
-    assert_same_rows(members, [("a", "x", "1"), ("a", "y", "2")])
+    many = [(str(n), "text") for n in range(2500)]
+    files = files.union(frame("name string, bytes binary", [("d", tar(many))]))
+    members = spark.sql("SELECT path, member_name, string(data) FROM archive_entries(TABLE({f}))", f=files)
+    assert_same_rows(members, [("a", "x", "1"), ("a", "y", "2"), *(("d", *member) for member in many)])
 
 
 def test_loose_files_are_read_by_any_row_tag_and_in_their_declared_encoding(spark, tmp_path):
