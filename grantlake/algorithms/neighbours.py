@@ -1,115 +1,38 @@
-"""Nearest neighbours by cosine among many vectors.
+"""Exact nearest neighbours by cosine among sparse vectors.
 
-K-means divides the space into cells, and a vector is compared with the members of its nearest cells only.
-Within those the search is exact: a large cell is cut into blocks rather than thinned.
+Two vectors meet only through a feature that they share, so the work follows the overlap in the data, not the
+square of their number. The holders of a feature that many have are split over tasks.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.partitioning import skew_join
 from grantlake.core.ranking import top_per_group
 from grantlake.core.scratch import materialize
-
-# Bounds the matrix of cell centres, which travels with every task, and the broadcast table of cell sizes.
-_MAX_CELLS = 4096
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
-
-
-def unit_vector(entries: Column | str, dimensions: int) -> Column:
-    """The dense vector of length 1 for an array of distinct ``dimension`` numbers with a non-zero ``value``."""
-
-    @F.arrow_udf("array<float>")
-    def scatter(sparse: pa.Array) -> pa.Array:
-        dense, flat = np.zeros((len(sparse), dimensions)), sparse.flatten()
-        rows = np.repeat(np.arange(len(sparse)), sparse.value_lengths())
-        dense[rows, flat.field("dimension")] = flat.field("value")
-        return _lists((dense / np.linalg.norm(dense, axis=1, keepdims=True)).astype(np.float32))
-
-    return scatter(entries)
+from grantlake.functions.keys import best_first
 
 
-def _with_cells(items: DataFrame, n_cells: int, n_probes: int, seed: int) -> DataFrame:
-    """Add ``cells``: the numbers of the nearest cells, the item's own first."""
-    if n_cells <= n_probes:
-        return items.withColumn("cells", F.lit([0]))
-    points = items.select(array_to_vector(F.col("vector")).alias("features"))
-    model = KMeans(k=n_cells, initMode="random", maxIter=10, seed=seed, distanceMeasure="cosine").fit(points)
-    centres = np.array(model.clusterCenters(), dtype=np.float32)
+def nearest_neighbours(entries: DataFrame, k: int, block_size: int = 1000) -> DataFrame:
+    """Give ``id``, ``neighbour``, ``similarity`` and ``rank`` for entries of ``id``, ``feature`` and ``weight``.
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        ranked = np.argsort(-(_matrix(vectors) @ centres.T), axis=1)
-        return _lists(ranked[:, :n_probes].astype(np.int32))
-
-    return materialize(items.withColumn("cells", nearest_cells("vector")))
-
-
-def _best_in_block(task: pa.Table, k: int) -> pa.Table:
-    """Give each query its ``k`` most similar members of one block, ties going to the least id."""
-    queries, members = task.filter(pc.field("is_query")), task.filter(~pc.field("is_query")).sort_by("id")
-    similarity = np.zeros((queries.num_rows, members.num_rows))
-    if similarity.size:
-        left, right = (_matrix(side["vector"].combine_chunks()).astype(float) for side in (queries, members))
-        similarity = np.round(left @ right.T, 6)
-    asking = np.arange(queries.num_rows)
-    best = np.empty((min(k, members.num_rows), queries.num_rows), dtype=int)
-    scores = np.empty(best.shape)
-    for rank in range(len(best)):
-        best[rank] = similarity.argmax(axis=1)
-        scores[rank] = similarity[asking, best[rank]]
-        similarity[asking, best[rank]] = -np.inf
-    return pa.table(
-        {
-            "id": queries["id"].take(np.tile(asking, len(best))),
-            "neighbour": members["id"].take(best.ravel()),
-            "similarity": scores.ravel(),
-        }
-    )
-
-
-def nearest_neighbours(
-    items: DataFrame, k: int, block_size: int = 2000, n_probes: int = 8, seed: int = 0
-) -> DataFrame:
-    """Give ``id``, ``neighbour``, ``similarity`` and ``rank`` for items of a string ``id`` and a unit ``vector``.
-
-    A task compares one block of a cell's members with one shift of the items that probe the cell. Both have
-    about ``block_size`` items at most.
+    A task multiplies about ``block_size`` holders of a feature with the others. Ties go to the least neighbour.
     """
-    items = materialize(items)
-    n_cells = min(_MAX_CELLS, math.ceil(items.count() / block_size))
-    visits = _with_cells(items, n_cells, n_probes, seed).select(
-        "id", "vector", F.posexplode("cells").alias("probe", "cell")
-    )
-    is_member = F.col("probe") == 0
-    cuts = visits.groupBy("cell").agg(
-        F.ceil(F.count_if(is_member) / block_size).alias("n_blocks"),
-        F.ceil(F.count("*") / block_size).alias("n_shifts"),
-    )
-    visits = visits.join(F.broadcast(cuts.where("n_blocks > 0")), "cell")
-    queries = visits.selectExpr(
-        "*", "explode(sequence(0, n_blocks - 1)) AS block", "pmod(hash(id), n_shifts) AS shift", "true AS is_query"
-    )
-    members = visits.where(is_member).selectExpr(
-        "*", "pmod(hash(id), n_blocks) AS block", "explode(sequence(0, n_shifts - 1)) AS shift", "false AS is_query"
+    entries = materialize(entries)
+    norms = materialize(entries.groupBy("id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm")))
+    blocks = materialize(entries.groupBy("feature").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")))
+    units = skew_join(skew_join(entries, norms, "id"), blocks, "feature")
+    asking = units.selectExpr("feature", "pmod(hash(id), n_blocks) AS block", "id", "weight / norm AS own")
+    offered = units.selectExpr(
+        "feature", "explode(sequence(0, n_blocks - 1)) AS block", "id AS neighbour", "weight / norm AS other"
     )
-    # One more than asked for, because an item finds itself.
-    found = (
-        queries.unionByName(members)
-        .groupBy("cell", "block", "shift")
-        .applyInArrow(lambda task: _best_in_block(task, k + 1), "id string, neighbour string, similarity double")
+    # The join makes far more rows than it reads, so its partitions must not be merged for being small.
+    n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cosines = (
+        asking.repartition(n_tasks, "feature", "block")
+        .join(offered.repartition(n_tasks, "feature", "block"), ["feature", "block"])
+        .where("id <> neighbour")
+        .groupBy("id", "neighbour")
+        .agg(F.sum(F.col("own") * F.col("other")).alias("similarity"))
     )
-    return top_per_group(found.where("id <> neighbour"), ["id"], [F.desc("similarity"), "neighbour"], k)
+    return top_per_group(cosines, ["id"], [best_first("similarity"), "neighbour"], k)

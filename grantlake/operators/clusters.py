@@ -1,29 +1,12 @@
 """Technology clusters, learned from the documents' English words without labels."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.core.ranking import top_per_group
-from grantlake.core.scratch import materialize
 from grantlake.functions.keys import best_first
-
-# A word weighs no more after this many occurrences in a document.
-_SATURATION = 8
-# A word of fewer documents links too few of them to tell anything about a field.
-_MIN_DOCS = 5
-# The cosine needs a vector that is not zero, even for a document whose words all have an IDF of 0.
-_LEAST_WEIGHT = 1e-6
-
-
-def _hashed_documents(terms: DataFrame, n_hashes: int) -> DataFrame:
-    """Give each document its hashed ``words``. Hashing and saturation bound the array, however long the text."""
-    occurrences = F.array_repeat(F.pmod(F.hash("word"), n_hashes), F.least("tf", F.lit(_SATURATION)).cast("int"))
-    return terms.groupBy("filename").agg(
-        F.sum("tf").alias("n_words"), F.sort_array(F.flatten(F.collect_set(occurrences))).alias("words")
-    )
+from grantlake.operators.term_vectors import hashed_vectors
 
 
 def assign_clusters(
@@ -35,33 +18,35 @@ def assign_clusters(
     different wording, because Spark's default start averages many unrelated texts into one centre, which then
     draws most of the others.
     """
-    documents = materialize(_hashed_documents(terms, 4 * n_features))
+    documents = hashed_vectors(terms, n_features)
     if documents.isEmpty():
         return documents.select("filename", "n_words", F.lit(0).alias("cluster"))
 
-    counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
-    idf = IDF(inputCol="counts", minDocFreq=_MIN_DOCS).fit(counter.transform(documents)).idf
-    weigher = ElementwiseProduct(scalingVec=idf + _LEAST_WEIGHT, inputCol="counts", outputCol="features")
-    vectorise = PipelineModel([counter, weigher]).transform
-
     # Sorted partitions make the seeded start, and so the clusters, repeatable.
-    wordings = documents.select("words").distinct().sortWithinPartitions("words")
-    k_means = KMeans(k=k, initMode="random", maxIter=iterations, seed=seed, distanceMeasure="cosine")
-    model = k_means.fit(vectorise(wordings))
-    return model.transform(vectorise(documents)).selectExpr("filename", "n_words", "prediction AS cluster")
+    wordings = documents.dropDuplicates(["wording"]).sortWithinPartitions("wording")
+    model = KMeans(k=k, initMode="random", maxIter=iterations, seed=seed, distanceMeasure="cosine").fit(wordings)
+    return model.transform(documents).selectExpr("filename", "n_words", "prediction AS cluster")
 
 
-def summarise_clusters(clusters: DataFrame, terms: DataFrame, n_leading: int = 10) -> DataFrame:
-    """Give each cluster's size and the words that are both common in it and commoner than elsewhere."""
+def leading_words(members: DataFrame, terms: DataFrame, group: str, n_leading: int) -> DataFrame:
+    """Name each ``group`` by the words that are both common in it and commoner than elsewhere.
+
+    ``members`` gives the ``weight`` with which a ``filename`` belongs to a group.
+    """
     scored = (
-        terms.join(clusters, "filename")
-        .groupBy("cluster", "word")
-        .count()
-        .withColumn("score", F.pow("count", 2) / F.sum("count").over(Window.partitionBy("word")))
+        terms.join(members, "filename")
+        .groupBy(group, "word")
+        .agg(F.sum("weight").alias("n_docs"))
+        .withColumn("score", F.pow("n_docs", 2) / F.sum("n_docs").over(Window.partitionBy("word")))
     )
-    leading = (
-        top_per_group(scored, ["cluster"], [best_first("score"), "word"], n_leading)
-        .groupBy("cluster")
+    return (
+        top_per_group(scored, [group], [best_first("score"), "word"], n_leading)
+        .groupBy(group)
         .agg(F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY rank)").alias("leading_words"))
     )
+
+
+def summarise_clusters(clusters: DataFrame, terms: DataFrame, n_leading: int = 10) -> DataFrame:
+    """Give each cluster's size and leading words."""
+    leading = leading_words(clusters.withColumn("weight", F.lit(1)), terms, "cluster", n_leading)
     return clusters.groupBy("cluster").agg(F.count("*").alias("n_documents")).join(leading, "cluster")

@@ -1,55 +1,67 @@
-"""Words that are used alike, learned from the company they keep in the English abstracts."""
+"""Words that are used alike, learned from the company they keep in the English abstracts.
 
-from pyspark.sql import DataFrame
+Two words are associates if each is among the other's most telling contexts, and words are as similar as the
+cosine of their associates. As association is mutual, not even the commonest word is the associate of many, so the
+exact comparison takes time in step with the vocabulary. No word is left out for being rare or common.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.algorithms.neighbours import nearest_neighbours, unit_vector
+from grantlake.algorithms.neighbours import nearest_neighbours
+from grantlake.core.partitioning import skew_join, spread
+from grantlake.core.ranking import top_per_group
 from grantlake.core.scratch import materialize
-from grantlake.operators.technical_terms import TechnicalTerms, find_technical_terms
+from grantlake.functions.keys import best_first
+from grantlake.functions.text import words
+from grantlake.operators.current import newest_qualified
+from grantlake.operators.words import drop_english_stop_words
+
+_IN_BOTH_ORDERS = "stack(2, a, b, b, a) AS (word, context)"
+
+
+def _in_one_order() -> tuple[Column, Column]:
+    return F.least("word", "context").alias("a"), F.greatest("word", "context").alias("b")
 
 
-def _context_counts(terms: TechnicalTerms, reach: int) -> DataFrame:
-    """Count as ``n`` how often a technical ``word`` has another, its ``context``, within ``reach`` words."""
-    vocabulary = terms.vocabulary.select("word")
+def _context_counts(qualified: DataFrame, stop_words: DataFrame, reach: int) -> DataFrame:
+    """Count as ``n`` how often a ``word`` has another, its ``context``, within ``reach`` words."""
+    abstracts = materialize(newest_qualified(qualified).select(words("abstract").alias("words")))
+    following = (
+        spread(abstracts)
+        .select("words", F.posexplode("words").alias("position", "word"))
+        .select("word", F.slice("words", F.col("position") + 2, reach).alias("following"))
+    )
+    nearby = drop_english_stop_words(following, stop_words).select("word", F.explode("following").alias("context"))
     # Each pair is counted and stored in one order only, which halves the shuffle.
     pairs = materialize(
-        terms.abstracts.select("words", F.posexplode("words").alias("position", "word"))
-        .select("word", F.slice("words", F.col("position") + 2, reach).alias("following"))
-        .join(vocabulary, "word")
-        .select("word", F.explode("following").alias("context"))
-        .join(vocabulary.toDF("context"), "context")
-        .where("word <> context")
-        .groupBy(F.least("word", "context").alias("a"), F.greatest("word", "context").alias("b"))
+        drop_english_stop_words(nearby.where("word <> context"), stop_words, "context")
+        .groupBy(*_in_one_order())
         .agg(F.count("*").alias("n"))
     )
-    return pairs.selectExpr("stack(2, a, b, b, a) AS (word, context)", "n")
+    return pairs.selectExpr(_IN_BOTH_ORDERS, "n")
 
 
-def word_vectors(terms: TechnicalTerms, reach: int = 12, dimensions: int = 512) -> DataFrame:
-    """Give each technical word, as ``id``, a unit ``vector`` of its contexts.
+def word_profiles(qualified: DataFrame, stop_words: DataFrame, reach: int = 12, n_contexts: int = 40) -> DataFrame:
+    """Pair each ``word`` with each ``context`` where both have the other among their ``n_contexts`` of most ``weight``.
 
-    A context weighs by its positive pointwise mutual information, damped if it was seen only a few times.
-    Contexts are hashed with a random sign into ``dimensions``, which keeps cosines and bounds the size.
+    That is their pointwise mutual information, if positive, damped if they were seen together only a few times.
     """
-    counts = _context_counts(terms, reach)
+    counts = _context_counts(qualified, stop_words, reach)
     totals = materialize(counts.groupBy("word").agg(F.sum("n").cast("double").alias("n_word")))
     expected = F.col("n_word") * F.col("n_context") / totals.agg(F.sum("n_word")).scalar()
+    with_totals = skew_join(skew_join(counts, totals, "word"), totals.toDF("context", "n_context"), "context")
+    weighted = with_totals.withColumn("weight", F.log1p("n") * F.ln(F.col("n") / expected)).where("weight > 0")
     return (
-        counts.join(totals, "word")
-        .join(totals.toDF("context", "n_context"), "context")
-        .withColumn("weight", F.log1p("n") * F.ln(F.col("n") / expected))
-        .where("weight > 0")
-        .groupBy(F.col("word").alias("id"), F.pmod(F.hash("context"), dimensions).alias("dimension"))
-        .agg(F.sum(F.signum(F.xxhash64("context")) * F.col("weight")).alias("value"))
-        .where("value <> 0")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("dimension", "value")).alias("entries"))
-        .select("id", unit_vector("entries", dimensions).alias("vector"))
+        top_per_group(weighted, ["word"], [best_first("weight"), "context"], n_contexts)
+        .groupBy(*_in_one_order())
+        .agg(F.max("weight").alias("weight"), F.count("*").alias("n_sides"))
+        .where("n_sides = 2")
+        .selectExpr(_IN_BOTH_ORDERS, "weight")
     )
 
 
-def related_words(qualified: DataFrame, stop_words: DataFrame, k: int = 5, min_docs: int = 5) -> DataFrame:
-    """Suggest for each technical word of ``min_docs`` documents the ``k`` words that are used most like it."""
-    vectors = word_vectors(find_technical_terms(qualified, stop_words, min_docs))
-    neighbours = nearest_neighbours(vectors, k).where("similarity > 0")
+def related_words(qualified: DataFrame, stop_words: DataFrame, k: int = 5) -> DataFrame:
+    """Suggest for each word the ``k`` words that are used most like it."""
+    neighbours = nearest_neighbours(word_profiles(qualified, stop_words).toDF("id", "feature", "weight"), k)
     return neighbours.selectExpr("id AS word", "rank", "neighbour AS suggestion", "similarity")

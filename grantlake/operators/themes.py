@@ -1,54 +1,50 @@
 """Themes of the English abstracts, learned without labels, and their course over the years."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.technical_terms import find_technical_terms
+from grantlake.core.partitioning import spread
+from grantlake.core.scratch import materialize
+from grantlake.operators.clusters import leading_words
+from grantlake.operators.current import newest_qualified
+from grantlake.operators.term_vectors import hashed_vectors
+from grantlake.operators.words import drop_english_stop_words, explode_words
 
-_TRENDS_SCHEMA = "theme int, leading_words string, publication_year int, n_documents bigint, share double"
 
-# An iteration learns from at least this many documents, so a small lake is gone through several times.
-_MIN_BATCH = 2000
+def _theme_weights(vectors: DataFrame, k: int, iterations: int, seed: int) -> DataFrame:
+    """Give each ``filename`` the ``weight`` of each ``theme``. Every iteration learns from all documents."""
+    mixture = F.lit([]).cast("array<double>")
+    if not vectors.isEmpty():
+        vectors = spread(vectors)
+        lda = LDA(k=k, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
+        vectors, mixture = lda.fit(vectors).transform(vectors), vector_to_array("topicDistribution")
+    return materialize(vectors.select("filename", F.posexplode(mixture).alias("theme", "weight")))
 
 
 def theme_trends(
     qualified: DataFrame,
     stop_words: DataFrame,
     k: int = 12,
-    vocabulary_size: int = 50_000,
+    n_features: int = 1 << 15,
     iterations: int = 20,
     n_leading: int = 8,
     seed: int = 0,
 ) -> DataFrame:
-    """Learn ``k`` themes by online LDA, and give each theme's leading words and its share in every year.
+    """Learn ``k`` themes by LDA, and give each theme's leading words and its share in every year.
 
-    The model spans the ``vocabulary_size`` most widespread technical words, and its mini-batches add up to
-    one pass over the documents or more. Every document that holds such a word is counted in ``n_documents``
-    and spread over the themes, so each year's shares add up to 1.
+    Each document counts with the newest version of its abstract and is spread over the themes, so a year's shares
+    add up to 1. Documents without any word but stop words are counted in a row of their own, with a null theme.
     """
-    abstracts, vocabulary, n_abstracts = find_technical_terms(qualified, stop_words, min_docs=3)
-    if vocabulary.isEmpty():
-        return qualified.sparkSession.createDataFrame([], _TRENDS_SCHEMA)
-
-    widespread = vocabulary.orderBy(F.desc("df"), "word").limit(vocabulary_size).select(F.array("word").alias("words"))
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True)
-    counter = counter.fit(widespread)
-    documents = counter.transform(abstracts).withMetadata("features", {})
-    batch_share = min(1.0, max(1 / iterations, _MIN_BATCH / n_abstracts))
-    model = LDA(k=k, maxIter=iterations, seed=seed, subsamplingRate=batch_share, learningOffset=1.0).fit(documents)
-
-    names = counter.vocabulary
-    themes = model.describeTopics(n_leading).collect()
-    leading = [" ".join(names[index] for index in theme.termIndices) for theme in themes]
+    documents = materialize(newest_qualified(qualified).select("filename", "publication_year", "abstract"))
+    occurrences = drop_english_stop_words(explode_words(spread(documents), "abstract"), stop_words)
+    terms = materialize(occurrences.groupBy("filename", "word").agg(F.count("*").alias("tf")))
+    weights = _theme_weights(hashed_vectors(terms, n_features), k, iterations, seed)
     return (
-        model.transform(documents)
-        .select("publication_year", F.posexplode(vector_to_array("topicDistribution")).alias("theme", "weight"))
-        .where("weight > 0")
+        documents.join(weights, "filename", "left")
         .groupBy("theme", "publication_year")
         .agg(F.count("*").alias("n_documents"), F.avg("weight").alias("share"))
-        .withColumn("leading_words", F.get(F.lit(leading), "theme"))
+        .join(leading_words(weights, terms, "theme", n_leading), "theme", "left")
         .select("theme", "leading_words", "publication_year", "n_documents", "share")
     )

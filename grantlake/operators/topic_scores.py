@@ -7,14 +7,14 @@ topics are learned together by one join and one aggregation, whatever the size o
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlake.core.frames import few_values, union_all
+from grantlake.core.frames import union_all
+from grantlake.core.partitioning import skew_join
 from grantlake.core.scratch import materialize
-from grantlake.errors import LakeError
 from grantlake.operators.corpus import document_count, term_frequencies
 from grantlake.operators.topic_lists import list_entries, positive_entries, with_topic
 
-# Every document gets a row per topic, so the topics' names are part of the plan.
-_MAX_TOPICS = 10_000
+# Every document and every topic holds this word with no weight, so they meet even if they share no other.
+_EMPTY_WORD = ""
 # A topic's two centroids lie at margins of +0.5 and -0.5, which this turns into scores of 0.95 and 0.05.
 _SLOPE = 6
 # No positive list has an empty name, so that can stand for the list of all documents.
@@ -39,41 +39,34 @@ class _Vectors:
         idf = F.ln((document_count(qualified if learn_from is None else seen) + 1) / F.col("count"))
         self._words = materialize(seen.groupBy("word").count().select("word", idf.alias("idf")))
         self.documents = materialize(
-            union_all([qualified.select("filename"), self._terms.join(self._words, "word")])
+            union_all([qualified.select("filename"), skew_join(self._terms, self._words, "word")])
             .groupBy("filename")
             .agg(F.sqrt(F.sum(F.pow(F.col("tf") * F.col("idf"), 2))).alias("norm"))
         )
 
     def centroids(self, members: DataFrame, group_by: list[str]) -> DataFrame:
         """Give each word's ``idf`` and ``mean`` weight over each group of ``members``, which have a ``norm``."""
+        shares = skew_join(members, materialize(members.groupBy(*group_by).count()), group_by)
         return (
-            self._terms.join(members, "filename")
+            self._terms.join(shares, "filename")
             .groupBy(*group_by, "word")
-            .agg(F.sum(F.col("tf") / F.col("norm")).alias("total"))
+            .agg(F.sum(F.col("tf") / F.col("norm") / F.col("count")).alias("mean_tf"))
             .join(self._words, "word")
-            .join(F.broadcast(members.groupBy(*group_by).count()), group_by)
-            .selectExpr(*group_by, "word", "idf", "total * idf / count AS mean")
+            .selectExpr(*group_by, "word", "idf", "mean_tf * idf AS mean")
         )
 
-    def project(self, directions: DataFrame, topics: list[str]) -> DataFrame:
+    def project(self, directions: DataFrame, topics: DataFrame) -> DataFrame:
         """Give every document's ``projection`` on the ``direction`` of each topic; 0 without a shared word."""
-        products = self._terms.join(directions, "word").selectExpr("topic", "filename", "tf * idf * direction AS part")
-        everyone = self.documents.withColumn("topic", F.explode(F.lit(topics).cast("array<string>")))
+        terms = union_all([self._terms, self.documents.withColumn("word", F.lit(_EMPTY_WORD))])
+        weights = union_all([directions, topics.withColumn("word", F.lit(_EMPTY_WORD))])
+        product = F.col("tf") * F.col("idf") * F.col("direction")
         return (
-            union_all([everyone, products])
+            skew_join(terms, weights, "word")
             .groupBy("topic", "filename")
-            .agg(F.zeroifnull(F.sum("part") / F.max("norm")).alias("projection"))
+            .agg(F.zeroifnull(F.sum(product) / F.max("norm")).alias("projection"))
         )
 
 
-def _names(topics: DataFrame) -> list[str]:
-    """Return the topics' names. Their limit also bounds the tables with a row per topic that are broadcast."""
-    names = few_values(topics, "topic", _MAX_TOPICS)
-    if names is None:
-        raise LakeError(f"there are more than {_MAX_TOPICS} topics; score them in several runs")
-    return names
-
-
 def classify(qualified: DataFrame, lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Score each document from 0 to 1 for each topic that has training documents of both labels.
 
@@ -89,11 +82,12 @@ def classify(qualified: DataFrame, lines: DataFrame, stop_words: DataFrame) -> D
     taught = labels.where(F.isnotnull("label") & ~is_held_out())
     vectors = _Vectors(qualified, stop_words, learn_from=taught.select("filename").distinct())
     training = materialize(taught.join(vectors.documents, "filename"))
-    topics = _names(training.groupBy("topic").agg(F.count_distinct("label").alias("n_labels")).where("n_labels = 2"))
+    n_labels = training.groupBy("topic").agg(F.count_distinct("label").alias("n_labels"))
+    topics = materialize(n_labels.where("n_labels = 2").select("topic"))
 
     mean, direction = F.col("mean"), F.col("direction")
     directions = materialize(
-        vectors.centroids(training.where(F.col("topic").isin(topics)), ["topic", "label"])
+        vectors.centroids(skew_join(training, topics, "topic"), ["topic", "label"])
         .groupBy("topic", "word", "idf")
         .agg(
             F.sum(F.when(F.col("label") == 1, mean).otherwise(-mean)).alias("direction"),
@@ -104,10 +98,9 @@ def classify(qualified: DataFrame, lines: DataFrame, stop_words: DataFrame) -> D
         F.sum(direction * F.col("midpoint")).alias("boundary"), F.sum(direction * direction).alias("span")
     )
     margin = F.zeroifnull(F.try_divide(F.col("projection") - F.col("boundary"), "span"))
+    labelled = vectors.project(directions, topics).join(labels, ["topic", "filename"], "left")
     return (
-        vectors.project(directions, topics)
-        .join(labels, ["topic", "filename"], "left")
-        .join(F.broadcast(scales), "topic", "left")
+        skew_join(labelled, materialize(scales), "topic", "left")
         .withColumns({"is_test": is_held_out(), "score": 1 / (1 + F.exp(-_SLOPE * margin))})
         .select("topic", "filename", "label", "is_test", "score")
     )
@@ -122,14 +115,13 @@ def rank_by_closeness(qualified: DataFrame, lines: DataFrame, stop_words: DataFr
     role = F.when(is_held_out(), "held_out").otherwise("example")
     entries = positive_entries(lines).select(F.col("list_name").alias("topic"), "filename", role.alias("role"))
     examples = materialize(entries.where("role = 'example'").drop("role").join(vectors.documents, "filename"))
-    topics = _names(examples)
 
     members = examples.unionByName(vectors.documents.withColumn("topic", F.lit(_EVERYTHING)))
     centroids = materialize(vectors.centroids(members, ["topic"]).withColumnRenamed("mean", "direction"))
     is_baseline = F.col("topic") == _EVERYTHING
     baseline = F.max(F.when(is_baseline, F.col("projection"))).over(Window.partitionBy("filename"))
     return (
-        vectors.project(centroids, [_EVERYTHING, *topics])
+        vectors.project(centroids, materialize(members.select("topic").distinct()))
         .withColumn("score", F.col("projection") - baseline)
         .where(~is_baseline)
         .join(entries, ["topic", "filename"], "left")

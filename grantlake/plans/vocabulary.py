@@ -69,6 +69,6 @@ def abstract_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn themes from the English abstracts, and follow each theme's share over the years.
 
     Gives one row per ``theme`` and ``publication_year``, with the theme's ``leading_words``, the year's
-    ``n_documents`` and the theme's mean ``share`` in them.
+    ``n_documents`` and the theme's mean ``share`` in them. Documents without words have a null theme.
     """
     return themes.theme_trends(read_silver(spark, data_dir), read_dataset(spark, data_dir, "stop_words"))
