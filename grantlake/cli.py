@@ -22,7 +22,8 @@ from grantlake.sources.binary_files import list_files, read_files, watch_listing
 from grantlake.sources.stop_words import read_stop_words
 from grantlake.sources.topic_lists import read_topic_lists
 from grantlake.storage.lake import Lake
-from grantlake.storage.tables import RAW_DATA
+from grantlake.storage.settings import PERIODS, TABLE_FORMATS, LakeSettings
+from grantlake.storage.tables import BRONZE, GOLD, QUALIFIED_DATA, RAW_DATA, SILVER
 from grantlake.streaming.gold import start_alerts, start_search_feed, start_word_counts
 from grantlake.streaming.landing import start_delivery_monitor, start_ingest
 from grantlake.streaming.silver import start_qualify, start_upsert
@@ -48,13 +49,24 @@ _ARGUMENTS = {
     "--nodes": {"default": "localhost", "help": "the connector's search nodes"},
     "--port": {"type": int, "default": 9200, "help": "their port"},
     "--wan-only": {"action": argparse.BooleanOptionalAction, "default": True, "help": "use only those nodes"},
-    "--by-filename": {"action": "store_true", "help": "publish one document per filename, with that as its id"},
+    "--by-filename": {
+        "action": argparse.BooleanOptionalAction,
+        "default": True,
+        "help": "publish one document per filename, with that as the id by which changes address it",
+    },
+    "--table": {"help": "publish this catalog table instead of the lake's qualified table"},
+    "--table-format": {"choices": TABLE_FORMATS, "default": "parquet", "help": "the file format of the tables"},
+    "--databases": {"nargs": 3, "default": [BRONZE, SILVER, GOLD], "help": "the names for bronze, silver and gold"},
+    "--period": {"choices": list(PERIODS), "default": "year", "help": "how much time a partition of silver spans"},
+    "--raw-data": {"help": "the catalog table to copy into bronze"},
+    "--qualified-data": {"help": "the catalog table to copy into the qualified table"},
     "--output": {"help": "write the result to this new folder instead of showing it"},
     "--format": {"default": "parquet", "help": "the format of the output, such as json or, given its jar, delta"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
 }
 _RESULT = ("--output", "--format", "--rows")
 _PACE = ("--batch", "--interval")
+_INDEX = ("--index", "--sink", "--nodes", "--port", "--wan-only")
 
 _Action = Callable[[SparkSession, Namespace], None]
 
@@ -87,6 +99,23 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=80)
 
 
+def _index(lake: Lake, args: Namespace) -> SearchIndex:
+    return SearchIndex(args.index, args.sink, gold.index_within(lake).folder, args.nodes, args.port, args.wan_only)
+
+
+@_command("create", "lake", "--table-format", "--databases", "--period")
+def _create(spark: SparkSession, args: Namespace) -> None:
+    """Start an empty lake with other settings than the default ones."""
+    Lake.create(spark, args.lake, LakeSettings(args.table_format, *args.databases, args.period))
+
+
+@_command("adopt", "lake", "--raw-data", "--qualified-data")
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Copy into the lake the bronze and silver tables that another tool has left in the catalog."""
+    sources = {RAW_DATA: args.raw_data, QUALIFIED_DATA: args.qualified_data}
+    upkeep.adopt_tables(Lake(spark, args.lake), {table: name for table, name in sources.items() if name})
+
+
 @_command("list", "landing", *_RESULT)
 def _list(spark: SparkSession, args: Namespace) -> None:
     """Show the archives of a landing folder without opening them."""
@@ -106,17 +135,19 @@ def _probe(spark: SparkSession, args: Namespace) -> None:
     _deliver(bronze.probe_archives(read_files(spark, args.landing, args.glob, args.first)), args)
 
 
-@_command("build", "landing", "lake", "--glob", "--build-id", "--stop-words")
+@_command("build", "landing", "lake", "--glob", "--build-id", "--stop-words", "--by-filename", *_INDEX)
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build bronze, silver and gold from a landing folder, or continue a stopped build."""
-    build_lake(spark, args.landing, args.lake, read_stop_words(spark, args.stop_words), args.build_id, args.glob)
+    stop_words = read_stop_words(spark, args.stop_words)
+    sink = {"index": _index(Lake(spark, args.lake), args), "by_filename": args.by_filename}
+    build_lake(spark, args.landing, args.lake, stop_words, args.build_id, args.glob, **sink)
 
 
-@_command("update", "landing", "lake", "update_id", "--glob", "--stop-words")
+@_command("update", "landing", "lake", "update_id", "--glob", "--stop-words", *_INDEX)
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Take a new delivery through all layers of a lake that has been built."""
-    archives = read_files(spark, args.landing, args.glob)
-    update_lake(Lake(spark, args.lake), archives, read_stop_words(spark, args.stop_words), args.update_id)
+    lake, archives = Lake(spark, args.lake), read_files(spark, args.landing, args.glob)
+    update_lake(lake, archives, read_stop_words(spark, args.stop_words), args.update_id, _index(lake, args))
 
 
 @_command("ingest", "landing", "lake", "--glob", "--first", "--files")
@@ -160,8 +191,10 @@ _COMMANDS |= {
     "curate": _lake_job(silver.curate),
     "qualify": _lake_job(silver.qualify),
     "record-history": _lake_job(silver.record_history),
+    "split-descriptions": _lake_job(silver.split_descriptions),
     "split-bibliography": _lake_job(silver.split_bibliography),
     "save-schema": _lake_job(silver.save_schema),
+    "nest": _lake_job(silver.nest),
     "sketch-vocabulary": _lake_job(gold.sketch_vocabulary),
     "count-words": _word_job(gold.count_words),
     "index-words": _word_job(gold.build_inverted_index),
@@ -179,20 +212,19 @@ def _score_topics(spark: SparkSession, args: Namespace) -> None:
     topics.suggest_additions(lake, lines, stop_words)
 
 
-@_command("publish", "lake", "--index", "--sink", "--nodes", "--port", "--wan-only", "--by-filename")
+@_command("publish", "lake", "--by-filename", "--table", *_INDEX)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Overwrite the search index with the qualified documents."""
     lake = Lake(spark, args.lake)
-    index = SearchIndex(args.index, args.sink, gold.index_within(lake).folder, args.nodes, args.port, args.wan_only)
-    gold.publish_search_index(lake, index, args.by_filename)
+    gold.publish_search_index(lake, _index(lake, args), args.by_filename, args.table)
 
 
-@_command("merge", "lake")
+@_command("merge", "lake", *_INDEX)
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Write the index changes that bronze calls for, and merge it into the qualified table."""
     lake = Lake(spark, args.lake)
     delivered = lake.read(RAW_DATA)
-    gold.sync_search_index(lake, delivered, gold.index_within(lake))
+    gold.sync_search_index(lake, delivered, _index(lake, args))
     silver.merge(lake, delivered)
 
 
@@ -227,11 +259,11 @@ def _follow_words(spark: SparkSession, args: Namespace) -> None:
     start_word_counts(Lake(spark, args.lake), stop_words, args.batch, args.interval).awaitTermination()
 
 
-@_command("follow-index", "lake", *_PACE)
+@_command("follow-index", "lake", *_PACE, *_INDEX)
 def _follow_index(spark: SparkSession, args: Namespace) -> None:
-    """Write bulk files for the search index as qualified documents arrive."""
+    """Feed the search index as qualified documents arrive."""
     lake = Lake(spark, args.lake)
-    feed = ChangeFeed(spark, gold.index_within(lake), "stream")
+    feed = ChangeFeed(spark, _index(lake, args), "stream")
     start_search_feed(lake, feed, args.batch, args.interval).awaitTermination()
 
 

@@ -2,7 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -46,6 +48,33 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
+    def glob(self, pattern: str) -> list[str]:
+        """List the paths below the folder that match, relative to it."""
+        file_system, location = (self / pattern)._hadoop()
+        paths = (entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+    def read_text(self, name: str) -> str | None:
+        """Return the content of a small file in the folder, if it is there."""
+        file_system, location = (self / name)._hadoop()
+        if not file_system.exists(location):
+            return None
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file to the folder, which must not have one of that name."""
+        file_system, location = (self / name)._hadoop()
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+
+    def pin(self, name: str, number: int) -> int:
+        """Return the number that the first call with this name gave, so that a restarted job decides as before."""
+        if pinned := (self / name).names():
+            return int(pinned[0])
+        (self / name / str(number)).create()
+        return number
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to ``target``, which must not exist yet."""
         file_system, location = self._hadoop()
@@ -71,9 +100,12 @@ class VersionedFolder:
     """Content that is replaced as a whole: subfolders ``v1``, ``v2``, ..., of which the highest counts.
 
     A version appears by one rename, after it has been written in full. Readers therefore see the old content
-    or the new, never a mixture, and a stopped writer loses nothing. Earlier versions stay where they are.
+    or the new, never a mixture, and a stopped writer loses nothing. Earlier versions stay where they are,
+    and a new one may carry over those of their subfolders that it does not change.
     """
 
+    _CARRIED = "_carried"
+
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
@@ -89,12 +121,39 @@ class VersionedFolder:
         number = self.number()
         return self.folder / f"v{number}" if number else None
 
+    def pieces(self, number: int) -> list[str]:
+        """Return the relative paths of a version's own folder and of those that it carries over."""
+        return [f"v{number}", *((self.folder / f"v{number}").read_text(self._CARRIED) or "").splitlines()]
+
+    def pattern(self, number: int | None = None) -> Folder | None:
+        """Return one path pattern for all pieces of a version, by default the current one, if there is one."""
+        number = self.number() if number is None else number
+        if not number:
+            return None
+        own, *carried = self.pieces(number)
+        siblings = defaultdict(list)
+        for piece in carried:
+            start, equals, value = piece.rpartition("=")
+            siblings[start + equals].append(value)
+        choices = [own, *(f"{start}{{{','.join(values)}}}" for start, values in siblings.items())]
+        return self.folder / (f"{{{','.join(choices)}}}" if carried else own)
+
     def superseded(self) -> list[Folder]:
-        """List the earlier versions, which a retention policy may remove once nobody reads them."""
-        return [self.folder / f"v{number}" for number in self._numbers()[:-1]]
+        """List what the current version does not need, which a retention policy may remove once nobody reads it."""
+        needed = self.pieces(self.number())
+
+        def unneeded(path: str) -> list[Folder]:
+            if any(piece.startswith(f"{path}/") for piece in needed):
+                names = (name for name in (self.folder / path).names() if not name.startswith("_"))
+                return [folder for name in sorted(names) for folder in unneeded(f"{path}/{name}")]
+            return [] if path in needed else [self.folder / path]
+
+        return [folder for number in self._numbers() for folder in unneeded(f"v{number}")]
 
-    def adopt(self, written: Folder) -> Folder:
-        """Make a finished folder the current version."""
+    def adopt(self, written: Folder, carrying: Collection[str] = ()) -> Folder:
+        """Make a finished folder the current version, together with some subfolders of earlier ones."""
+        if carrying:
+            written.write_text(self._CARRIED, "\n".join(carrying))
         version = self.folder / f"v{self.number() + 1}"
         written.move_to(version)
         return version

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,16 +13,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def few_values(rows: DataFrame, column: str, at_most: int) -> list | None:
-    """Return the column's distinct values in order, or None if there are more than ``at_most``."""
-    values = [row[0] for row in rows.select(column).distinct().orderBy(column).take(at_most + 1)]
-    return values if len(values) <= at_most else None
+def narrow_scan(scan: DataFrame, wanted: DataFrame, column: str, n_ranges: int = 16) -> DataFrame:
+    """Keep the rows whose ``column`` lies in one of a few ranges that cover its values in ``wanted``, however many.
 
+    Use it ahead of a join. Unlike the join, the filter reaches the files and lets Spark skip most of them.
+    """
+    values = wanted.select(column).distinct().repartitionByRange(n_ranges, column)
+    ranges = values.withColumn("range", F.spark_partition_id()).groupBy("range").agg(F.min(column), F.max(column))
+    return scan.where(reduce(or_, (F.col(column).between(*ends) for _, *ends in ranges.collect()), F.lit(False)))
 
-def narrow_scan(scan: DataFrame, wanted: DataFrame, column: str, at_most: int = 1000) -> DataFrame:
-    """Keep the rows whose ``column`` occurs in ``wanted``, if that has few values; otherwise keep all.
 
-    Use it ahead of a join. Unlike the join, the filter reaches the files and lets Spark skip most of them.
+def same_rows(original: DataFrame, copy: DataFrame, n_copies: Column | None = None) -> bool:
+    """Compare row count and a sum of row hashes, without a shuffle. A row of ``copy`` may stand for ``n_copies``.
+
+    Rows are hashed as JSON, which keeps nulls, empty texts and empty lists apart.
     """
-    values = few_values(wanted, column, at_most)
-    return scan if values is None else scan.where(F.col(column).isin(values))
+    row_hash = F.xxhash64(F.to_json(F.struct(*original.columns))).cast("decimal(19, 0)").alias("row_hash")
+    weight = F.lit(1) if n_copies is None else n_copies
+    signed = original.select(row_hash, F.lit(-1).alias("weight")).union(copy.select(row_hash, weight))
+    return not any(signed.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("row_hash"))).first())

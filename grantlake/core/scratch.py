@@ -2,8 +2,10 @@
 
 import atexit
 import tempfile
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,14 @@ from grantlake.errors import LakeError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], WorkFolder] = {}
+_release_steps: dict[str, list[Callable[[], None]]] = defaultdict(list)
+
+
+@cache
+def _single_machine_location() -> str:
+    own = tempfile.TemporaryDirectory(prefix="grantlake-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    return own.name
 
 
 def _shared_location(spark: SparkSession) -> str:
@@ -22,10 +32,7 @@ def _shared_location(spark: SparkSession) -> str:
         return location
     if not context.master.startswith("local"):
         raise LakeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    own = tempfile.TemporaryDirectory(prefix="grantlake-", ignore_cleanup_errors=True)
-    atexit.register(own.cleanup)
-    context.setCheckpointDir(own.name)
-    return context.getCheckpointDir()
+    return _single_machine_location()
 
 
 def _run_folder(spark: SparkSession) -> WorkFolder:
@@ -49,8 +56,15 @@ def scratch_space(spark: SparkSession, purpose: str) -> Iterator[WorkFolder]:
         folder.discard()
 
 
+def on_release(spark: SparkSession, step: Callable[[], None]) -> None:
+    """Have :func:`release_scratch` also undo something else that this run made for its scratch tables."""
+    _release_steps[spark.sparkContext.applicationId].append(step)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders of this run. Call it once all results have been consumed."""
+    for step in _release_steps.pop(spark.sparkContext.applicationId, []):
+        step()
     for (application, _), folder in _run_folders.items():
         if application == spark.sparkContext.applicationId:
             folder.discard()

@@ -38,6 +38,29 @@ def attribute(name: str) -> Field:
     return Field(StringType(), lambda element: element.get(name))
 
 
+def text_without(name: str) -> Field:
+    """Like ``TEXT``, but without the elements of this name and their content."""
+
+    def read(element: Element) -> str | None:
+        pieces, pending = [], [element]
+        while pending:
+            if isinstance(item := pending.pop(), str):
+                pieces.append(item)
+            elif item.tag != name:
+                pieces.append(item.text or "")
+                pending += [part for child in reversed(item) for part in (child.tail or "", child)]
+        return "".join(pieces).strip(XML_SPACE) or None
+
+    return Field(StringType(), read)
+
+
+def children(**texts: Field) -> Field:
+    """An array with the ``name`` and ``text`` of each child that has one of these names, in document order."""
+    data_type = ArrayType(StructType([StructField("name", StringType()), StructField("text", StringType())]))
+    readers = {name: field.read for name, field in texts.items()}
+    return Field(data_type, lambda parent: [(one.tag, readers[one.tag](one)) for one in parent if one.tag in readers])
+
+
 def every(path: str, item: Field = TEXT) -> Field:
     """An array with ``item`` of each element at ``path``, in document order. Any step may repeat."""
     steps, read_item = path.split("/"), item.read
@@ -71,7 +94,8 @@ def _listen(
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, data
 
 
-def _root(xml: bytes) -> Element | None:
+def root_of(xml: bytes) -> Element | None:
+    """Parse UTF-8 bytes, unless they are not one well-formed document."""
     parser, builder = expat.ParserCreate("utf-8", intern=None), TreeBuilder()
     _listen(parser, builder.start, builder.end, builder.data)
     try:
@@ -93,7 +117,7 @@ def parse_xml(xml: Column | str, field: Field) -> Column:
     def read_xml(values: pa.Array) -> pa.Array:
         # Reruns leave copies of rows in bronze, and those within a batch are parsed once.
         distinct = values.dictionary_encode()
-        roots = map(_root, distinct.dictionary.to_numpy(zero_copy_only=False))
+        roots = map(root_of, distinct.dictionary.to_numpy(zero_copy_only=False))
         return pa.array([None if root is None else read(root) for root in roots], arrow_type).take(distinct.indices)
 
     # The result is deterministic; the mark keeps Spark from copying the parse into every filter above it.

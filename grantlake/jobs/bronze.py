@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.core.frames import narrow_scan
+from grantlake.core.frames import narrow_scan, same_rows
 from grantlake.core.partitioning import even_out
 from grantlake.core.ranking import best_per_group
+from grantlake.core.scratch import materialize, scratch_space
 from grantlake.functions import rules
 from grantlake.functions.paths import local_path
 from grantlake.operators.documents import RULE_FIELDS, parse_documents
@@ -42,30 +43,29 @@ def ingest(lake: Lake, archives: DataFrame, n_files: int | None = 10, load_id: s
     draft_load(lake, archives, n_files).append(load_id)
 
 
-def ingest_missing(lake: Lake, archives: DataFrame, load_id: str | None = None) -> DataFrame:
+def ingest_missing(
+    lake: Lake, archives: DataFrame, load_id: str | None = None, keep_namesakes: bool = False
+) -> DataFrame:
     """Append only what bronze and its quarantine lack, and return the rows of this load in bronze.
 
     Members are known by archive and name, so this completes a load wherever it stopped, even one that
-    another program wrote. Of the members that share a name in an archive, the last counts, as in ``tar``.
+    another program wrote. Of the members that share a name in an archive, the last counts, as in ``tar``,
+    unless ``keep_namesakes`` is set. Known members are dropped first, so a rerun has no XML left to sort.
     """
     key = ["file_path", "filename", "problem"]
     members = unpack(archives).selectExpr("*", "coalesce(error, '') AS problem")
     loaded = lake.read(RAW_DATA).selectExpr("file_path", "filename", "'' AS problem")
     quarantined = lake.read(UNPACK_QUARANTINE).selectExpr("file_path", "filename", "error AS problem")
     at_hand = archives.select(local_path("path").alias("file_path"))
-    known = narrow_scan(loaded.unionByName(quarantined), at_hand, "file_path").distinct()
-    draft = _draft_members(lake, best_per_group(members, key, [F.desc("position")]).join(known, key, "left_anti"))
+    with scratch_space(lake.spark, "resume") as work:
+        nearby = narrow_scan(loaded.unionByName(quarantined), at_hand, "file_path").distinct()
+        missing = members.join(materialize(nearby, work), key, "left_anti")
+        chosen = even_out(missing) if keep_namesakes else best_per_group(missing, key, [F.desc("position")])
+        draft = _draft_members(lake, chosen)
     draft.append(load_id)
     return draft.read(RAW_DATA)
 
 
-def _same_rows(original: DataFrame, compacted: DataFrame) -> bool:
-    """Compare row count and a sum of row hashes, each compacted row standing for its copies. No shuffle."""
-    row_hash = F.xxhash64(*original.columns, F.isnull("xml_value")).cast("decimal(19, 0)")
-    signed = original.withColumn("n_copies", F.lit(-1)).unionByName(compacted)
-    return not any(signed.agg(F.sum("n_copies"), F.sum(F.col("n_copies") * row_hash)).first())
-
-
 def compact(lake: Lake, n_files: int | None = 10) -> DataFrame:
     """Rewrite bronze as ``n_files`` even files, or ones of the advisory size, with one copy of each row.
 
@@ -75,18 +75,24 @@ def compact(lake: Lake, n_files: int | None = 10) -> DataFrame:
     original = lake.read(RAW_DATA)
     distinct = original.groupBy(*original.columns).agg(F.count("*").alias("n_copies"))
     # Grouping has already dealt the rows out evenly, so only a set number of files takes another shuffle.
-    draft = lake.draft(RAW_DATA, distinct if n_files is None else even_out(distinct, n_files))
-    draft.require(_same_rows(original, draft.read(RAW_DATA, _COMPACTED_SCHEMA)), "compaction changed the rows")
-    draft.replace()
+    files = distinct if n_files is None else even_out(distinct, n_files)
+    draft = lake.draft(RAW_DATA, files.sortWithinPartitions("file_path"))
+    is_complete = same_rows(original, draft.read(RAW_DATA, _COMPACTED_SCHEMA), F.col("n_copies"))
+    draft.require(is_complete, "compaction changed the rows")
+    draft.replace_as_rewritten()
     return draft.read(RAW_DATA, _COMPACTED_SCHEMA).withColumn("file_no", file_number())
 
 
 def rebalance(lake: Lake, n_files: int | None = None) -> None:
-    """Rewrite bronze with all its rows as even files, so that no archive holds up the jobs that parse it."""
+    """Rewrite bronze with all its rows as even files, so that no archive holds up the jobs that parse it.
+
+    By default there is a file for each task that reads bronze now, and at least one for each core.
+    """
     original = lake.read(RAW_DATA)
-    draft = lake.draft(RAW_DATA, even_out(original, n_files))
+    n_files = n_files or max(original.rdd.getNumPartitions(), lake.spark.sparkContext.defaultParallelism)
+    draft = lake.draft(RAW_DATA, even_out(original, n_files).sortWithinPartitions("file_path"))
     draft.require_row_count(original.count())
-    draft.replace()
+    draft.replace_as_rewritten()
 
 
 def probe_archives(archives: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake.core.partitioning import spread
 from grantlake.errors import AuditError
+from grantlake.functions.paths import local_path
 from grantlake.jobs import bronze, gold, silver
-from grantlake.sinks.search_index import read_published
+from grantlake.sinks.search_index import SearchIndex, has_ids
 from grantlake.sources.binary_files import FileLabel, read_files
 from grantlake.storage import tables
 from grantlake.storage.lake import Lake
@@ -28,13 +28,12 @@ def _run_layers(lake: Lake, run: str, layers: dict[str, Callable[[], object]]) -
         finished.create()
 
 
-def _build_gold(lake: Lake, stop_words: DataFrame) -> None:
-    index = gold.index_within(lake)
-    gold.count_words(lake, stop_words)
-    gold.publish_search_index(lake, index)
-    n_qualified, n_published = lake.read(tables.QUALIFIED_DATA).count(), read_published(lake.spark, index).count()
-    if n_published != n_qualified:
-        raise AuditError(f"silver has {n_qualified} qualified rows, but the index has {n_published} documents")
+def _publish_audited(lake: Lake, index: SearchIndex, by_filename: bool) -> None:
+    names = lake.read(tables.QUALIFIED_DATA).select("filename")
+    n_expected = (names.distinct() if by_filename else names).count()
+    n_published = gold.publish_search_index(lake, index, by_filename)
+    if n_published != n_expected:
+        raise AuditError(f"silver has {n_expected} documents to publish, but the index got {n_published}")
 
 
 def build_lake(
@@ -45,34 +44,65 @@ def build_lake(
     build_id: str = "initial",
     glob: str | None = None,
     label: FileLabel | None = None,
-) -> DataFrame:
-    """Build bronze, silver and gold at ``location`` from the archives in ``landing``; return the index.
+    index: SearchIndex | None = None,
+    by_filename: bool = False,
+) -> SearchIndex:
+    """Build bronze, silver and gold at ``location`` from the archives in ``landing``, and return the index.
+
+    That is ``index``, or else bulk files within the lake. With ``by_filename``, silver and the index hold only the
+    current version of each document, under an id that later changes can address; otherwise they hold every row.
 
     Each layer replaces its tables. Calling again with the same ``build_id`` continues after the last finished
     layer; a new one builds everything afresh.
     """
     lake = Lake(spark, location)
-    layers = {
-        tables.BRONZE: lambda: bronze.draft_load(lake, read_files(spark, landing, glob, label=label)).replace(),
-        tables.SILVER: lambda: silver.qualify(lake),
-        tables.GOLD: lambda: _build_gold(lake, stop_words),
-    }
+    index = index or gold.index_within(lake)
+
+    def write_bronze() -> None:
+        bronze.draft_load(lake, read_files(spark, landing, glob, label=label)).replace()
+
+    def write_silver() -> None:
+        silver.qualify(lake)
+        if by_filename:
+            silver.drop_outdated(lake)
+
+    def write_gold() -> None:
+        gold.count_words(lake, stop_words)
+        _publish_audited(lake, index, by_filename)
+
+    layers = {tables.BRONZE: write_bronze, tables.SILVER: write_silver, tables.GOLD: write_gold}
     _run_layers(lake, f"build-{build_id}", layers)
-    return read_published(spark, gold.index_within(lake))
+    return index
+
 
+def update_lake(
+    lake: Lake, archives: DataFrame, stop_words: DataFrame, update_id: str, index: SearchIndex | None = None
+) -> SearchIndex:
+    """Take a delivery through all layers of a lake, and return the index. Deliveries may come in any order.
 
-def update_lake(lake: Lake, archives: DataFrame, stop_words: DataFrame, update_id: str) -> DataFrame:
-    """Take a delivery into a lake that has been built, and return the index.
+    Bronze gets the members that it lacks, and silver takes in all rows of the delivered archives, also those that
+    a stopped load left behind. Gold gets only the differences: words are added and taken back, and the index gets
+    actions. An index that was published without ids can take none, so it is published anew, without ids again.
 
-    All ``archives`` are unpacked, so pass only the delivery's. The members that bronze lacks are loaded, parsed
-    and merged into silver, and gold is then written anew. Calling again with the same ``update_id``, such as
-    the delivery week, continues after the last finished layer.
+    ``stop_words`` must be those of the build. Calling again with the same ``update_id``, such as the delivery week,
+    continues after the last finished layer; do that before starting the next update.
     """
     run = f"update-{update_id}"
+    index = index or gold.index_within(lake)
+
+    def write_gold() -> None:
+        changes = lake.read_load(tables.QUALIFIED_CHANGES, run)
+        gold.adjust_word_counts(lake, changes, stop_words, run)
+        with_ids = has_ids(lake.spark, index)
+        if with_ids:
+            gold.publish_changes(lake, changes, index, run)
+        else:
+            _publish_audited(lake, index, by_filename=with_ids is None)
+
     layers = {
-        tables.BRONZE: lambda: bronze.ingest_missing(lake, archives, load_id=run),
-        tables.SILVER: lambda: silver.merge(lake, spread(lake.read_load(tables.RAW_DATA, run))),
-        tables.GOLD: lambda: _build_gold(lake, stop_words),
+        tables.BRONZE: lambda: bronze.ingest_missing(lake, archives, load_id=run, keep_namesakes=True),
+        tables.SILVER: lambda: silver.take_in(lake, archives.select(local_path("path").alias("file_path")), run),
+        tables.GOLD: write_gold,
     }
     _run_layers(lake, run, layers)
-    return read_published(lake.spark, gold.index_within(lake))
+    return index

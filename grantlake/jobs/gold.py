@@ -1,9 +1,11 @@
 """From the qualified table to word counts, sketches, clusters and the search index."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from grantlake.core.frames import union_all
 from grantlake.core.partitioning import spread
-from grantlake.core.scratch import materialize
+from grantlake.core.scratch import materialize, scratch_space
 from grantlake.operators import clusters, corpus, search, sketches, versions, words
 from grantlake.operators.current import newest_qualified
 from grantlake.sinks import search_index
@@ -18,28 +20,54 @@ def index_within(lake: Lake) -> SearchIndex:
     return SearchIndex(folder=(lake.root / "search").path)
 
 
-def publish_search_index(lake: Lake, index: SearchIndex, by_filename: bool = False) -> None:
-    """Overwrite the index with abstract, title and publication year of every qualified row.
+def publish_search_index(lake: Lake, index: SearchIndex, by_filename: bool = False, source: str | None = None) -> int:
+    """Overwrite the index with abstract, title and publication year of every qualified row, and count them.
 
     ``by_filename`` publishes only each document's newest row, under an id that later changes can address.
+    ``source`` names a catalog table, whoever wrote it, to be published in place of the lake's qualified table.
     """
-    qualified = lake.read(QUALIFIED_DATA)
+    qualified = lake.spark.table(source) if source else lake.read(QUALIFIED_DATA)
     documents = newest_qualified(qualified).drop("file_path") if by_filename else search.search_documents(qualified)
-    search_index.publish(documents, index)
+    return search_index.publish(documents, index)
 
 
 def sync_search_index(lake: Lake, delivered: DataFrame, index: SearchIndex) -> DataFrame:
     """Write the bulk actions that delivered bronze rows call for, and return them as read back.
 
-    The index is taken to hold the qualified table, published by filename, so run this before merging the same
-    rows into that table.
+    The index is taken to hold the qualified table, so run this before merging the same rows into that table. An
+    index that was published without ids is refused.
     """
-    feed = ChangeFeed(lake.spark, index, "sync")
+    feed = ChangeFeed.after_publishing(lake.spark, index)
     batch_no = feed.next_batch_no()
-    feed.write(versions.index_actions(lake.read(QUALIFIED_DATA), delivered), batch_no)
+    with scratch_space(lake.spark, "sync") as work:
+        arrived = materialize(versions.delivered_versions(delivered), work)
+        indexed = lake.read_partitions(QUALIFIED_DATA, lake.partitions_of(arrived))
+        feed.write(versions.index_actions(indexed, arrived), batch_no)
     return feed.read(batch_no)
 
 
+def publish_changes(lake: Lake, changes: DataFrame, index: SearchIndex, run: str) -> None:
+    """Write the index actions for changes to the qualified table, once for each ``run``."""
+    feed = ChangeFeed.after_publishing(lake.spark, index)
+    feed.write(versions.change_actions(changes), lake.progress(run).pin("index-batch", feed.next_batch_no()))
+
+
+def adjust_word_counts(lake: Lake, changes: DataFrame, stop_words: DataFrame, run: str) -> None:
+    """Add and take back the words of changes to the qualified table, or count all words if that was never done.
+
+    A repeated ``run`` starts from the same counts as its first attempt, so no change is counted twice.
+    """
+    version = lake.progress(run).pin("word-counts", lake.versions(tables.WORD_FREQUENCY).number())
+    if not version:
+        count_words(lake, stop_words)
+        return
+    added, removed = (
+        words.count_words(words.paragraphs(changes.where(side)), stop_words) for side in ("change > 0", "change < 0")
+    )
+    signed = union_all([lake.read(tables.WORD_FREQUENCY, version), added, removed.withColumn("n", -F.col("n"))])
+    lake.replace(tables.WORD_FREQUENCY, signed.groupBy("lang", "word").agg(F.sum("n").alias("n")).where("n <> 0"))
+
+
 def count_words(lake: Lake, stop_words: DataFrame) -> None:
     """Overwrite the counts of the abstracts' words per language."""
     texts = words.paragraphs(spread(lake.read(QUALIFIED_DATA)))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.core.frames import union_all
-from grantlake.core.partitioning import spread
-from grantlake.operators import bibliography, layout, nested, quality, versions
+from grantlake.core.frames import narrow_scan, union_all
+from grantlake.core.partitioning import skew_join, spread
+from grantlake.core.scratch import materialize, scratch_space
+from grantlake.operators import bibliography, layout, nested, quality, sections, versions
 from grantlake.operators.current import with_tie_breaker
 from grantlake.operators.documents import (
     FIELDS,
@@ -16,10 +17,9 @@ from grantlake.operators.documents import (
 )
 from grantlake.storage import tables
 from grantlake.storage.lake import Draft, Lake
-from grantlake.storage.tables import Table
 
-#: The view, in the global temporary database, that :func:`curate` leaves for SQL.
-PARSED_VIEW = "parsed_bronze"
+#: The views, in the global temporary database, that :func:`curate` and :func:`nest` leave for SQL.
+PARSED_VIEW, NESTED_VIEW = "parsed_bronze", "nested_documents"
 
 #: The child table for each type of bibliographic item.
 BIBLIOGRAPHY_TABLES = {
@@ -89,13 +89,52 @@ def qualify(lake: Lake) -> None:
     draft.replace()
 
 
-def merge(lake: Lake, delivered: DataFrame) -> None:
-    """Merge newly delivered bronze rows into the qualified table.
+def merge(lake: Lake, delivered: DataFrame, load_id: str | None = None) -> None:
+    """Merge delivered bronze rows into the qualified table, reading and writing only the partitions they touch.
 
-    The result is written beside the table and takes its place by one rename, so a stop loses nothing and
-    running the job again completes it.
+    These are written beside the table and take their place by one rename, so a stop loses nothing, and merging
+    twice equals merging once. Under a ``load_id``, the changes of the first attempt are recorded for gold.
     """
-    lake.replace(tables.QUALIFIED_DATA, versions.merge_deliveries(lake.read(tables.QUALIFIED_DATA), delivered))
+    with scratch_space(lake.spark, "merge") as work:
+        arrived = materialize(versions.delivered_versions(delivered), work)
+        touched = lake.partitions_of(arrived)
+        stored = lake.read_partitions(tables.QUALIFIED_DATA, touched)
+        prevailing = materialize(versions.prevailing_versions(stored, arrived), work)
+        if load_id:
+            lake.append(tables.QUALIFIED_CHANGES, versions.merge_changes(stored, prevailing), load_id)
+        lake.replace_partitions(tables.QUALIFIED_DATA, touched, versions.merge_versions(stored, prevailing))
+
+
+def drop_outdated(lake: Lake) -> None:
+    """Leave only current versions in the qualified table. Only names that bronze has more than once are parsed."""
+    bronze = lake.read(tables.RAW_DATA)
+    with scratch_space(lake.spark, "outdated") as work:
+        repeated = materialize(bronze.groupBy("filename").count().where("count > 1").drop("count"), work)
+        merge(lake, materialize(skew_join(bronze, repeated, "filename"), work))
+
+
+def take_in(lake: Lake, archives: DataFrame, load_id: str) -> None:
+    """Bring silver up to date with all bronze rows of the archives that ``archives`` names by ``file_path``.
+
+    Unqualified and malformed rows go to their tables, unless they are there already. The documents are then merged
+    together with their versions from newer archives, qualified or not, so a late archive cannot revive a document.
+    """
+    bronze = lake.read(tables.RAW_DATA)
+    with scratch_space(lake.spark, "take-in") as work:
+        paths = materialize(archives.select("file_path").distinct(), work)
+        delivered = materialize(skew_join(narrow_scan(bronze, paths, "file_path"), paths, "file_path"), work)
+        routed = draft_qualified(lake, spread(delivered))
+        routed.require_row_count(delivered.count())
+        member = ["file_path", "filename"]
+        for table in (tables.UNQUALIFIED_DATA, tables.PARSE_QUARANTINE):
+            known = narrow_scan(lake.read(table), paths, "file_path").select(*member).distinct()
+            lake.append(table, skew_join(routed.read(table), known, member, "left_anti"), load_id)
+
+        well_formed = union_all(routed.read(table) for table in (tables.QUALIFIED_DATA, tables.UNQUALIFIED_DATA))
+        names = materialize(well_formed.select("filename").distinct(), work)
+        routed.discard()
+        not_older = bronze.where(F.col("file_path") >= paths.agg(F.min("file_path")).first()[0])
+        merge(lake, spread(materialize(skew_join(not_older, names, "filename"), work)), load_id)
 
 
 def record_history(lake: Lake) -> None:
@@ -103,6 +142,11 @@ def record_history(lake: Lake) -> None:
     lake.replace(tables.DOCUMENT_HISTORY, versions.version_history(_bronze(lake)))
 
 
+def split_descriptions(lake: Lake) -> None:
+    """Write the full-text table, with the sections of every current document's description."""
+    lake.replace(tables.DESCRIPTION_SECTIONS, sections.description_sections(_bronze(lake)))
+
+
 def split_bibliography(lake: Lake) -> None:
     """Write the tables of classes, applicants, citations and priorities from one parse of bronze."""
     routes = {table: F.col("item_type") == item_type for item_type, table in BIBLIOGRAPHY_TABLES.items()}
@@ -120,14 +164,22 @@ def save_schema(lake: Lake) -> None:
     lake.replace(tables.XML_LAYOUT, layout.infer_layout(_bronze(lake)))
 
 
-def load_schema(lake: Lake) -> nested.XmlSchema:
-    """Return the schema that an earlier :func:`save_schema` inferred."""
-    return nested.layout_schema(lake.read(tables.XML_LAYOUT))
+def parse_under_saved_schema(lake: Lake, with_numbers: bool = True) -> None:
+    """Write bronze as fully nested rows, under the schema that an earlier :func:`save_schema` inferred.
+
+    Without ``with_numbers``, all values stay text, so that leading zeros survive.
+    """
+    schema = nested.layout_schema(lake.read(tables.XML_LAYOUT), with_numbers)
+    lake.replace(tables.NESTED_DOCUMENTS, nested.parse_nested(_bronze(lake), schema))
+
+
+def share_nested_documents(lake: Lake) -> None:
+    """Show the stored nested rows to every session of the application as the view ``NESTED_VIEW``."""
+    lake.read(tables.NESTED_DOCUMENTS).createOrReplaceGlobalTempView(NESTED_VIEW)
 
 
-def parse_under_saved_schema(lake: Lake) -> Table:
-    """Write bronze as fully nested rows, and return the table, whose columns follow the saved schema."""
-    documents = nested.parse_nested(_bronze(lake), load_schema(lake))
-    table = Table(tables.SILVER, "nested_documents", documents.schema.toDDL())
-    lake.replace(table, documents)
-    return table
+def nest(lake: Lake) -> None:
+    """Store every bronze document fully parsed, with its values as written, so that SQL can query any field."""
+    save_schema(lake)
+    parse_under_saved_schema(lake, with_numbers=False)
+    share_nested_documents(lake)

@@ -1,15 +1,40 @@
 """Looking after a lake as a whole."""
 
+from collections.abc import Mapping
+
+from pyspark.sql.types import StructType
+
 from grantlake.core.folders import Folder
+from grantlake.core.frames import same_rows
+from grantlake.errors import LakeError
+from grantlake.jobs.silver import share_nested_documents
 from grantlake.storage.keyed import KeyedTable, change_log
 from grantlake.storage.lake import Lake
-from grantlake.storage.tables import Table, declared_tables
+from grantlake.storage.tables import NESTED_DOCUMENTS, Table, declared_tables
 
 
 def _stored_as(table: Table) -> Table:
     return change_log(table) if table.keys else table
 
 
+def adopt_tables(lake: Lake, sources: Mapping[Table, str]) -> None:
+    """Fill tables of the lake with copies of the named catalog tables, which another tool may have written.
+
+    The sources are only read. Each copy takes the lake's format, and replaces the lake's table only after a check
+    that it holds the same rows, so a rerun doubles nothing.
+    """
+    for table, name in sources.items():
+        source, columns = lake.spark.table(name), StructType.fromDDL(table.schema)
+        if name.lower().split(".")[-2:] == lake.name(table).split("."):
+            raise LakeError(f"the copy of {name} needs another name; create the lake with other databases")
+        if dict(source.dtypes) != {column.name: column.dataType.simpleString() for column in columns}:
+            raise LakeError(f"{name} does not have the columns of {table}, which are {table.schema}")
+        source = source.select(*columns.names)
+        draft = lake.draft(table, source)
+        draft.require(same_rows(source, draft.read(table)), f"the copy differs from {name}")
+        draft.replace()
+
+
 def register_tables(lake: Lake) -> list[Table]:
     """Make every table that has been written available to SQL, as a new session needs, and return them."""
     written = [table for table in declared_tables() if lake.versions(_stored_as(table)).current()]
@@ -18,9 +43,11 @@ def register_tables(lake: Lake) -> list[Table]:
             KeyedTable(lake, table).create_view()
         else:
             lake.register(table)
+    if NESTED_DOCUMENTS in written:
+        share_nested_documents(lake)
     return written
 
 
 def superseded_versions(lake: Lake) -> list[Folder]:
-    """List the table versions that newer ones have replaced. The lake never removes them by itself."""
+    """List the table versions and partitions that newer ones have replaced. The lake never removes them itself."""
     return [version for table in declared_tables() for version in lake.versions(_stored_as(table)).superseded()]

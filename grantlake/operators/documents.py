@@ -14,6 +14,7 @@ _BIBLIOGRAPHY = "bibliographic-data"
 _LANG = xml.attribute("lang")
 _TITLE = xml.record(lang=_LANG, format=xml.attribute("format"), id=xml.attribute("id"), text=xml.TEXT)
 _CITATION = xml.record(text=xml.TEXT, category=xml.attribute("category"))
+_DESCRIPTION = xml.record(lang=_LANG, parts=xml.children(heading=xml.text_without("maths"), p=xml.TEXT))
 
 #: The declared schema. A job names the fields that it needs, and only those are extracted.
 FIELDS = {
@@ -29,6 +30,7 @@ FIELDS = {
     "citations": xml.every(f"{_BIBLIOGRAPHY}/references-cited/citation", _CITATION),
     "applicants": xml.every(f"{_BIBLIOGRAPHY}/applicants/applicant"),
     "heading_formulas": xml.every("description/heading", xml.every("maths/math/title")),
+    "descriptions": xml.every("description", _DESCRIPTION),
 }
 
 #: The fields that title, qualification and publication year are derived from.

@@ -1,9 +1,11 @@
 """The layout of the delivered XML: which element and attribute paths occur, how often, and how they drift."""
 
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from xml.etree.ElementTree import Element
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -21,7 +23,8 @@ _NUMBER = re.compile(r"(?P<long>-?[0-9]{1,18})|-?[0-9]+(?:[.][0-9]+)?")
 _MAX_FREQUENT_MEMBERS = 100_000
 
 
-def _value_type(value: str) -> int:
+def value_type(value: str) -> int:
+    """Return the number of the narrowest of ``VALUE_TYPES`` that admits the value."""
     value = value.strip(xml.XML_SPACE)
     if not value:
         return _NONE
@@ -29,7 +32,13 @@ def _value_type(value: str) -> int:
     return _STRING if number is None else _LONG if number["long"] else _DOUBLE
 
 
-def _elements_by_path(root: Element) -> list[tuple[str, Element, bool]]:
+def own_text(element: Element) -> str:
+    """Return an element's character data without that of its children."""
+    text = element.text or ""
+    return text + "".join([child.tail or "" for child in element]) if len(element) else text
+
+
+def elements_by_path(root: Element) -> list[tuple[str, Element, bool]]:
     """List every element with its path and whether an earlier sibling has the same name."""
     found = [(f"/{root.tag}", root, False)]
     for path, parent, _ in found:
@@ -44,38 +53,39 @@ def _elements_by_path(root: Element) -> list[tuple[str, Element, bool]]:
 def _paths(root: Element) -> list[tuple[str, bool]]:
     """List the document's distinct paths, each with whether it repeats under a parent."""
     repeats: dict[str, bool] = {}
-    for path, element, is_repeat in _elements_by_path(root):
+    for path, element, is_repeat in elements_by_path(root):
         repeats[path] = is_repeat or repeats.get(path, False)
         for name in element.keys():
             repeats[f"{path}/@{name}"] = False
     return list(repeats.items())
 
 
-def _typed_paths(root: Element) -> list[tuple[str, bool, int]]:
-    """Like :func:`_paths`, with the widest type among each path's values."""
-    widest: dict[str, int] = {}
-    repeated = set()
-    for path, element, is_repeat in _elements_by_path(root):
-        if is_repeat:
-            repeated.add(path)
-        own_text = element.text or ""
-        if len(element):
-            own_text += "".join([child.tail or "" for child in element])
-        widest[path] = max(widest.get(path, _NONE), _value_type(own_text))
-        for name, value in element.items():
-            attribute_path = f"{path}/@{name}"
-            widest[attribute_path] = max(widest.get(attribute_path, _NONE), _value_type(value))
-    return [(path, path in repeated, value_type) for path, value_type in widest.items()]
-
-
-def _explode_paths(bronze: DataFrame, read: Callable[[Element], list], schema: str) -> DataFrame:
-    paths = xml.parse_xml("xml_value", xml.Field(DataType.fromDDL(f"array<struct<{schema}>>"), read))
-    return bronze.withColumn("paths", paths).select("*", F.inline("paths")).drop("xml_value", "paths")
+def _batch_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up the paths of each batch of XML texts, so that a path leaves Python once a batch, not once a row."""
+    for batch in batches:
+        n_rows, widest, repeated = Counter(), {}, set()
+        for text, n_copies in Counter(batch[0].drop_null().to_pylist()).items():
+            root, seen = xml.root_of(text), set()
+            for path, element, is_repeat in () if root is None else elements_by_path(root):
+                seen.add(path)
+                if is_repeat:
+                    repeated.add(path)
+                if (known := widest.get(path, _NONE)) != _STRING:
+                    widest[path] = max(known, value_type(own_text(element)))
+                for name, value in element.items():
+                    seen.add(attribute := f"{path}/@{name}")
+                    if (known := widest.get(attribute, _NONE)) != _STRING:
+                        widest[attribute] = max(known, value_type(value))
+            n_rows.update(seen if n_copies == 1 else dict.fromkeys(seen, n_copies))
+        if rows := [(path, n, path in repeated, widest[path]) for path, n in n_rows.items()]:
+            yield pa.record_batch(list(zip(*rows)), ["xml_path", "n_rows", "repeats", "type_no"])
 
 
 def _with_paths(bronze: DataFrame) -> DataFrame:
     """Give one row per well-formed row and ``xml_path`` in it, without the XML."""
-    return _explode_paths(bronze, _paths, "xml_path: string, repeats: boolean")
+    paths = xml.Field(DataType.fromDDL("array<struct<xml_path: string, repeats: boolean>>"), _paths)
+    parsed = bronze.withColumn("paths", xml.parse_xml("xml_value", paths))
+    return parsed.select("*", F.inline("paths")).drop("xml_value", "paths")
 
 
 def _roots(paths: DataFrame) -> DataFrame:
@@ -86,12 +96,13 @@ def _roots(paths: DataFrame) -> DataFrame:
 def infer_layout(bronze: DataFrame) -> DataFrame:
     """Give every element and attribute path of all rows, with its row count, repetition and value type."""
     return (
-        _explode_paths(bronze, _typed_paths, "xml_path: string, repeats: boolean, type_no: int")
+        bronze.select(F.col("xml_value").cast("binary"))
+        .mapInArrow(_batch_layouts, "xml_path string, n_rows bigint, repeats boolean, type_no bigint")
         .groupBy("xml_path")
         .agg(
-            F.count("*").alias("n_rows"),
+            F.sum("n_rows").alias("n_rows"),
             F.bool_or("repeats").alias("is_array"),
-            F.get(F.lit(list(VALUE_TYPES)), F.max("type_no")).alias("value_type"),
+            F.get(F.lit(list(VALUE_TYPES)), F.max("type_no").cast("int")).alias("value_type"),
         )
     )
 

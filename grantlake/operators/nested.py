@@ -1,80 +1,195 @@
-"""Whole documents as nested rows, under a schema that is built from their inferred layout."""
+"""Whole documents as nested rows, under a schema that is built from their inferred layout.
 
+Fields are named as by Spark's XML source: attributes begin with an underscore, and the text of an element that also
+has attributes or children is ``_VALUE``. Unlike there, parsing is strict and no value is lost:
+
+- An element with both text and children also has ``#all``, its text in reading order without the inline tags.
+- Names that Spark would confuse, as they differ only in case, are numbered: ``kind``, ``Kind~2``.
+- Spark cannot hold a schema of any depth and width. Values beyond that, and those that a saved schema does not
+  foresee, are listed with their paths in the document's ``#rest``.
+"""
+
+import json
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from xml.etree.ElementTree import Element
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from grantlake.errors import LakeError
-from grantlake.operators.layout import VALUE_TYPES
-
-# A schema has to fit into a query plan, so one with more paths than this is refused.
-_MAX_SCHEMA_PATHS = 100_000
-# An element this far below the root is kept whole, as XML text, so that one odd document cannot blow the schema up.
-_MAX_DEPTH = 12
-_NUMBER_TYPES = {"long": LongType(), "double": DoubleType()}
-
+from grantlake.functions import xml
+from grantlake.operators.layout import VALUE_TYPES, elements_by_path, own_text, value_type
 
-class XmlSchema(NamedTuple):
-    """What ``from_xml`` needs to know of the documents."""
+VALUE, ALL_TEXT, REST, CORRUPT = "_VALUE", "#all", "#rest", "_corrupt_record"
 
-    struct: StructType
-    #: The field for the text of an element that also has attributes or children.
-    value_tag: str
+# About what Spark's analyser and a Parquet writer can take. The most common paths become columns.
+_COLUMN_DEPTH, _COLUMN_PATHS = 32, 4000
+_NUMBER_TYPES = {VALUE_TYPES.index("long"): (LongType(), int), VALUE_TYPES.index("double"): (DoubleType(), float)}
+_REST_TYPE = ArrayType(StructType().add("path", StringType()).add("value", StringType()))
+# The JSON is ours, so it may not fail, and ``CORRUPT`` is an ordinary field of it.
+_JSON_OPTIONS = {"mode": "FAILFAST", "columnNameOfCorruptRecord": "#none", "maxStringLen": 2**31 - 1}
 
 
 @dataclass
-class _Node:
-    """An element or, if its name starts with an underscore, an attribute."""
+class XmlSchema:
+    """An element or attribute: its field's name, and its own ``attributes`` and ``children`` by their XML names."""
 
-    name: str
+    name: str = ""
     is_array: bool = False
-    value_type: str = "none"
-    children: dict[str, "_Node"] = field(default_factory=dict)
-
-    def as_field(self, value_tag: str, depth: int) -> StructField:
-        item = self.item_type(value_tag, depth)
-        return StructField(self.name, ArrayType(item) if self.is_array else item)
-
-    def item_type(self, value_tag: str, depth: int) -> DataType:
-        value = _NUMBER_TYPES.get(self.value_type, StringType())
-        if not self.children:
-            return value
-        if depth >= _MAX_DEPTH:
-            return StringType()
-        fields = [child.as_field(value_tag, depth + 1) for child in self.children.values()]
-        if self.value_type != "none":
-            # Between child elements, an element's own text comes in several pieces.
-            is_mixed = any(not name.startswith("_") for name in self.children)
-            fields.append(StructField(value_tag, ArrayType(StringType()) if is_mixed else value))
-        return StructType(fields)
-
-
-def layout_schema(layout: DataFrame) -> XmlSchema:
-    """Turn the result of :func:`grantlake.operators.layout.infer_layout` into a schema.
-
-    As in Spark's own inference, all roots are merged, and so are names that differ only in case. Text goes
-    into ``_VALUE`` or, if an attribute claims that name, into ``#text``, which no attribute can.
-    """
-    paths = layout.orderBy("xml_path").take(_MAX_SCHEMA_PATHS + 1)
-    if len(paths) > _MAX_SCHEMA_PATHS:
-        raise LakeError(f"the documents have more than {_MAX_SCHEMA_PATHS} paths, too many for one schema")
-    root, names = _Node(""), set()
-    for path in paths:
+    type_no: int = 0
+    attributes: dict[str, "XmlSchema"] = field(default_factory=dict)
+    children: dict[str, "XmlSchema"] = field(default_factory=dict)
+
+    def name_fields(self) -> None:
+        """Name all fields below this one. Of names that clash, the one in lower case stays as it is."""
+        wanted = {f"_{name}": node for name, node in self.attributes.items()}
+        wanted |= {f"#{name}" if name.startswith("_") else name: node for name, node in self.children.items()}
+        n_taken = {VALUE.lower(): 1, CORRUPT: 1}
+        for name in sorted(wanted, reverse=True):
+            n_taken[name.lower()] = number = n_taken.get(name.lower(), 0) + 1
+            wanted[name].name = name if number == 1 else f"{name}~{number}"
+            wanted[name].name_fields()
+
+    def struct_type(self) -> StructType:
+        """The fields of an element with attributes or children."""
+        nodes = [*self.attributes.values(), *self.children.values()]
+        struct = StructType([StructField(node.name, node.data_type()) for node in nodes])
+        if self.type_no:
+            struct.add(VALUE, self._value_type())
+        return struct.add(ALL_TEXT, StringType()) if self.type_no and self.children else struct
+
+    def data_type(self) -> DataType:
+        """The type of this node's field."""
+        item = self.struct_type() if self.attributes or self.children else self._value_type()
+        return ArrayType(item) if self.is_array else item
+
+    def _value_type(self) -> DataType:
+        return _NUMBER_TYPES[self.type_no][0] if self.type_no in _NUMBER_TYPES else StringType()
+
+    def _value(self, text: str, path: str, rest: list[dict]) -> str | float | None:
+        if self.type_no not in _NUMBER_TYPES:
+            return text
+        if (found := value_type(text)) > self.type_no:
+            rest.append({"path": path, "value": text})
+        return _NUMBER_TYPES[self.type_no][1](text) if 0 < found <= self.type_no else None
+
+    def read_fields(self, element: Element, path: str, rest: list[dict]) -> dict:
+        """Return an element's fields by name, and add whatever has no field to ``rest``."""
+        fields = {}
+        for name, value in element.items():
+            if node := self.attributes.get(name):
+                fields[node.name] = node._value(value, f"{path}/@{name}", rest)
+            else:
+                rest.append({"path": f"{path}/@{name}", "value": value})
+        for child in element:
+            node, child_path = self.children.get(child.tag), f"{path}/{child.tag}"
+            if node is None or (node.name in fields and not node.is_array):
+                rest += _listed_values(child, path)
+                continue
+            item = node.read_fields(child, child_path, rest)
+            item = item if node.attributes or node.children else item[VALUE]
+            if node.is_array:
+                fields.setdefault(node.name, []).append(item)
+            else:
+                fields[node.name] = item
+
+        text = own_text(element).strip(xml.XML_SPACE)
+        if not (self.attributes or self.children) or (text and self.type_no):
+            fields[VALUE] = self._value(text, path, rest)
+        elif text:
+            rest.append({"path": path, "value": text})
+        if self.type_no and len(element):
+            fields[ALL_TEXT] = xml.TEXT.read(element)
+        return fields
+
+
+def _listed_values(top: Element, parent_path: str) -> list[dict]:
+    values = []
+    for path, element, _ in elements_by_path(top):
+        values.append({"path": parent_path + path, "value": own_text(element).strip(xml.XML_SPACE)})
+        values += [{"path": f"{parent_path}{path}/@{name}", "value": value} for name, value in element.items()]
+    return values
+
+
+def layout_schema(layout: DataFrame, with_numbers: bool = True) -> XmlSchema:
+    """Turn the result of :func:`grantlake.operators.layout.infer_layout` into a schema, with all roots merged."""
+    shallow = layout.where(F.regexp_count("xml_path", F.lit("/")) <= _COLUMN_DEPTH + 1)
+    root = XmlSchema()
+    for path in sorted(shallow.orderBy(F.desc("n_rows"), "xml_path").take(_COLUMN_PATHS)):
         node = root
-        for name in path.xml_path.replace("@", "_").split("/")[2:]:
-            node = node.children.setdefault(name.lower(), _Node(name))
+        for name in path.xml_path.split("/")[2:]:
+            node = (node.attributes if name[0] == "@" else node.children).setdefault(name.lstrip("@"), XmlSchema())
+        type_name = path.value_type if with_numbers or path.value_type == "none" else "string"
         node.is_array |= path.is_array
-        node.value_type = max(node.value_type, path.value_type, key=VALUE_TYPES.index)
-        names.add(node.name.upper())
-    root.children.setdefault("_corrupt_record", _Node("_corrupt_record"))
-    value_tag = "#text" if "_VALUE" in names else "_VALUE"
-    return XmlSchema(root.item_type(value_tag, depth=0), value_tag)
+        node.type_no = max(node.type_no, VALUE_TYPES.index(type_name))
+    root.name_fields()
+    return root
 
 
 def parse_nested(bronze: DataFrame, schema: XmlSchema) -> DataFrame:
-    """Give each row's whole document as the nested ``parsed_xml``, with Spark's own XML parser."""
-    parsed = F.from_xml("xml_value", schema.struct, {"mode": "PERMISSIVE", "valueTag": schema.value_tag})
-    return bronze.withColumn("parsed_xml", parsed).drop("xml_value")
+    """Give each row's whole document as ``parsed_xml``, where a malformed one has only its ``_corrupt_record``."""
+
+    def as_json(root: Element) -> str:
+        rest: list[dict] = []
+        return json.dumps(schema.read_fields(root, "", rest) | {REST: rest or None}, ensure_ascii=False)
+
+    # JSON leaves out the many fields that a document lacks, and nests deeper than Arrow.
+    parsed = bronze.withColumn("json", xml.parse_xml("xml_value", xml.Field(StringType(), as_json)))
+    corrupt = F.to_json(F.struct(F.col("xml_value").alias(CORRUPT)))
+    document_type = schema.struct_type().add(REST, _REST_TYPE).add(CORRUPT, StringType())
+    document = F.from_json(F.coalesce("json", corrupt), document_type, _JSON_OPTIONS)
+    return parsed.withColumns({"is_parsed": F.isnotnull("json"), "parsed_xml": document}).drop("xml_value", "json")
+
+
+def _occurrences(documents: DataFrame, path: str) -> tuple[Column, DataType]:
+    """The array of all values at a path of field names below ``parsed_xml``, and their type."""
+    found, data_type = F.array("parsed_xml"), documents.schema["parsed_xml"].dataType
+    for name in path.split("/"):
+        if not isinstance(data_type, StructType) or name not in data_type.names:
+            return F.array().cast("array<string>"), StringType()
+        found, data_type = F.array_compact(found[name]), data_type[name].dataType
+        if isinstance(data_type, ArrayType):
+            found, data_type = F.flatten(found), data_type.elementType
+    return found, data_type
+
+
+def _values(value: Column, data_type: DataType) -> Column:
+    """All attribute values and own texts within a value, as an array of strings."""
+    if isinstance(data_type, ArrayType):
+        return F.coalesce(F.flatten(F.transform(value, lambda item: _values(item, data_type.elementType))), F.array())
+    if isinstance(data_type, StructType):
+        fields = [part for part in data_type if part.name not in (ALL_TEXT, REST, CORRUPT)]
+        return F.concat(F.array().cast("array<string>"), *(_values(value[part.name], part.dataType) for part in fields))
+    return F.array(value.cast("string"))
+
+
+def first_value(documents: DataFrame, path: str) -> Column:
+    """The first attribute value or element text at a path such as ``a/b`` or ``a/@c``; null if there is none."""
+    found, data_type = _occurrences(documents, path.replace("@", "_"))
+    value = F.get(found, 0)
+    if isinstance(data_type, StructType):
+        own = [value[name].cast("string") for name in (ALL_TEXT, VALUE) if name in data_type.names]
+        children = StructType([part for part in data_type if not part.name.startswith("_")])
+        value = F.coalesce(*own, F.concat_ws("", _values(value, children)))
+    listed = F.filter(F.col("parsed_xml")[REST], lambda entry: entry["path"] == f"/{path}")
+    value = F.coalesce(value.cast("string"), F.get(listed, 0)["value"])
+    return value if "@" in path else F.nullif(value, F.lit(""))
+
+
+def summarise(documents: DataFrame) -> DataFrame:
+    """Read from nested rows some fields that the declared schema lacks, and count each document's values."""
+    document = F.col("parsed_xml")
+    in_columns = _values(document, documents.schema["parsed_xml"].dataType)
+    values = F.concat(in_columns, F.coalesce(document[REST]["value"], F.array()))
+    n_values = F.size(F.filter(values, lambda value: value.rlike(f"[^{xml.XML_SPACE}]")))
+    sheets = first_value(documents, "bibliographic-data/sheet-count")
+    return documents.select(
+        "file_path",
+        "filename",
+        "is_parsed",
+        first_value(documents, "@lang").alias("language"),
+        first_value(documents, "bibliographic-data/publication-reference/kind").alias("kind"),
+        first_value(documents, "bibliographic-data/legal-status").alias("legal_status"),
+        F.when(sheets.rlike(r"\A[0-9]{1,18}\z"), sheets.try_cast("bigint")).alias("sheet_count"),
+        F.when(F.col("is_parsed"), n_values).cast("bigint").alias("n_values"),
+    )

@@ -68,6 +68,24 @@ def profile_catalog(spark: SparkSession, databases: str = "l_*", tables: str = "
     return union_all(profiles) if profiles else spark.createDataFrame([], _PROFILE_SCHEMA)
 
 
+def list_contents(bronze: DataFrame, qualified: DataFrame) -> DataFrame:
+    """List all rows of bronze and of the qualified table in flat columns, by which two lakes can be compared."""
+    paragraphs = F.array_compact(F.flatten(F.array_compact("abstract.p")))
+    raw = bronze.select(
+        F.lit("raw_data").alias("table_name"), "file_path", "filename", F.sha2("xml_value", 256).alias("xml_sha256")
+    )
+    silver = qualified.select(
+        F.lit("qualified_data").alias("table_name"),
+        "file_path",
+        "filename",
+        "title",
+        F.array_size("abstract").alias("n_abstracts"),
+        F.when(F.size(paragraphs) > 0, F.array_join(paragraphs, " ")).alias("abstract_text"),
+        "publication_year",
+    )
+    return union_all([raw, silver])
+
+
 def file_number() -> Column:
     """The number that Spark gave a row's file within the write that made it."""
     return F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).try_cast("int")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.core.ordering import OrderedGroups
-from grantlake.core.partitioning import KeySkew
+from grantlake.core.partitioning import KeySkew, skew_join
+from grantlake.core.ranking import best_per_group
 from grantlake.core.scratch import materialize
 from grantlake.functions.keys import digest
 from grantlake.functions.paths import delivery_week
@@ -65,29 +66,43 @@ def weekly_corrections(history: DataFrame) -> DataFrame:
     )
 
 
-def _not_outdated(bronze: DataFrame, stored: DataFrame) -> DataFrame:
-    """Join bronze's current documents with ``stored``, and drop those older than its ``stored_path``."""
-    return (
-        with_language_rules(current_documents(bronze, *RULE_FIELDS, "abstract"))
-        .join(stored, "filename", "left")
-        .where("stored_path IS NULL OR stored_path <= file_path")
-    )
+def delivered_versions(bronze: DataFrame) -> DataFrame:
+    """Give each document's current version in bronze the columns of the qualified table, and ``is_qualified``."""
+    current = with_language_rules(current_documents(bronze, *RULE_FIELDS, "abstract"))
+    return current.select("filename", "file_path", *_SEARCH_FIELDS, "is_qualified")
 
 
-def merge_deliveries(qualified: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Return the qualified table after bronze's current documents have been merged into it.
+def _not_outdated(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Join delivered versions with ``stored``, and drop those older than its ``stored_path``."""
+    return arrived.join(stored, "filename", "left").where("stored_path IS NULL OR stored_path <= file_path")
 
-    A document replaces all stored rows of its name, unless one of them is from a newer delivery. If it does
-    not qualify, it only removes them. Merging twice equals merging once.
-    """
+
+def prevailing_versions(qualified: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Keep the delivered versions for which the qualified table has no row from a newer delivery."""
     stored = qualified.groupBy("filename").agg(F.max("file_path").alias("stored_path"))
-    arrived = materialize(_not_outdated(bronze, stored).select(*qualified.columns, "is_qualified"))
-    untouched = KeySkew(qualified, "filename").join(qualified, arrived.select("filename"), "left_anti")
-    return untouched.unionByName(arrived.where("is_qualified").drop("is_qualified"))
+    return _not_outdated(arrived, stored).drop("stored_path")
+
+
+def merge_versions(qualified: DataFrame, prevailing: DataFrame) -> DataFrame:
+    """Let each version replace all qualified rows of its name or, if it does not qualify, only remove them."""
+    untouched = skew_join(qualified, prevailing.select("filename"), "filename", "left_anti")
+    return untouched.unionByName(prevailing.where("is_qualified").drop("is_qualified"))
+
+
+def merge_changes(qualified: DataFrame, prevailing: DataFrame) -> DataFrame:
+    """Give the rows that :func:`merge_versions` removes, with a ``change`` of -1, and those it adds, with 1."""
+    removed = skew_join(qualified, prevailing.select("filename"), "filename").withColumn("change", F.lit(-1))
+    return removed.unionByName(prevailing.where("is_qualified").drop("is_qualified").withColumn("change", F.lit(1)))
+
+
+def change_actions(changes: DataFrame) -> DataFrame:
+    """Give the :func:`index_actions` for the result of :func:`merge_changes`."""
+    outcomes = best_per_group(changes, ["filename"], [F.desc("change"), F.desc("file_path")])
+    return index_actions(changes.where("change < 0"), outcomes.withColumn("is_qualified", F.col("change") > 0))
 
 
-def index_actions(indexed: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Give the ``create``, ``update`` and ``delete`` actions that bring an index in line with bronze.
+def index_actions(indexed: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Give the ``create``, ``update`` and ``delete`` actions that bring an index in line with delivered versions.
 
     ``indexed`` holds the qualified rows that the index was built from. They are compared by digest, so their
     texts are not shuffled.
@@ -109,7 +124,7 @@ def index_actions(indexed: DataFrame, bronze: DataFrame) -> DataFrame:
     )
     fields = [F.when(is_qualified, F.col(name)).alias(name) for name in _SEARCH_FIELDS]
     return (
-        _not_outdated(bronze, stored)
+        _not_outdated(arrived, stored)
         .withColumn("abstract", english_abstract())
         .select("filename", action.alias("action"), *fields)
         .where("action IS NOT NULL")

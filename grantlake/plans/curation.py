@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.core.partitioning import spread
 from grantlake.functions.text import english_abstract
-from grantlake.jobs import silver
+from grantlake.jobs import gold, silver
 from grantlake.jobs.build import update_lake
 from grantlake.operators.versions import weekly_corrections
+from grantlake.sinks.search_index import read_index
 from grantlake.sources.datasets import lake_over, read_bronze, read_dataset
-from grantlake.storage.tables import CURATED_DATA, DOCUMENT_HISTORY, QUALIFIED_DATA, RAW_DATA
+from grantlake.storage.tables import CURATED_DATA, DESCRIPTION_SECTIONS, DOCUMENT_HISTORY, QUALIFIED_DATA, RAW_DATA
 
 
 def silver_curate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +35,13 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the archives into an existing bronze and silver, parsing only new members, and return the index."""
-    lake = lake_over(spark, data_dir, QUALIFIED_DATA)
+    """Take the archives into a published lake of the given bronze and silver, and return what the index then holds."""
+    lake, stop_words = lake_over(spark, data_dir, QUALIFIED_DATA), read_dataset(spark, data_dir, "stop_words")
     lake.replace(RAW_DATA, read_dataset(spark, data_dir, "raw_data"))
+    gold.count_words(lake, stop_words)
+    gold.publish_search_index(lake, gold.index_within(lake), by_filename=True)
     archives = spread(read_dataset(spark, data_dir, "archives"))
-    return update_lake(lake, archives, read_dataset(spark, data_dir, "stop_words"), update_id="newest")
+    return read_index(spark, update_lake(lake, archives, stop_words, update_id="newest"))
 
 
 def document_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +63,10 @@ def silver_bibliography_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_over(spark, data_dir, RAW_DATA)
     silver.split_bibliography(lake)
     return silver.read_bibliography(lake)
+
+
+def silver_description_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the full-text table: every current document's description, split into headings and bodies."""
+    lake = lake_over(spark, data_dir, RAW_DATA)
+    silver.split_descriptions(lake)
+    return lake.read(DESCRIPTION_SECTIONS)

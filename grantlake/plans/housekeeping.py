@@ -26,7 +26,8 @@ def lake_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_over(spark, data_dir, RAW_DATA, QUALIFIED_DATA)
     lake.register(RAW_DATA)
     lake.register(QUALIFIED_DATA)
-    return profiling.profile_catalog(spark, f"{BRONZE}|{SILVER}", f"{RAW_DATA.name}|{QUALIFIED_DATA.name}")
+    databases = f"{lake.database(BRONZE)}|{lake.database(SILVER)}"
+    return profiling.profile_catalog(spark, databases, f"{RAW_DATA.name}|{QUALIFIED_DATA.name}")
 
 
 def approx_document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

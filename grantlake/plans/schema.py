@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.jobs import silver
-from grantlake.operators import layout
+from grantlake.operators import layout, nested
 from grantlake.sources.datasets import lake_over, read_bronze, read_dataset
 from grantlake.storage.tables import RAW_DATA, XML_LAYOUT
 
@@ -16,6 +16,12 @@ def xml_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(XML_LAYOUT)
 
 
+def silver_nested_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all documents fully parsed, and let a second session read rare fields from their shared view."""
+    silver.nest(lake_over(spark, data_dir, RAW_DATA))
+    return nested.summarise(spark.newSession().table(f"global_temp.{silver.NESTED_VIEW}"))
+
+
 def xml_schema_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the layout from a repeatable tenth of the rows, which misses only rare elements."""
     return layout.sample_layout(read_dataset(spark, data_dir, "raw_data"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.core.partitioning import spread
 from grantlake.jobs import gold
-from grantlake.operators import search, synonyms
+from grantlake.operators import search, similar_documents, synonyms
 from grantlake.sinks.search_index import read_published
 from grantlake.sources.datasets import lake_over, read_bronze, read_dataset, read_silver
 from grantlake.storage.tables import INVERTED_INDEX, QUALIFIED_DATA
@@ -14,7 +14,8 @@ def gold_search_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the search index's bulk files with all qualified rows, and read the documents back."""
     lake = lake_over(spark, data_dir, QUALIFIED_DATA)
     index = gold.index_within(lake)
-    gold.publish_search_index(lake, index)
+    lake.register(QUALIFIED_DATA)
+    gold.publish_search_index(lake, index, source=lake.name(QUALIFIED_DATA))
     return read_published(spark, index)
 
 
@@ -51,8 +52,14 @@ def saved_search_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_synonym_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest for each technical word the five that are used most like it, for widening searches.
+    """Suggest for each word of the abstracts the five that are used most like it, for widening searches.
 
     Gives ``word``, ``rank``, ``suggestion`` and the cosine ``similarity`` of the two words' contexts.
     """
     return synonyms.related_words(read_silver(spark, data_dir), read_dataset(spark, data_dir, "stop_words"))
+
+
+def prior_art_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each document five documents of earlier years whose wording is close, for a prior-art review."""
+    stop_words = read_dataset(spark, data_dir, "stop_words")
+    return similar_documents.closest_earlier_documents(read_silver(spark, data_dir), stop_words)

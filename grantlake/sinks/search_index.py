@@ -6,7 +6,7 @@ with the document. Both lines are written as one value, so no split of the work
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.core.folders import Folder, VersionedFolder, WorkFolder
@@ -23,11 +23,16 @@ _FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml")
 _FIELDS = {"abstract": "string", "title": "string", "publication_year": "int"}
 # JSON ignores the space. It lets Spark split the files between actions when it reads them back.
 _END_OF_ACTION = " \n"
+# An empty folder of this name marks a published version whose documents have ids.
+_WITH_IDS = "_with_ids"
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """An index and the way to it: ``folder`` for bulk files, the server settings for any other ``sink``."""
+    """An index and the way to it: bulk files, or the server settings for any other ``sink``.
+
+    ``folder`` holds the bulk files, and with any sink the record of what has been published and changed.
+    """
 
     name: str = "patents"
     sink: str = BULK_FILES
@@ -73,31 +78,60 @@ def _read_bulk(folder: Folder) -> DataFrame:
     )
 
 
-def publish(documents: DataFrame, index: SearchIndex) -> None:
-    """Replace the index's content by ``documents``. If they have a ``filename``, it becomes their id.
+def _send(documents: DataFrame, index: SearchIndex, mode: str, operation: str = "index") -> None:
+    if index.sink.lower() in _FILE_FORMATS:
+        raise LakeError(f"{index.sink} is no search connector, and would write to a folder named {index.name}")
+    options = {"es.nodes": index.nodes, "es.port": index.port, "es.nodes.wan.only": index.wan_only}
+    if "filename" in documents.columns:
+        options |= {"es.mapping.id": "filename", "es.mapping.exclude": "filename", "es.write.operation": operation}
+    documents.write.save(index.name, format=index.sink, mode=mode, **options)
+
+
+def publish(documents: DataFrame, index: SearchIndex) -> int:
+    """Replace the index's content by ``documents``, and count them. If they have a ``filename``, it becomes their id.
 
     Bulk files take effect all at once, as a new version.
     """
-    has_ids = "filename" in documents.columns
-    if index.sink == BULK_FILES:
-        ids = F.col("filename") if has_ids else F.lit(None).cast("string")
-        actions = documents.withColumns({"action": F.lit("index"), "filename": ids})
-        VersionedFolder(index.files(documents.sparkSession)).publish(lambda path: _write_bulk(actions, index, path))
-    elif index.sink.lower() in _FILE_FORMATS:
-        raise LakeError(f"{index.sink} is no search connector, and would overwrite a folder named {index.name}")
-    else:
-        server = {"es.nodes": index.nodes, "es.port": index.port, "es.nodes.wan.only": index.wan_only}
-        if has_ids:
-            server |= {"es.mapping.id": "filename", "es.mapping.exclude": "filename"}
-        documents.write.save(index.name, format=index.sink, mode="overwrite", **server)
+    spark, with_ids, written = documents.sparkSession, "filename" in documents.columns, Observation()
+
+    def write_version(path: str) -> None:
+        if index.sink == BULK_FILES:
+            ids = F.col("filename") if with_ids else F.lit(None).cast("string")
+            actions = documents.withColumns({"action": F.lit("index"), "filename": ids})
+            _write_bulk(actions.observe(written, F.count("*").alias("n")), index, path)
+        Folder(spark, f"{path}/{_WITH_IDS}" if with_ids else path).create()
+
+    if index.sink != BULK_FILES:
+        _send(documents, index, "overwrite")
+    if index.sink == BULK_FILES or index.folder:
+        VersionedFolder(index.files(spark)).publish(write_version)
+    # Connectors that write through RDDs report no observed metrics.
+    return written.get["n"] if index.sink == BULK_FILES else documents.count()
+
+
+def has_ids(spark: SparkSession, index: SearchIndex) -> bool | None:
+    """Tell whether the last :func:`publish` gave the documents ids; None if there was none."""
+    version = VersionedFolder(index.files(spark)).current()
+    return version and (version / _WITH_IDS).exists()
+
+
+def _published(spark: SparkSession, index: SearchIndex) -> DataFrame:
+    version = VersionedFolder(index.files(spark)).current()
+    if version is None or index.sink != BULK_FILES:
+        raise LakeError(f"nothing has been published to index {index.name} as bulk files")
+    return _read_bulk(version)
 
 
 def read_published(spark: SparkSession, index: SearchIndex) -> DataFrame:
     """Read the documents of the last :func:`publish` back from its bulk files."""
-    version = VersionedFolder(index.files(spark)).current()
-    if version is None:
-        raise LakeError(f"nothing has been published to index {index.name}")
-    return _read_bulk(version).drop("location", "action", "filename")
+    return _published(spark, index).drop("location", "action", "filename")
+
+
+def read_index(spark: SparkSession, index: SearchIndex) -> DataFrame:
+    """Give what an index that was published with ids holds after all its changes, as read from the bulk files."""
+    if not has_ids(spark, index):
+        raise LakeError(f"index {index.name} has not been published with ids")
+    return ChangeFeed.after_publishing(spark, index).replay(_published(spark, index))
 
 
 class ChangeFeed:
@@ -107,28 +141,43 @@ class ChangeFeed:
         self._index = index
         self._folder = index.files(spark) / name
 
+    @classmethod
+    def after_publishing(cls, spark: SparkSession, index: SearchIndex) -> "ChangeFeed":
+        """Return the feed of changes since the last :func:`publish`, which must not have left out the ids."""
+        if has_ids(spark, index) is False:
+            raise LakeError(f"index {index.name} has no ids that a change could address; publish it by filename")
+        return cls(spark, index, f"sync/v{VersionedFolder(index.files(spark)).number()}")
+
     def next_batch_no(self) -> int:
         """Return the number after the highest written batch."""
         return 1 + max((int(name) for name in self._folder.names() if name.isdigit()), default=-1)
 
     def write(self, actions: DataFrame, batch_no: int) -> None:
-        """Add rows of ``action``, ``filename`` and the search fields, unless that batch is there already."""
-        draft = WorkFolder(self._folder, "_draft")
-        _write_bulk(actions, self._index, draft.path)
+        """Add rows of ``action``, ``filename`` and the search fields, unless that batch is there already.
+
+        A connector gets them before the batch counts as written. Sending them again after a stop does no harm.
+        """
         if self._batch(batch_no).exists():
-            draft.discard()
-        else:
-            draft.move_to(self._batch(batch_no))
+            return
+        draft = WorkFolder(self._folder / "_drafts", "batch")
+        _write_bulk(actions, self._index, draft.path)
+        if self._index.sink != BULK_FILES:
+            written, is_deletion = _read_bulk(draft), F.col("action") == "delete"
+            _send(written.where(~is_deletion).select("filename", *_FIELDS), self._index, "append")
+            _send(written.where(is_deletion).select("filename"), self._index, "append", "delete")
+        draft.move_to(self._batch(batch_no))
 
     def read(self, batch_no: int) -> DataFrame:
         """Read one batch's actions back."""
         return _read_bulk(self._batch(batch_no)).drop("location")
 
-    def replay(self) -> DataFrame:
-        """Give the documents that an empty index holds after all batches have been applied in order."""
+    def replay(self, published: DataFrame | None = None) -> DataFrame:
+        """Give what an index holds after all batches, applied in order to nothing or to the ``published`` actions."""
         self._folder.create()
-        latest_first = [F.desc(F.expr("bigint(split_part(location, '/', -2))"))]
-        last_actions = best_per_group(_read_bulk(self._folder), ["filename"], latest_first)
+        actions = _read_bulk(self._folder)
+        actions = actions if published is None else actions.unionByName(published)
+        latest_first = [F.desc_nulls_last(F.expr("try_cast(split_part(location, '/', -2) AS bigint)"))]
+        last_actions = best_per_group(actions, ["filename"], latest_first)
         return last_actions.where("action <> 'delete'").drop("location", "action")
 
     def _batch(self, batch_no: int) -> Folder:

@@ -22,14 +22,15 @@ SCHEMAS = {
 _LAKE_TABLES = {table.name: table for table in (RAW_DATA, QUALIFIED_DATA)}
 
 
-def _location(spark: SparkSession, data_dir: str, name: str) -> str:
-    version = Lake(spark, data_dir).versions(_LAKE_TABLES[name]).current() if name in _LAKE_TABLES else None
-    return version.path if version else f"{data_dir}/{name}.parquet"
+def _files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Return the path and the format of a data set."""
+    in_lake = Lake(spark, data_dir).files(_LAKE_TABLES[name]) if name in _LAKE_TABLES else None
+    return (in_lake[0].path, in_lake[1]) if in_lake else (f"{data_dir}/{name}.parquet", "parquet")
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one data set under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name))
+    return spark.read.load(*_files(spark, data_dir, name), SCHEMAS[name], recursiveFileLookup=True)
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,5 +47,5 @@ def lake_over(spark: SparkSession, data_dir: str, *tables: Table) -> Lake:
     """Return a scratch lake whose ``tables`` start as the data sets of the same names, without a copy."""
     lake = Lake.in_scratch(spark)
     for table in tables:
-        lake.attach(table, _location(spark, data_dir, table.name))
+        lake.attach(table, *_files(spark, data_dir, table.name))
     return lake

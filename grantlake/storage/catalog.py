@@ -4,17 +4,16 @@ import re
 import threading
 import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from grantlake.errors import LakeError
-from grantlake.storage.tables import Table
 
 #: The owner of the tables of every lake that lasts only for one run.
 SCRATCH = "scratch"
 
 _DESCRIPTION = re.compile("grantlake table with column set [0-9a-f]{8} of (?P<owner>.*)")
 
-# Lakes of one application share table names, so pointing a name and resolving it must not interleave.
+# Lakes of one application share table names, so the statements for one name must not interleave.
 _lock = threading.Lock()
 
 
@@ -28,16 +27,22 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
 
 
+def drop_databases(spark: SparkSession, pattern: str) -> None:
+    """Drop the databases that a scratch lake has created in this run, under its random prefix."""
+    for database in spark.catalog.listDatabases(pattern):
+        spark.sql(f"DROP DATABASE {database.name} CASCADE")
+
+
 def is_shared(spark: SparkSession) -> bool:
     """Tell whether the catalog outlives the application, so that others may rely on its entries."""
     return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
 
-def _claim(spark: SparkSession, table: Table, owner: str) -> str | None:
+def _claim(spark: SparkSession, table: str, owner: str) -> str | None:
     """Return the description of the table's entry, if it has one, and fail unless ``owner`` may change it."""
-    if not spark.catalog.tableExists(str(table)):
+    if not spark.catalog.tableExists(table):
         return None
-    entry = spark.catalog.getTable(str(table))
+    entry = spark.catalog.getTable(table)
     registered = _DESCRIPTION.fullmatch(entry.description or "")
     if entry.tableType != "EXTERNAL" or registered is None:
         raise LakeError(f"{table} exists and was not registered by a lake, so it is left alone")
@@ -46,19 +51,18 @@ def _claim(spark: SparkSession, table: Table, owner: str) -> str | None:
     return entry.description
 
 
-def point_at(spark: SparkSession, table: Table, location: str, owner: str) -> DataFrame:
-    """Make the table's name stand for the Parquet files below ``location``, and return a scan of it.
+def point_at(spark: SparkSession, table: str, schema: str | None, location: str, table_format: str, owner: str) -> None:
+    """Make a table's name stand for the files below ``location``. Without a ``schema``, they supply it.
 
     ``owner`` is the lake's root or ``SCRATCH``. In a shared catalog, a lasting lake keeps its names.
     """
-    description = f"grantlake table with column set {zlib.crc32(table.schema.encode()):08x} of {owner}"
+    description = f"grantlake table with column set {zlib.crc32(f'{schema} {table_format}'.encode()):08x} of {owner}"
     with _lock:
-        if _claim(spark, table, owner) == description:
+        if _claim(spark, table, owner) == description and schema:
             spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
         else:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
             spark.sql(
-                f"CREATE TABLE {table} ({table.schema}) USING parquet OPTIONS (recursiveFileLookup 'true') "
-                f"LOCATION {_quoted(location)} COMMENT {_quoted(description)}"
+                f"CREATE TABLE {table} {f'({schema})' if schema else ''} USING {table_format} "
+                f"OPTIONS (recursiveFileLookup 'true') LOCATION {_quoted(location)} COMMENT {_quoted(description)}"
             )
-        return spark.table(str(table))

@@ -1,4 +1,4 @@
-"""Upserts by key that write only the batch, not the whole table."""
+"""Upserts by key that write only the batch, and read only the partitions that its keys fall into."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,15 @@ from grantlake.storage.tables import Table
 
 def change_log(table: Table) -> Table:
     """Return the table in which the changes to a table with keys are stored."""
-    return Table(table.database, f"{table.name}_changes", f"{table.schema}, batch_no bigint")
+    schema = f"{table.schema}, batch_no bigint"
+    return Table(table.database, f"{table.name}_changes", schema, is_partitioned=table.is_partitioned)
 
 
 class KeyedTable:
     """A table with one row per key, kept as a log of numbered batches under a view of each key's last row.
 
-    The log is the lake table ``<name>_changes``. Every ``compact_every`` batches it is rewritten without its
-    outdated rows, which bounds the extra work of reading.
+    The log is the lake table ``<name>_changes``. Every ``compact_every`` batches, the partitions that these have
+    changed are rewritten without their outdated rows, which bounds the extra work of reading.
     """
 
     def __init__(self, lake: Lake, table: Table, compact_every: int = 50) -> None:
@@ -31,18 +32,20 @@ class KeyedTable:
         """Make the current rows available to SQL under the table's name."""
         self._lake.register(self._log)
         self._lake.spark.sql(f"""
-            CREATE VIEW IF NOT EXISTS {self._view} AS
+            CREATE VIEW IF NOT EXISTS {self._lake.name(self._view)} AS
             SELECT * EXCEPT (batch_no, age) FROM (
                 SELECT *, row_number() OVER (PARTITION BY {", ".join(self._keys)} ORDER BY batch_no DESC) AS age
-                FROM {self._log}
+                FROM {self._lake.name(self._log)}
             ) WHERE age = 1
         """)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Insert or replace ``rows``, at most one per key. Repeating the last batch changes nothing."""
+        lake, log = self._lake, self._log
         if batch_no and batch_no % self._compact_every == 0 and not self.has_batch(batch_no):
-            self._lake.replace(self._log, self._latest(self._lake.read(self._log)))
-        self._lake.append(self._log, rows.withColumn("batch_no", F.lit(batch_no)), load_id=str(batch_no))
+            changed = lake.appended_partitions(log)
+            lake.replace_partitions(log, changed, self._latest(lake.read_partitions(log, changed)))
+        lake.append(log, rows.withColumn("batch_no", F.lit(batch_no)), load_id=str(batch_no))
 
     def has_batch(self, batch_no: int) -> bool:
         """Tell whether a batch was written since the last compaction."""
@@ -54,8 +57,11 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or just those whose key occurs in ``only``."""
-        log = self._lake.read(self._log)
-        if only is not None:
+        if only is None:
+            log = self._lake.read(self._log)
+        else:
+            partitions = self._lake.partitions_of(only) if self._log.is_partitioned else ()
+            log = self._lake.read_partitions(self._log, partitions)
             log = log.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
         return self._latest(log).drop("batch_no")
 

@@ -1,55 +1,91 @@
-"""Parquet tables under one root folder, registered in Spark's catalog.
+"""Tables of Parquet or ORC files under one root folder, registered in Spark's catalog.
 
 Every write follows write, audit, publish: rows go to a draft folder, the job may check them there, and a
 rename makes them part of the table. The file system must rename folders atomically, and a table takes one
 writer at a time.
 """
 
+import json
 import logging
 import uuid
+from collections.abc import Collection
+from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantlake.core.folders import Folder, VersionedFolder, WorkFolder
-from grantlake.core.scratch import scratch_folder
+from grantlake.core.scratch import on_release, scratch_folder
 from grantlake.errors import AuditError, LakeError
 from grantlake.storage import catalog
+from grantlake.storage.settings import LakeSettings
 from grantlake.storage.tables import Table
 
 logger = logging.getLogger(__name__)
 
-_TARGET = "target_table"
+_SETTINGS_FILE = "settings.json"
+_TARGET, _PARTITION = "target_table", "period"
+# Within a version, the folders of appended rows begin with the first name, and that of rewritten rows has the second.
+_LOAD, _REWRITTEN = "load-", "rewritten"
 
 
-def _writer(rows: DataFrame, *tables: Table) -> DataFrameWriter:
-    filters = {f"parquet.bloom.filter.enabled#{column}": True for table in tables for column in table.lookups}
-    return rows.write.option("parquet.bloom.filter.adaptive.enabled", True).options(**filters)
+def _partition_of(folder_name: str) -> str:
+    return folder_name.rpartition("=")[2]
 
 
 class Lake:
-    """The tables below ``root``. The folders are the truth; the catalog is brought in line on every use."""
+    """The tables below ``root``. The folders are the truth: reads go to them, and writes update the catalog."""
 
     def __init__(self, spark: SparkSession, root: str, is_scratch: bool = False) -> None:
         self.spark = spark
         self.root = Folder(spark, root).qualified()
+        self.settings = LakeSettings(**json.loads(self.root.read_text(_SETTINGS_FILE) or "{}"))
         self._owner = catalog.SCRATCH if is_scratch else self.root.path
-        self._attached: dict[Table, Folder] = {}
+        self._attached: dict[Table, tuple[Folder, str]] = {}
+        self._prefix = ""
+        if is_scratch and catalog.is_shared(spark):
+            self._prefix = f"scratch_{uuid.uuid4().hex}_"
+            on_release(spark, lambda: catalog.drop_databases(spark, f"{self._prefix}*"))
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "Lake":
-        """Return an empty lake in the shared scratch space."""
-        return cls(spark, scratch_folder(spark, "lake").path, is_scratch=True)
+    def create(cls, spark: SparkSession, root: str, settings: LakeSettings, is_scratch: bool = False) -> "Lake":
+        """Start a lake whose settings every later session will find, or open one that has just these."""
+        folder = Folder(spark, root)
+        if not folder.names():
+            folder.write_text(_SETTINGS_FILE, json.dumps(asdict(settings)))
+        lake = cls(spark, root, is_scratch)
+        if lake.settings != settings:
+            raise LakeError(f"{root} is in use, with {lake.settings}")
+        return lake
 
-    def create_databases(self, *databases: str) -> None:
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, settings: LakeSettings = LakeSettings()) -> "Lake":
+        """Return an empty lake in scratch space. In a catalog that others share, it gets databases of its own."""
+        return cls.create(spark, scratch_folder(spark, "lake").path, settings, is_scratch=True)
+
+    def database(self, layer: str) -> str:
+        """Return the catalog's name for a layer of this lake."""
+        return self._prefix + self.settings.database(layer)
+
+    def name(self, table: Table) -> str:
+        """Return the name under which SQL finds the table, once it has been written or registered."""
+        return f"{self.database(table.database)}.{table.name}"
+
+    def create_databases(self, *layers: str) -> None:
         """Create the databases that the catalog lacks."""
-        for database in databases:
-            catalog.create_database(self.spark, database, (self.root / database).path)
+        for layer in layers:
+            catalog.create_database(self.spark, self.database(layer), (self.root / layer).path)
+
+    def register(self, table: Table) -> None:
+        """Make the table's current rows available to SQL under its name."""
+        self.create_databases(table.database)
+        location, table_format = self.files(table) or (self._current_version(table), self.settings.table_format)
+        catalog.point_at(self.spark, self.name(table), table.schema, location.path, table_format, self._owner)
 
-    def attach(self, table: Table, location: str) -> None:
-        """Let Parquet data kept elsewhere stand for ``table`` until it is replaced. It is only ever read."""
-        self._attached[table] = Folder(self.spark, location).qualified()
+    def attach(self, table: Table, location: str, table_format: str = "parquet") -> None:
+        """Let files kept elsewhere stand for ``table`` until it is replaced. They are only ever read."""
+        self._attached[table] = Folder(self.spark, location).qualified(), table_format
 
     def versions(self, table: Table) -> VersionedFolder:
         """Return the folder that holds the table's versions."""
@@ -59,47 +95,91 @@ class Lake:
         """Return the folder in which a job records how far it has come."""
         return self.root / "progress" / job
 
-    def location(self, table: Table) -> Folder:
-        """Return the folder with the table's current rows. A table that was never written is empty."""
+    def files(self, table: Table, version: int | None = None) -> tuple[Folder, str] | None:
+        """Return the path pattern and the format of the table's files, unless it was never written or attached."""
+        pattern = self.versions(table).pattern(version)
+        return (pattern, self.settings.table_format) if pattern else self._attached.get(table)
+
+    def _is_attached(self, table: Table) -> bool:
+        return table in self._attached and not self.versions(table).number()
+
+    def _current_version(self, table: Table) -> Folder:
+        if self._is_attached(table):
+            raise LakeError(f"{table} is attached read-only; replace it with its own rows first")
         versions = self.versions(table)
-        return (
-            versions.current()
-            or self._attached.get(table)
-            or versions.publish(lambda path: Folder(self.spark, path).create())
-        )
+        return versions.current() or versions.publish(lambda path: Folder(self.spark, path).create())
 
     def load_folder(self, table: Table, load_id: str) -> Folder:
         """Return the folder for one appended load; it exists once that load is in the table."""
-        location = self.location(table)
-        if location is self._attached.get(table):
-            raise LakeError(f"{table} is attached read-only; replace it with its own rows before appending")
-        return location / f"load-{load_id}"
+        return self._current_version(table) / f"{_LOAD}{load_id}"
 
-    def register(self, table: Table) -> None:
-        """Make the table's current rows available to SQL under its name."""
-        self.read(table)
+    def scan(self, folders: list[Folder], schema: str | None, table_format: str | None = None) -> DataFrame:
+        """Read all files below some folders, by default in the lake's format."""
+        paths, table_format = [folder.path for folder in folders], table_format or self.settings.table_format
+        return self.spark.read.load(paths, table_format, schema, recursiveFileLookup=True)
 
-    def read(self, table: Table) -> DataFrame:
-        """Return the table as it is now, through the catalog; later writes do not change the result."""
-        self.create_databases(table.database)
-        return catalog.point_at(self.spark, table, self.location(table).path, self._owner)
+    def read(self, table: Table, version: int | None = None) -> DataFrame:
+        """Return the table as it is now, or as a version left it. Later writes do not change the result."""
+        files = self.files(table, version)
+        return self.scan([files[0]], table.schema, files[1]) if files else self.scan([], table.schema)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
         """Return the rows of one load that was appended to the table's current version."""
-        return self.spark.read.schema(table.schema).parquet(self.load_folder(table, load_id).path)
+        return self.scan([self.load_folder(table, load_id)], table.schema)
+
+    def partitions_of(self, documents: DataFrame) -> set[str]:
+        """Return the partitions into which the filenames of ``documents`` fall."""
+        return {row[0] for row in documents.select(self.settings.partition()).distinct().collect()}
 
-    def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the table as loads are appended to its current version."""
-        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    def appended_partitions(self, table: Table) -> set[str]:
+        """Return the partitions that loads have added to since the table was last replaced."""
+        return set(map(_partition_of, self._current_version(table).glob(f"{_LOAD}*/{_PARTITION}=*")))
+
+    def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """Return at least the rows of these partitions, leaving the files of the others unopened."""
+        if self._is_attached(table):
+            return self.read(table)
+        of_file = F.regexp_extract("_metadata.file_path", f"/{_PARTITION}=([^/]+)/[^/]+$", 1)
+        return self.read(table).where(of_file.isin("", *sorted(partitions)))
+
+    def read_stream(self, table: Table, files_per_batch: int | None = None, job: str | None = None) -> DataFrame:
+        """Follow the table's rows and all that are written later, except those that are merely rewritten.
+
+        A restart may bring rows again. Not so with the name of a ``job``, which remembers the version that it began
+        with, and fails if the table has since been replaced by other rows.
+        """
+        versions = self.versions(table)
+        self._current_version(table)
+        first = self.progress(job).pin("first-version", versions.number()) if job else versions.number()
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.location(table).path)
+        all_versions = reader.load(f"{versions.folder.path}/v*", self.settings.table_format, table.schema)
+
+        piece = F.substring_index("_metadata.file_path", f"/{table.database}/{table.name}/", -1)
+        is_initial = piece.rlike(f"^({'|'.join(versions.pieces(first))})/")
+        is_later = F.regexp_extract(piece, "^v([0-9]+)/", 1).cast("int") > first
+        is_new = is_later & ~piece.contains(f"/{_REWRITTEN}/")
+        if job:
+            problem = F.raise_error(f"{table} was replaced, so {job} would take its rows twice; start it afresh")
+            is_new = F.when(is_new & ~piece.contains(f"/{_LOAD}"), problem).otherwise(is_new)
+        return all_versions.where(is_initial | is_new)
+
+    def _write(self, rows: DataFrame, folder: Folder, tables: list[Table], subfolders: dict[str, Column]) -> None:
+        rows = rows.withColumns(subfolders)
+        if _PARTITION in subfolders:
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", *subfolders)
+        lookups = [column for table in tables for column in table.lookups]
+        options = {f"parquet.bloom.filter.enabled#{column}": True for column in lookups}
+        options |= {"parquet.bloom.filter.adaptive.enabled": True, "orc.bloom.filter.columns": ",".join(lookups)}
+        rows.write.save(folder.path, self.settings.table_format, partitionBy=list(subfolders), **options)
 
     def draft(self, table: Table, rows: DataFrame) -> "Draft":
         """Write ``rows`` for a table without publishing them."""
         folder = WorkFolder(self.root / "drafts", table.name)
         part = folder / f"{_TARGET}={table.name}"
-        _writer(rows, table).parquet(part.path)
+        self._write(rows, part, [table], {_PARTITION: self.settings.partition()} if table.is_partitioned else {})
         return Draft(self, folder, {table: part})
 
     def draft_split(self, rows: DataFrame, routes: dict[Table, Column]) -> "Draft":
@@ -109,9 +189,12 @@ class Lake:
         row that meets no condition fails the job.
         """
         choices = [F.when(condition, table.name) for table, condition in routes.items()]
-        target = F.coalesce(*choices, F.raise_error("a row belongs to none of the tables"))
+        subfolders = {_TARGET: F.coalesce(*choices, F.raise_error("a row belongs to none of the tables"))}
+        if partitioned := [table.name for table in routes if table.is_partitioned]:
+            is_partitioned = subfolders[_TARGET].isin(partitioned)
+            subfolders[_PARTITION] = F.when(is_partitioned, self.settings.partition()).otherwise("all")
         folder = WorkFolder(self.root / "drafts", "split")
-        _writer(rows.withColumn(_TARGET, target), *routes).partitionBy(_TARGET).parquet(folder.path)
+        self._write(rows, folder, list(routes), subfolders)
         parts = {table: folder / f"{_TARGET}={table.name}" for table in routes}
         for part in parts.values():
             part.create()
@@ -121,6 +204,14 @@ class Lake:
         """Make ``rows`` the whole content of the table."""
         self.draft(table, self._conform(table, rows)).replace()
 
+    def replace_partitions(self, table: Table, partitions: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of those that :meth:`read_partitions` gives. All other files stay as they are."""
+        versions = self.versions(table)
+        current, *carried = versions.pieces(versions.number())
+        own = [name for load in ("", f"{_LOAD}*/") for name in versions.folder.glob(f"{current}/{load}{_PARTITION}=*")]
+        untouched = [name for name in own + carried if _partition_of(name) not in partitions]
+        self.draft(table, self._conform(table, rows)).replace(carrying=untouched)
+
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add ``rows`` to the table, all or none, and read them back.
 
@@ -132,10 +223,10 @@ class Lake:
 
     @staticmethod
     def _conform(table: Table, rows: DataFrame) -> DataFrame:
-        schema = StructType.fromDDL(table.schema)
+        schema = StructType.fromDDL(table.schema) if table.schema else rows.schema
         if rows.columns != schema.names:
             raise LakeError(f"{table} has the columns {schema.names}, not {rows.columns}")
-        return rows.to(schema)
+        return rows if rows.schema == schema else rows.to(schema)
 
 
 class Draft:
@@ -148,28 +239,37 @@ class Draft:
 
     def read(self, table: Table, schema: str | None = None) -> DataFrame:
         """Return the rows written for ``table``, before or after they are published."""
-        return self._lake.spark.read.schema(schema or table.schema).parquet(self._parts[table].path)
+        return self._lake.scan([self._parts[table]], schema or table.schema)
 
     def require_row_count(self, expected: int) -> None:
         """Give the draft up unless its tables together received ``expected`` rows."""
-        paths = [part.path for part in self._parts.values()]
-        any_schema = next(iter(self._parts)).schema
-        written = self._lake.spark.read.schema(any_schema).parquet(*paths, recursiveFileLookup=True).count()
+        written = self._lake.scan(list(self._parts.values()), next(iter(self._parts)).schema).count()
         self.require(written == expected, f"{expected} rows came in, but {written} were written")
 
     def require(self, condition: bool, problem: str) -> None:
         """Give the draft up unless ``condition`` holds."""
         if not condition:
-            self._folder.discard()
+            self.discard()
             raise AuditError(f"{', '.join(map(str, self._parts))}: {problem}")
 
-    def replace(self) -> None:
-        """Publish the rows as the new content of their tables."""
+    def discard(self) -> None:
+        """Remove whatever of the draft has not been published."""
+        self._folder.discard()
+
+    def replace(self, carrying: Collection[str] = ()) -> None:
+        """Publish the rows as the new content of their tables, together with some folders of earlier versions."""
         for table, part in self._parts.items():
-            self._parts[table] = self._lake.versions(table).adopt(part)
+            self._parts[table] = self._lake.versions(table).adopt(part, carrying)
             self._lake.register(table)
             logger.info("replaced %s by %s", table, self._parts[table].path)
-        self._folder.discard()
+        self.discard()
+
+    def replace_as_rewritten(self) -> None:
+        """Publish the rows as a new form of what their tables hold, which streams need not read again."""
+        for table, part in self._parts.items():
+            self._parts[table] = self._folder / table.name
+            part.move_to(self._parts[table] / _REWRITTEN)
+        self.replace()
 
     def append(self, load_id: str | None = None) -> None:
         """Publish the rows as one more load of each table that does not hold ``load_id`` yet."""
@@ -181,4 +281,4 @@ class Draft:
                 logger.info("appended %s to %s", load.path, table)
             self._parts[table] = load
             self._lake.register(table)
-        self._folder.discard()
+        self.discard()

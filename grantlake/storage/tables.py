@@ -5,15 +5,17 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table with its columns in DDL notation."""
+    """A catalog table with its columns in DDL notation, or with none if they follow from the data."""
 
     database: str
     name: str
-    schema: str
+    schema: str | None
     #: The columns that identify a row, in a table that is updated row by row.
     keys: tuple[str, ...] = ()
     #: The columns that get Bloom filters, so that a search for one value can skip most of the table.
     lookups: tuple[str, ...] = ()
+    #: Whether rows lie in folders by the period in their ``filename``, so that a delivery touches only some.
+    is_partitioned: bool = False
 
     def __str__(self) -> str:
         return f"{self.database}.{self.name}"
@@ -41,7 +43,8 @@ PARSED_DOCUMENTS = Table(
     f"grant_date string, titles {_TITLES}, abstract_langs array<string>, abstract {_ABSTRACTS}, "
     "priority_claims array<string>, classifications array<string>, "
     "citations array<struct<text: string, category: string>>, applicants array<string>, "
-    "heading_formulas array<array<string>>",
+    "heading_formulas array<array<string>>, "
+    "descriptions array<struct<lang: string, parts: array<struct<name: string, text: string>>>>",
 )
 CURATED_DATA = Table(
     SILVER,
@@ -53,7 +56,11 @@ QUALIFIED_DATA = Table(
     SILVER,
     "qualified_data",
     f"filename string, file_path string, title string, abstract {_ABSTRACTS}, publication_year int",
+    is_partitioned=True,
 )
+# What each update did to the qualified table: ``change`` is -1 for a row that went and 1 for a row that came.
+QUALIFIED_CHANGES = Table(SILVER, "qualified_changes", f"{QUALIFIED_DATA.schema}, change int")
+NESTED_DOCUMENTS = Table(SILVER, "nested_documents", None)
 UNQUALIFIED_DATA = Table(SILVER, "unqualified_data", _MEMBER)
 PARSE_QUARANTINE = Table(SILVER, "quarantine", RAW_DATA.schema)
 STREAM_QUARANTINE = Table(SILVER, "stream_quarantine", RAW_DATA.schema)
@@ -62,6 +69,7 @@ CURRENT_DOCUMENTS = Table(
     "current_documents",
     "filename string, file_path string, title string, publication_year int, is_qualified boolean",
     keys=("filename",),
+    is_partitioned=True,
 )
 DOCUMENT_HISTORY = Table(
     SILVER,
@@ -69,6 +77,11 @@ DOCUMENT_HISTORY = Table(
     "filename string, version_no int, valid_from string, valid_to string, "
     "title string, abstract string, grant_date string",
 )
+DESCRIPTION_SECTIONS = Table(
+    SILVER,
+    "description_sections",
+    "filename string, section_no int, lang string, heading string, n_paragraphs int, body string",
+)
 CLASSIFICATIONS = Table(SILVER, "classifications", _ITEM)
 APPLICANTS = Table(SILVER, "applicants", _ITEM)
 CITATIONS = Table(SILVER, "citations", f"{_ITEM}, category string")
@@ -90,12 +103,20 @@ COUNTED_ABSTRACTS = Table(
     "counted_abstracts",
     "filename string, file_path string, text string, replaced_text string",
     keys=("filename",),
+    is_partitioned=True,
 )
 VOCABULARY_SKETCHES = Table(
     GOLD, "vocabulary_sketches", "lang string, publication_year int, n_occurrences bigint, sketch binary"
 )
 INVERTED_INDEX = Table(GOLD, "inverted_index", "word string, block_no int, n_docs int, df bigint, postings string")
-SEARCH_ALERTS = Table(GOLD, "search_alerts", "search_id bigint, filename string")
+SEARCH_ALERTS = Table(GOLD, "search_alerts", "search_id bigint, filename string", is_partitioned=True)
+PUBLISHED_VERSIONS = Table(
+    GOLD,
+    "published_versions",
+    "filename string, file_path string, digest binary",
+    keys=("filename",),
+    is_partitioned=True,
+)
 DAILY_DELIVERIES = Table(
     GOLD,
     "daily_deliveries",

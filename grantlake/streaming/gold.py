@@ -1,18 +1,21 @@
 """Streams over the qualified table: running word counts, the search feed and search alerts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grantlake.core.partitioning import thin_repeats
+from grantlake.core.partitioning import skew_join, thin_repeats
 from grantlake.core.scratch import materialize, scratch_space
 from grantlake.functions.keys import digest
-from grantlake.operators.search import matching_rows, search_documents
+from grantlake.operators.current import newest_qualified
+from grantlake.operators.search import matching_rows
 from grantlake.operators.words import count_words, paragraphs
 from grantlake.sinks.search_index import ChangeFeed
 from grantlake.storage.keyed import KeyedTable
 from grantlake.storage.lake import Lake
-from grantlake.storage.tables import QUALIFIED_DATA, RUNNING_WORD_FREQUENCY, SEARCH_ALERTS
+from grantlake.storage.tables import PUBLISHED_VERSIONS, QUALIFIED_DATA, RUNNING_WORD_FREQUENCY, SEARCH_ALERTS
 from grantlake.streaming.runner import start_job
 
 
@@ -30,25 +33,38 @@ def start_word_counts(
     return start_job(lake, "word-counts", count_words(unseen, stop_words), counts.upsert, interval)
 
 
+def _newest_versions(qualified: DataFrame) -> DataFrame:
+    return newest_qualified(qualified).withColumn("digest", digest("title", "abstract", "publication_year"))
+
+
+def _publish_batch(lake: Lake, feed: ChangeFeed, batch: DataFrame, batch_no: int) -> None:
+    ledger = KeyedTable(lake, PUBLISHED_VERSIONS)
+    with scratch_space(lake.spark, "search-feed") as work:
+        arrived = materialize(_newest_versions(batch), work)
+        published = ledger.read(only=arrived).toDF("filename", "published_path", "published_digest")
+        compared = materialize(arrived.join(published, "filename", "left"), work)
+        changes = compared.where("published_path IS NULL OR published_path < file_path")
+        tied = compared.where("published_path = file_path AND published_digest <> digest")
+        if partitions := lake.partitions_of(tied):
+            member = ["filename", "file_path"]
+            tied = tied.select(*member, "published_path", "published_digest")
+            rivals = skew_join(lake.read_partitions(QUALIFIED_DATA, partitions), tied, member)
+            changes = changes.unionByName(_newest_versions(rivals).where("published_digest <> digest"))
+        # The feed comes first. After a stop between the two, the same changes are found again.
+        feed.write(changes.withColumn("action", F.lit("index")), batch_no)
+        ledger.upsert(changes.select("filename", "file_path", "digest"), batch_no)
+
+
 def start_search_feed(
     lake: Lake, feed: ChangeFeed, files_per_batch: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Write bulk files with each document whose newest version a batch has changed.
 
-    The state holds each document's newest version with the time of the batch that first brought it. Older
-    versions and repeats leave that time as it is, and so are not published.
+    A table remembers the archive and a digest of each published version, and a batch reads only the partitions of
+    its documents. Texts are fetched from silver only where one archive gave different versions of a document.
     """
-    # Spark saves a batch's time with its progress, so a replayed batch has the same one.
-    earliness = -F.unix_micros(F.current_timestamp())
-    actions = (
-        search_documents(lake.read_stream(QUALIFIED_DATA, files_per_batch), "filename", "file_path")
-        .withColumn("earliness", earliness)
-        .groupBy("filename")
-        .agg(F.max(F.struct("file_path", "title", "abstract", "publication_year", "earliness")).alias("newest"))
-        .where(F.col("newest.earliness") == earliness)
-        .selectExpr("'index' AS action", "filename", "newest.*")
-    )
-    return start_job(lake, "search-feed", actions, feed.write, interval)
+    qualified = lake.read_stream(QUALIFIED_DATA, files_per_batch)
+    return start_job(lake, "search-feed", qualified, partial(_publish_batch, lake, feed), interval)
 
 
 def start_alerts(
@@ -60,7 +76,8 @@ def start_alerts(
 ) -> StreamingQuery:
     """Append an alert when an arriving row matches a saved search, once per search and document.
 
-    The alert table itself is the memory of what has been raised, so the stream keeps no state.
+    The alert table itself is the memory of what has been raised, so the stream keeps no state. A batch reads
+    only the partitions of the documents that it matched.
     """
     alert = ["search_id", "filename"]
 
@@ -68,7 +85,7 @@ def start_alerts(
         with scratch_space(lake.spark, "alerts") as work:
             matches = materialize(matching_rows(batch, searches, stop_words).select(*alert).distinct(), work)
             # Narrowing the table to the batch's matches first spares it a shuffle.
-            raised = lake.read(SEARCH_ALERTS).join(matches, alert, "left_semi")
+            raised = lake.read_partitions(SEARCH_ALERTS, lake.partitions_of(matches)).join(matches, alert, "left_semi")
             lake.append(SEARCH_ALERTS, matches.join(raised, alert, "left_anti"), load_id=str(batch_no))
 
     return start_job(lake, "alerts", lake.read_stream(QUALIFIED_DATA, files_per_batch), raise_new, interval)

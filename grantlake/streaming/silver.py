@@ -21,12 +21,13 @@ def start_qualify(lake: Lake, files_per_batch: int | None = None, interval: str
     """Append each new bronze row to the qualified table, the unqualified one or the quarantine.
 
     This takes the place of the batch jobs that replace these tables, and lets the gold streams follow silver.
+    Compacting or rebalancing bronze brings no row again. If bronze is replaced by other rows, the stream fails.
     """
 
     def append(batch: DataFrame, batch_no: int) -> None:
         draft_qualified(lake, batch).append(f"stream-{batch_no}")
 
-    return start_job(lake, "qualify", lake.read_stream(RAW_DATA, files_per_batch), append, interval)
+    return start_job(lake, "qualify", lake.read_stream(RAW_DATA, files_per_batch, job="qualify"), append, interval)
 
 
 def _derive(bronze: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def lake(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample():
     """A thousand bronze rows with the other data sets to match."""
-    return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return DataFolder(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -28,6 +28,8 @@ def _single_documents() -> list[str | None]:
     formulas = (
         "<description><heading>Plain</heading><heading>Own <maths><math><title>One</title><title/></math>"
         "<math><title> Two </title></math></maths> text<title>Stray</title></heading></description>"
+        '<description lang="de"><p>Lead <maths>x</maths></p><p/><other/><p>Lead x</p><heading/><p> </p>'
+        "<heading>A<b><maths>y</maths>B</b></heading><p>Body</p></description>"
         "<description><heading><maths/><maths><math><title>Th<i>re</i>e</title></math></maths></heading></description>"
     )
     title_lists = [

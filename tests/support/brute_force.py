@@ -649,6 +649,38 @@ def load_report(data):
 
 
 def lake_incremental_update(data):
-    delivery = copy.copy(data)
-    delivery.raw_data = list(missing_members(data))
-    return [(abstract, title, year) for _, _, title, abstract, year in silver_upsert(delivery)]
+    """Each document that the archives bring ends up in the index as its current version in all of bronze."""
+    loaded, delivered = {row[:2] for row in data.raw_data}, {mounted(archive.path) for archive in data.archives}
+    bronze = [*data.raw_data, *(row for row in good_members(data) if row[:2] not in loaded)]
+    brought = {row[1] for row in bronze if row[0] in delivered and Document(*row).ok}
+    lake = copy.copy(data)
+    lake.raw_data = [row for row in bronze if row[1] in brought]
+    for filename, rows in grouped((row[0], row[1:]) for row in silver_upsert(lake)).items():
+        _, title, abstract, year = max(rows, key=lambda row: [(value is not None, value) for value in row])
+        yield filename, abstract, title, year
+
+
+def silver_nested_view(data):
+    for d in all_rows(data):
+        paths = ("publication-reference/kind", "legal-status", "sheet-count")
+        kind, status, sheets = ((d.texts(path) or [None])[0] for path in paths)
+        sheets = int(sheets) if re.fullmatch("[0-9]{1,18}", sheets or "") else None
+        n_values = sum(bool(value) for found in d.paths().values() for _, value in found)
+        yield *d.member, d.ok, _attribute(d.root, "lang"), kind, status, sheets, n_values if d.ok else None
+
+
+def silver_description_sections(data):
+    for d in current(data):
+        sections = []
+        for description in _find(d.root, "description"):
+            for at, part in enumerate(part for part in _elements(description) if part.tagName in ("heading", "p")):
+                plain = part.cloneNode(deep=True)
+                for maths in plain.getElementsByTagName("maths"):
+                    maths.parentNode.removeChild(maths)
+                if part.tagName == "heading" or not at:
+                    heading = None if part.tagName == "p" else _text(plain)
+                    sections.append((_attribute(description, "lang"), heading, []))
+                if part.tagName == "p" and _text(part):
+                    sections[-1][2].append(_text(part))
+        for number, (lang, heading, texts) in enumerate(sections):
+            yield d.filename, number, lang, heading, len(texts), "\n".join(texts) or None

@@ -18,3 +18,8 @@ def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
             pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value for value in wanted_row
         )
     assert len(found) == len(wanted)
+
+
+def assert_columns(result: DataFrame, expected: str) -> None:
+    """Require these names and types, in this order."""
+    assert ", ".join(f"{name} {data_type}" for name, data_type in result.dtypes) == expected

@@ -2,7 +2,8 @@
 
 import contextlib
 import io
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,3 +40,15 @@ def plan_of(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+@contextlib.contextmanager
+def unreadable(folder: Path, pattern: str) -> Iterator[None]:
+    """Fill the matching files with zeros during the block, so that a job which opens one of them fails."""
+    contents = {file: file.read_bytes() for file in folder.glob(pattern)}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

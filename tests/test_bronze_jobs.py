@@ -78,7 +78,9 @@ def test_compaction_that_loses_a_row_does_not_replace_the_table(lake, monkeypatc
 
 
 def test_rebalanced_files_share_all_rows_evenly(spark, data):
-    files = bronze_file_balance(spark, data.path).collect()
+    with_coalescing = spark.newSession()
+    with_coalescing.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = bronze_file_balance(with_coalescing, data.path).collect()
     assert len(files) > 1 and sorted(file.file_no for file in files) == list(range(len(files)))
     assert all(file.n_rows == pytest.approx(len(data.raw_data) / len(files), abs=1) for file in files)
     assert sum(file.n_rows for file in files) == len(data.raw_data)

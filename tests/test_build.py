@@ -5,13 +5,14 @@ import pytest
 from grantlake.jobs import bronze, gold, silver
 from grantlake.jobs.build import build_lake, update_lake
 from grantlake.jobs.word_refresh import refresh_word_counts
+from grantlake.sinks.search_index import ChangeFeed, read_index, read_published
 from grantlake.sources.binary_files import read_files
 from grantlake.storage import tables
 from grantlake.storage.keyed import KeyedTable
 from grantlake.storage.lake import Draft, Lake
 from tests.support.builders import patent, tar
 from tests.support.compare import assert_same_rows
-from tests.support.frames import bronze_rows, english_stop_words
+from tests.support.frames import bronze_rows, english_stop_words, unreadable
 from tests.support.stops import stopped_after
 
 PUMP = ("A pump moves water.", "Pump", 2019)
@@ -44,7 +45,7 @@ def test_a_restarted_build_repeats_only_the_unfinished_layer(spark, lake, landin
     with stopped_after(*stop):
         build()
     for _ in range(2):
-        assert build().collect() == [PUMP, PUMP]
+        assert read_published(spark, build()).collect() == [PUMP, PUMP]
 
     layers = (tables.RAW_DATA, tables.QUALIFIED_DATA, tables.WORD_FREQUENCY)
     assert [lake.versions(table).number() for table in layers] == times_written
@@ -52,18 +53,62 @@ def test_a_restarted_build_repeats_only_the_unfinished_layer(spark, lake, landin
     assert [lake.read(table).count() for table in (tables.UNPACK_QUARANTINE, tables.PARSE_QUARANTINE)] == [1, 1]
 
 
-@pytest.mark.parametrize("stop", [(bronze, "ingest_missing"), (silver, "merge")], ids=["bronze", "silver"])
-def test_a_restarted_update_still_brings_its_delivery_to_the_index(spark, lake, landing, stop):
-    stop_words = english_stop_words("a")
-    build_lake(spark, str(landing), lake.root.path, stop_words)
+@pytest.mark.parametrize(
+    ("stop", "by_filename"),
+    [((bronze, "ingest_missing"), False), ((silver, "merge"), True), ((gold, "publish_changes"), True)],
+    ids=["bronze", "silver", "gold"],
+)
+def test_a_restarted_update_brings_its_delivery_to_gold_once(spark, lake, landing, stop, by_filename):
+    stop_words = english_stop_words("a", "moves", "water")
+    build_lake(spark, str(landing), lake.root.path, stop_words, by_filename=by_filename)
     (landing / "c.tgz").write_bytes(tar([("2.xml", _about("Corrected")), ("5.xml", _about("New"))]))
 
     with stopped_after(*stop):
         update_lake(lake, read_files(spark, str(landing)), stop_words, "week-2")
     index = update_lake(lake, read_files(spark, str(landing)), stop_words, "week-2")
 
-    assert_same_rows(index, [PUMP, ("Corrected", "Pump", 2019), ("New", "Pump", 2019)])
-    assert lake.read(tables.RAW_DATA).count() == 6
+    documents = (read_index if by_filename else read_published)(spark, index).drop("filename")
+    assert_same_rows(documents, [PUMP, ("Corrected", "Pump", 2019), ("New", "Pump", 2019)])
+    assert_same_rows(lake.read(tables.WORD_FREQUENCY), [("en", word, 1) for word in ("pump", "corrected", "new")])
+    counted = (tables.RAW_DATA, tables.UNQUALIFIED_DATA, tables.PARSE_QUARANTINE)
+    assert [lake.read(table).count() for table in counted] == [6, 1, 1]
+
+
+@pytest.mark.parametrize("arrivals", [["1.tgz", "2.tgz"], ["2.tgz", "1.tgz"], ["*.tgz"]], ids=" then ".join)
+def test_any_order_of_arrival_gives_the_same_lake(spark, lake, tmp_path, arrivals):
+    # The cut-off text is made up for this test.
+    weeks = {
+        "1.tgz": [("withdrawn", _about("Old")), ("corrected", _about("Old")), ("garbled", _about("Kept"))],
+        "2.tgz": [("withdrawn", _about("Rohr", "de")), ("corrected", _about("New")), ("garbled", "<cut")],
+    }
+    landing, stop_words = tmp_path / "weeks", english_stop_words()
+    landing.mkdir()
+    for name, members in weeks.items():
+        (landing / name).write_bytes(tar([*members, ("twice", _about("Z")), ("twice", _about("A"))]))
+
+    index = build_lake(spark, str(landing), lake.root.path, stop_words, glob=arrivals[0], by_filename=True)
+    for name in arrivals[1:]:
+        update_lake(lake, read_files(spark, str(landing), name), stop_words, name)
+
+    current = {"corrected": "New", "garbled": "Kept", "twice": "Z"}
+    assert_same_rows(read_index(spark, index).select("filename", "abstract"), current.items())
+    assert_same_rows(lake.read(tables.WORD_FREQUENCY), [("en", text.lower(), 1) for text in current.values()])
+    assert lake.read(tables.PARSE_QUARANTINE).select("filename").collect() == [("garbled",)]
+    assert lake.read(tables.UNQUALIFIED_DATA).select("filename").collect() == [("withdrawn",)]
+
+
+def test_a_half_loaded_archive_arrives_whole_and_the_rest_of_the_lake_stays_unread(spark, lake, landing, tmp_path):
+    stop_words = english_stop_words()
+    index = build_lake(spark, str(landing), lake.root.path, stop_words, by_filename=True)
+    (landing / "c.tgz").write_bytes(tar([("EP2024a", _about("First")), ("EP2024b", _about("Second"))]))
+    lake.append(tables.RAW_DATA, bronze_rows((f"file:{landing}/c.tgz", "EP2024a", _about("First"))))
+
+    with unreadable(tmp_path, "lake/l_silver/qualified_data/v*/period=other/*.parquet"):
+        update_lake(lake, read_files(spark, str(landing), "c.tgz"), stop_words, "week-2")
+
+    actions = ChangeFeed.after_publishing(spark, index).read(0).select("action", "filename", "abstract")
+    assert_same_rows(actions, [("create", "EP2024a", "First"), ("create", "EP2024b", "Second")])
+    assert read_index(spark, index).count() == 4
 
 
 def _deliver(lake, *rows):

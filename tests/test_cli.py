@@ -40,10 +40,8 @@ def test_the_landing_folder_is_monitored_and_held_against_bronze(spark, lake, la
     assert shown.count("not_loaded") == 1 and "unlisted" not in shown
 
 
-def test_changes_address_the_ids_of_an_index_that_was_published_by_filename(lake, landing, tmp_path):
-    main(["ingest", landing, lake.root.path, "--first", "1"])
-    main(["qualify", lake.root.path])
-    main(["publish", lake.root.path, "--by-filename"])
+def test_changes_address_the_ids_of_a_built_index_and_are_refused_without_ids(lake, landing, tmp_path):
+    main(["build", landing, lake.root.path, "--glob", "*_202401_*"])
     main(["resume", landing, lake.root.path])
     main(["merge", lake.root.path])
 
@@ -54,6 +52,19 @@ def test_changes_address_the_ids_of_an_index_that_was_published_by_filename(lake
     assert actions("v1") == [{"index": {"_index": "patents", "_id": "202401.xml"}}]
     assert actions("sync") == [{"create": {"_index": "patents", "_id": "202402.xml"}}]
     assert lake.read(QUALIFIED_DATA).count() == 2
+    main(["publish", lake.root.path, "--no-by-filename"])
+    with pytest.raises(SystemExit, match="no ids"):
+        main(["merge", lake.root.path])
+
+
+def test_a_lake_of_another_format_adopts_a_table_and_shares_its_nested_rows(spark, lake, landing, tmp_path, capsys):
+    other = str(tmp_path / "other")
+    main(["ingest", landing, lake.root.path])
+    main(["create", other, "--table-format", "orc", "--databases", "raw", "clean", "served"])
+    main(["adopt", other, "--raw-data", lake.name(RAW_DATA)])
+    main(["nest", other])
+    main(["sql", other, "SELECT parsed_xml.abstract.p FROM clean.nested_documents"])
+    assert capsys.readouterr().out.count("A pump moves water.") == 2
 
 
 def test_a_trial_load_is_completed_and_a_doubled_one_repaired(lake, landing):

@@ -1,16 +1,25 @@
-"""A new lake has no rows yet, and no query may fail on that."""
+"""A new lake has no rows yet, and no query may fail on that or change its columns."""
+
+import json
+from pathlib import Path
 
 import pytest
 
 from grantlake.plans import named_queries
 from grantlake.plans.housekeeping import lake_table_profile
+from tests.support.compare import assert_columns
+
+COLUMNS = json.loads(Path(__file__).with_name("result_columns.json").read_text())
 
 
 @pytest.mark.parametrize("query", [query for query in named_queries().values() if query is not lake_table_profile])
-def test_no_input_gives_no_rows(spark, empty, query):
-    assert query(spark, empty.path).collect() == []
+def test_no_input_gives_the_usual_columns_and_no_rows(spark, empty, query):
+    result = query(spark, empty.path)
+    assert_columns(result, COLUMNS[query.__name__])
+    assert result.collect() == []
 
 
 def test_empty_tables_still_have_their_columns_profiled(spark, empty):
-    profile = lake_table_profile(spark, empty.path).collect()
-    assert [(row.n_rows, row.n_null, row.max_chars) for row in profile] == [(0, 0, None)] * 8
+    profile = lake_table_profile(spark, empty.path)
+    assert_columns(profile, COLUMNS["lake_table_profile"])
+    assert [(row.n_rows, row.n_null, row.max_chars) for row in profile.collect()] == [(0, 0, None)] * 8

@@ -49,6 +49,7 @@ WITH_MODEL = [
     landing.archive_member_inventory,
     landing.archive_health_report,
     schema.xml_schema_inference,
+    schema.silver_nested_view,
     schema.xml_schema_drift,
     contents.document_titles,
     contents.english_titles,
@@ -74,6 +75,7 @@ WITH_MODEL = [
     curation.document_version_history,
     curation.corrections_by_week,
     curation.silver_bibliography_tables,
+    curation.silver_description_sections,
     bibliography.grants_by_class_year,
     bibliography.top_applicants_by_year,
     bibliography.citation_counts,

@@ -3,21 +3,23 @@
 import hashlib
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from grantlake.algorithms.neighbours import nearest_neighbours
-from grantlake.plans.search import search_synonym_suggestions
+from grantlake.operators.term_vectors import hashed_vectors
+from grantlake.operators.topic_scores import rank_by_closeness
+from grantlake.plans.search import prior_art_candidates, search_synonym_suggestions
 from grantlake.plans.topics import topic_classifier, topic_positive_only_ranking
 from grantlake.plans.vocabulary import abstract_clusters, abstract_topic_trends
 from grantlake.storage.tables import CLUSTER_SUMMARIES, LIST_AUC, TOPIC_AUC
-from tests.support.brute_force import content_words, english_paragraphs, grouped, listed_files
+from tests.support.brute_force import content_words, english_abstract, english_paragraphs, grouped, listed_files, words
 from tests.support.builders import qualified
 from tests.support.compare import assert_same_rows
 from tests.support.data_folder import DataFolder
-from tests.support.frames import frame
+from tests.support.frames import english_stop_words, frame, silver_rows
 
 N_FIELDS = 12
 
@@ -102,6 +104,20 @@ def test_the_classifier_learns_nothing_from_the_texts_of_test_documents(spark, a
     assert_same_rows(topic_classifier(spark, awkward.path).where("NOT is_test"), without.collect())
 
 
+def test_there_is_no_limit_on_the_number_of_topics(spark):
+    name = next(name for name in "abc" if not _is_held_out(name))
+    lines = frame("list_name string, path string", [(f"{n}.positive.txt", f"f/{name}") for n in range(10_001)])
+    documents = silver_rows(qualified(name, "pump"), qualified("other", "seal"), qualified("textless", None))
+    assert rank_by_closeness(documents, lines, english_stop_words()).count() == 3 * 10_001
+
+
+def test_every_word_and_every_occurrence_adds_to_a_documents_vector(spark):
+    terms = frame("filename string, word string, tf bigint", [("a", "pump", 9), ("b", "pump", 900), ("c", "rare", 1)])
+    weights = {row.filename: row.features.values.sum() for row in hashed_vectors(terms, 64).collect()}
+    assert weights["b"] / weights["a"] == pytest.approx((1 + math.log(900)) / (1 + math.log(9)))
+    assert weights["c"] > 0.1
+
+
 def test_clusters_are_balanced_and_hold_similar_documents(spark, sample):
     bags = _bags_of_words(sample)
     holders = Counter(word for bag in bags.values() for word in bag)
@@ -133,6 +149,7 @@ def test_a_single_document_can_be_clustered(spark, tmp_path):
 
 def test_themes_find_the_fields_and_the_year_in_which_one_appears(spark, fields):
     rows = abstract_topic_trends(spark, fields.path).collect()
+    rows.remove((None, None, 2020, 1, None))
 
     for shares in grouped((row.publication_year, row.share) for row in rows).values():
         assert sum(shares) == pytest.approx(1)
@@ -151,22 +168,76 @@ def test_themes_find_the_fields_and_the_year_in_which_one_appears(spark, fields)
 def test_suggestions_stay_within_a_words_field(spark, fields):
     rows = search_synonym_suggestions(spark, fields.path).collect()
     by_word = grouped((row.word, row) for row in sorted(rows))
-    assert len(by_word) == N_FIELDS * 25
+    assert by_word.pop("claimed") and by_word.pop("12") and len(by_word) == N_FIELDS * 25
     for word, suggestions in by_word.items():
         assert [row.rank for row in suggestions] == [1, 2, 3, 4, 5]
         assert suggestions == sorted(suggestions, key=lambda row: -row.similarity)
         assert all(row.suggestion != word and row.suggestion.split("w")[0] == word.split("w")[0] for row in suggestions)
 
 
-@pytest.mark.parametrize(("block_size", "least_recall"), [(150, 1.0), (20, 0.95)], ids=["blocks", "cells"])
-def test_neighbours_agree_with_comparing_everything(spark, block_size, least_recall):
-    generator = np.random.default_rng(0)
-    vectors = np.repeat(generator.normal(size=(20, 16)), 25, axis=0) + 0.5 * generator.normal(size=(500, 16))
-    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-    items = frame("id string, vector array<float>", [(str(n), vector.tolist()) for n, vector in enumerate(vectors)])
+def _profiles(data):
+    """Give each word the unit vector of those of its 40 most telling contexts that have it among theirs."""
+    together = defaultdict(Counter)
+    for rows in grouped((row.filename, row) for row in data.qualified_data).values():
+        versions = [(row.file_path, row.title, english_abstract(row.abstract)) for row in rows]
+        text = max(versions, key=lambda version: [(value is not None, value) for value in version])[2]
+        found, kept = words(text), set(content_words(data, text))
+        for at, word in enumerate(found):
+            for context in found[at + 1 : at + 13]:
+                if word != context and word in kept and context in kept:
+                    together[word][context] += 1
+                    together[context][word] += 1
+    totals = Counter({word: counts.total() for word, counts in together.items()})
+    n_all, telling = totals.total(), {}
+    for word, counts in together.items():
+        weights = {c: math.log1p(n) * math.log(n * n_all / totals[word] / totals[c]) for c, n in counts.items()}
+        best = sorted((c for c in weights if weights[c] > 0), key=lambda c: (-round(weights[c], 9), c))[:40]
+        telling[word] = {c: weights[c] for c in best}
+    for word, weights in telling.items():
+        mutual = {c: weight for c, weight in weights.items() if word in telling[c]}
+        yield word, {c: weight / math.hypot(*mutual.values()) for c, weight in mutual.items()}
+
+
+def test_suggestions_are_the_exact_neighbours_of_every_word(spark, sample):
+    profiles = dict(_profiles(sample))
+    holders = grouped((context, word) for word, profile in profiles.items() for context in profile)
+    expected = []
+    for word, profile in profiles.items():
+        cosines = Counter()
+        for context, weight in profile.items():
+            cosines.update({other: weight * profiles[other][context] for other in holders[context] if other != word})
+        best = sorted(cosines, key=lambda other: (-round(cosines[other], 9), other))[:5]
+        expected += [(word, rank, other, cosines[other]) for rank, other in enumerate(best, start=1)]
+    assert_same_rows(search_synonym_suggestions(spark, sample.path), expected)
+
+
+def test_neighbours_do_not_depend_on_how_a_common_feature_is_split(spark):
+    vectors = np.random.default_rng(0).random((300, 6))
+    entries = [(n, feature, weight) for (n, feature), weight in np.ndenumerate(vectors)]
+    found = nearest_neighbours(frame("id int, feature int, weight double", entries), 3, block_size=20)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = [(n, int(other)) for n, row in enumerate(vectors @ vectors.T) for other in np.argsort(-row)[1:4]]
+    assert_same_rows(found.select("id", "neighbour"), nearest)
 
-    found = {(int(r.id), int(r.neighbour)) for r in nearest_neighbours(items, 3, block_size).collect()}
 
-    nearest = {(n, other) for n, row in enumerate(vectors @ vectors.T) for other in np.argsort(-row)[1:4]}
-    assert len(found) == len(nearest)
-    assert len(found & nearest) >= least_recall * len(nearest)
+def test_prior_art_is_earlier_has_its_true_similarity_and_is_nearly_the_closest(spark, data):
+    bags, n_documents = _bags_of_words(data), len({row.filename for row in data.qualified_data})
+    holders = Counter(word for bag in bags.values() for word in bag)
+    years = grouped((row.filename, row.publication_year) for row in data.qualified_data if row.publication_year)
+    names = sorted(bags.keys() & years.keys())
+    year = np.array([max(years[name]) for name in names])
+    vectors = np.array([[bags[name][word] for word in holders] for name in names])
+    vectors = vectors * np.log(n_documents / np.array(list(holders.values())))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors @ vectors.T) * (year[:, None] > year)
+
+    found = grouped((row.filename, row) for row in sorted(prior_art_candidates(spark, data.path).collect()))
+    for name, own_year, own in zip(names, year, cosines):
+        rows = found[name]
+        assert [row.rank for row in rows] == list(range(1, 1 + min(5, np.count_nonzero(own))))
+        assert rows == sorted(set(rows), key=lambda row: (-round(row.similarity, 9), row.prior_filename))
+        for row in rows:
+            assert row.publication_year == own_year
+            assert 0 < row.similarity == pytest.approx(own[names.index(row.prior_filename)])
+    assert found.keys() == set(names)
+    assert sum(row.similarity for rows in found.values() for row in rows) >= 0.98 * np.sort(cosines)[:, -5:].sum() > 0

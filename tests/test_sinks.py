@@ -40,7 +40,7 @@ def test_publishing_replaces_what_the_index_held(spark, tmp_path):
     with pytest.raises(LakeError, match="nothing has been published"):
         read_published(spark, index)
     for documents in ([("Old", "T", 2001)], [("New", "T", 2002)], []):
-        publish(frame(DOCUMENT, documents), index)
+        assert publish(frame(DOCUMENT, documents), index) == len(documents)
         assert read_published(spark, index).collect() == documents
 
 
@@ -53,6 +53,19 @@ def test_a_connector_gets_the_server_settings(spark, monkeypatch):
     assert saved == {"grants": {"format": ELASTICSEARCH, "mode": "overwrite", **server}}
 
 
+def test_a_connector_gets_each_batch_of_changes_once(spark, tmp_path, monkeypatch):
+    sent = []
+
+    def save(writer, path, **options):
+        sent.append((path, options["mode"], options["es.write.operation"], writer._df.collect()))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    feed = ChangeFeed(spark, SearchIndex("grants", ELASTICSEARCH, str(tmp_path)), "sync")
+    for _ in range(2):
+        feed.write(frame(ACTION, [("update", "a", "New", "T", 2002), ("delete", "b", None, None, None)]), 0)
+    assert sent == [("grants", "append", "index", [("a", "New", "T", 2002)]), ("grants", "append", "delete", [("b",)])]
+
+
 def test_a_file_format_is_not_taken_for_a_connector(spark, tmp_path):
     with pytest.raises(LakeError, match="no search connector"):
         publish(frame(DOCUMENT, []), SearchIndex(str(tmp_path), "json"))

@@ -3,7 +3,10 @@
 import os
 from datetime import date, datetime
 
+import pytest
+
 from grantlake.functions.paths import base_name
+from grantlake.jobs import bronze
 from grantlake.jobs.gold import index_within
 from grantlake.sinks.search_index import ChangeFeed
 from grantlake.sources.datasets import SCHEMAS
@@ -13,7 +16,7 @@ from grantlake.storage.lake import Draft
 from grantlake.streaming import gold, landing, silver
 from tests.support.builders import patent, qualified, tar
 from tests.support.compare import assert_same_rows
-from tests.support.frames import bronze_rows, english_stop_words, frame, silver_rows
+from tests.support.frames import bronze_rows, english_stop_words, frame, silver_rows, unreadable
 from tests.support.stops import stopped_after
 
 
@@ -68,6 +71,53 @@ def test_each_bronze_row_reaches_one_silver_table_once(lake):
         assert_same_rows(lake.read(table).select("file_path", "filename"), [("a", filename), ("b", filename)])
 
 
+def test_rewriting_bronze_neither_doubles_nor_loses_a_row_of_a_stopped_or_running_stream(lake):
+    def load(name):
+        lake.append(tables.RAW_DATA, bronze_rows(("a", name, patent())))
+
+    load("compacted before the start")
+    bronze.compact(lake, n_files=1)
+    silver.start_qualify(lake).awaitTermination()
+    load("unread at the compaction")
+    bronze.compact(lake, n_files=1)
+    load("after it")
+    running = silver.start_qualify(lake, interval="1 second")
+    try:
+        running.processAllAvailable()
+        bronze.rebalance(lake, n_files=1)
+        load("while running")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    names = lake.read(tables.RAW_DATA).select("filename").collect()
+    assert len(names) == 4
+    assert_same_rows(lake.read(tables.QUALIFIED_DATA).select("filename"), names)
+
+    lake.replace(tables.RAW_DATA, lake.read(tables.RAW_DATA))
+    with pytest.raises(Exception, match="was replaced"):
+        silver.start_qualify(lake).awaitTermination()
+    assert lake.read(tables.QUALIFIED_DATA).count() == 4
+
+
+def test_a_batch_opens_only_the_stored_partitions_of_its_documents(spark, lake, tmp_path):
+    feed = ChangeFeed(spark, index_within(lake), "stream")
+    searches = frame(SCHEMAS["saved_searches"], [(1, "pump", None, None)])
+
+    def arrive(name):
+        lake.append(tables.RAW_DATA, bronze_rows(("a", name, patent())))
+        lake.append(tables.QUALIFIED_DATA, silver_rows(qualified(name, "pump")))
+        silver.start_upsert(lake).awaitTermination()
+        gold.start_search_feed(lake, feed).awaitTermination()
+        gold.start_alerts(lake, searches, english_stop_words()).awaitTermination()
+
+    arrive("EP2001.xml")
+    with unreadable(tmp_path, "**/period=2001/*.parquet"):
+        arrive("EP2020.xml")
+    for result in (KeyedTable(lake, tables.CURRENT_DOCUMENTS).read(), feed.replay(), lake.read(tables.SEARCH_ALERTS)):
+        assert_same_rows(result.select("filename"), [("EP2001.xml",), ("EP2020.xml",)])
+    assert not (lake.progress("search-feed") / "state").exists()
+
+
 def test_only_a_newer_well_formed_row_replaces_a_document(spark, lake):
     def arrive(*rows):
         documents = [(path, name, title and patent(titles=[("en", title)])) for path, name, title in rows]
@@ -100,12 +150,14 @@ def test_the_search_feed_publishes_only_what_is_newer(spark, lake):
         lake.append(tables.QUALIFIED_DATA, silver_rows(*(qualified(name, text, archive=at) for name, text, at in rows)))
         _run_with_a_stop(lambda: gold.start_search_feed(lake, feed), ChangeFeed, "write")
 
-    arrive(("late", "Kept", "2"), ("repeated", "Kept", "2"), ("corrected", "Old", "2"))
-    arrive(("late", "Stale", "1"), ("repeated", "Kept", "2"), ("corrected", "New", "3"))
+    arrive(*((name, "Kept", "2") for name in ("late", "repeated", "corrected", "lesser", "greater")))
+    ties = [("lesser", "A", "2"), ("greater", "Z", "2")]
+    arrive(("late", "Stale", "1"), ("repeated", "Kept", "2"), ("corrected", "New", "3"), *ties)
 
-    assert [row.filename for row in feed.read(1).collect()] == ["corrected"]
+    assert sorted(row.filename for row in feed.read(1).collect()) == ["corrected", "greater"]
     index = feed.replay().select("filename", "abstract")
-    assert_same_rows(index, [("late", "Kept"), ("repeated", "Kept"), ("corrected", "New")])
+    kept = [(name, "Kept") for name in ("late", "repeated", "lesser")]
+    assert_same_rows(index, [*kept, ("corrected", "New"), ("greater", "Z")])
 
 
 def test_an_alert_is_raised_once_and_only_if_one_row_has_all_words(lake):
