@@ -19,6 +19,8 @@ from grantlake.session import default_settings
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 DOCUMENT_KEY_SCHEMA = "doc_id long, text_hash long"
 
+# Rows of the bitmap that marks wanted documents: a fixed bound on what is broadcast, at 64 bits a row.
+_BITMAP_ROWS = 1 << 20
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Nothing reads the shuffle files behind a stored table again, so they need not wait for garbage collection.
@@ -98,9 +100,22 @@ def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the ``text`` to the rows of ``wanted``, once for each row of ``docs`` with their ``DOCUMENT_KEY``."""
-    joined = docs.select("doc_id", "text").join(wanted.select(F.struct("*").alias("row")), _is_document(F.col("row")))
-    return joined.select("row.*", whole_text().alias("text"))
+    """Add the ``text`` to the rows of ``wanted``, once for each row of ``docs`` with their ``DOCUMENT_KEY``.
+
+    A bitmap of fixed size keeps most other texts out of the shuffle. A false mark merely moves a text in vain.
+    """
+    mark = F.xxhash64(*DOCUMENT_KEY)
+    bitmap_row, bit = F.pmod(F.shiftright(mark, 6), _BITMAP_ROWS).alias("bitmap_row"), mark.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
+    marked = (
+        docs.select(*document_key(), whole_text().alias("text"))
+        .select("*", bitmap_row)
+        .join(F.broadcast(wanted.groupBy(bitmap_row).agg(bits)), "bitmap_row")
+        .where(F.getbit("bits", bit) == 1)
+    )
+    # Unlike plain columns, structs are equal also where a field is null in both.
+    key = F.struct(*DOCUMENT_KEY).alias("key")
+    return wanted.select("*", key).join(marked.select(key, "text"), "key").drop("key")
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
