@@ -25,15 +25,15 @@ def _filled_lines(lines: Column) -> Column:
 def _window_hashes(lines: Column, window: int) -> Column:
     """A 128-bit hash for each window, as two numbers."""
 
-    def hash_window(hashes: Column) -> Column:
-        return F.struct(F.xxhash64(hashes).alias("high"), F.xxhash64(F.lit(1), hashes).alias("low"))
-
-    return let(
-        F.transform(_filled_lines(lines), lambda number: F.xxhash64(_trimmed(lines[number]))),
-        lambda hashes: F.transform(
-            positions(F.size(hashes) - window + 1), lambda start: hash_window(F.slice(hashes, start + 1, window))
-        ),
-    )
+    def hash_windows(hashes: Column) -> Column:
+        def hash_window(start: Column) -> Column:
+            # Spark's ``slice`` would copy the whole array for each window.
+            own = [hashes[start + number] for number in range(window)]
+            return F.struct(F.xxhash64(*own).alias("high"), F.xxhash64(F.lit(1), *own).alias("low"))
+
+        return F.transform(positions(F.size(hashes) - window + 1), hash_window)
+
+    return let(F.transform(_filled_lines(lines), lambda number: F.xxhash64(_trimmed(lines[number]))), hash_windows)
 
 
 def _first_occurrences(docs: DataFrame, window: int) -> DataFrame:
@@ -85,7 +85,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """Remove from ``text`` every line of a window of ``window`` lines that has occurred before.
 
     "Before" means under a smaller ``doc_id``, or further up in the same text. Lines end at ``\\n`` and are compared
-    without their outer blanks. Windows skip blank lines, which go only from within a removed span. Adds
+    without their outer blanks. Windows skip blank lines, which go only from between two removed lines. Adds
     ``n_lines`` (of the input), ``n_removed_lines`` and ``removed_lines``, the half-open spans of line numbers.
 
     Texts with fewer lines than a window stay as they are, null and empty ones too. Repeated rows tie, so all keep

@@ -20,8 +20,11 @@ def brute_force(rows, window=3):
         for numbers in zip(*(filled[shift:] for shift in range(window))):
             content = tuple(trimmed[number] for number in numbers)
             if content in seen:
-                covered.update(range(numbers[0], numbers[-1] + 1))
+                covered.update(numbers)
             seen.add(content)
+        for above, below in zip(filled, filled[1:]):
+            if above in covered and below in covered:
+                covered.update(range(above, below))
         yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in covered), len(covered)
 
 
