@@ -7,94 +7,27 @@ With all shingles ordered from rare to common, two similar sets must share one o
 2. The shingles of the other sets are counted, and sets of the same size and prefix form a group. Shingles that
    only one set has match nothing, so only their number counts.
 3. Groups are paired by their prefix shingles, if sizes and positions leave room for the overlap needed.
-4. Group pairs are expanded to their members, whose whole sets are compared.
+4. Group pairs are expanded to their members, whose whole sets are compared in blocks of bounded size.
 
 Components need only enough links to connect them. So each set first tries three promising partners, and step 3 then
 pairs only groups of different components. A crowd of near copies costs three comparisons each, not all its pairs.
+The steps are in ``prefix_filter``.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.algorithms.components import connected_components
 from grantlake.core.folders import Folder
-from grantlake.core.partitioning import KeySkew
+from grantlake.core.partitioning import skew_join
 from grantlake.core.scratch import scratch_space
-from grantlake.llm.arrays import Words, mix, offsets_of, slices
-from grantlake.llm.frames import DOCUMENT_KEY, document_key, once, only_documents, store, texts_of, whole_text
-
-# Of all shingles, this many times the share that two linked sets may differ by is checked for being unique.
-_SCREEN_FACTOR = 2
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts link if their sets of ``width``-word shingles have a Jaccard index of ``threshold`` or more.
-
-    Words are separated by ASCII white space, with A to Z lower-cased. A text of fewer words is one shingle, and a
-    text without words links with nothing. Shingles are compared by their 64-bit hashes.
-    """
-
-    width: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("a shingle has at least one word, and the threshold is above 0 and at most 1")
-
-    def reach(self, size: Column, n_shared: Column) -> Column:
-        """The size of the largest set that one of ``size`` shingles links with by sharing ``n_shared`` of them."""
-        least = Fraction(self.threshold).limit_denominator(1_000_000)
-        scaled = n_shared.cast("long") * (least.numerator + least.denominator)
-        return F.call_function("div", scaled, F.lit(least.numerator)) - size
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the sorted distinct shingle hashes of all texts, and the offsets of each text's."""
-    words = Words.between_spaces(texts)
-    hashes = words.shingle_hashes(width)
-    is_kept = np.zeros(len(hashes), bool)
-    for start, stop in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
-        if start < stop:
-            own = hashes[start : max(start + 1, stop - width + 1)]
-            own.sort()
-            is_kept[start] = True
-            np.not_equal(own[1:], own[:-1], out=is_kept[start + 1 : start + len(own)])
-    return hashes[is_kept], offsets_of(is_kept)[words.offsets]
-
+from grantlake.llm.frames import DOCUMENT_KEY, document_key, only_documents, store, texts_of, whole_text
+from grantlake.llm.prefix_filter import all_links, candidate_blocks, connecting_links, first_links, group_members
+from grantlake.llm.shingle_sets import Similarity, set_summary, shingle_set
 
-def _from_sets(text: Column, width: int, schema: str, derive: Callable[[np.ndarray, np.ndarray], pa.Array]) -> Column:
-    @F.arrow_udf(schema)
-    def shingle(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([derive(*_shingle_sets(part, width)) for part in slices(texts)])
 
-    return shingle.asNondeterministic()(text)
-
-
-def _as_lists(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
-
-
-def _summarise(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each ``row`` the ``size`` and 128-bit ``digest`` of its set, and the shingles to be ``screened``."""
-    limit = np.uint64(min(2**64 - 1, int(_SCREEN_FACTOR * (1 - similarity.threshold) * 2**64)))
-
-    def summarise(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        sums = np.zeros((len(hashes) + 1, 2), np.uint64)
-        sums[1:, 0], sums[1:, 1] = np.cumsum(hashes), np.cumsum(mix(hashes))
-        digests = pa.array([halves.tobytes() for halves in np.diff(sums[offsets], axis=0)], pa.binary())
-        screened = _as_lists(hashes[hashes <= limit], offsets_of(hashes <= limit)[offsets])
-        return pa.StructArray.from_arrays([np.diff(offsets), digests, screened], ["size", "digest", "screened"])
-
-    summary = _from_sets(whole_text(), similarity.width, "size long, digest binary, screened array<long>", summarise)
-    summarised = docs.select(*document_key(), summary.alias("summary"))
-    return summarised.select(F.monotonically_increasing_id().alias("row"), *DOCUMENT_KEY, "summary.*")
+def _document_order() -> Column:
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "row")
 
 
 def _linkable_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -114,128 +47,38 @@ def _linkable_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         rows.where(size > 0)
         .join(n_unique, "row", "left")
-        .withColumn("n_shared", size - F.zeroifnull("n_unique"))
-        .where(similarity.reach(size, F.col("n_shared")) >= F.col("n_shared"))
+        .where(similarity.can_link(size, size - F.zeroifnull("n_unique")))
         .groupBy("digest")
         .agg(F.min("row").alias("node"), F.min(_document_order()).alias("first"))
     )
 
 
-def _document_order() -> Column:
-    return F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "row")
-
-
-def _group_members(sets: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
-    """Give each ``node`` that can link its ``size``, ``n_shared`` shingles, their ``prefix`` and its ``group``."""
-    shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = store(shingles.groupBy("shingle").count().where("count > 1"), work)
-    size, n_shared = F.col("size"), F.size("shared")
-
-    def is_in_prefix(_: Column, position: Column) -> Column:
-        return similarity.reach(size, n_shared - position) >= n_shared - position
-
-    # Should two groups have the same hash, they only get each other's candidates as well.
-    return (
-        shingles.join(shared, "shingle")
-        .repartition("node")
-        .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
-        .select("node", "size", n_shared.alias("n_shared"), F.filter("shared", is_in_prefix).alias("prefix"))
-        .where(similarity.reach(size, F.col("n_shared")) >= F.col("n_shared"))
-        .withColumn("group", F.xxhash64("size", "n_shared", "prefix"))
-    )
-
-
-def _postings(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """List each group under each prefix ``shingle``, with its ``reach`` if that is the first one shared."""
-    listed = groups.select("*", F.posexplode("prefix").alias("position", "shingle")).drop("prefix")
-    return listed.withColumn("reach", similarity.reach(F.col("size"), F.col("n_shared") - F.col("position")))
-
-
-def _within_reach(one: str, other: str) -> Column:
-    return F.expr(f"{one}.reach >= {other}.size AND {other}.reach >= {one}.size")
-
-
-def _promising_pairs(members: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
-    """Pair each set with its group's leader, and with the most typical and an arbitrary one of its neighbours."""
-    groups = members.groupBy("group", "size", "n_shared", "prefix").agg(F.min("node").alias("leader"))
-    postings = _postings(groups, similarity)
-    orders = {"typical": -F.col("n_shared") / F.col("size"), "arbitrary": F.col("group")}
-    entries = {name: F.struct(order.alias("order"), "leader", "size", "reach") for name, order in orders.items()}
-    pivots = store(postings.groupBy("shingle").agg(*(F.min(entries[name]).alias(name) for name in orders)), work)
-    best = [F.min(F.when(_within_reach("own", name), F.col(name)))["leader"] for name in orders]
-    partners = (
-        postings.select("group", "leader", "shingle", F.struct("size", "reach").alias("own"))
-        .join(pivots, "shingle")
-        .groupBy("group")
-        .agg(F.array_distinct(F.array(F.min("leader"), *best)).alias("partners"))
-    )
-    pairs = members.join(store(partners, work), "group")
-    return pairs.select(F.col("node").alias("a"), F.explode("partners").alias("b")).where("a != b")
-
-
-def _candidate_pairs(members: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
-    """Return all pairs ``a``, ``b`` of sets that the prefix filter passes and whose ``component`` differs.
-
-    The filter is first applied to whole components, with the best values of their groups, so that the groups
-    within one component are never paired.
-    """
-    postings = _postings(members.select("component", "group", "size", "n_shared", "prefix").distinct(), similarity)
-    envelope = F.struct(F.min("size").alias("size"), "component", F.max("reach").alias("reach"))
-    parties = store(postings.groupBy("shingle", "component").agg(envelope.alias("x")).drop("component"), work)
-    # The smaller of two sets must reach at least its own size, which shortens the prefix that it is found by.
-    smaller = parties.where("x.reach >= x.size").withColumnRenamed("x", "y")
-    pairs = KeySkew(parties, "shingle").join(parties, smaller).where(F.expr("y < x") & _within_reach("x", "y"))
-    for side in ("x", "y"):
-        groups = postings.select("shingle", "component", F.struct("size", "component", "reach", "group").alias(side))
-        pairs = pairs.withColumn("component", F.col(side)["component"]).drop(side)
-        pairs = pairs.join(groups, ["shingle", "component"]).where(_within_reach("x", "y"))
-
-    def cell(of: str) -> Column:
-        return F.struct(f"{of}component", f"{of}group")
-
-    cell_pairs = store(pairs.select(cell("x.").alias("x"), cell("y.").alias("y")).distinct(), work)
-    cells = members.select(cell(""), "node")
-    return cell_pairs.join(cells.toDF("x", "a"), "x").join(cells.toDF("y", "b"), "y").select("a", "b")
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the pairs that link, and add their ``jaccard`` index."""
-    size_a, size_b, n_shared = F.size("set_a"), F.size("set_b"), F.col("n_shared")
-    return (
-        pairs.join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
-        .withColumn("n_shared", once(F.size(F.array_intersect("set_a", "set_b"))))
-        .where(similarity.reach(size_a, n_shared) >= size_b)
-        .select("a", "b", (n_shared / (size_a + size_b - n_shared)).alias("jaccard"))
-    )
-
-
-def _merge_components(nodes: DataFrame, links: DataFrame, work: Folder) -> DataFrame:
-    """Give one ``component`` number to all components that ``links`` connect."""
+def _merge_components(members: DataFrame, links: DataFrame, work: Folder) -> DataFrame:
+    """Give one ``component`` number to all components, and nodes without one, that ``links`` connect."""
     edges = store(links.select(F.col("a").cast("string"), F.col("b").cast("string")), work)
     if edges.isEmpty():
-        return nodes
-    merged = connected_components(edges).selectExpr("bigint(node) AS component", "bigint(component) AS merged")
-    relabelled = nodes.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component"))
-    return store(relabelled.drop("merged"), work)
+        return members
+    merged = connected_components(edges).selectExpr("bigint(node) AS id", "bigint(component) AS merged")
+    relabelled = skew_join(members.withColumn("id", F.coalesce("component", "node")), merged, "id", "left")
+    return store(relabelled.withColumn("component", F.coalesce("merged", "component")).drop("id", "merged"), work)
 
 
 class _PrefixIndex:
     """The tables that both kinds of result start from."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, work: Folder) -> None:
-        self.rows = store(_summarise(docs, similarity), work)
+        summaries = docs.select(*document_key(), set_summary(whole_text(), similarity).alias("summary"))
+        row = F.monotonically_increasing_id().alias("row")
+        self.rows = store(summaries.select(row, *DOCUMENT_KEY, "summary.*"), work)
         self.nodes = store(_linkable_sets(self.rows, similarity), work)
-        texts = texts_of(docs, self.nodes.select("node", "first.doc_id", "first.text_hash"))
-        shingles = _from_sets(F.col("text"), similarity.width, "array<long>", _as_lists)
-        self.sets = store(texts.dropDuplicates(["node"]).select("node", shingles.alias("shingles")), work)
-        self.members = store(_group_members(self.sets, similarity, work), work).withColumn("component", F.col("node"))
+        texts = texts_of(docs, self.nodes.select("node", "first.doc_id", "first.text_hash")).dropDuplicates(["node"])
+        self.sets = store(texts.select("node", shingle_set(F.col("text"), similarity).alias("shingles")), work)
+        members = store(group_members(self.sets, similarity, work), work)
+        self.members = members.withColumn("component", F.lit(None).cast("long"))
 
     def rows_with(self, per_digest: DataFrame) -> DataFrame:
         """Join each row with what is known of its set, if anything."""
-        rows = self.rows.drop("screened")
-        return KeySkew(rows, "digest").join(rows, per_digest, "left")
+        return skew_join(self.rows.drop("screened"), per_digest, "digest", "left")
 
 
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -248,17 +91,13 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     """
     with scratch_space(docs.sparkSession, "jaccard") as work:
         index = _PrefixIndex(docs, similarity, work)
-        first_links = _verify(_promising_pairs(index.members, similarity, work), index.sets, similarity)
-        members = _merge_components(index.members, first_links, work)
-
-        labels = members.select("node", "component")
-        more_links = _verify(_candidate_pairs(members, similarity, work), index.sets, similarity)
-        between = more_links.join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b")
-        labels = _merge_components(labels, between.selectExpr("of_a AS a", "of_b AS b"), work)
+        members = _merge_components(index.members, first_links(index.members, index.sets, similarity, work), work)
+        more_links = connecting_links(candidate_blocks(members, index.sets, similarity, work), similarity)
+        labels = _merge_components(members.select("node", "component"), more_links, work)
 
         nodes = index.nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         heads = store(nodes.groupBy("component").agg(F.min("first").alias("head")), work)
-        headed = index.rows_with(nodes.join(heads, "component").select("digest", "head"))
+        headed = index.rows_with(skew_join(nodes, heads, "component").select("digest", "head"))
         head = F.coalesce("head", _document_order())
         return store(
             headed.select(
@@ -279,8 +118,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     with scratch_space(docs.sparkSession, "jaccard") as work:
         index = _PrefixIndex(docs, similarity, work)
         ids = index.nodes.select("node", "first.doc_id")
-        links = _verify(_candidate_pairs(index.members, similarity, work), index.sets, similarity)
-        links = links.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b")
+        links = store(all_links(candidate_blocks(index.members, index.sets, similarity, work), similarity), work)
+        links = skew_join(skew_join(links, ids.toDF("a", "id_a"), "a"), ids.toDF("b", "id_b"), "b")
         ends = F.array_sort(F.array("id_a", "id_b"))
         set_id = F.coalesce("first", _document_order())["doc_id"]
         return (

@@ -68,20 +68,35 @@ def test_pairs_and_membership_lose_no_link(spark):
     assert_rows(membership, [(doc_id, set_ids[shingles(text, 3)]) for doc_id, text in rows])
 
 
-def test_crowds_of_copies_are_not_expanded_into_pairs(spark, monkeypatch):
+@pytest.fixture
+def n_block_pairs(monkeypatch):
+    """The numbers of rows that the joins of a test have had to verify after their first links."""
+    counts, verify = [], jaccard_join.connecting_links
+
+    def counting(block_pairs, similarity):
+        counts.append(block_pairs.count())
+        return verify(block_pairs, similarity)
+
+    monkeypatch.setattr(jaccard_join, "connecting_links", counting)
+    return counts
+
+
+def test_crowds_of_copies_are_settled_by_their_first_links(spark, n_block_pairs):
     rng = random.Random(1)
     base, copied = prose(rng, 300), prose(rng, 50)
     rows = [(number, edited(rng, base, 2) if number % 2 else copied) for number in range(2000)]
-    n_compared, verify = [], jaccard_join._verify
-
-    def counting(pairs, *rest):
-        n_compared.append(pairs.count())
-        return verify(pairs, *rest)
-
-    monkeypatch.setattr(jaccard_join, "_verify", counting)
     result = similarity_components(frame(spark, rows))
     assert_rows(result.select("doc_id", "component_id"), [(number, number % 2) for number in range(2000)])
-    assert sum(n_compared) <= 3 * 1000
+    assert n_block_pairs == [0]
+
+
+def test_a_crowd_of_near_misses_is_not_expanded_into_pairs(spark, n_block_pairs):
+    # Two variants link only if their changed words are close, and no word from 40 to 59 is ever changed.
+    words, places = prose(random.Random(2), 100).split(), [*range(5, 40), *range(60, 95)] * 70
+    rows = [(number, " ".join([*words[:at], f"own{number}", *words[at + 1 :]])) for number, at in enumerate(places)]
+    result = similarity_components(frame(spark, rows), Similarity(3, 0.9))
+    assert_rows(result.select("doc_id", "component_id"), [(number, 35 * (at > 50)) for number, at in enumerate(places)])
+    assert 0 < n_block_pairs[0] < len(rows)
 
 
 def test_one_document_of_each_component_stays(spark):
