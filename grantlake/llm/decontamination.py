@@ -62,7 +62,7 @@ def _with_leaks_of_blocks(docs: DataFrame, blocks: list[DataFrame], rule: LeakRu
         index.destroy()
     each = union_all(found).select(*DOCUMENT_KEY, F.explode("leaks").alias("leak"))
     findings = each.groupBy(*DOCUMENT_KEY).agg(F.collect_set("leak").alias("leaks"))
-    return with_findings(docs, findings, lambda finding: F.struct(F.coalesce(finding["leaks"], F.array()).alias("leaks")))
+    return with_findings(docs, findings, lambda own: F.struct(F.coalesce(own["leaks"], F.array()).alias("leaks")))
 
 
 def find_leaks(

@@ -22,6 +22,7 @@ from grantlake.llm.license_templates import TEMPLATES
 _SPELLINGS = {"licence": "license"}
 _PARAGRAPH_BREAK = r"\n\s*\n"
 _SENTENCE_BREAK = r"[.!?] "
+_TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<string>>>"
 _NO_MATCHES = "CAST(array() AS array<struct<distance: double, license: string>>)"
 
 
@@ -68,7 +69,7 @@ class _Matcher:
         if not entries or not all(entry["bigrams"] for entry in entries):
             raise ValueError("there must be templates, and each needs at least two words")
         self._min_dice = min_dice
-        self._templates = F.from_json(F.lit(json.dumps(entries)), "array<struct<license string, bigrams array<string>>>")
+        self._templates = F.from_json(F.lit(json.dumps(entries)), _TEMPLATES_TYPE)
         self._vocabulary = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
 
     def _reaches(self, n_shared: Column, n_own: Column, n_other: Column) -> Column:
@@ -113,7 +114,9 @@ def _report(matches: Column) -> Column:
     )
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
+) -> DataFrame:
     """Add the ``license`` that a document declares most clearly, its ``dice``, and all declared ``licenses``.
 
     ``templates`` are pairs of a licence and a wording. A passage declares the licence of its closest template, if

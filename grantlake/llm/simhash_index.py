@@ -12,6 +12,9 @@ N_BLOCKS, BLOCK_BITS = 8, 16
 _WINDOWS_AT_ONCE = 128
 _FILTER_BITS = 24
 
+# The number of an item, its similarity to a window, and the window's start and stop.
+_Leak = tuple[int, float, int, int]
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -127,8 +130,8 @@ class _ItemsOfOneSize:
         may_leak = known_weight / (totals[stops] - totals[starts]) >= self._threshold
         return starts[may_leak], stops[may_leak]
 
-    def leaks(self, shingles: _Shingles, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
-        """Fingerprint ascending windows, look them up, and yield item, similarity, start and stop of each leak."""
+    def leaks(self, shingles: _Shingles, starts: np.ndarray, stops: np.ndarray) -> Iterator[_Leak]:
+        """Fingerprint ascending windows, look them up, and verify what is found."""
         is_apart = (np.diff(starts) > self._length) | (np.diff(starts // _WINDOWS_AT_ONCE) > 0)
         for near in np.split(np.arange(len(starts)), np.flatnonzero(is_apart) + 1) if len(starts) else ():
             base = starts[near[0]]
@@ -164,7 +167,7 @@ class BenchmarkIndex:
     def _filter_slots(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
-    def _leaks(self, words: Words) -> Iterator[tuple[int, float, int, int]]:
+    def _leaks(self, words: Words) -> Iterator[_Leak]:
         for width, item_groups in self._by_width.items():
             shingles = _Shingles.of(words, width)
             totals = offsets_of(shingles.weights)

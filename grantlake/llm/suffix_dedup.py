@@ -41,9 +41,8 @@ _EDGE_PARTS = 16
 _PLACE = ["origin", "first", "last"]
 _SPAN = ["start", "stop"]
 # A step of the sort gives two kinds of rows: spans that repeat, and runs that are still to be compared.
-_STEP = pa.schema(
-    [(name, pa.int64()) for name in DOCUMENT_KEY + _SPAN + _PLACE] + [("repeated", pa.bool_()), ("context", pa.binary())]
-)
+_NUMBERS = dict.fromkeys(DOCUMENT_KEY + _SPAN + _PLACE, pa.int64())
+_STEP = pa.schema(_NUMBERS | {"repeated": pa.bool_(), "context": pa.binary()})
 
 
 def _step_rows(keys: pa.RecordBatch, owners: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:

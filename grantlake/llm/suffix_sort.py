@@ -134,7 +134,9 @@ class Runs:
         return Runs(*(getattr(self, field.name)[which] for field in fields(self)))
 
 
-def read_contexts(data: np.ndarray, origins: np.ndarray, first: np.ndarray, last: np.ndarray, window: int) -> np.ndarray:
+def read_contexts(
+    data: np.ndarray, origins: np.ndarray, first: np.ndarray, last: np.ndarray, window: int
+) -> np.ndarray:
     """Cut the contexts of the widest runs out of ``data``, which must reach a stride beyond them on both sides."""
     columns = np.arange(window + widest_stride(window) - 1, dtype=np.int32)
     contexts = sliding_window_view(data, len(columns))[origins]
