@@ -93,10 +93,10 @@ def _is_document(key: Column) -> Column:
     return doc_id.eqNullSafe(key["doc_id"]) & (text_hash == key["text_hash"])
 
 
-def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the rows of ``docs`` whose ``DOCUMENT_KEY`` is in ``wanted``."""
-    name = unused_name(docs, "wanted")
-    return docs.join(wanted.select(F.struct(*DOCUMENT_KEY).alias(name)), _is_document(F.col(name)), "left_semi")
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Drop the rows of ``docs`` whose ``DOCUMENT_KEY`` is in ``unwanted``."""
+    name = unused_name(docs, "unwanted")
+    return docs.join(unwanted.select(F.struct(*DOCUMENT_KEY).alias(name)), _is_document(F.col(name)), "left_anti")
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:

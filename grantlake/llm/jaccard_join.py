@@ -21,7 +21,7 @@ from grantlake.algorithms.components import connected_components
 from grantlake.core.folders import Folder
 from grantlake.core.partitioning import skew_join
 from grantlake.core.scratch import scratch_space
-from grantlake.llm.frames import DOCUMENT_KEY, document_key, only_documents, store, texts_of, whole_text
+from grantlake.llm.frames import DOCUMENT_KEY, document_key, store, texts_of, whole_text, without_documents
 from grantlake.llm.prefix_filter import all_links, candidate_blocks, connecting_links, first_links, group_members
 from grantlake.llm.shingle_sets import Similarity, set_summary, shingle_set
 
@@ -130,7 +130,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the representative of each component with all its columns, and only one of its repeated rows."""
-    components = similarity_components(docs, similarity)
-    kept = only_documents(docs, components.where("is_representative"))
-    has_repeats = not components.groupBy(*DOCUMENT_KEY).count().where("count > 1").isEmpty()
-    return kept.dropDuplicates(["doc_id", "text"]) if has_repeats else kept
+    per_document = similarity_components(docs, similarity).groupBy(*DOCUMENT_KEY)
+    verdicts = per_document.agg(F.bool_or("is_representative").alias("stays"), F.count("*").alias("n_rows"))
+    exceptions = store(verdicts.where("NOT stays OR n_rows > 1"))
+    kept = without_documents(docs, exceptions.where("NOT stays"))
+    return kept if exceptions.where("stays").isEmpty() else kept.dropDuplicates(["doc_id", "text"])

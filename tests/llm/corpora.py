@@ -24,7 +24,7 @@ ODD_ROWS = [
 ]
 
 #: Names that the operators use for columns of their own.
-CLASHING_NAMES = ["fields", "finding", "Finding_", "row", "packed", "wanted", "text_hash", "salt", "size", "a.b"]
+CLASHING_NAMES = ["fields", "finding", "Finding_", "row", "packed", "unwanted", "text_hash", "salt", "size", "a.b"]
 
 
 def prose(rng: random.Random, n_words: int) -> str:
