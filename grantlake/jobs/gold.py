@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from grantlake.core.frames import union_all
 from grantlake.core.partitioning import spread
-from grantlake.core.scratch import materialize, scratch_space
+from grantlake.core.scratch import materialize
 from grantlake.operators import clusters, corpus, search, sketches, versions, words
 from grantlake.operators.current import newest_qualified
 from grantlake.sinks import search_index
@@ -39,10 +39,8 @@ def sync_search_index(lake: Lake, delivered: DataFrame, index: SearchIndex) -> D
     """
     feed = ChangeFeed.after_publishing(lake.spark, index)
     batch_no = feed.next_batch_no()
-    with scratch_space(lake.spark, "sync") as work:
-        arrived = materialize(versions.delivered_versions(delivered), work)
-        indexed = lake.read_partitions(QUALIFIED_DATA, lake.partitions_of(arrived))
-        feed.write(versions.index_actions(indexed, arrived), batch_no)
+    indexed = lake.read_partitions(QUALIFIED_DATA, lake.partitions_of(delivered))
+    feed.write(versions.index_actions(indexed, versions.delivered_versions(delivered)), batch_no)
     return feed.read(batch_no)
 
 

@@ -95,11 +95,10 @@ def merge(lake: Lake, delivered: DataFrame, load_id: str | None = None) -> None:
     These are written beside the table and take their place by one rename, so a stop loses nothing, and merging
     twice equals merging once. Under a ``load_id``, the changes of the first attempt are recorded for gold.
     """
+    touched = lake.partitions_of(delivered)
+    stored = lake.read_partitions(tables.QUALIFIED_DATA, touched)
     with scratch_space(lake.spark, "merge") as work:
-        arrived = materialize(versions.delivered_versions(delivered), work)
-        touched = lake.partitions_of(arrived)
-        stored = lake.read_partitions(tables.QUALIFIED_DATA, touched)
-        prevailing = materialize(versions.prevailing_versions(stored, arrived), work)
+        prevailing = materialize(versions.prevailing_versions(stored, versions.delivered_versions(delivered)), work)
         if load_id:
             lake.append(tables.QUALIFIED_CHANGES, versions.merge_changes(stored, prevailing), load_id)
         lake.replace_partitions(tables.QUALIFIED_DATA, touched, versions.merge_versions(stored, prevailing))
