@@ -7,8 +7,8 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from grantlake.core.partitioning import spread
 from grantlake.llm.bpe_transducer import Tokenizer
 from grantlake.llm.noisy_or import NoisyOrModel
 from grantlake.llm.tokenizer_file import load_tokenizer
@@ -23,8 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan ``documents`` in enough partitions to keep every core busy."""
-    return spread(read_table(spark, data_dir, "documents"))
+    """Scan ``documents``, and deal them out if they are so few row groups that most cores would stay idle."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) > cores / 2 or docs.select(F.spark_partition_id()).distinct().count() > cores / 2:
+        return docs
+    return docs.repartition(cores)
 
 
 def corpus_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
