@@ -2,7 +2,7 @@
 
 ``token_ids`` is a binary of little-endian unsigned 32-bit integers; read it with ``numpy.frombuffer(ids, "<u4")``.
 Each text is fed through the transducer in chunks, so beyond the row itself a very long text needs no more memory
-than a short one. The broadcast tokenizer has the size of its vocabulary.
+than a short one, and results leave a task in small slices. The broadcast tokenizer has the size of its vocabulary.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.llm.arrays import slices
 from grantlake.llm.bpe_transducer import StreamDecoder, StreamEncoder, Tokenizer
 from grantlake.llm.frames import share, valid_text, with_fields
 
@@ -30,7 +31,7 @@ def _encode(texts: pa.Array, tokenizer: Tokenizer) -> pa.Array:
 
 def _decode(token_ids: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     feed = StreamDecoder(tokenizer).feed
-    return pa.array(["".join(_in_chunks(feed, ids.as_py() or b"")).encode() for ids in token_ids], pa.string())
+    return pa.array(["".join(_in_chunks(feed, ids.as_py())).encode() for ids in token_ids], pa.string())
 
 
 def _n_tokens() -> Column:
@@ -46,8 +47,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = share(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _encode(texts, shared.value)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_encode(texts, shared.value) for batch in batches for texts in slices(batch))
 
     return docs.withColumn("token_ids", encode.asNondeterministic()(valid_text())).withColumn("n_tokens", _n_tokens())
 
@@ -60,10 +61,10 @@ def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = share(rows.sparkSession, tokenizer)
 
     @F.arrow_udf("string")
-    def decode(token_ids: pa.Array) -> pa.Array:
-        return _decode(token_ids, shared.value)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_decode(token_ids, shared.value) for batch in batches for token_ids in slices(batch))
 
-    return rows.withColumn("decoded", decode.asNondeterministic()("token_ids"))
+    return rows.withColumn("decoded", decode.asNondeterministic()(F.coalesce("token_ids", F.lit(b""))))
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -71,8 +72,8 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = share(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("token_ids binary, decoded string")
-    def encode_and_decode(texts: pa.Array) -> pa.Array:
-        token_ids = _encode(texts, shared.value)
-        return pa.StructArray.from_arrays([token_ids, _decode(token_ids, shared.value)], ["token_ids", "decoded"])
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for token_ids in (_encode(texts, shared.value) for batch in batches for texts in slices(batch)):
+            yield pa.StructArray.from_arrays([token_ids, _decode(token_ids, shared.value)], ["token_ids", "decoded"])
 
     return with_fields(docs, encode_and_decode(valid_text())).withColumn("n_tokens", _n_tokens())

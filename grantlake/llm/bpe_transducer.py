@@ -58,33 +58,18 @@ class _PieceCache(dict):
         return ids
 
 
-class Tokenizer:
-    """The bytes of each token id, the merges by rank, the special tokens, and the split of a text into pieces."""
+class _MergeList:
+    """The merges by rank, applied to pieces of any length through a window of fixed size."""
 
-    def __init__(
-        self,
-        ids: Mapping[bytes, int],
-        merges: Sequence[tuple[bytes, bytes]],
-        special_ids: Mapping[str, int],
-        split: Callable[[str], list[str]],
-    ) -> None:
+    def __init__(self, ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]) -> None:
         made = {bytes([byte]) for byte in range(256)}
         for left, right in merges:
             if left not in made or right not in made or left + right in made:
                 raise ValueError(f"the merge of {left!r} and {right!r} must make a new token from earlier ones")
             made.add(left + right)
-        tokens = {number: token for token, number in ids.items()}
-        tokens |= {number: text.encode() for text, number in special_ids.items()}
-        by_id = [tokens.get(number, b"") for number in range(max(tokens) + 1)]
-
-        self.split = split
-        self.special_ids = dict(special_ids)
-        self.special = re.compile("|".join(map(re.escape, sorted(special_ids, key=len, reverse=True))) or "(?!)")
-        self.token_bytes = pa.array(by_id, pa.large_binary())
         self.lookahead = sufficient_lookahead(merges)
-        self.pieces = _PieceCache(self.finish)
-        self._token_lengths = [len(token) for token in by_id]
-        self._window = 2 * self.lookahead + max(self._token_lengths)
+        self._token_lengths = {number: len(token) for token, number in ids.items()}
+        self._window = 2 * self.lookahead + max(self._token_lengths.values())
         self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
         self._merged_ids = [ids[left + right] for left, right in merges]
@@ -122,6 +107,26 @@ class Tokenizer:
         return stable + _pack(self._merge(rest))
 
 
+class Tokenizer:
+    """The bytes of each token id, the merges, the special tokens, and the split of a text into pieces."""
+
+    def __init__(
+        self,
+        ids: Mapping[bytes, int],
+        merges: Sequence[tuple[bytes, bytes]],
+        special_ids: Mapping[str, int],
+        split: Callable[[str], list[str]],
+    ) -> None:
+        tokens = {number: token for token, number in ids.items()}
+        tokens |= {number: text.encode() for text, number in special_ids.items()}
+        self.token_bytes = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)], pa.large_binary())
+        self.merges = _MergeList(ids, merges)
+        self.pieces = _PieceCache(self.merges.finish)
+        self.split = split
+        self.special_ids = dict(special_ids)
+        self.special = re.compile("|".join(map(re.escape, sorted(special_ids, key=len, reverse=True))) or "(?!)")
+
+
 class StreamEncoder:
     """Turns the chunks of a text into ids. However the text is cut, the ids are the same."""
 
@@ -165,9 +170,9 @@ class StreamEncoder:
 
         continued = b""
         if self._begun_piece and pieces:
-            continued = tokenizer.finish(self._begun_piece + pieces.pop(0).encode())
+            continued = tokenizer.merges.finish(self._begun_piece + pieces.pop(0).encode())
             self._begun_piece = b""
-        stable, self._begun_piece = tokenizer.settle(self._begun_piece + begun.encode())
+        stable, self._begun_piece = tokenizer.merges.settle(self._begun_piece + begun.encode())
         return continued + b"".join(map(tokenizer.pieces.__getitem__, pieces)) + stable
 
 

@@ -69,7 +69,7 @@ def test_an_endless_piece_needs_constant_memory(tokenizer, library, alphabet):
     encoder, ids = StreamEncoder(tokenizer), b""
     for at in range(0, len(text), 100):
         ids += encoder.feed(text[at : at + 100])
-        assert encoder.n_held < 3 * tokenizer.lookahead
+        assert encoder.n_held < 3 * tokenizer.merges.lookahead
     assert ids + encoder.feed("", True) == expected_ids(library, text)
 
 
