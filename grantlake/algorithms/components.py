@@ -2,10 +2,11 @@
 
 Each task contracts chunks of its edges to one leader per local component. A node that several chunks share
 links their leaders, and these links are the next, smaller graph. Leaders are drawn by hash, so even a chain
-shrinks by a constant factor each time. Every level is a scratch table in shared storage, so plans stay short
-and a lost executor costs one level at most.
+shrinks by a constant factor each time, until what is left fits into one chunk. Every level is a scratch table in
+shared storage, so plans stay short and a lost executor costs one level at most.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from grantlake.core.partitioning import in_chunks, skew_join
 from grantlake.core.scratch import materialize, scratch_space
 
+_LEADERS = "node string, leader string"
+
 
 def _local_leaders(edges: pa.Table, seed: int) -> pa.RecordBatch:
     """Pair each node with the leader of its component within these edges: the node with the least hash."""
@@ -34,18 +37,21 @@ def _local_leaders(edges: pa.Table, seed: int) -> pa.RecordBatch:
     return pa.record_batch([nodes, nodes.take(leader)], names=["node", "leader"])
 
 
-def _elect_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+def _elect_leaders(edges: DataFrame, seed: int, chunk_edges: int, is_one_chunk: bool) -> DataFrame:
     """Give each node the sorted leaders of the chunks that it occurs in, so at most one per chunk."""
 
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_local_leaders(chunk, seed) for chunk in in_chunks(batches, chunk_edges))
 
+    if is_one_chunk:
+        return edges.coalesce(1).mapInArrow(contract, _LEADERS).select("node", F.array("leader").alias("leaders"))
     # Rebalancing splits the edges of a hub. Sorting makes a retried task cut the same chunks.
     return (
-        edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        edges.distinct()
+        .selectExpr("stack(2, a, b, b, a) AS (a, b)")
         .hint("rebalance", "a")
         .sortWithinPartitions("a", "b")
-        .mapInArrow(contract, "node string, leader string")
+        .mapInArrow(contract, _LEADERS)
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
     )
@@ -55,10 +61,12 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     """Give ``node`` and an arbitrary ``component`` label for the ends of undirected string edges ``a``, ``b``."""
     with scratch_space(edges.sparkSession, "components") as work:
         levels: list[DataFrame] = []
-        while not levels or not edges.isEmpty():
-            level = materialize(_elect_leaders(edges.distinct(), len(levels), chunk_edges), work)
+        n_edges = math.inf
+        while n_edges:
+            level = materialize(_elect_leaders(edges, len(levels), chunk_edges, n_edges <= chunk_edges), work)
             levels.append(level.selectExpr("node", "leaders[0] AS component"))
             edges = level.selectExpr("leaders[0] AS a", "explode(slice(leaders, 2, size(leaders))) AS b")
+            n_edges = edges.count()
 
         labels = levels.pop()
         for level in reversed(levels):
