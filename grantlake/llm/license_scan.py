@@ -33,6 +33,12 @@ def _template_bigrams(template: str) -> list[str]:
     return sorted({" ".join(pair) for pair in pairwise(re.findall(r"[^\W_]+", text))})
 
 
+def _keywords(bigrams: list[str], min_dice: float) -> list[str]:
+    """Pick a long word from more of a template's bigrams than a match can lack, so that each match has one."""
+    n_needed = next(n for n in range(1, len(bigrams) + 1) if 2 * n / (n + len(bigrams)) >= min_dice)
+    return sorted((max(bigram.split(), key=len) for bigram in bigrams), key=len)[n_needed - 1 :]
+
+
 def _words_by_passage(text: Column) -> Column:
     """The normalised words of a text, nested by paragraph, line and sentence."""
     text = F.lower(text)
@@ -71,6 +77,7 @@ class _Matcher:
         self._min_dice = min_dice
         self._templates = F.from_json(F.lit(json.dumps(entries)), _TEMPLATES_TYPE)
         self._vocabulary = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
+        self._keywords = sorted({word for entry in entries for word in _keywords(entry["bigrams"], min_dice)})
 
     def _reaches(self, n_shared: Column, n_own: Column, n_other: Column) -> Column:
         return F.try_divide(2 * n_shared, n_own + n_other) >= self._min_dice
@@ -92,6 +99,10 @@ class _Matcher:
         # At best, a template consists of just the known bigrams.
         return F.when(self._reaches(F.size(known), n_bigrams, F.size(known)), matches).otherwise(F.expr(_NO_MATCHES))
 
+    def may_match(self, words: Column) -> Column:
+        """False only if no passage made of these words can match. It spares most texts their bigrams."""
+        return F.exists(words, lambda word: word.isin(self._keywords))
+
     def matches(self, words: Column) -> Column:
         """The templates that a passage matches, as ``distance`` (the negated coefficient) and ``license``."""
         pairs = F.transform(positions(F.size(words) - 1), lambda n: F.concat(words[n], F.lit(" "), words[n + 1]))
@@ -128,6 +139,6 @@ def scan_licenses(
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     matcher = _Matcher(templates, min_dice)
-    passages = let(_words_by_passage(whole_text()), _passages)
+    passages = F.filter(let(_words_by_passage(whole_text()), _passages), matcher.may_match)
     closest = F.transform(passages, lambda words: F.array_min(matcher.matches(words)))
     return with_fields(docs, let(F.sort_array(F.array_compact(closest)), _report))
