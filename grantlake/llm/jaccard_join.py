@@ -69,8 +69,10 @@ class _PrefixIndex:
     def __init__(self, docs: DataFrame, similarity: Similarity, work: Folder) -> None:
         summaries = docs.select(*document_key(), set_summary(whole_text(), similarity).alias("summary"))
         row = F.monotonically_increasing_id().alias("row")
-        self.rows = store(summaries.select(row, *DOCUMENT_KEY, "summary.*"), work)
-        self.nodes = store(_linkable_sets(self.rows, similarity), work)
+        with scratch_space(docs.sparkSession, "screen") as screening:
+            rows = store(summaries.select(row, *DOCUMENT_KEY, "summary.*"), screening)
+            self.nodes = store(_linkable_sets(rows, similarity), work)
+            self.rows = store(rows.drop("screened"), work)
         texts = texts_of(docs, self.nodes.select("node", "first.doc_id", "first.text_hash")).dropDuplicates(["node"])
         self.sets = store(texts.select("node", shingle_set(F.col("text"), similarity).alias("shingles")), work)
         members = store(group_members(self.sets, similarity, work), work)
@@ -78,7 +80,7 @@ class _PrefixIndex:
 
     def rows_with(self, per_digest: DataFrame) -> DataFrame:
         """Join each row with what is known of its set, if anything."""
-        return skew_join(self.rows.drop("screened"), per_digest, "digest", "left")
+        return skew_join(self.rows, per_digest, "digest", "left")
 
 
 def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
