@@ -66,9 +66,8 @@ class KeySkew:
     def __init__(self, rows: DataFrame, *keys: str) -> None:
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_buckets = max(_MIN_BUCKETS, n_partitions)
-        self._keys = list(keys)
-        self._bucket = F.pmod(F.xxhash64(*keys), n_buckets)
-        sizes = dict(rows.groupBy(self._bucket).count().collect())
+        self._keys, self._n_buckets = list(keys), n_buckets
+        sizes = dict(rows.groupBy(self._bucket(*keys)).count().collect())
         n_rows = sum(sizes.values())
         limit = max(_MIN_CROWDED_ROWS, _CROWDED_FACTOR * n_rows / n_buckets, n_rows / n_partitions / 2)
         self._n_parts = {bucket: math.ceil(size / limit) for bucket, size in sizes.items() if size > limit}
@@ -80,7 +79,14 @@ class KeySkew:
 
     def is_crowded(self) -> Column:
         """Whether a row's key is crowded."""
-        return self._bucket.isin(*self._n_parts)
+        return self._bucket(*self._keys).isin(*self._n_parts)
+
+    def n_parts(self, *key: Column | str) -> Column:
+        """Over how many tasks the rows with these key values must be spread, which is 1 unless they are crowded."""
+        if self.is_even:
+            return F.lit(1)
+        parts = F.map_from_arrays(F.lit(list(self._n_parts)), F.lit(list(self._n_parts.values())))
+        return F.coalesce(parts[self._bucket(*key).cast("int")], F.lit(1))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows of the measured table with ``lookup``, which has few rows per key, by an inner or left join.
@@ -90,13 +96,15 @@ class KeySkew:
         """
         if self.is_even:
             return rows.join(lookup, self._keys, how)
-        parts = F.map_from_arrays(F.lit(list(self._n_parts)), F.lit(list(self._n_parts.values())))
-        n_parts = F.coalesce(parts[self._bucket.cast("int")], F.lit(1))
+        n_parts = self.n_parts(*self._keys)
         # The row's values spread different rows, and the number of its input partition spreads copies.
         salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_parts))
         copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
         return salted.join(copied, [*self._keys, "salt"], how).drop("salt")
 
+    def _bucket(self, *key: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*key), self._n_buckets)
+
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether Spark would broadcast these rows by itself, going by the size that it knows of them."""
