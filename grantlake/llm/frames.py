@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.core.folders import Folder
+from grantlake.core.partitioning import KeySkew
 from grantlake.core.scratch import materialize
 from grantlake.session import default_settings
 
@@ -88,15 +89,32 @@ def keeping_columns(docs: DataFrame, operate: Callable[[DataFrame], DataFrame])
     return result.select(*("text" if name == "text" else F.col("packed")[name].alias(name) for name in docs.columns))
 
 
-def _is_document(key: Column) -> Column:
+def _crowded_documents(docs: DataFrame) -> KeySkew | None:
+    """Find the rows that repeat too often for one task. Mostly the ids show that none does, and no text is read."""
+    if KeySkew(docs, "doc_id").is_even:
+        return None
+    skew = KeySkew(docs.select(*document_key()), *DOCUMENT_KEY)
+    return None if skew.is_even else skew
+
+
+def _join_by_document(docs: DataFrame, lookup: DataFrame, name: str, how: str, skew: KeySkew | None) -> DataFrame:
+    """Join each document with the rows of ``lookup`` that have its ``DOCUMENT_KEY``, packed as the struct ``name``."""
     doc_id, text_hash = document_key()
-    return doc_id.eqNullSafe(key["doc_id"]) & (text_hash == key["text_hash"])
+    is_own = doc_id.eqNullSafe(F.col(name)["doc_id"]) & (text_hash == F.col(name)["text_hash"])
+    packed = F.struct("*").alias(name)
+    if skew is None:
+        return docs.join(lookup.select(packed), is_own, how)
+    # Repeated rows differ in nothing but the partition that they come from, so that is their salt.
+    salt, copy = unused_name(docs, "salt"), unused_name(docs, "copy")
+    salted = docs.withColumn(salt, F.pmod(F.spark_partition_id(), skew.n_parts(doc_id, text_hash)))
+    copied = lookup.select(packed, F.explode(positions(skew.n_parts(*DOCUMENT_KEY))).alias(copy))
+    return salted.join(copied, is_own & (F.col(salt) == F.col(copy)), how).drop(salt, copy)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Drop the rows of ``docs`` whose ``DOCUMENT_KEY`` is in ``unwanted``."""
     name = unused_name(docs, "unwanted")
-    return docs.join(unwanted.select(F.struct(*DOCUMENT_KEY).alias(name)), _is_document(F.col(name)), "left_anti")
+    return _join_by_document(docs, unwanted.select(*DOCUMENT_KEY), name, "left_anti", _crowded_documents(docs))
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -112,20 +130,19 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         .select("*", bitmap_row)
         .join(F.broadcast(wanted.groupBy(bitmap_row).agg(bits)), "bitmap_row")
         .where(F.getbit("bits", bit) == 1)
+        .select("doc_id", "text")
     )
-    # Unlike plain columns, structs are equal also where a field is null in both.
-    key = F.struct(*DOCUMENT_KEY).alias("key")
-    return wanted.select("*", key).join(marked.select(key, "text"), "key").drop("key")
+    return _join_by_document(marked, wanted, "wanted", "inner", _crowded_documents(docs)).select("wanted.*", "text")
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
     """Add to ``docs`` the fields of the struct that ``derive`` makes of each document's row of ``findings``.
 
     ``findings`` has at most one row per ``DOCUMENT_KEY``. ``derive`` gets it as a struct, or null without one.
-    Copies of a text have different keys, so they do not meet in one task.
+    Copies of a text have different keys, and a row that repeats very often is salted, so neither crowds a task.
     """
     name = unused_name(docs, "finding")
-    joined = docs.join(findings.select(F.struct("*").alias(name)), _is_document(F.col(name)), "left")
+    joined = _join_by_document(docs, findings, name, "left", _crowded_documents(docs))
     return with_fields(joined, derive(F.col(name))).drop(name)
 
 
