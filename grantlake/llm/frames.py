@@ -117,6 +117,12 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _join_by_document(docs, unwanted.select(*DOCUMENT_KEY), name, "left_anti", _crowded_documents(docs))
 
 
+def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows of ``docs`` whose ``DOCUMENT_KEY`` is in ``wanted``."""
+    name = unused_name(docs, "wanted")
+    return _join_by_document(docs, wanted.select(*DOCUMENT_KEY), name, "left_semi", _crowded_documents(docs))
+
+
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add the ``text`` to the rows of ``wanted``, once for each row of ``docs`` with their ``DOCUMENT_KEY``.
 

@@ -21,7 +21,15 @@ from grantlake.algorithms.components import connected_components
 from grantlake.core.folders import Folder
 from grantlake.core.partitioning import skew_join
 from grantlake.core.scratch import scratch_space
-from grantlake.llm.frames import DOCUMENT_KEY, document_key, store, texts_of, whole_text, without_documents
+from grantlake.llm.frames import (
+    DOCUMENT_KEY,
+    document_key,
+    only_documents,
+    store,
+    texts_of,
+    whole_text,
+    without_documents,
+)
 from grantlake.llm.prefix_filter import all_links, candidate_blocks, connecting_links, first_links, group_members
 from grantlake.llm.shingle_sets import Similarity, set_summary, shingle_set
 
@@ -135,5 +143,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     per_document = similarity_components(docs, similarity).groupBy(*DOCUMENT_KEY)
     verdicts = per_document.agg(F.bool_or("is_representative").alias("stays"), F.count("*").alias("n_rows"))
     exceptions = store(verdicts.where("NOT stays OR n_rows > 1"))
-    kept = without_documents(docs, exceptions.where("NOT stays"))
-    return kept if exceptions.where("stays").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    kept, repeated = without_documents(docs, exceptions), exceptions.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(only_documents(docs, store(repeated)).dropDuplicates(["doc_id", "text"]))
