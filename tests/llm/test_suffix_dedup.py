@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from grantlake.llm import queries
 from grantlake.llm.suffix_dedup import remove_repeated_substrings
-from grantlake.llm.suffix_sort import multikey_quicksort
+from grantlake.llm.suffix_sort import Bucket, Runs, find_runs, multikey_quicksort, read_contexts
 from tests.llm.corpora import ODD_ROWS, assert_extra_columns_kept, assert_rows, edited, frame, prose, table_rows
 
 
@@ -45,6 +46,20 @@ def test_multikey_quicksort_sorts_and_ranks(items):
     assert ranks.tolist() == [sorted(set(items)).index(item) for item in sorted(items)]
 
 
+def test_near_misses_do_not_swell_a_bucket():
+    text = np.frombuffer(random.Random(1).randbytes(500_000), np.uint8)
+    data = np.concatenate([text, text ^ (np.arange(len(text)) % 200 == 0)])
+    owner, origin, first, last, _ = map(np.concatenate, zip(*find_runs(data, np.array([0, len(data)]), 200)))
+    context = read_contexts(np.pad(data, 128), 128 + origin, first, last, 200)
+    bucket = Bucket(Runs(owner, origin, first, last, np.zeros(len(owner), bool), owner, context), 200)
+    tracemalloc.start()
+    bucket.resolve()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(bucket.spans()[0]) == 0
+    assert peak < 8 * context.nbytes
+
+
 def test_repeats_of_every_kind_and_odd_rows(spark):
     rng = random.Random(1)
     text, passage = prose(rng, 300), prose(rng, 120).encode("ascii", "ignore").decode()
