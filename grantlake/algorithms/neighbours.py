@@ -1,38 +1,111 @@
 """Exact nearest neighbours by cosine among sparse vectors.
 
-Two vectors meet only through a feature that they share, so the work follows the overlap in the data, not the
-square of their number. The holders of a feature that many have are split over tasks.
+The vectors are dealt into blocks, and each pair of blocks is multiplied by itself, which splits the holders of even
+the commonest feature. As a block holds whole vectors, its cosines are final, and only a vector's best few within
+each block can be among its best overall. Just these are shuffled; the arithmetic is quadratic in the vectors.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.core.partitioning import skew_join
 from grantlake.core.ranking import top_per_group
 from grantlake.core.scratch import materialize
-from grantlake.functions.keys import best_first
+
+# These two bound the memory of a task, whatever the lengths of its vectors.
+_BLOCK_ENTRIES = 500_000
+_PRODUCTS_AT_ONCE = 500_000
+# A feature that more than this share of the pairs have in common is cheaper to multiply as a dense column.
+_DENSE_SHARE = 1 / 256
+# Cosines that agree in these decimals are tied, so that the order of summing does not decide.
+_DECIMALS = 9
+
+
+class _Block:
+    """Vectors of unit length, as the ``owners``, numbered ``features`` and ``weights`` of their entries."""
+
+    def __init__(self, vectors: pa.Table, features: np.ndarray) -> None:
+        self.size, self.features = vectors.num_rows, features
+        self.owners = np.repeat(np.arange(self.size), pc.list_value_length(vectors["weights"]).to_numpy())
+        weights = pc.list_flatten(vectors["weights"]).to_numpy()
+        self.weights = weights / np.sqrt(np.bincount(self.owners, weights**2))[self.owners]
+
+    def dense(self, columns: np.ndarray) -> np.ndarray:
+        """Give each vector a row, and each feature the column that ``columns`` names, unless that is negative."""
+        matrix = np.zeros((self.size, columns.max() + 1))
+        wanted = columns[self.features] >= 0
+        np.add.at(matrix, (self.owners[wanted], columns[self.features[wanted]]), self.weights[wanted])
+        return matrix
 
 
-def nearest_neighbours(entries: DataFrame, k: int, block_size: int = 1000) -> DataFrame:
+def _cosines(asking: pa.Table, offered: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield the matrix of all cosines in slices of rows, each with the number of its first row."""
+    names = [pc.list_flatten(side["features"]).combine_chunks() for side in (asking, offered)]
+    numbers = pa.concat_arrays(names).dictionary_encode().indices.to_numpy()
+    own, other = map(_Block, (asking, offered), np.split(numbers, [len(names[0])]))
+    n_own, n_other = (np.bincount(side.features, minlength=numbers.max() + 1) for side in (own, other))
+    is_dense = n_own * n_other > _DENSE_SHARE * own.size * other.size
+    own_dense, other_dense = (side.dense(np.cumsum(is_dense) * is_dense - 1) for side in (own, other))
+
+    by_feature, first_holder = np.argsort(other.features, kind="stable"), np.cumsum(n_other) - n_other
+    n_partners = np.where(is_dense, 0, n_other)[own.features]
+    work = np.cumsum(np.bincount(own.owners, n_partners) + other.size)
+    for start, stop in pairwise([0, *np.flatnonzero(np.diff(work // _PRODUCTS_AT_ONCE)) + 1, own.size]):
+        entries = np.arange(*np.searchsorted(own.owners, [start, stop]))
+        counts = n_partners[entries]
+        shifts = first_holder[own.features[entries]] - (np.cumsum(counts) - counts)
+        left, right = np.repeat(entries, counts), by_feature[np.repeat(shifts, counts) + np.arange(counts.sum())]
+        cells = (own.owners[left] - start) * other.size + other.owners[right]
+        sparse = np.bincount(cells, own.weights[left] * other.weights[right], (stop - start) * other.size)
+        yield start, own_dense[start:stop] @ other_dense.T + sparse.reshape(-1, other.size)
+
+
+def _closest(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
+    """Pair each asking vector with its ``k`` closest offered ones."""
+    offered = offered.sort_by("neighbour")
+    selves = pc.index_in(asking["id"], offered["neighbour"]).fill_null(-1).to_numpy()
+    found = []
+    for start, cosines in _cosines(asking, offered):
+        rows, own = np.arange(len(cosines)), selves[start : start + len(cosines)]
+        cosines[rows[own >= 0], own[own >= 0]] = 0
+        rounded = np.where(cosines == 0, -np.inf, cosines.round(_DECIMALS))
+        for _ in range(min(k, offered.num_rows)):
+            best = rounded.argmax(axis=1)
+            found.append((start + rows, best, cosines[rows, best], rounded[rows, best]))
+            rounded[rows, best] = -np.inf
+    rows, best, cosines, rounded = map(np.concatenate, zip(*found))
+    pairs = {"id": asking["id"].take(rows), "neighbour": offered["neighbour"].take(best)}
+    return pa.table(pairs | {"similarity": cosines, "rounded": rounded}).filter(np.isfinite(rounded))
+
+
+def nearest_neighbours(entries: DataFrame, k: int, block_size: int = 4000) -> DataFrame:
     """Give ``id``, ``neighbour``, ``similarity`` and ``rank`` for entries of ``id``, ``feature`` and ``weight``.
 
-    A task multiplies about ``block_size`` holders of a feature with the others. Ties go to the least neighbour.
+    A block has up to about ``block_size`` vectors, which changes no result. Ties go to the least neighbour, and
+    vectors with a cosine of 0, such as those that share no feature, are no neighbours.
     """
-    entries = materialize(entries)
-    norms = materialize(entries.groupBy("id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm")))
-    blocks = materialize(entries.groupBy("feature").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")))
-    units = skew_join(skew_join(entries, norms, "id"), blocks, "feature")
-    asking = units.selectExpr("feature", "pmod(hash(id), n_blocks) AS block", "id", "weight / norm AS own")
-    offered = units.selectExpr(
-        "feature", "explode(sequence(0, n_blocks - 1)) AS block", "id AS neighbour", "weight / norm AS other"
+    vectors = materialize(
+        entries.where("weight <> 0")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("feature", F.col("weight").cast("double").alias("weight"))).alias("entries"))
+        .selectExpr("id", "entries.feature AS features", "entries.weight AS weights")
     )
-    # The join makes far more rows than it reads, so its partitions must not be merged for being small.
+    n_vectors, n_entries = vectors.agg(F.count("*"), F.sum(F.size("weights"))).first()
+    n_blocks = math.ceil(max(1, n_vectors / block_size, (n_entries or 0) / _BLOCK_ENTRIES))
+    own, every = f"pmod(xxhash64(id), {n_blocks})", f"explode(sequence(0L, {n_blocks - 1}L))"
+    asking = vectors.selectExpr(f"{own} AS row", f"{every} AS col", "id", "features", "weights")
+    offered = vectors.selectExpr(f"{every} AS row", f"{own} AS col", "id AS neighbour", "features", "weights")
+    # Spark prunes the columns that the right side of a cogroup shares with the left, so it needs its own.
+    offered = offered.select(*(F.col(name).alias(name) for name in offered.columns))
+    # The products cost far more than reading their rows, so the partitions must not be merged for being small.
     n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cosines = (
-        asking.repartition(n_tasks, "feature", "block")
-        .join(offered.repartition(n_tasks, "feature", "block"), ["feature", "block"])
-        .where("id <> neighbour")
-        .groupBy("id", "neighbour")
-        .agg(F.sum(F.col("own") * F.col("other")).alias("similarity"))
-    )
-    return top_per_group(cosines, ["id"], [best_first("similarity"), "neighbour"], k)
+    asking, offered = (side.repartition(n_tasks, "row", "col").groupBy("row", "col") for side in (asking, offered))
+    schema = vectors.selectExpr("id", "id AS neighbour", "0D AS similarity", "0D AS rounded").schema.toNullable()
+    closest = asking.cogroup(offered).applyInArrow(lambda left, right: _closest(left, right, k), schema)
+    return top_per_group(closest, ["id"], [F.desc("rounded"), "neighbour"], k).drop("rounded")

@@ -1,8 +1,7 @@
 """Words that are used alike, learned from the company they keep in the English abstracts.
 
-Two words are associates if each is among the other's most telling contexts, and words are as similar as the
-cosine of their associates. As association is mutual, not even the commonest word is the associate of many, so the
-exact comparison takes time in step with the vocabulary. No word is left out for being rare or common.
+A word's profile is every context that it has more often than chance would give, and words are as similar as the
+cosine of their whole profiles. The comparison is exact. No word or context is left out for being rare or common.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +9,7 @@ from pyspark.sql import functions as F
 
 from grantlake.algorithms.neighbours import nearest_neighbours
 from grantlake.core.partitioning import skew_join, spread
-from grantlake.core.ranking import top_per_group
 from grantlake.core.scratch import materialize
-from grantlake.functions.keys import best_first
 from grantlake.functions.text import words
 from grantlake.operators.current import newest_qualified
 from grantlake.operators.words import drop_english_stop_words
@@ -42,23 +39,17 @@ def _context_counts(qualified: DataFrame, stop_words: DataFrame, reach: int) ->
     return pairs.selectExpr(_IN_BOTH_ORDERS, "n")
 
 
-def word_profiles(qualified: DataFrame, stop_words: DataFrame, reach: int = 12, n_contexts: int = 40) -> DataFrame:
-    """Pair each ``word`` with each ``context`` where both have the other among their ``n_contexts`` of most ``weight``.
+def word_profiles(qualified: DataFrame, stop_words: DataFrame, reach: int = 12) -> DataFrame:
+    """Pair each ``word`` with every ``context`` of positive ``weight``.
 
-    That is their pointwise mutual information, if positive, damped if they were seen together only a few times.
+    That is their pointwise mutual information, damped if they were seen together only a few times.
     """
     counts = _context_counts(qualified, stop_words, reach)
     totals = materialize(counts.groupBy("word").agg(F.sum("n").cast("double").alias("n_word")))
     expected = F.col("n_word") * F.col("n_context") / totals.agg(F.sum("n_word")).scalar()
     with_totals = skew_join(skew_join(counts, totals, "word"), totals.toDF("context", "n_context"), "context")
     weighted = with_totals.withColumn("weight", F.log1p("n") * F.ln(F.col("n") / expected)).where("weight > 0")
-    return (
-        top_per_group(weighted, ["word"], [best_first("weight"), "context"], n_contexts)
-        .groupBy(*_in_one_order())
-        .agg(F.max("weight").alias("weight"), F.count("*").alias("n_sides"))
-        .where("n_sides = 2")
-        .selectExpr(_IN_BOTH_ORDERS, "weight")
-    )
+    return weighted.select("word", "context", "weight")
 
 
 def related_words(qualified: DataFrame, stop_words: DataFrame, k: int = 5) -> DataFrame:

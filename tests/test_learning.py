@@ -176,7 +176,7 @@ def test_suggestions_stay_within_a_words_field(spark, fields):
 
 
 def _profiles(data):
-    """Give each word the unit vector of those of its 40 most telling contexts that have it among theirs."""
+    """Give each word the unit vector of all its contexts of positive weight."""
     together = defaultdict(Counter)
     for rows in grouped((row.filename, row) for row in data.qualified_data).values():
         versions = [(row.file_path, row.title, english_abstract(row.abstract)) for row in rows]
@@ -188,29 +188,50 @@ def _profiles(data):
                     together[word][context] += 1
                     together[context][word] += 1
     totals = Counter({word: counts.total() for word, counts in together.items()})
-    n_all, telling = totals.total(), {}
+    n_all = totals.total()
     for word, counts in together.items():
         weights = {c: math.log1p(n) * math.log(n * n_all / totals[word] / totals[c]) for c, n in counts.items()}
-        best = sorted((c for c in weights if weights[c] > 0), key=lambda c: (-round(weights[c], 9), c))[:40]
-        telling[word] = {c: weights[c] for c in best}
-    for word, weights in telling.items():
-        mutual = {c: weight for c, weight in weights.items() if word in telling[c]}
-        yield word, {c: weight / math.hypot(*mutual.values()) for c, weight in mutual.items()}
+        positive = {c: weight for c, weight in weights.items() if weight > 0}
+        norm = math.hypot(*positive.values())
+        yield word, {c: weight / norm for c, weight in positive.items()}
 
 
 def test_suggestions_are_the_exact_neighbours_of_every_word(spark, sample):
     profiles = dict(_profiles(sample))
-    holders = grouped((context, word) for word, profile in profiles.items() for context in profile)
+    names = sorted(profiles)
+    vectors = np.array([[profiles[word].get(context, 0.0) for context in names] for word in names])
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, 0)
     expected = []
-    for word, profile in profiles.items():
-        cosines = Counter()
-        for context, weight in profile.items():
-            cosines.update({other: weight * profiles[other][context] for other in holders[context] if other != word})
-        best = sorted(cosines, key=lambda other: (-round(cosines[other], 9), other))[:5]
-        expected += [(word, rank, other, cosines[other]) for rank, other in enumerate(best, start=1)]
+    for word, row in zip(names, cosines):
+        best = np.argsort(-row.round(9), kind="stable")[:5]
+        expected += [(word, rank, names[at], float(row[at])) for rank, at in enumerate(best, start=1) if row[at]]
     assert_same_rows(search_synonym_suggestions(spark, sample.path), expected)
 
 
+def test_a_context_serves_all_its_words_however_many_they_are(spark, tmp_path):
+    names = [f"part{n:03}" for n in range(100)]
+    folder = DataFolder.write(tmp_path, {"qualified_data": [qualified(f"{w}.xml", f"pump {w}") for w in names]})
+    others = {word: [other for other in names if other != word][:5] for word in names}
+    expected = [(word, rank, other, 1.0) for word in names for rank, other in enumerate(others[word], start=1)]
+    assert_same_rows(search_synonym_suggestions(spark, folder.path), expected)
+
+
+@pytest.mark.parametrize("block_size", [70, 1000])
+def test_rare_and_common_features_add_up_and_ties_span_blocks(spark, block_size):
+    chance = np.random.default_rng(1)
+    vectors = chance.random((300, 200)) * (chance.random((300, 200)) < 0.5 / np.arange(1, 201) ** 0.8)
+    vectors[::10] = vectors[0] + np.eye(200)[0]
+    entries = [(n, feature, weight) for (n, feature), weight in np.ndenumerate(vectors) if weight]
+    found = nearest_neighbours(frame("id int, feature int, weight double", [*entries, (300, 200, 1.0)]), 4, block_size)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-30)
+    expected = []
+    for n, row in enumerate((vectors @ vectors.T).tolist()):
+        best = sorted((other for other in range(300) if other != n and row[other]), key=lambda at: -round(row[at], 9))
+        expected += [(n, other, row[other], rank) for rank, other in enumerate(best[:4], start=1)]
+    assert_same_rows(found, expected)
+
+
 def test_neighbours_do_not_depend_on_how_a_common_feature_is_split(spark):
     vectors = np.random.default_rng(0).random((300, 6))
     entries = [(n, feature, weight) for (n, feature), weight in np.ndenumerate(vectors)]
