@@ -1,4 +1,7 @@
-"""Finding the documents that contain an item of a benchmark, as it stands or slightly changed.
+"""Finding the documents that contain an item of a benchmark, as it stands or with most of its shingles.
+
+An unchanged item is always found. By default, one changed word in its middle hides an item of under about 49 words,
+and some longer ones; ``LeakRule`` says why.
 
 A window as long as the item slides over each text. Its SimHash is looked up among those of the items, and each
 item within the radius is verified by the exact weighted similarity (see ``simhash_index``). Windows with too few

@@ -24,6 +24,10 @@ class LeakRule:
     weighs the bytes of its words, so a run of short function words counts for little. Only pairs whose 128-bit
     SimHashes differ in at most ``radius`` bits are compared. A similarity of 0.8 makes 19 differ on average, with a
     standard deviation of 4.
+
+    A changed word spoils every shingle that holds it. With the defaults, one inner change leaves an item of n words
+    a similarity of about (n - 9) / (n + 1), which is under the threshold below 49 words. A smaller ``width`` finds
+    shorter edited items.
     """
 
     width: int = 5

@@ -86,6 +86,15 @@ def test_the_radius_loses_hardly_any_leak_near_the_threshold():
     assert sum(map(len, found)) >= 0.99 * n_leaks
 
 
+@pytest.mark.parametrize("n_words, width, is_found", [(48, 5, False), (49, 5, True), (20, 5, False), (20, 2, True)])
+def test_one_inner_change_hides_an_item_that_is_short_for_its_shingles(n_words, width, is_found):
+    # The item and its edit are made up for the test, of words that weigh the same.
+    item = " ".join(f"w{n:02}" for n in range(n_words))
+    index = BenchmarkIndex([0], pa.array([item]), LeakRule(width=width))
+    unchanged, changed = index.search(pa.array([item, item.replace(f"w{n_words // 2}", "new")]))
+    assert unchanged and bool(changed) == is_found
+
+
 @pytest.mark.parametrize("block_bytes", [1500, 1 << 20])
 def test_odd_rows_on_both_sides_and_blocks(spark, planted, block_bytes):
     items, texts = planted
