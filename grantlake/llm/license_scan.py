@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.llm.frames import let, positions, whole_text, with_fields
-from grantlake.llm.license_templates import TEMPLATES
+from grantlake.llm.license_templates import PROPRIETARY, TEMPLATES
 
 # Spelling variants that count as the same word.
 _SPELLINGS = {"licence": "license"}
@@ -117,7 +117,8 @@ class _Matcher:
 
 def _report(matches: Column) -> Column:
     """Sum up a document's matches, which are sorted with the best first."""
-    best = F.get(matches, 0)
+    grants = F.filter(matches, lambda match: match["license"] != PROPRIETARY)
+    best = F.coalesce(F.get(grants, 0), F.get(matches, 0))
     return F.struct(
         best["license"].alias("license"),
         (-best["distance"]).alias("dice"),
@@ -132,6 +133,7 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence and a wording. A passage declares the licence of its closest template, if
     that reaches ``min_dice``; ties go to the first licence by name. Case, punctuation and line wrapping do not count.
+    "All rights reserved." is listed among the ``licenses``, but is the ``license`` only if no other is declared.
 
     A text without a notice, such as a null or empty one, gets nulls and an empty list. Each row is judged alone and
     whole, whatever its id. Other columns are kept, and an empty table gives an empty result.

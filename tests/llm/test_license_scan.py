@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,8 @@ from grantlake.llm.license_scan import scan_licenses
 from grantlake.llm.license_templates import TEMPLATES
 from tests.llm.corpora import ODD_ROWS, assert_extra_columns_kept, assert_rows, edited, frame, prose, table_rows
 
+LICENSE_FILES = {path.stem: path.read_text("utf-8") for path in (Path(__file__).parent / "licenses").glob("*.txt")}
+
 
 def bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
@@ -24,6 +27,7 @@ def brute_force(rows):
         for own in map(bigrams, {text, *re.split(r"\n\s*\n", text), *text.split("\n"), *re.split(r"\n|[.!?] ", text)}):
             matches.append(min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates))
         matches = sorted(match for match in matches if -match[0] >= 0.8)
+        matches.sort(key=lambda match: match[1] == "LicenseRef-Proprietary")
         best = (matches[0][1], -matches[0][0]) if matches else (None, None)
         yield doc_id, *best, sorted({name for _, name in matches})
 
@@ -41,6 +45,33 @@ def test_notices_are_told_apart(spark):
     assert_rows(result.select("doc_id", "licenses"), enumerate(expected.values()))
 
 
+def test_verbatim_licence_files_get_their_own_licence(spark):
+    # The BSD files reserve all rights in their copyright line, and the GPL ends with a sample file header.
+    quoted = {f"BSD-{n}-Clause": ["LicenseRef-Proprietary"] for n in (2, 3)}
+    quoted |= {f"GPL-{n}.0-only": [f"GPL-{n}.0-or-later"] for n in (2, 3)}
+    expected = [(number, name, [name, *quoted.get(name, [])]) for number, name in enumerate(LICENSE_FILES)]
+    assert len(expected) == 13
+    result = scan_licenses(frame(spark, list(enumerate(LICENSE_FILES.values()))))
+    assert_rows(result.select("doc_id", "license", "licenses"), expected)
+
+
+def test_other_openings_and_stricter_relatives(spark):
+    # These notices and the renamed licence texts are made up for the test.
+    header = next(text for name, text in TEMPLATES if name == "GPL-3.0-or-later")
+    expected = {
+        "This project is licensed under the MIT License.": "MIT",
+        "The code is distributed under the BSD 3-Clause License.": "BSD-3-Clause",
+        "This project is not licensed under the MIT License.": None,
+        "© 2020 Someone. All rights reserved.": "LicenseRef-Proprietary",
+        header.replace("GNU", "GNU Affero"): "AGPL-3.0-or-later",
+        header.replace("GNU", "GNU Lesser"): "LGPL-3.0-or-later",
+        LICENSE_FILES["CC-BY-4.0"].replace("Attribution 4.0", "Attribution-NonCommercial 4.0"): "CC-BY-NC-4.0",
+        LICENSE_FILES["CC-BY-4.0"].replace("Attribution 4.0", "Attribution-NoDerivatives 4.0"): "CC-BY-ND-4.0",
+    }
+    result = scan_licenses(frame(spark, list(enumerate(expected))))
+    assert_rows(result.select("doc_id", "license"), enumerate(expected.values()))
+
+
 def test_size_bounds_lose_no_match(spark):
     rng = random.Random(2)
     notices = [edited(rng, " ".join(text.split()), n_edits) for _, text in TEMPLATES for n_edits in (1, 2, 3)]
