@@ -1,111 +1,184 @@
 """Exact nearest neighbours by cosine among sparse vectors.
 
-The vectors are dealt into blocks, and each pair of blocks is multiplied by itself, which splits the holders of even
-the commonest feature. As a block holds whole vectors, its cosines are final, and only a vector's best few within
-each block can be among its best overall. Just these are shuffled; the arithmetic is quadratic in the vectors.
+The vectors are packed into blocks, and each pair of blocks is multiplied by itself, which splits the holders of even
+the commonest feature. A Cartesian join forms the pairs by reading the stored blocks again instead of shuffling copies
+of them, and a task keeps only the best few for each of its vectors. So disk use is linear in the entries, although
+the arithmetic is quadratic in the vectors.
 """
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.core.ragged import ranges, ranks, slices
 from grantlake.core.ranking import top_per_group
-from grantlake.core.scratch import materialize
+from grantlake.core.scratch import materialize, scratch_space
 
-# These two bound the memory of a task, whatever the lengths of its vectors.
-_BLOCK_ENTRIES = 500_000
+# These three bound the memory of a task, whatever the lengths of its vectors.
+_BLOCK_ENTRIES = 1_000_000
 _PRODUCTS_AT_ONCE = 500_000
-# A feature that more than this share of the pairs have in common is cheaper to multiply as a dense column.
+_DENSE_CELLS = 8_000_000
+# A feature that more than this share of the pairs have in common is cheaper to multiply as a dense row.
 _DENSE_SHARE = 1 / 256
 # Cosines that agree in these decimals are tied, so that the order of summing does not decide.
 _DECIMALS = 9
+# This many tasks share the search for one block. A fixed number keeps their results linear in the vectors.
+_TASKS_PER_BLOCK = 4
 
 
 class _Block:
-    """Vectors of unit length, as the ``owners``, numbered ``features`` and ``weights`` of their entries."""
-
-    def __init__(self, vectors: pa.Table, features: np.ndarray) -> None:
-        self.size, self.features = vectors.num_rows, features
-        self.owners = np.repeat(np.arange(self.size), pc.list_value_length(vectors["weights"]).to_numpy())
-        weights = pc.list_flatten(vectors["weights"]).to_numpy()
-        self.weights = weights / np.sqrt(np.bincount(self.owners, weights**2))[self.owners]
-
-    def dense(self, columns: np.ndarray) -> np.ndarray:
-        """Give each vector a row, and each feature the column that ``columns`` names, unless that is negative."""
-        matrix = np.zeros((self.size, columns.max() + 1))
-        wanted = columns[self.features] >= 0
-        np.add.at(matrix, (self.owners[wanted], columns[self.features[wanted]]), self.weights[wanted])
+    """Vectors of unit length in the order of their ``ids``, as ``owners`` and ``weights`` sorted by feature."""
+
+    def __init__(self, packed: pa.StructScalar) -> None:
+        self.ids, self.features = packed["ids"].values, packed["features"].values
+        self.size = len(self.ids)
+        self.owners = np.frombuffer(packed["owners"].as_buffer(), np.int32)
+        self.weights = np.frombuffer(packed["weights"].as_buffer(), np.float64)
+        self.n_holders = np.frombuffer(packed["n_holders"].as_buffer(), np.int64)
+        self.first_holder = np.cumsum(self.n_holders) - self.n_holders
+
+    def dense(self, features: np.ndarray) -> np.ndarray:
+        """Give each of the numbered ``features`` a row, and each vector a column."""
+        matrix, counts = np.zeros((len(features), self.size)), self.n_holders[features]
+        entries = ranges(self.first_holder[features], counts)
+        matrix[np.repeat(np.arange(len(features)), counts), self.owners[entries]] = self.weights[entries]
         return matrix
 
 
-def _cosines(asking: pa.Table, offered: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield the matrix of all cosines in slices of rows, each with the number of its first row."""
-    names = [pc.list_flatten(side["features"]).combine_chunks() for side in (asking, offered)]
-    numbers = pa.concat_arrays(names).dictionary_encode().indices.to_numpy()
-    own, other = map(_Block, (asking, offered), np.split(numbers, [len(names[0])]))
-    n_own, n_other = (np.bincount(side.features, minlength=numbers.max() + 1) for side in (own, other))
-    is_dense = n_own * n_other > _DENSE_SHARE * own.size * other.size
-    own_dense, other_dense = (side.dense(np.cumsum(is_dense) * is_dense - 1) for side in (own, other))
-
-    by_feature, first_holder = np.argsort(other.features, kind="stable"), np.cumsum(n_other) - n_other
-    n_partners = np.where(is_dense, 0, n_other)[own.features]
-    work = np.cumsum(np.bincount(own.owners, n_partners) + other.size)
-    for start, stop in pairwise([0, *np.flatnonzero(np.diff(work // _PRODUCTS_AT_ONCE)) + 1, own.size]):
-        entries = np.arange(*np.searchsorted(own.owners, [start, stop]))
-        counts = n_partners[entries]
-        shifts = first_holder[own.features[entries]] - (np.cumsum(counts) - counts)
-        left, right = np.repeat(entries, counts), by_feature[np.repeat(shifts, counts) + np.arange(counts.sum())]
-        cells = (own.owners[left] - start) * other.size + other.owners[right]
-        sparse = np.bincount(cells, own.weights[left] * other.weights[right], (stop - start) * other.size)
-        yield start, own_dense[start:stop] @ other_dense.T + sparse.reshape(-1, other.size)
-
-
-def _closest(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    """Pair each asking vector with its ``k`` closest offered ones."""
-    offered = offered.sort_by("neighbour")
-    selves = pc.index_in(asking["id"], offered["neighbour"]).fill_null(-1).to_numpy()
-    found = []
-    for start, cosines in _cosines(asking, offered):
-        rows, own = np.arange(len(cosines)), selves[start : start + len(cosines)]
-        cosines[rows[own >= 0], own[own >= 0]] = 0
-        rounded = np.where(cosines == 0, -np.inf, cosines.round(_DECIMALS))
-        for _ in range(min(k, offered.num_rows)):
-            best = rounded.argmax(axis=1)
-            found.append((start + rows, best, cosines[rows, best], rounded[rows, best]))
-            rounded[rows, best] = -np.inf
-    rows, best, cosines, rounded = map(np.concatenate, zip(*found))
-    pairs = {"id": asking["id"].take(rows), "neighbour": offered["neighbour"].take(best)}
-    return pa.table(pairs | {"similarity": cosines, "rounded": rounded}).filter(np.isfinite(rounded))
-
-
-def nearest_neighbours(entries: DataFrame, k: int, block_size: int = 4000) -> DataFrame:
+def _pack(vectors: pa.Table) -> pa.Table:
+    """Make the one row that a ``_Block`` is read from. Its numbers are bytes, which Spark passes on unconverted."""
+    vectors = vectors.sort_by("id")
+    features = pc.list_flatten(vectors["features"]).combine_chunks().dictionary_encode(null_encoding="encode")
+    owners = np.repeat(np.arange(vectors.num_rows, dtype=np.int32), pc.list_value_length(vectors["weights"]).to_numpy())
+    numbers, weights = features.indices.to_numpy(), pc.list_flatten(vectors["weights"]).to_numpy()
+    weights = weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    order = np.argsort(numbers, kind="stable")
+    lists = {"ids": vectors["id"].combine_chunks(), "features": features.dictionary}
+    arrays = {"owners": owners[order], "weights": weights[order], "n_holders": np.bincount(numbers)}
+    return pa.table(
+        {"block": vectors["block"][:1]}
+        | {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+        | {name: [values.tobytes()] for name, values in arrays.items()}
+    )
+
+
+class _Search:
+    """The ``k`` closest to each vector of one block, among the blocks that were offered so far."""
+
+    def __init__(self, own: _Block, k: int) -> None:
+        self._own, self._k, self._best = own, k, []
+        order = np.argsort(own.owners, kind="stable")
+        self._owners, self._weights = own.owners[order], own.weights[order]
+        self._features = np.repeat(np.arange(len(own.features), dtype=np.int32), own.n_holders)[order]
+        self._first_entry = np.searchsorted(self._owners, np.arange(own.size + 1))
+        self._to_beat = np.full(own.size, -np.inf)
+
+    def _cosines(self, other: _Block) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield the matrix of all cosines in slices of rows, each with the number of its first row."""
+        own = self._own
+        shared = pc.index_in(own.features, other.features).fill_null(-1).to_numpy()
+        n_other = np.where(shared >= 0, other.n_holders[shared], 0)
+        n_products = own.n_holders * n_other
+        dense = np.flatnonzero(n_products > _DENSE_SHARE * own.size * other.size)
+        dense = np.sort(dense[np.argsort(-n_products[dense])[: _DENSE_CELLS // max(own.size, other.size)]])
+        own_dense, other_dense = own.dense(dense).T, other.dense(shared[dense])
+
+        n_other[dense] = 0
+        n_partners, first_partner = n_other[self._features], other.first_holder[shared]
+        for start, stop in slices(np.add.reduceat(n_partners, self._first_entry[:-1]) + other.size, _PRODUCTS_AT_ONCE):
+            left = slice(self._first_entry[start], self._first_entry[stop])
+            counts = n_partners[left]
+            right = ranges(first_partner[self._features[left]], counts)
+            cells = np.repeat((self._owners[left] - start) * other.size, counts) + other.owners[right]
+            cosines = own_dense[start:stop] @ other_dense
+            np.add.at(cosines.reshape(-1), cells, np.repeat(self._weights[left], counts) * other.weights[right])
+            yield start, cosines
+
+    def offer(self, other: _Block) -> None:
+        """Compare all vectors with those of another block."""
+        selves = pc.index_in(self._own.ids, other.ids).fill_null(-1).to_numpy()
+        found = []
+        for start, cosines in self._cosines(other):
+            rows, own = np.arange(len(cosines)), selves[start : start + len(cosines)]
+            cosines[rows[own >= 0], own[own >= 0]] = 0
+            rivals = np.flatnonzero((cosines >= self._to_beat[start + rows, None] - 10**-_DECIMALS).any(axis=0))
+            cosines = cosines.take(rivals, axis=1)
+            rounded = np.where(cosines == 0, -np.inf, cosines.round(_DECIMALS))
+            for _ in range(min(self._k, len(rivals))):
+                best = rounded.argmax(axis=1)
+                found.append((start + rows, rivals[best], cosines[rows, best], rounded[rows, best]))
+                rounded[rows, best] = -np.inf
+        if found:
+            rows, best, cosines, rounded = map(np.concatenate, zip(*found))
+            pairs = {"row": rows, "neighbour": other.ids.take(best), "similarity": cosines, "rounded": rounded}
+            self._keep_best(pa.table(pairs).filter(np.isfinite(rounded) & (rounded >= self._to_beat[rows])))
+
+    def _keep_best(self, pairs: pa.Table) -> None:
+        if not pairs.num_rows:
+            return
+        order = [("row", "ascending"), ("rounded", "descending"), ("neighbour", "ascending")]
+        pairs = pa.concat_tables([*self._best, pairs]).combine_chunks().sort_by(order)
+        rank = ranks(pairs["row"].to_numpy())
+        self._best, last = [pairs.filter(rank <= self._k)], pairs.filter(rank == self._k)
+        self._to_beat[last["row"].to_numpy()] = last["rounded"].to_numpy()
+
+    def closest(self) -> Iterator[pa.RecordBatch]:
+        """Yield ``id``, ``neighbour``, ``similarity`` and its ``rounded`` value."""
+        for pairs in self._best:
+            yield from pairs.set_column(0, "id", self._own.ids.take(pairs["row"].to_numpy())).to_batches()
+
+
+def _closest(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Pair each asking vector with its ``k`` closest offered ones, over all pairs of blocks in a task."""
+    searches = {}
+    for batch in batches:
+        for asking, offered in zip(batch["asking"], batch["offered"]):
+            if (block := asking["block"].as_py()) not in searches:
+                searches[block] = _Search(_Block(asking), k)
+            searches[block].offer(_Block(offered))
+    for search in searches.values():
+        yield from search.closest()
+
+
+def _deal(vectors: DataFrame, block_size: int) -> tuple[Column, int]:
+    """Give each vector's block and the number of blocks. Long vectors stay together, as they multiply densely."""
+    magnitude = F.floor(F.log(4.0, F.size("weights")))
+    block, n_blocks = F.lit(0), 0
+    for value, n_vectors, n_entries in vectors.groupBy(magnitude).agg(F.count("*"), F.sum(F.size("weights"))).collect():
+        n_more = math.ceil(max(n_vectors / block_size, n_entries / _BLOCK_ENTRIES))
+        block = F.when(magnitude == value, n_blocks + F.pmod(F.xxhash64("id"), n_more)).otherwise(block)
+        n_blocks += n_more
+    return block.cast("int"), max(1, n_blocks)
+
+
+def nearest_neighbours(entries: DataFrame, k: int, block_size: int = 16_000) -> DataFrame:
     """Give ``id``, ``neighbour``, ``similarity`` and ``rank`` for entries of ``id``, ``feature`` and ``weight``.
 
     A block has up to about ``block_size`` vectors, which changes no result. Ties go to the least neighbour, and
     vectors with a cosine of 0, such as those that share no feature, are no neighbours.
     """
-    vectors = materialize(
-        entries.where("weight <> 0")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("feature", F.col("weight").cast("double").alias("weight"))).alias("entries"))
-        .selectExpr("id", "entries.feature AS features", "entries.weight AS weights")
-    )
-    n_vectors, n_entries = vectors.agg(F.count("*"), F.sum(F.size("weights"))).first()
-    n_blocks = math.ceil(max(1, n_vectors / block_size, (n_entries or 0) / _BLOCK_ENTRIES))
-    own, every = f"pmod(xxhash64(id), {n_blocks})", f"explode(sequence(0L, {n_blocks - 1}L))"
-    asking = vectors.selectExpr(f"{own} AS row", f"{every} AS col", "id", "features", "weights")
-    offered = vectors.selectExpr(f"{every} AS row", f"{own} AS col", "id AS neighbour", "features", "weights")
-    # Spark prunes the columns that the right side of a cogroup shares with the left, so it needs its own.
-    offered = offered.select(*(F.col(name).alias(name) for name in offered.columns))
-    # The products cost far more than reading their rows, so the partitions must not be merged for being small.
-    n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asking, offered = (side.repartition(n_tasks, "row", "col").groupBy("row", "col") for side in (asking, offered))
-    schema = vectors.selectExpr("id", "id AS neighbour", "0D AS similarity", "0D AS rounded").schema.toNullable()
-    closest = asking.cogroup(offered).applyInArrow(lambda left, right: _closest(left, right, k), schema)
+    with scratch_space(entries.sparkSession, "neighbours") as work:
+        vectors = materialize(
+            entries.where("weight <> 0")
+            .groupBy("id")
+            .agg(F.collect_list(F.struct("feature", F.col("weight").cast("double").alias("weight"))).alias("entries"))
+            .selectExpr("id", "entries.feature AS features", "entries.weight AS weights"),
+            work,
+        )
+        block, n_blocks = _deal(vectors, block_size)
+        dealt = vectors.withColumn("block", block).repartitionById(n_blocks, "block")
+        arrays = (f"X'' AS {name}" for name in ("owners", "weights", "n_holders"))
+        packed = dealt.selectExpr("block", "array(id) AS ids", "features", *arrays).schema.toNullable()
+        blocks = materialize(dealt.groupBy("block").applyInArrow(_pack, packed))
+    offered = blocks.coalesce(_TASKS_PER_BLOCK).select(F.struct("*").alias("offered"))
+    asking = blocks.repartitionById(n_blocks, "block").select(F.struct("*").alias("asking"))
+    # This join streams its left side past one partition of its right side, which is a single block.
+    pairs = offered.crossJoin(asking.hint("shuffle_replicate_nl"))
+    schema = entries.selectExpr("id", "id AS neighbour", "0D AS similarity", "0D AS rounded").schema.toNullable()
+    closest = pairs.mapInArrow(lambda batches: _closest(batches, k), schema)
     return top_per_group(closest, ["id"], [F.desc("rounded"), "neighbour"], k).drop("rounded")
