@@ -11,13 +11,18 @@ from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from grantlake.core.ragged import slices
+
 XML_SPACE = " \t\r\n"
 _READ_BYTES = 1 << 20
+# Parsing takes several times the memory of its input, so Spark's batches are parsed and returned in slices this large.
+_SLICE_BYTES = 1 << 20
 
 
 class Field(NamedTuple):
@@ -113,13 +118,18 @@ def parse_xml(xml: Column | str, field: Field) -> Column:
     text = F.col(xml) if isinstance(xml, str) else xml
     read, arrow_type = field.read, to_arrow_type(field.data_type)
 
-    @F.arrow_udf(field.data_type)
-    def read_xml(values: pa.Array) -> pa.Array:
-        # Reruns leave copies of rows in bronze, and those within a batch are parsed once.
+    def read_slice(values: pa.Array) -> pa.Array:
+        # Reruns leave copies of rows in bronze, and those within a slice are parsed once.
         distinct = values.dictionary_encode()
         roots = map(root_of, distinct.dictionary.to_numpy(zero_copy_only=False))
         return pa.array([None if root is None else read(root) for root in roots], arrow_type).take(distinct.indices)
 
+    @F.arrow_udf(field.data_type)
+    def read_xml(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for start, stop in slices(pc.binary_length(values).fill_null(0).to_numpy(), _SLICE_BYTES):
+                yield read_slice(values[start:stop])
+
     # The result is deterministic; the mark keeps Spark from copying the parse into every filter above it.
     return read_xml.asNondeterministic()(text.cast("binary"))
 
