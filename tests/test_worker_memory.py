@@ -35,3 +35,9 @@ def test_parsed_abstracts_do_not_pile_up_over_a_batch(spark):
 def test_two_texts_can_be_parsed_side_by_side(spark):
     parsed = (xml.parse_xml(F.format_string(f"<a>{name}%d</a>", "id"), xml.TEXT) for name in ("pump", "seal"))
     assert spark.range(1).select(*parsed).collect() == [("pump0", "seal0")]
+
+
+def test_reading_titles_makes_no_copy_of_the_whole_batch(spark):
+    rows = _parse(spark, "<bibliographic-data><invention-title lang='EN'/></bibliographic-data>", "titles")
+    assert [row.value[0].lang for row in rows] == ["EN"] * N_DOCUMENTS
+    assert max(row.arrow_bytes for row in rows) < N_DOCUMENTS * len(PADDING) / 2
