@@ -1,6 +1,9 @@
 """What a Python worker holds while it parses or unpacks. All documents are made up for the tests."""
 
+import io
 import sys
+import tarfile
+import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -8,6 +11,8 @@ from pyspark.sql.types import LongType
 
 from grantlake.functions import xml
 from grantlake.operators.documents import FIELDS
+from grantlake.sources.archives import iter_entries
+from grantlake.sources.binary_files import expand_batches
 
 N_DOCUMENTS = 4000
 PADDING = f"<!--{'x' * 5000}-->"
@@ -41,3 +46,26 @@ def test_reading_titles_makes_no_copy_of_the_whole_batch(spark):
     rows = _parse(spark, "<bibliographic-data><invention-title lang='EN'/></bibliographic-data>", "titles")
     assert [row.value[0].lang for row in rows] == ["EN"] * N_DOCUMENTS
     assert max(row.arrow_bytes for row in rows) < N_DOCUMENTS * len(PADDING) / 2
+
+
+def test_an_archive_is_unpacked_without_a_copy_of_it():
+    content = io.BytesIO()
+    with tarfile.open(fileobj=content, mode="w") as archive:
+        for n in range(300):
+            member = tarfile.TarInfo(f"{n}.xml")
+            member.size = 100_000
+            archive.addfile(member, io.BytesIO(bytes(member.size)))
+    files = pa.record_batch({"path": ["large.tar"], "content": [content.getvalue()]})
+    schema = pa.schema({"path": pa.string(), "n_bytes": pa.int64()})
+
+    def sizes(stream):
+        return ((len(entry.data),) for entry in iter_entries(stream) if entry.position)
+
+    tracemalloc.start()
+    try:
+        members = pa.Table.from_batches(expand_batches([files], sizes, schema))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert members["n_bytes"].to_pylist() == [100_000] * 300
+    assert peak < files.nbytes / 3
