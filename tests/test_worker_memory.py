@@ -69,3 +69,13 @@ def test_an_archive_is_unpacked_without_a_copy_of_it():
         tracemalloc.stop()
     assert members["n_bytes"].to_pylist() == [100_000] * 300
     assert peak < files.nbytes / 3
+
+
+def test_citations_leave_in_slices_and_stay_with_their_rows(spark):
+    citations = f"<references-cited>{'<citation>EP%1$d</citation>' * 20}</references-cited>"
+    body = F.format_string(f"<bibliographic-data>{citations}</bibliographic-data>", "id")
+    rows = _parse(spark, F.when(F.col("id") % 7 > 1, body).when(F.col("id") % 7 == 1, "<unclosed>"), "citations")
+    parsed = [row for row in rows if row.number]
+    expected = [(n, f"EP{n}") for n in range(N_DOCUMENTS) if n % 7 > 1]
+    assert len(rows) == N_DOCUMENTS and [(row.id, row.value[-1].text) for row in parsed] == expected
+    assert max(row.objects for row in parsed) - parsed[0].objects < 5 * N_DOCUMENTS
