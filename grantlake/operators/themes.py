@@ -1,10 +1,9 @@
 """Themes of the English abstracts, learned without labels, and their course over the years."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.algorithms.lda import topic_mixtures
 from grantlake.core.partitioning import spread
 from grantlake.core.scratch import materialize
 from grantlake.operators.clusters import leading_words
@@ -14,12 +13,10 @@ from grantlake.operators.words import drop_english_stop_words, explode_words
 
 
 def _theme_weights(vectors: DataFrame, k: int, iterations: int, seed: int) -> DataFrame:
-    """Give each ``filename`` the ``weight`` of each ``theme``. Every iteration learns from all documents."""
+    """Give each ``filename`` the ``weight`` of each ``theme``. Every iteration draws from all documents."""
     mixture = F.lit([]).cast("array<double>")
     if not vectors.isEmpty():
-        vectors = spread(vectors)
-        lda = LDA(k=k, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
-        vectors, mixture = lda.fit(vectors).transform(vectors), vector_to_array("topicDistribution")
+        vectors, mixture = topic_mixtures(spread(vectors), "filename", k, iterations, seed), F.col("mixture")
     return materialize(vectors.select("filename", F.posexplode(mixture).alias("theme", "weight")))
 
 
