@@ -12,12 +12,13 @@ from xml.parsers import expat
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from grantlake.core.ragged import slices
+from grantlake.session import BATCH_SETTINGS, apply_defaults
 
 XML_SPACE = " \t\r\n"
 _READ_BYTES = 1 << 20
@@ -134,6 +135,15 @@ def parse_xml(xml: Column | str, field: Field) -> Column:
     return read_xml.asNondeterministic()(text.cast("binary"))
 
 
+def with_parsed_xml(rows: DataFrame, name: str, xml: Column | str, field: Field) -> DataFrame:
+    """Add the result of :func:`parse_xml` as the column ``name``, with the XML sent to Python in small batches.
+
+    Spark takes the batch size from the session when the rows are computed, so ``BATCH_SETTINGS`` stay in force.
+    """
+    apply_defaults(rows.sparkSession, BATCH_SETTINGS)
+    return rows.withColumn(name, parse_xml(xml, field))
+
+
 def may_hold(xml: Column | str, name: str, times: int = 1) -> Column:
     """False only if the text cannot have ``times`` elements of this name. A cheap filter ahead of parsing.
 

@@ -58,7 +58,7 @@ def parse_documents(bronze: DataFrame, *fields: str) -> DataFrame:
     """
     if _is_parsed(bronze, *fields):
         return bronze
-    parsed = bronze.withColumn("parsed_xml", xml.parse_xml("xml_value", _record(*fields)))
+    parsed = xml.with_parsed_xml(bronze, "parsed_xml", "xml_value", _record(*fields))
     return parsed.select(*bronze.columns, F.isnotnull("parsed_xml").alias("is_well_formed"), "parsed_xml.*")
 
 

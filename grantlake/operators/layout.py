@@ -84,7 +84,7 @@ def _batch_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _with_paths(bronze: DataFrame) -> DataFrame:
     """Give one row per well-formed row and ``xml_path`` in it, without the XML."""
     paths = xml.Field(DataType.fromDDL("array<struct<xml_path: string, repeats: boolean>>"), _paths)
-    parsed = bronze.withColumn("paths", xml.parse_xml("xml_value", paths))
+    parsed = xml.with_parsed_xml(bronze, "paths", "xml_value", paths)
     return parsed.select("*", F.inline("paths")).drop("xml_value", "paths")
 
 

@@ -134,7 +134,7 @@ def parse_nested(bronze: DataFrame, schema: XmlSchema) -> DataFrame:
         return json.dumps(schema.read_fields(root, "", rest) | {REST: rest or None}, ensure_ascii=False)
 
     # JSON leaves out the many fields that a document lacks, and nests deeper than Arrow.
-    parsed = bronze.withColumn("json", xml.parse_xml("xml_value", xml.Field(StringType(), as_json)))
+    parsed = xml.with_parsed_xml(bronze, "json", "xml_value", xml.Field(StringType(), as_json))
     corrupt = F.to_json(F.struct(F.col("xml_value").alias(CORRUPT)))
     document_type = schema.struct_type().add(REST, _REST_TYPE).add(CORRUPT, StringType())
     document = F.from_json(F.coalesce("json", corrupt), document_type, _JSON_OPTIONS)

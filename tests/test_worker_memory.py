@@ -7,15 +7,17 @@ import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
 from grantlake.functions import xml
 from grantlake.operators.documents import FIELDS
+from grantlake.operators.quality import miscoded_english
 from grantlake.sources.archives import iter_entries
 from grantlake.sources.binary_files import expand_batches
 
 N_DOCUMENTS = 4000
 PADDING = f"<!--{'x' * 5000}-->"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _parse(spark, body, field):
@@ -27,7 +29,8 @@ def _parse(spark, body, field):
         arrow_bytes=xml.Field(LongType(), lambda _: pa.total_allocated_bytes()),
     )
     text = F.concat(F.format_string('<a n="%d">', "id"), F.lit(body), F.lit(f"{PADDING}</a>"))
-    parsed = spark.range(N_DOCUMENTS, numPartitions=1).withColumn("parsed", xml.parse_xml(text, record))
+    # Other tests may have lowered the batch size of the shared session.
+    parsed = spark.newSession().range(N_DOCUMENTS, numPartitions=1).withColumn("parsed", xml.parse_xml(text, record))
     return parsed.select("id", "parsed.*").collect()
 
 
@@ -79,3 +82,37 @@ def test_citations_leave_in_slices_and_stay_with_their_rows(spark):
     expected = [(n, f"EP{n}") for n in range(N_DOCUMENTS) if n % 7 > 1]
     assert len(rows) == N_DOCUMENTS and [(row.id, row.value[-1].text) for row in parsed] == expected
     assert max(row.objects for row in parsed) - parsed[0].objects < 5 * N_DOCUMENTS
+
+
+def _bronze(session, body):
+    """Give 20 MB of XML in one partition."""
+    name, text = F.col("id").cast("string"), F.format_string(f'<a n="%d">{body}{PADDING}</a>', "id")
+    return session.range(N_DOCUMENTS, numPartitions=1).select(
+        name.alias("file_path"), name.alias("filename"), text.alias("xml_value")
+    )
+
+
+def _batch_size():
+    """A text field with the bytes of the batch in which the document reached the worker."""
+
+    def read(_):
+        frame = sys._getframe()
+        while frame.f_code.co_name != "read_xml":
+            frame = frame.f_back
+        return str(frame.f_locals["values"].nbytes)
+
+    return xml.Field(StringType(), read)
+
+
+def test_miscoded_documents_reach_a_worker_in_small_batches(spark, monkeypatch):
+    title = xml.record(lang=xml.attribute("lang"), text=_batch_size())
+    monkeypatch.setitem(FIELDS, "titles", xml.every("invention-title", title))
+    rows = miscoded_english(_bronze(spark.newSession(), "<invention-title lang='EN'/><abstract lang='EN'/>")).collect()
+    assert len(rows) == N_DOCUMENTS and max(int(row.title) for row in rows) < 5_000_000
+
+
+def test_a_batch_size_that_the_sessions_owner_chose_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, "32m")
+    sizes = xml.with_parsed_xml(_bronze(session, ""), "size", "xml_value", _batch_size()).select("size")
+    assert min(int(row.size) for row in sizes.collect()) > N_DOCUMENTS * len(PADDING)
