@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from grantlake.functions import xml
+from grantlake.operators.citations import influence
 from grantlake.operators.documents import FIELDS
 from grantlake.operators.quality import miscoded_english
 from grantlake.sources.archives import iter_entries
@@ -116,3 +117,10 @@ def test_a_batch_size_that_the_sessions_owner_chose_is_kept(spark):
     session.conf.set(BATCH_BYTES, "32m")
     sizes = xml.with_parsed_xml(_bronze(session, ""), "size", "xml_value", _batch_size()).select("size")
     assert min(int(row.size) for row in sizes.collect()) > N_DOCUMENTS * len(PADDING)
+
+
+def test_ranked_documents_reach_a_worker_in_small_batches(spark, monkeypatch):
+    size = _batch_size().read
+    monkeypatch.setitem(FIELDS, "doc_number", xml.Field(StringType(), lambda root: f"{root.get('n')} {size(root)}"))
+    rows = influence(_bronze(spark.newSession(), ""), iterations=1).collect()
+    assert len(rows) == N_DOCUMENTS and max(int(row.doc_number.split()[1]) for row in rows) < 5_000_000
