@@ -7,7 +7,7 @@ With all shingles ordered from rare to common, two similar sets must share one o
 2. The shingles of the other sets are counted, and sets of the same size and prefix form a group. Shingles that
    only one set has match nothing, so only their number counts.
 3. Groups are paired by their prefix shingles, if sizes and positions leave room for the overlap needed.
-4. Group pairs are expanded to their members, whose whole sets are compared in blocks of bounded size.
+4. Group pairs are expanded to their members, whose shared shingles are all compared, in blocks of bounded size.
 
 Components need only enough links to connect them. So each set first tries three promising partners, and step 3 then
 pairs only groups of different components. A crowd of near copies costs three comparisons each, not all its pairs.
@@ -61,6 +61,14 @@ def _linkable_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _node_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each ``node`` the ``text`` of its first document, once even if that row is repeated."""
+    texts = texts_of(docs, nodes.select("node", "first.doc_id", "first.text_hash"))
+    # The null-safe join by document has partitioned the texts by these terms, so they need no second shuffle.
+    id_terms = {"id_or_zero": F.zeroifnull("doc_id"), "unnamed": F.isnull("doc_id")}
+    return texts.withColumns(id_terms).dropDuplicates([*id_terms, "text_hash"]).select("node", "text")
+
+
 def _merge_components(members: DataFrame, links: DataFrame, work: Folder) -> DataFrame:
     """Give one ``component`` number to all components, and nodes without one, that ``links`` connect."""
     edges = store(links.select(F.col("a").cast("string"), F.col("b").cast("string")), work)
@@ -81,10 +89,12 @@ class _PrefixIndex:
             rows = store(summaries.select(row, *DOCUMENT_KEY, "summary.*"), screening)
             self.nodes = store(_linkable_sets(rows, similarity), work)
             self.rows = store(rows.drop("screened"), work)
-        texts = texts_of(docs, self.nodes.select("node", "first.doc_id", "first.text_hash")).dropDuplicates(["node"])
-        self.sets = store(texts.select("node", shingle_set(F.col("text"), similarity).alias("shingles")), work)
-        members = store(group_members(self.sets, similarity, work), work)
-        self.members = members.withColumn("component", F.lit(None).cast("long"))
+        texts = _node_texts(docs, self.nodes)
+        with scratch_space(docs.sparkSession, "count") as counting:
+            sets = store(texts.select("node", shingle_set(F.col("text"), similarity).alias("shingles")), counting)
+            members = store(group_members(sets, similarity, counting), work)
+        self.sets = members.select("node", "size", "shared")
+        self.members = members.drop("shared").withColumn("component", F.lit(None).cast("long"))
 
     def rows_with(self, per_digest: DataFrame) -> DataFrame:
         """Join each row with what is known of its set, if anything."""

@@ -3,6 +3,9 @@
 A *node* is a distinct set. A *group* is the nodes of one size and prefix. A *party* is a component that has been
 found already or, numbered below 0, those members of one group that have no link yet. A *cell* is what a party has of
 a group. Cells of one component need not be compared, and all others are.
+
+Comparisons take ``sets`` of ``node``, ``size`` and ``shared``, as :func:`group_members` gives them. A shingle that no
+other set has is part of no overlap, so it only has to count in the size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,7 +26,7 @@ _GROUP = ["group", "size", "n_shared", "prefix"]
 
 
 def group_members(sets: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
-    """Give each ``node`` that can link its ``size``, ``n_shared`` shingles, their ``prefix`` and its ``group``."""
+    """Give each ``node`` that can link its ``size``, ``shared`` shingles, ``n_shared``, ``prefix`` and ``group``."""
     shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = store(shingles.groupBy("shingle").count().where("count > 1"), work)
     size, n_shared = F.col("size"), F.size("shared")
@@ -33,9 +36,10 @@ def group_members(sets: DataFrame, similarity: Similarity, work: Folder) -> Data
         skew_join(shingles, shared, "shingle")
         .repartition("node")
         .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
-        .select("node", "size", n_shared.alias("n_shared"), prefix.alias("prefix"))
-        .where(similarity.can_link(size, F.col("n_shared")))
+        .agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
+        .where(similarity.can_link(size, n_shared))
+        .withColumn("shared", F.sort_array("shared")["shingle"])
+        .select("node", "size", "shared", n_shared.alias("n_shared"), prefix.alias("prefix"))
         .withColumn("group", F.xxhash64("size", "n_shared", "prefix"))
     )
 
@@ -50,9 +54,9 @@ def _within_reach(one: str, other: str) -> Column:
     return F.expr(f"{one}.reach >= {other}.size AND {other}.reach >= {one}.size")
 
 
-def _with_sets(rows: DataFrame, sets: DataFrame, key: str) -> DataFrame:
+def _with_sets(rows: DataFrame, sets: DataFrame, skew: KeySkew) -> DataFrame:
     """Join without a broadcast: near copies compress so well that the size of their files says nothing."""
-    return KeySkew(rows, key).join(rows, sets.hint("merge"))
+    return skew.join(rows, sets.hint("merge"))
 
 
 def first_links(members: DataFrame, sets: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
@@ -68,13 +72,14 @@ def first_links(members: DataFrame, sets: DataFrame, similarity: Similarity, wor
 
     pairs = skew_join(members.select("node", "group"), partners, "group")
     pairs = pairs.select(F.col("node").alias("a"), F.explode("partners").alias("b")).where("a != b")
-    return (
-        _with_sets(pairs, sets.toDF("b", "set_b"), "b")
-        .join(sets.toDF("a", "set_a").hint("merge"), "a")
-        .withColumn("n_shared", once(F.size(F.array_intersect("set_a", "set_b"))))
-        .where(similarity.reach(F.size("set_a"), F.col("n_shared")) >= F.size("set_b"))
-        .select("a", "b")
-    )
+    # Only partners can be crowded, but salting both ends alike lets one shuffle of the sets serve both joins.
+    skew = KeySkew(pairs.selectExpr("b AS node"), "node")
+    for end in ("b", "a"):
+        of_end = sets.toDF("node", f"size_{end}", f"shared_{end}")
+        pairs = _with_sets(pairs.withColumn("node", F.col(end)), of_end, skew).drop("node")
+    n_shared = F.size(F.array_intersect("shared_a", "shared_b"))
+    is_link = similarity.reach(F.col("size_a"), n_shared) >= F.col("size_b")
+    return pairs.withColumn("is_link", once(is_link)).where("is_link").select("a", "b")
 
 
 def _cell_pairs(cells: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
@@ -100,8 +105,8 @@ def _cell_pairs(cells: DataFrame, similarity: Similarity, work: Folder) -> DataF
 def candidate_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
     """Filter the pairs of groups, and expand them to pairs of blocks ``left`` and ``right`` of their members.
 
-    ``members`` have a ``component``, which is null for those without a link. A block lists the ``shingles`` of a
-    bounded number of members, with the component or else the node as their ``id``.
+    ``members`` have a ``component``, which is null for those without a link. A block lists ``size`` and ``shared`` of
+    a bounded number of members, with the component or else the node as their ``id``.
     """
     party = F.coalesce("component", F.col("group").bitwiseOR(-(2**63)))
     members = members.withColumns({"party": party, "id": F.coalesce("component", "node")})
@@ -115,15 +120,15 @@ def candidate_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity
         skew_join(members.select("party", "group", "node", "id"), paired, ["party", "group"])
         .join(sets.hint("merge"), "node")
         .groupBy(block)
-        .agg(F.collect_list(F.struct("id", "shingles")).alias("members")),
+        .agg(F.collect_list(F.struct("id", "size", "shared")).alias("members")),
         work,
     )
     for side in ("x", "y"):
         numbered = pairs.withColumn("number", F.explode(F.sequence(F.lit(0), F.col(side)["n_blocks"] - 1)))
         pairs = numbered.withColumn(side, F.struct(F.col(side).alias("cell"), "number")).drop("number")
     pairs = pairs.where("x.cell != y.cell OR x.number <= y.number")
-    with_left = _with_sets(pairs, blocks.toDF("x", "left"), "x")
-    with_both = KeySkew(pairs, "y").join(with_left, blocks.toDF("y", "right").hint("merge"))
+    with_left = _with_sets(pairs, blocks.toDF("x", "left"), KeySkew(pairs, "x"))
+    with_both = _with_sets(with_left, blocks.toDF("y", "right"), KeySkew(pairs, "y"))
     return with_both.selectExpr("left", "right", "x = y AS is_one_block")
 
 
@@ -131,10 +136,9 @@ def _verified(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iter
     """Yield the ids of both blocks of each pair, and the matrix of their links."""
     for batch in batches:
         for left, right, is_one_block in zip(*batch.columns):
-            (left_ids, left_sets), (right_ids, right_sets) = left.values.flatten(), right.values.flatten()
-            jaccard = jaccard_of_links(left_sets, right_sets, similarity)
+            jaccard = jaccard_of_links(left.values, right.values, similarity)
             if (jaccard := np.triu(jaccard, 1) if is_one_block.as_py() else jaccard).any():
-                yield left_ids.to_numpy(), right_ids.to_numpy(), jaccard
+                yield left.values.field("id").to_numpy(), right.values.field("id").to_numpy(), jaccard
 
 
 def all_links(block_pairs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -114,10 +114,13 @@ def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     return overlaps
 
 
-def jaccard_of_links(left: pa.ListArray, right: pa.ListArray, similarity: Similarity) -> np.ndarray:
-    """Return the Jaccard index of each left set with each right one where they link, and 0 elsewhere."""
-    overlaps = _overlaps(left, right)
-    unions = np.add.outer(left.value_lengths().to_numpy(), right.value_lengths().to_numpy()) - overlaps
+def jaccard_of_links(left: pa.StructArray, right: pa.StructArray, similarity: Similarity) -> np.ndarray:
+    """Return the Jaccard index of each left set with each right one where they link, and 0 elsewhere.
+
+    A set is given by its ``size`` and those of its shingles that are ``shared`` with any other set.
+    """
+    overlaps = _overlaps(left.field("shared"), right.field("shared"))
+    unions = np.add.outer(left.field("size").to_numpy(), right.field("size").to_numpy()) - overlaps
     numerator, denominator = similarity.ratio
     return np.where(denominator * overlaps >= numerator * unions, overlaps / unions, 0)
 

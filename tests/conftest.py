@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from grantlake.session import build_session
+from grantlake.session import build_session, default_settings
 from grantlake.storage.lake import Lake
 from tests.support.awkward_data import awkward_tables
 from tests.support.data_folder import DataFolder
@@ -33,6 +33,13 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Have the small tables of a test joined as large ones would be."""
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample():
     """A thousand bronze rows with the other data sets to match."""

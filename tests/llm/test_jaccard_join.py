@@ -9,6 +9,7 @@ import pytest
 from grantlake.llm import jaccard_join, queries
 from grantlake.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_components
 from tests.llm.corpora import ODD_ROWS, assert_extra_columns_kept, assert_rows, edited, frame, prose, table_rows
+from tests.support.frames import plan_of
 
 
 def shingles(text, width):
@@ -99,6 +100,47 @@ def test_a_crowd_of_near_misses_is_not_expanded_into_pairs(spark, n_block_pairs)
     assert 0 < n_block_pairs[0] < len(rows)
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the tables that the joins of a test have stored, by their columns."""
+    plans, store = {}, jaccard_join.store
+
+    def recording(rows, within=None):
+        plans[tuple(rows.columns)] = plan_of(rows)
+        return store(rows, within)
+
+    monkeypatch.setattr(jaccard_join, "store", recording)
+    return plans
+
+
+def test_repeated_rows_are_dropped_without_shuffling_the_texts_again(spark, no_broadcasts, stored_plans):
+    text = prose(random.Random(3), 60)
+    rows = [*ODD_ROWS, *[(None, text), (0, f"{text} more"), (None, f"{text} more"), (0, f"{text} other")] * 2]
+    result = similarity_components(frame(spark, rows))
+    assert_rows(result.select("doc_id", "n_shingles", "component_id"), brute_force(rows, Similarity()))
+    above_join, join, _ = stored_plans["node", "shingles"].partition("SortMergeJoin")
+    assert join and "Exchange" not in above_join
+
+
+def test_only_sets_that_can_link_are_shuffled_and_once_for_a_crowded_partner(spark, monkeypatch):
+    rng = random.Random(4)
+    base, header = prose(rng, 100), prose(rng, 70)
+    texts = [f"{base} own{number}" for number in range(300)] + [f"{header} {prose(rng, 25)}" for _ in range(100)]
+    seen, first_links = {}, jaccard_join.first_links
+
+    def recording(members, sets, *rest):
+        links = first_links(members, sets, *rest)
+        links.collect()
+        seen.update(n_sets=sets.count(), plan=plan_of(links))
+        return links
+
+    monkeypatch.setattr(jaccard_join, "first_links", recording)
+    result = similarity_components(frame(spark, list(enumerate(texts))))
+    assert_rows(result.select("doc_id", "component_id"), [(number, number * (number >= 300)) for number in range(400)])
+    assert seen["n_sets"] == 300
+    assert "salt" in seen["plan"] and "ReusedExchange" in seen["plan"]
+
+
 def test_one_document_of_each_component_stays(spark):
     rng = random.Random(2)
     long = prose(rng, 30_000)
