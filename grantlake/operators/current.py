@@ -73,6 +73,7 @@ def superseding_versions(
     ``derive`` must add the columns of ``arrived`` to the well-formed ones among them.
     """
     version = F.struct(*arrived.columns)
+    is_changed = ~version.eqNullSafe(F.col("replaced"))
     fingerprint = F.xxhash64(F.to_json(version))
     # Inverting the bits reverses the order, so these are the newest archive's highest and lowest fingerprint.
     highest = F.max(F.struct("file_path", fingerprint.alias("bits")))["bits"]
@@ -85,11 +86,13 @@ def superseding_versions(
             F.first("replaced", ignorenulls=True).alias("replaced"),
             (highest != lowest).alias("is_tied"),
         )
-        .select("version.*", "replaced", "is_tied"),
+        .select("version.*", "replaced", "is_tied")
+        .where(F.col("is_tied") | is_changed),
         work,
+        split_by="is_tied",
     )
     settled = newest.where("NOT is_tied").drop("is_tied")
     tied = newest.where("is_tied").select("filename", "file_path", "replaced")
     rivals = derive(narrow_scan(bronze, tied, "file_path").join(tied, ["filename", "file_path"]))
     decided = best_per_group(rivals, ["filename"], [F.desc("xml_value")]).select(*settled.columns)
-    return settled.unionByName(decided).where(~version.eqNullSafe(F.col("replaced")))
+    return settled.unionByName(decided.where(is_changed))

@@ -57,7 +57,7 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or just those whose key occurs in ``only``."""
-        if only is None:
+        if only is None or self._is_new():
             log = self._lake.read(self._log)
         else:
             partitions = self._lake.partitions_of(only) if self._log.is_partitioned else ()
@@ -65,5 +65,10 @@ class KeyedTable:
             log = log.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
         return self._latest(log).drop("batch_no")
 
+    def _is_new(self) -> bool:
+        """Whether the log has been created but holds no batch yet, so that there is nothing to look keys up in."""
+        current = self._lake.versions(self._log).current()
+        return current is not None and not current.names()
+
     def _latest(self, log: DataFrame) -> DataFrame:
         return best_per_group(log, self._keys, [F.desc("batch_no")])

@@ -4,7 +4,12 @@ from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def rows_in_scanned_files(rows: DataFrame) -> int:
+    """Count all rows of the Parquet files that computing ``rows`` would open."""
+    return rows.sparkSession.read.parquet(*rows.inputFiles()).count()
 
 
 def shuffled_bytes(work: Callable[[], object]) -> int:

@@ -5,6 +5,8 @@ import pytest
 from grantlake.jobs import bronze, gold, silver
 from grantlake.jobs.build import build_lake, update_lake
 from grantlake.jobs.word_refresh import refresh_word_counts
+from grantlake.operators import current
+from grantlake.session import default_settings
 from grantlake.sinks.search_index import ChangeFeed, read_index, read_published
 from grantlake.sources.binary_files import read_files
 from grantlake.storage import tables
@@ -12,7 +14,8 @@ from grantlake.storage.keyed import KeyedTable
 from grantlake.storage.lake import Draft, Lake
 from tests.support.builders import patent, tar
 from tests.support.compare import assert_same_rows
-from tests.support.frames import bronze_rows, english_stop_words, unreadable
+from tests.support.costs import rows_in_scanned_files
+from tests.support.frames import bronze_rows, english_stop_words, plan_of, unreadable
 from tests.support.stops import stopped_after
 
 PUMP = ("A pump moves water.", "Pump", 2019)
@@ -123,6 +126,35 @@ def test_word_counts_follow_corrections_and_ignore_late_old_versions(lake):
     assert _deliver(lake, ("3", "x", "<cut"), ("3", "y", _about("Pumpe", "de"))) == {"pump": 1, "valve": 1}
 
 
+def test_a_tie_is_settled_without_rereading_the_load_or_shuffling_bronze(spark, lake, monkeypatch):
+    seen, narrow_scan, upsert = {}, current.narrow_scan, KeyedTable.upsert
+
+    def recording_scan(scan, tied, column):
+        seen["n_read"] = rows_in_scanned_files(tied)
+        return narrow_scan(scan, tied, column)
+
+    def recording_upsert(ledger, changes, step):
+        seen["plan"] = plan_of(changes)
+        upsert(ledger, changes, step)
+
+    monkeypatch.setattr(current, "narrow_scan", recording_scan)
+    monkeypatch.setattr(KeyedTable, "upsert", recording_upsert)
+    others = [("1", f"{number}.xml", _about("pump")) for number in range(10_000)]
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        counts = _deliver(lake, ("1", "x", _about("seal")), ("1", "x", _about("valve")), *others)
+    assert counts == {"pump": 10_000, "valve": 1}
+    assert seen["n_read"] == 1
+    assert "BroadcastHashJoin" in seen["plan"] and "SortMergeJoin" not in seen["plan"]
+
+
+def test_word_counts_stand_empty_loads_nulls_and_repeated_rows(lake):
+    assert _deliver(lake) == {}
+    nulls = [("2", "x", None), (None, "y", _about("seal")), ("1", "z", _about(""))]
+    for _ in range(2):
+        assert _deliver(lake, *nulls, *[("1", "x", _about("pump"))] * 2) == {"pump": 1}
+    assert _deliver(lake, ("1", None, _about("valve"))) == {"pump": 1, "valve": 1}
+
+
 @pytest.mark.parametrize("stop", [(KeyedTable, "upsert"), (Lake, "replace")], ids=["ledger", "counts"])
 def test_a_load_replayed_after_a_stop_is_counted_once(lake, stop):
     with stopped_after(*stop):
