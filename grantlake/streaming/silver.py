stream_silver_upsert: read only the malformed rows for the quarantine

Symptom: Streaming 100,000 bronze rows in three batches read 1,233,199 rows (1,490,899 before ties were stored apart).
Evidence: The quarantine step scanned all 100,000 parsed rows to find the 1,859 malformed ones, and the upsert's scans read those again.
Fix: A parsed batch is stored with its well-formed and malformed rows apart, so the quarantine and the upsert each open only their own files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 499 s, shuffle 2.31 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.28 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 1577 -> 1329 s, shuffle 14.19 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 25.98 -> 25.53 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 220 -> 220 MB; with hot keys, at 1 GB of input CPU 509 -> 528 s, shuffle 2.29 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.28 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -40,7 +40,7 @@ def upsert_batch(lake: Lake, batch: DataFrame, batch_no: int) -> None:
         *_VERSION, "is_well_formed", "IF(is_well_formed, NULL, xml_value) AS xml_value"
     )
     with scratch_space(lake.spark, "upsert") as work:
-        parsed = materialize(derived, work)
+        parsed = materialize(derived, work, split_by="is_well_formed")
         malformed = parsed.where("NOT is_well_formed").select("file_path", "filename", "xml_value")
         lake.append(STREAM_QUARANTINE, malformed, load_id=str(batch_no))
 

@@ -12,10 +12,11 @@ from grantlake.sinks.search_index import ChangeFeed
 from grantlake.sources.datasets import SCHEMAS
 from grantlake.storage import tables
 from grantlake.storage.keyed import KeyedTable
-from grantlake.storage.lake import Draft
+from grantlake.storage.lake import Draft, Lake
 from grantlake.streaming import gold, landing, silver
 from tests.support.builders import patent, qualified, tar
 from tests.support.compare import assert_same_rows
+from tests.support.costs import rows_in_scanned_files
 from tests.support.frames import bronze_rows, english_stop_words, frame, silver_rows, unreadable
 from tests.support.stops import stopped_after
 
@@ -132,6 +133,29 @@ def test_only_a_newer_well_formed_row_replaces_a_document(spark, lake):
     assert lake.read(tables.STREAM_QUARANTINE).collect() == [("3", "broken", None)]
 
 
+def test_the_quarantine_reads_only_the_malformed_rows_of_a_batch(lake, monkeypatch):
+    # The cut-off text is made up for this test.
+    rows = [("1", "cut.xml", "<cut"), *(("1", f"{number}.xml", patent()) for number in range(20))]
+    batch, n_read, append = lake.append(tables.RAW_DATA, bronze_rows(*rows)), {}, Lake.append
+
+    def recording(lake, table, rows, load_id):
+        n_read[table] = rows_in_scanned_files(rows)
+        return append(lake, table, rows, load_id)
+
+    monkeypatch.setattr(Lake, "append", recording)
+    silver.upsert_batch(lake, batch, 0)
+    assert n_read[tables.STREAM_QUARANTINE] == 1
+    assert KeyedTable(lake, tables.CURRENT_DOCUMENTS).read().count() == 20
+
+
+def test_batches_may_be_empty_wholly_malformed_or_repeated(lake):
+    good, bad = ("1", "x", patent()), [("2", "x", None), ("2", "y", ""), ("2", "y", ""), (None, None, None)]
+    for batch_no, rows in enumerate([[], bad, [good, good], [good]]):
+        silver.upsert_batch(lake, lake.append(tables.RAW_DATA, bronze_rows(*rows)), batch_no)
+    assert KeyedTable(lake, tables.CURRENT_DOCUMENTS).read().collect() == [("x", "1", "Pump", 2019, True)]
+    assert_same_rows(lake.read(tables.STREAM_QUARANTINE), bad)
+
+
 def test_a_redelivered_paragraph_is_not_counted_again(lake):
     def arrive(*rows):
         lake.append(tables.QUALIFIED_DATA, silver_rows(*rows))
